@@ -8,7 +8,7 @@ an array of fields. The reading rules are those of Spark's source with ``header=
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,13 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # What stands between quotes. Possessive, so that a long note costs neither stack nor backtracking.
 _QUOTED_TEXT = r'(?:[^"\\]++|\\.?)*+'
+# A field in quotes that close at its end, or never. If other text follows, it stays as written.
+_ENCLOSED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})(?:"[\x00-\x20]*)?\z'
+_ESCAPED_CHARACTER = r'\\(["\\])'
+
+
+def _literal(text: str) -> str:
+    return "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"
 
 
 def is_filled(line: Column) -> Column:
@@ -25,69 +32,78 @@ def is_filled(line: Column) -> Column:
 
 
 def without_line_end(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return F.rtrim(line, F.lit("\r"))
+
 
+def filled_lines(text: Column) -> Column:
+    """The lines of a text that reading keeps, whichever way they end."""
+    return F.filter(F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n"), is_filled)
 
-def split_lines(text: Column) -> Column:
-    """The lines of a text, with an empty one left over for each CRLF."""
-    return F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n")
 
+def _fields_sql(line: str, separator: str) -> str:
+    pattern = re.escape(separator)
+    next_field = rf'(?s){pattern}((?:"{_QUOTED_TEXT}"?)?[^{pattern}]*+)'
+    enclosed, escaped = _literal(_ENCLOSED_FIELD), _literal(_ESCAPED_CHARACTER)
+    return f"""
+        transform(
+            CASE WHEN contains({line}, '"')
+                THEN transform(
+                    regexp_extract_all({_literal(separator)} || {line}, {_literal(next_field)}),
+                    written -> CASE WHEN written RLIKE {enclosed}
+                        THEN regexp_replace(regexp_extract(written, {enclosed}), {escaped}, '$1')
+                        ELSE written
+                    END
+                )
+                ELSE split({line}, {_literal(pattern)})
+            END,
+            field -> CASE WHEN field <> '' THEN field END
+        )"""
 
-def split_fields(line: Column, separator: str) -> Column:
-    """The untrimmed fields of a line, without enclosing quotes. Empty ones are null."""
-    literal = re.escape(separator)
-    field = rf'(?s){literal}((?:"{_QUOTED_TEXT}"?)?[^{literal}]*+)'
-    as_written = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field))
-    fields = F.when(line.contains('"'), F.transform(as_written, _unquote)).otherwise(
-        F.split(line, literal)
-    )
-    return F.transform(fields, lambda value: F.when(value != "", value))
 
+def split_fields(line: str, separator: str) -> Column:
+    """The untrimmed fields in the column ``line``, without enclosing quotes; null if empty."""
+    return F.expr(_fields_sql(line, separator))
 
-def _unquote(field: Column) -> Column:
-    """Strip quotes and escapes, unless text follows the closing quote."""
-    enclosed = rf'(?s)\A"({_QUOTED_TEXT})(?:"[\x00-\x20]*)?\z'
-    content = F.regexp_replace(F.regexp_extract(field, enclosed, 1), r'\\(["\\])', "$1")
-    return F.when(field.rlike(enclosed), content).otherwise(field)
 
+def _lowered_sql(names: str) -> str:
+    """No name holds a line feed, so one call can lower-case them all."""
+    return rf"split(lower(array_join({names}, '\n', '')), '\n')"
 
-def column_names(header: Column, separator: str) -> Column:
-    """The columns that a header names; none if it is null.
+
+def column_names(header: str, separator: str) -> Column:
+    """The names that the column ``header`` gives a file's columns; none if it is null.
 
     A blank name becomes ``_c`` and its number, and names that repeat, ignoring case, get their
     number appended.
     """
-
-    def numbered(fields: Column, repeated: Column) -> Column:
-        return F.transform(
-            fields,
-            lambda name, number: F.when(name.isNull(), F.concat(F.lit("_c"), number))
-            .when(F.array_contains(repeated, F.lower(name)), F.concat(name, number))
-            .otherwise(name),
-        )
-
-    names = _let(
-        split_fields(header, separator),
-        lambda fields: _let(repeated_names(fields), lambda repeated: numbered(fields, repeated)),
-    )
-    return F.coalesce(names, F.array())
-
-
-def repeated_names(names: Column) -> Column:
-    """The lower-cased names that occur more than once, ignoring case."""
-    return _let(
-        F.sort_array(F.transform(names, lambda name: F.lower(name))),
-        lambda ordered: F.filter(ordered, lambda name, place: name == F.get(ordered, place + 1)),
-    )
-
-
-def is_writable(curated_names: Column) -> Column:
-    """Whether Parquet can hold these columns: at least one, none empty, none twice."""
-    return (
-        (F.size(curated_names) > 0)
-        & ~F.array_contains(curated_names, "")
-        & (F.size(repeated_names(curated_names)) == 0)
-    )
+    # Each one-element transform names a value, so that it is computed once and not per column.
+    return F.expr(f"""
+        coalesce(transform(array({_fields_sql(header, separator)}), named ->
+            transform(array({_lowered_sql("named")}), lowered ->
+                transform(array(size(array_distinct(lowered)) < size(lowered)), has_repeats ->
+                    transform(named, (name, number) -> CASE
+                        WHEN name IS NULL THEN '_c' || number
+                        WHEN has_repeats
+                         AND size(array_remove(lowered, lowered[number])) < size(lowered) - 1
+                            THEN name || number
+                        ELSE name
+                    END)
+                )[0]
+            )[0]
+        )[0], array())""")
+
+
+def repeated_names(names: str) -> Column:
+    """The lower-cased names that occur more than once, ignoring case, in the column ``names``."""
+    return F.expr(f"""
+        transform(array(sort_array({_lowered_sql(names)})), ordered ->
+            filter(ordered, (name, place) -> name = get(ordered, place + 1))
+        )[0]""")
+
+
+def is_writable(names: str) -> Column:
+    """Whether Parquet can hold columns of these ``names``: some, none empty and none twice."""
+    return F.expr(f"size(array_except({_lowered_sql(names)}, array(''))) = greatest(size({names}), 1)")
 
 
 def missing_names(columns: Column, required: Sequence[str]) -> Column:
@@ -99,8 +115,3 @@ def bracketed(names: Column) -> Column:
     """Names as ``<a>, <b>``; null if there are none."""
     listed = F.concat(F.lit("<"), F.array_join(names, ">, <"), F.lit(">"))
     return F.when(F.size(names) > 0, listed)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for ``body``; inside a lambda Spark would redo it per element."""
-    return F.transform(F.array(value), body)[0]

@@ -21,10 +21,12 @@ def _one_row_per_cell(rows: DataFrame) -> DataFrame:
 
 
 def column_fill(rows: DataFrame) -> DataFrame:
-    """Per dataset and column: its place, the rows, and how many of them have a value."""
+    """Per dataset and column: its place, the rows that have it, and how many have a value."""
     cells = rows.select("dataset", F.posexplode("cells").alias("column_no", "cell"))
-    return cells.groupBy("dataset", F.col("cell.name").alias("column_name"), "column_no").agg(
-        F.count("*").alias("row_count"), F.count("cell.value").alias("value_count")
+    return cells.groupBy("dataset", F.col("cell.name").alias("column_name")).agg(
+        F.min("column_no").alias("column_no"),
+        F.count("*").alias("row_count"),
+        F.count("cell.value").alias("value_count"),
     )
 
 

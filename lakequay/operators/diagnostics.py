@@ -31,7 +31,7 @@ def column_mapping(profiles: DataFrame, rules: CsvRules) -> DataFrame:
 def column_clashes(profiles: DataFrame, rules: CsvRules) -> DataFrame:
     """The columns whose curated names are empty or collide, which makes a file unwritable."""
     unwritable = profile.with_layout(profiles, rules).where(~F.col("writable"))
-    clashing = unwritable.withColumn("repeated", csv_text.repeated_names(F.col("curated_columns")))
+    clashing = unwritable.withColumn("repeated", csv_text.repeated_names("curated_columns"))
     name = F.col("curated_name")
     problem = F.when(name == "", "empty").when(F.array_contains("repeated", F.lower(name)), "clash")
     columns = _one_row_per_column(clashing, "repeated").withColumn("problem", problem)
@@ -80,7 +80,7 @@ def malformed_rows(profiles: DataFrame, lines: DataFrame, rules: CsvRules) -> Da
     files = validated.select(
         "file_id", "path", "header", "header_no", F.size("columns").alias("column_count")
     )
-    fields = csv_text.split_fields(F.col("line"), rules.separator)
+    fields = csv_text.split_fields("line", rules.separator)
     rows = profile.with_computed_once(profile.data_lines(files, lines), "fields", fields)
     field_count = F.size("fields")
     fault = (
@@ -102,13 +102,13 @@ def malformed_rows(profiles: DataFrame, lines: DataFrame, rules: CsvRules) -> Da
 def rejection_causes(profiles: DataFrame, rules: CsvRules) -> DataFrame:
     """For each required column that an invalid file lacks, the likeliest ``cause``."""
     header, name = F.col("header"), F.col("required_name")
-    other_fields = (csv_text.split_fields(header, other) for other in OTHER_SEPARATORS.values())
+    other_fields = (csv_text.split_fields("header", other) for other in OTHER_SEPARATORS.values())
     invalid = profile.with_status(profiles, rules).where(F.col("status") == "invalid")
     lacking = invalid.select(
         "path",
         "header",
         F.explode(csv_text.missing_names(F.col("columns"), rules.required)).alias("required_name"),
-        csv_text.split_fields(header, rules.separator).alias("fields"),
+        csv_text.split_fields("header", rules.separator).alias("fields"),
         F.concat(*other_fields).alias("other_fields"),
     )
     similar = F.filter(

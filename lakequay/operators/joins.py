@@ -1,4 +1,4 @@
-"""Joins for the case that one key holds much of one side."""
+"""Joins for the case that one key holds much of one side, or that one side is a long history."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from lakequay.operators.sequence import last_per_key
 from lakequay.session import freeze
@@ -24,30 +25,48 @@ def salt_of(*columns: str) -> Column:
 def _fits_broadcast(table: DataFrame) -> bool:
     if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
+    size = table.selectExpr(f"sum(octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES})")
+    return (size.first()[0] or 0) <= BROADCAST_LIMIT_BYTES
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, salt: Column, how: str = "left"
+    rows: DataFrame, table: DataFrame, key: Sequence[str], salt: Column | None, how: str = "left"
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has at most one row per ``key``.
 
-    The table is measured, and broadcast if it is within the limit. Beyond that, the join is on key
-    and ``salt``, with each table row repeated only for the salts that its key really has.
+    The table is measured, and broadcast if it is within the limit, so the rows are not shuffled.
+    Beyond that, the join is on key and ``salt``, with each table row repeated only for the salts
+    that its key really has. No salt is needed where no key can be hot.
     """
     table = freeze(table)
     if _fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
+        return rows.join(F.broadcast(table), list(key), how)
+    if salt is None:
+        return rows.join(table.hint("merge"), list(key), how)
     salted = rows.withColumn(_SALT, salt)
-    repeated = salted.select(key, _SALT).distinct().join(table.hint("merge"), key)
-    return salted.join(repeated.hint("merge"), [key, _SALT], how).drop(_SALT)
+    repeated = salted.select(*key, _SALT).distinct().join(table.hint("merge"), list(key))
+    return salted.join(repeated.hint("merge"), [*key, _SALT], how).drop(_SALT)
+
+
+def matching(
+    history: DataFrame, batch: DataFrame, key: Sequence[str], salt: Column | None = None
+) -> DataFrame:
+    """The rows of a ``history`` whose key is in ``batch``. A small batch costs it only a scan."""
+    keys = batch.select(*key).distinct()
+    return lookup(history, keys, key, salt, "left_semi").select(history.columns)
+
+
+def lowest(batch: DataFrame, name: str) -> Column:
+    """The smallest number or time in a column, as a constant that a scan can filter by."""
+    if isinstance(batch.schema[name].dataType, TimestampType):
+        return F.timestamp_micros(lowest(batch.select(F.unix_micros(name).alias(name)), name))
+    return F.lit(batch.agg(F.min(name)).first()[0]).cast("long")
 
 
 def flag(rows: DataFrame, chosen: DataFrame, id_column: str, name: str) -> DataFrame:
     """Add the boolean column ``name``: whether the row's unique id is among the ``chosen``."""
     marks = chosen.select(id_column, F.lit(True).alias(name))
-    return rows.join(marks, id_column, "left").withColumn(name, F.col(name).isNotNull())
+    return rows.join(marks, id_column, "left").fillna({name: False})
 
 
 def newest_so_far(
@@ -57,9 +76,8 @@ def newest_so_far(
 
     This is how a late, older row is kept from undoing a newer one that an earlier run applied.
     """
-    columns = [key, *order]
-    rivals = candidates.select(columns)
+    rivals = candidates.select(key, *order)
     if history is not None:
-        earlier = last_per_key(history.select(columns), [key], order)
-        rivals = rivals.union(earlier.join(rivals.select(key).distinct(), key, "left_semi"))
+        earlier = matching(history.select(rivals.columns), rivals, [key], salt_of(*order))
+        rivals = rivals.union(earlier)
     return last_per_key(rivals, [key], order)

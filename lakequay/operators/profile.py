@@ -15,8 +15,8 @@ from lakequay.operators.joins import lookup
 
 
 def line_stretch() -> Column:
-    """Cuts a file into stretches of at most 65,536 lines, since line numbers are unique."""
-    return F.shiftright("line_no", 16)
+    """Cuts a file into stretches of at most 16,384 lines, since line numbers are unique."""
+    return F.shiftright("line_no", 14)
 
 
 def profile_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def profile_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
 def data_lines(profiles: DataFrame, lines: DataFrame) -> DataFrame:
     """The data rows of the profiled files, without line ends, each with its file's profile."""
     filled = lines.where(csv_text.is_filled(F.col("line")))
-    rows = lookup(filled, profiles, "file_id", line_stretch(), "inner")
+    rows = lookup(filled, profiles, ["file_id"], line_stretch(), "inner")
     below_header = rows.where(F.col("line_no") > F.col("header_no"))
     return below_header.withColumn("line", csv_text.without_line_end(F.col("line")))
 
@@ -74,7 +74,7 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def with_columns(files: DataFrame, separator: str) -> DataFrame:
     """Add the ``columns`` that ``header`` names, and the ``curated_columns`` they become."""
-    named = with_computed_once(files, "columns", csv_text.column_names(F.col("header"), separator))
+    named = with_computed_once(files, "columns", csv_text.column_names("header", separator))
     return named.withColumn("curated_columns", F.transform("columns", names.curated_name))
 
 
@@ -84,7 +84,7 @@ def with_layout(files: DataFrame, rules: CsvRules) -> DataFrame:
     return with_columns(files, rules.separator).withColumns(
         {
             "missing_columns": csv_text.bracketed(missing),
-            "writable": csv_text.is_writable(F.col("curated_columns")),
+            "writable": csv_text.is_writable("curated_columns"),
         }
     )
 

@@ -44,7 +44,7 @@ def request_verdicts(
     )
     target_file = names.with_ending(F.col("dataset"), names.PARQUET_ENDING)
     unanswerable = F.when(path.isNull(), "missing_parameter").otherwise("not_found")
-    return lookup(named, answers, "path_to_file", salt_of("request_id")).select(
+    return lookup(named, answers, ["path_to_file"], salt_of("request_id")).select(
         *requests.columns,
         F.coalesce("status", unanswerable).alias("status"),
         "row_count",
@@ -81,7 +81,7 @@ def conversion_outcomes(requests: DataFrame, writable_files: DataFrame) -> DataF
         .when(succeeds, "converted")
         .otherwise("conversion_failed")
     )
-    return lookup(requests, sources, "path_to_source_file", salt_of("request_id")).withColumns(
+    return lookup(requests, sources, ["path_to_source_file"], salt_of("request_id")).withColumns(
         {"outcome": outcome, "row_count": F.when(succeeds, F.col("row_count"))}
     )
 

@@ -1,14 +1,15 @@
 """Suggest from its values which column of an upload is which required column.
 
-The model is a table of frequencies. A value is described by its *shape* (digits and words masked)
-and, if it is a number, its *magnitude*. Validated files show how often each description stands in
-each required column; an upload's column scores by the descriptions of its own values. All sums are
-whole numbers, so the result does not depend on how the data is partitioned.
+The model is naive Bayes over a few descriptions of a column. Values are grouped by *shape*: the
+decimals of a number, or other text with its digits and words masked. Each shape has two *traits*:
+the typical size of its numbers, and their typical step from one row to the next. Validated files
+show how often each shape and trait stands in each required column. All sums are of whole numbers,
+so no partitioning changes the result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakequay.config import CsvRules
@@ -18,55 +19,71 @@ from lakequay.operators import profile
 from lakequay.operators.joins import lookup, salt_of
 from lakequay.session import freeze
 
-# Every column weighs this much, spread over its values, so a long file has no more say than others.
+# Every column weighs this much, spread over its shapes, so a long file has no more say than others.
 _COLUMN_WEIGHT = 1_000_000
-# A magnitude is trusted over its shape once about this much weight has been seen with it.
-_PRIOR_WEIGHT = 20 * _COLUMN_WEIGHT
-_MAGNITUDES_PER_DOUBLING = 4
+# A trait is trusted over its shape once it has been seen in about this many columns.
+_PRIOR_WEIGHT = 10 * _COLUMN_WEIGHT
+# Traits are binned on a logarithmic scale, in hundredths of a factor of e.
+_BIN_WIDTHS = {"size": 15, "step": 20}
 
 
-def _describe_values(files: DataFrame, lines: DataFrame, separator: str) -> DataFrame:
-    """The ``weight`` of each shape and magnitude in each column of each file."""
-    sized = files.select("file_id", "header_no", "row_count", F.size("columns").alias("width"))
-    fields = F.slice(csv_text.split_fields(F.col("line"), separator), 1, F.col("width"))
-    values = profile.data_lines(sized, lines).select(
-        "file_id", "row_count", F.posexplode(fields).alias("column_no", "value")
+def _shape(value: Column, number: Column) -> Column:
+    point = F.instr(value, ".") + F.instr(value, ",")
+    decimals = F.when(point > 0, F.length(F.rtrim(value)) - point).otherwise(0)
+    masked = F.regexp_replace(F.translate(value, "012345678", "9" * 9), r"\p{L}+", "a")
+    return F.when(number.isNotNull(), decimals).otherwise(F.xxhash64(masked))
+
+
+def _trait(name: str, measure: Column) -> Column:
+    """The bin of the mean logarithm, which a few junk readings hardly move."""
+    logarithm = F.floor(F.asinh(F.least(F.abs(measure), F.lit(1e15))) * 100) * F.signum(measure)
+    mean = F.try_divide(F.sum(logarithm.cast("long")), F.count(measure))
+    return F.concat_ws(":", F.lit(name), F.floor(mean / _BIN_WIDTHS[name]))
+
+
+def _describe_columns(files: DataFrame, lines: DataFrame, separator: str) -> DataFrame:
+    """The ``weight`` and ``traits`` of each shape in each column of each file."""
+    rows = profile.data_lines(files.select("file_id", "header_no", "row_count"), lines)
+    in_order = Window.partitionBy("file_id", "stretch").orderBy("line_no")
+    parsed = (
+        rows.withColumn("stretch", profile.line_stretch())
+        .repartition("file_id", "stretch")
+        .withColumn("value", csv_text.split_fields("line", separator))
+        .withColumn("number", F.transform("value", recorded_number))
+        .withColumn("before", F.coalesce(F.lag("number").over(in_order), F.array()))
     )
-    masked = F.regexp_replace(F.translate("value", "012345678,", "999999999."), r"\p{L}+", "a")
-    number = recorded_number(F.col("value"))
-    magnitude = F.floor(F.asinh(number) * _MAGNITUDES_PER_DOUBLING / F.ln(F.lit(2)))
-    described = values.groupBy(
+    cells = parsed.select(
         "file_id",
         "row_count",
-        "column_no",
-        F.xxhash64(masked).alias("shape"),
-        F.xxhash64(masked, magnitude).alias("description"),
+        F.posexplode(F.arrays_zip("value", "number", "before")).alias("column_no", "cell"),
+    )
+    number = F.col("cell.number")
+    step_in_tenths = F.abs(number - F.col("cell.before")) * 10
+    shape = _shape(F.col("cell.value"), number).alias("shape")
+    return cells.groupBy("file_id", "row_count", "column_no", shape).agg(
+        F.ceil(F.count("*") / F.col("row_count") * _COLUMN_WEIGHT).alias("weight"),
+        F.array(_trait("size", number), _trait("step", step_in_tenths)).alias("traits"),
     )
-    return described.agg(F.ceil(F.count("*") / F.col("row_count") * _COLUMN_WEIGHT).alias("weight"))
-
-
-def _learn(labelled: DataFrame, required: tuple[str, ...]) -> DataFrame:
-    """For each description and each bare shape, the ``chances`` of the required names."""
 
-    def weights(prefix: str) -> list[Column]:
-        weight = F.col("weight")
-        hits = (F.sum(F.when(F.col("column_name") == name, weight).otherwise(0)) for name in required)
-        return [F.array(*hits).alias(f"{prefix}hits"), F.sum(weight).alias(f"{prefix}seen")]
 
-    shapes = labelled.groupBy("shape").agg(*weights("shape_"))
-    shapes = shapes.select(
-        "shape", F.transform("shape_hits", lambda hits: hits / F.col("shape_seen")).alias("prior")
+def _learn(labelled: DataFrame) -> DataFrame:
+    """Per required name and shape: its ``chance``, and the ``lifts`` that traits give to it."""
+    group = ["required_name", "shape"]
+    hit = F.col("column_name") == F.col("required_name")
+    traits = labelled.withColumn("trait", F.explode("traits"))
+    per_trait = traits.groupBy(*group, "trait").agg(
+        F.sum(F.when(hit, F.col("weight")).otherwise(0)).alias("hits"), F.sum("weight").alias("seen")
     )
-    smoothed = F.zip_with(
-        "hits",
-        "prior",
-        lambda hits, prior: (hits + prior * _PRIOR_WEIGHT) / (F.col("seen") + _PRIOR_WEIGHT),
+    # The bins of a trait are few, so those of one shape fit in a map.
+    per_shape = per_trait.groupBy(group).agg(
+        (F.sum("hits") / F.sum("seen")).alias("chance"),
+        F.map_from_entries(F.collect_list(F.struct("trait", F.struct("hits", "seen")))).alias("bins"),
     )
-    described = labelled.groupBy("shape", "description").agg(*weights("")).join(shapes, "shape")
-    # A shape has a bounded number of magnitudes, so they fit in one map.
-    return described.groupBy("shape", "prior").agg(
-        F.map_from_entries(F.collect_list(F.struct("description", smoothed))).alias("chances")
+    lifts = F.transform_values(
+        "bins",
+        lambda _, one: (one["hits"] / F.col("chance") + _PRIOR_WEIGHT) / (one["seen"] + _PRIOR_WEIGHT),
     )
+    return per_shape.where(F.col("chance") > 0).select(*group, "chance", lifts.alias("lifts"))
 
 
 def suggest_columns(
@@ -77,35 +94,34 @@ def suggest_columns(
     Only validated raw files teach. An upload's own column names play no part, and the leftmost
     column wins a tie. The score is the chosen column's share of the evidence in its file.
     """
-    roles = raw_files.select("file_id", F.lit(True).alias("is_raw")).join(
-        uploads.select("file_id", F.lit(True).alias("is_upload")), "file_id", "full"
-    )
-    judged = profile.with_status(profile.profile_lines(roles.distinct(), lines), rules)
-    teaches = F.col("is_raw") & profile.is_validated()
+    raw_ids = raw_files.selectExpr("file_id", "true AS is_raw").distinct()
+    both = raw_ids.join(uploads.selectExpr("file_id", "true AS is_upload"), "file_id", "full")
     files = freeze(
-        judged.where(teaches | (F.col("is_upload") & (F.col("row_count") > 0))).select(
-            "file_id", "header_no", "row_count", "columns", "is_upload", teaches.alias("teaches")
-        )
-    )
+        profile.with_status(profile.profile_lines(both, lines), rules)
+        .withColumn("teaches", F.col("is_raw") & profile.is_validated())
+        .select("file_id", "header_no", "row_count", "columns", "is_upload", "teaches")
+    ).where("is_upload OR teaches")
     columns = files.select(
         "file_id", "is_upload", "teaches", F.posexplode("columns").alias("column_no", "column_name")
     )
     described = freeze(
-        _describe_values(files, lines, rules.separator).join(columns, ["file_id", "column_no"])
-    )
-    model = _learn(described.where("teaches"), rules.required)
+        _describe_columns(files, lines, rules.separator).join(
+            columns.hint("merge"), ["file_id", "column_no"]
+        )
+    ).withColumn("required_name", F.explode(F.lit(list(rules.required))))
 
-    rated = lookup(described.where("is_upload"), model, "shape", salt_of("file_id")).select(
-        "*", F.posexplode(F.lit(list(rules.required))).alias("role", "required_name")
+    model = _learn(described.where("teaches"))
+    rated = lookup(described.where("is_upload"), model, ["required_name", "shape"], salt_of("file_id"))
+    evidence = F.aggregate(
+        "traits",
+        F.col("weight") * F.coalesce("chance", F.lit(0.0)),
+        lambda so_far, trait: so_far * F.coalesce(F.try_element_at("lifts", trait), F.lit(1.0)),
     )
-    chances = F.coalesce(F.try_element_at("chances", "description"), "prior")
-    evidence = F.ceil(F.col("weight") * F.coalesce(F.get(chances, "role"), F.lit(0.0)))
     candidates = rated.groupBy("file_id", "required_name", "column_no", "column_name").agg(
-        F.sum(evidence).alias("evidence")
+        F.sum(F.ceil(evidence)).alias("evidence")
     )
-    rank = F.struct(-F.col("evidence"), "column_no", "column_name")
     best = candidates.groupBy("file_id", "required_name").agg(
-        F.min(rank).alias("best"),
+        F.min(F.struct(-F.col("evidence"), "column_no", "column_name")).alias("best"),
         F.coalesce(F.try_divide(F.max("evidence"), F.sum("evidence")), F.lit(0.0)).alias("score"),
     )
     return best.select("file_id", "required_name", "best.column_no", "best.column_name", "score")

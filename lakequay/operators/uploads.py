@@ -98,7 +98,7 @@ def target_stems(target_entries: DataFrame) -> DataFrame:
 def overwrites(uploads: DataFrame, target_entries: DataFrame) -> DataFrame:
     """For each pending upload, how many entries of the target folder already have its name."""
     named = uploads.select("file_id", "dataset")
-    met = lookup(named, target_stems(target_entries), "dataset", salt_of("file_id"))
+    met = lookup(named, target_stems(target_entries), ["dataset"], salt_of("file_id"))
     return met.select(
         "file_id",
         "dataset",

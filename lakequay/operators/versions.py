@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakequay.config import CsvRules, Lake
 from lakequay.functions import csv_text, names
 from lakequay.operators import profile
-from lakequay.operators.joins import lookup, salt_of
+from lakequay.operators.joins import lookup, matching, salt_of
 from lakequay.operators.sequence import in_sequence, last_per_key
 from lakequay.operators.uploads import ARRIVAL_ORDER, OLDEST_FIRST
 from lakequay.operators.zones import stored_datasets
@@ -59,10 +59,9 @@ def upload_changes(
     )
     pairs = freeze(chained.select("file_id", F.col("previous").alias("previous_file_id")))
     differing = pairs.where(F.col("file_id") != F.col("previous_file_id"))
-    compared = differing.select(F.explode(F.array(*pairs.columns)).alias("file_id")).distinct()
-    digests = freeze(
-        content_digests(lookup(lines, compared, "file_id", profile.line_stretch(), "inner"))
-    )
+    compared = differing.select(F.explode(F.array(*pairs.columns)).alias("file_id"))
+    digests = freeze(content_digests(matching(lines, compared, ["file_id"], profile.line_stretch())))
+    # New uploads join on their own id, since their null ids would all meet in one task.
     both = pairs.join(digests, "file_id", "left").join(
         digests.toDF("replaced_id", "replaced_digest"),
         F.coalesce("previous_file_id", "file_id") == F.col("replaced_id"),
@@ -77,14 +76,20 @@ def upload_changes(
 
 
 def _stored_layouts(curated_rows: DataFrame) -> DataFrame:
-    return curated_rows.select("dataset", F.col("cells.name").alias("curated_columns")).distinct()
+    """Each dataset's ``layout``: one, unless its rows disagree about their columns."""
+    return curated_rows.selectExpr("dataset", "cells.name AS layout").distinct()
+
+
+def _stored_columns(layouts: DataFrame, name: str) -> DataFrame:
+    columns = layouts.select("dataset", F.explode("layout").alias("column"))
+    return columns.groupBy("dataset").agg(F.collect_set("column").alias(name))
 
 
 def schema_drift(judged: DataFrame, curated_rows: DataFrame) -> DataFrame:
     """The columns that each convertible upload adds to or drops from the version it replaces."""
     chained = _after_stored(
         judged.where(profile.is_convertible()),
-        _stored_layouts(curated_rows),
+        _stored_columns(_stored_layouts(curated_rows), "curated_columns"),
         key="dataset",
         value="curated_columns",
     )
@@ -98,50 +103,44 @@ def schema_drift(judged: DataFrame, curated_rows: DataFrame) -> DataFrame:
     return drifts.select("file_id", F.explode("names").alias("column_name"), "dataset", "drift")
 
 
+def _shared_places(columns: str) -> Column:
+    places = f"transform(shared, name -> int(array_position({columns}, name)) - 1)"
+    return F.expr(places).alias("places")
+
+
+def _shared_values(rows: DataFrame, is_new: bool) -> DataFrame:
+    values = F.expr("transform(places, place -> get(fields, place)) AS shared_values")
+    return rows.select("file_id", values, F.lit(is_new).alias("is_new"))
+
+
 def row_diff(
     judged: DataFrame, lines: DataFrame, curated_rows: DataFrame, rules: CsvRules
 ) -> DataFrame:
-    """How many rows each coming overwrite keeps, adds and removes, on the columns both sides have."""
+    """How many rows each coming overwrite keeps, adds and removes, on the shared columns."""
     convertible = judged.where(profile.is_convertible())
-    winners = last_per_key(
-        convertible.select("dataset", *OLDEST_FIRST, "header_no", "curated_columns"),
-        ["dataset"],
-        OLDEST_FIRST,
-    )
-    stored = _stored_layouts(curated_rows).toDF("dataset", "stored_columns")
-    shared = F.array_intersect("curated_columns", "stored_columns")
-
-    def places_in(columns: str) -> Column:
-        return F.transform(shared, lambda name: F.array_position(columns, name).cast("int") - 1)
-
-    def compared(values: str) -> Column:
-        return F.transform("places", lambda place: F.get(values, place)).alias("compared")
-
-    overwrites = freeze(winners.join(stored, "dataset"))
-    new_files = overwrites.select(
-        "file_id", "header_no", places_in("curated_columns").alias("places")
-    )
-    new_rows = profile.with_computed_once(
-        profile.data_lines(new_files, lines),
-        "fields",
-        csv_text.split_fields(F.col("line"), rules.separator),
-    )
+    candidates = convertible.select("dataset", *OLDEST_FIRST, "header_no", "curated_columns")
+    layouts = freeze(_stored_layouts(curated_rows))
+    overwrites = freeze(
+        last_per_key(candidates, ["dataset"], OLDEST_FIRST)
+        .join(_stored_columns(layouts, "stored_columns"), "dataset")
+        .withColumn("shared", F.array_intersect("curated_columns", "stored_columns"))
+    )
+
+    new_files = overwrites.select("file_id", "header_no", _shared_places("curated_columns"))
+    fields = csv_text.split_fields("line", rules.separator)
+    new_rows = profile.with_computed_once(profile.data_lines(new_files, lines), "fields", fields)
+    old_layouts = overwrites.join(layouts, "dataset")
     old_rows = lookup(
-        profile.with_computed_once(curated_rows, "fields", F.col("cells.value")).drop("cells"),
-        overwrites.select("dataset", "file_id", places_in("stored_columns").alias("places")),
-        "dataset",
+        curated_rows.selectExpr("dataset", "cells.name AS layout", "cells.value AS fields"),
+        old_layouts.select("dataset", "layout", "file_id", _shared_places("layout")),
+        ["dataset", "layout"],
         salt_of("fields"),
         "inner",
     )
-    sides = [
-        rows.select("file_id", compared("fields"), F.lit(is_new).alias("is_new"))
-        for rows, is_new in ((old_rows, False), (new_rows, True))
-    ]
-    occurrences = (
-        sides[0]
-        .union(sides[1])
-        .groupBy("file_id", "compared")
-        .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+
+    both_sides = _shared_values(old_rows, False).union(_shared_values(new_rows, True))
+    occurrences = both_sides.groupBy("file_id", "shared_values").agg(
+        F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new")
     )
     kept = F.least("old", "new")
     counts = occurrences.groupBy("file_id").agg(
@@ -150,7 +149,7 @@ def row_diff(
         F.sum(F.col("old") - kept).alias("removed_count"),
     )
     return overwrites.join(counts, "file_id").select(
-        "dataset", "file_id", F.size(shared).alias("shared_column_count"), *counts.columns[1:]
+        "dataset", "file_id", F.size("shared").alias("shared_column_count"), *counts.columns[1:]
     )
 
 

@@ -36,14 +36,14 @@ def convert_files(
     curated_columns = F.col("curated_columns")
     lines = (
         profile.with_columns(blocks, separator)
-        .where(csv_text.is_writable(curated_columns))
+        .where(csv_text.is_writable("curated_columns"))
         .select("target", "part", curated_columns, F.posexplode_outer("lines").alias("at", "line"))
     )
     rows = lines.select(
         "target",
         "part",
         F.when(F.coalesce("at", F.lit(0)) == 0, curated_columns).alias("columns"),
-        csv_text.split_fields(F.col("line"), separator).alias("fields"),
+        csv_text.split_fields("line", separator).alias("fields"),
     )
     return datasets.write_targets(rows, folder, zone)
 
@@ -138,7 +138,7 @@ def convert_requests(requests: DataFrame, lake: Lake, output: str | None = None)
     raw_folder = storage.qualify(spark, lake.raw_folder)
 
     def decide() -> DataFrame:
-        fresh = outcomes.unseen(requests, ["request_id"])
+        fresh = outcomes.unseen(requests, ["request_id"], rising=["requested_at"])
         targeted = fresh.where(F.col("path_to_target_file") != "")
         sources = listing.find_raw_files(targeted.selectExpr("path_to_source_file AS path"), lake)
         layouts = profile.with_layout(csv_files.profile_files(sources), lake.rules)

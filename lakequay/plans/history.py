@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakequay.config import Lake
+from lakequay.operators.joins import matching, salt_of
 from lakequay.operators.uploads import ARRIVAL_ORDER
 from lakequay.operators.versions import version_history
 from lakequay.plans import state
@@ -22,8 +23,8 @@ def record_versions(converted: DataFrame, lake: Lake) -> DataFrame:
     versions = converted.select("dataset", *ARRIVAL_ORDER, "row_count")
     if not table.is_empty():
         stored = table.read().select(versions.columns)
-        fresh = freeze(versions.join(stored, "file_id", "left_anti").select(versions.columns))
-        versions = fresh.unionByName(stored.join(fresh.select("dataset"), "dataset", "left_semi"))
+        fresh = freeze(versions.join(stored, "file_id", "left_anti"))
+        versions = fresh.unionByName(matching(stored, fresh, ["dataset"], salt_of("file_id")))
     table.upsert(version_history(versions))
     return table.read().select(
         "file_id",

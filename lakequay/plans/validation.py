@@ -41,7 +41,7 @@ def validate_requests(requests: DataFrame, lake: Lake) -> DataFrame:
     verdicts = state.request_verdicts(spark, lake)
 
     def answer() -> DataFrame:
-        fresh = verdicts.unseen(requests, ["request_id"])
+        fresh = verdicts.unseen(requests, ["request_id"], rising=["requested_at"])
         files = listing.find_raw_files(fresh.selectExpr("path_to_file AS path"), lake)
         judged = profile.with_status(csv_files.profile_files(files), lake.rules)
         targets = listing.list_target_entries(spark, lake.curated_folder)

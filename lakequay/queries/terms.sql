@@ -171,7 +171,7 @@ stored_cells AS NOT MATERIALIZED (
     FROM curated_rows
 ),
 stored_layouts AS (
-    SELECT DISTINCT dataset, [cell.name FOR cell IN cells] AS stored_names FROM curated_rows
+    SELECT dataset, list(DISTINCT name) AS stored_names FROM stored_cells GROUP BY ALL
 ),
 validations AS (
     SELECT DISTINCT request_id, timezone('UTC', requested_at) AS requested_at, path_to_file

@@ -1,11 +1,11 @@
 WITH overwrites AS (
-    SELECT dataset, file_id, stored_names,
+    SELECT dataset, file_id,
            [name FOR name IN curated IF list_contains(stored_names, name)] AS shared
     FROM last_convertible JOIN stored_layouts USING (dataset)
 ),
 sides AS (
     SELECT dataset, false AS is_new,
-           [cells[list_position(stored_names, name)].value FOR name IN shared] AS compared
+           [[cell.value FOR cell IN cells IF cell.name = name][1] FOR name IN shared] AS compared
     FROM overwrites JOIN curated_rows USING (dataset)
     UNION ALL
     SELECT dataset, true, [fields[list_position(curated, name)] FOR name IN shared]

@@ -7,16 +7,16 @@ Tasks only fetch byte blocks and the header that goes with them. Lines and field
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakequay.functions import csv_text
 from lakequay.operators.profile import with_columns
 from lakequay.operators.sequence import in_sequence
-from lakequay.session import task_count
+from lakequay.session import freeze, task_count
 from lakequay.sources.storage import BLOCK_BYTES, file_blocks, map_files, open_file, spread_blocks
 
 _PEEK_BYTES = 8192
@@ -67,7 +67,7 @@ def _with_lines(blocks: DataFrame, key: str) -> DataFrame:
         ["uri", "byte_count", "start", "stop"],
         "header string, content binary",
     )
-    lines = F.filter(csv_text.split_lines(F.col("content").cast("string")), csv_text.is_filled)
+    lines = csv_text.filled_lines(F.col("content").cast("string"))
     return fetched.withColumn("lines", lines).drop("content")
 
 
@@ -91,34 +91,44 @@ def profile_files(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
     return blocks.groupBy(*files.columns, "header").agg(F.sum(F.size("lines")).alias("row_count"))
 
 
-def read_rows(files: DataFrame, separator: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """One row per data row: its ``row_no`` from 1, its file's ``columns``, and its ``fields``.
-
-    Fields beyond the header are dropped. Only files of several blocks are read twice, to count the
-    rows ahead of each block.
-    """
-    blocks = file_blocks(files, block_bytes)
+def _with_rows_ahead(blocks: DataFrame) -> DataFrame:
+    """Add the number of data rows before each block. A file's last block need not be read."""
     leading = _with_lines(blocks.where(F.col("stop") < F.col("byte_count")), "uri")
+    sizes = leading.selectExpr("uri", "part", "stop AS start", "size(lines) AS size")
     ahead = in_sequence(
-        leading.select("uri", "part", F.col("stop").alias("start"), F.size("lines").alias("size")),
-        keys=["uri"],
-        order=["start"],
-        totals={"rows_ahead": F.col("size")},
-        slice_by=F.col("part"),
+        freeze(sizes), ["uri"], ["start"], totals={"ahead": F.col("size")}, slice_by=F.col("part")
     )
-    numbered = blocks.join(ahead.select("uri", "start", "rows_ahead"), ["uri", "start"], "left")
-    lines = with_columns(_with_lines(numbered, "uri"), separator).select(
-        *files.columns, "columns", "rows_ahead", F.posexplode("lines").alias("place", "line")
+    return blocks.join(ahead.drop("part", "size"), ["uri", "start"], "left").fillna({"ahead": 0})
+
+
+def read_rows(
+    files: DataFrame,
+    separator: str,
+    wanted: Mapping[str, str] | None = None,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """One row per data row: its ``row_no`` from 1, its file's ``columns``, and its ``fields``.
+
+    Fields beyond the header are dropped. ``wanted`` adds a result column for each key, with the
+    value of the file's column of exactly that name, or null.
+    """
+    places = {
+        result: F.array_position("columns", name).cast("int") - 1
+        for result, name in (wanted or {}).items()
+    }
+    blocks = _with_lines(_with_rows_ahead(file_blocks(files, block_bytes)), "uri")
+    # Before an inner explode, Spark would split every block once more to see that it is not empty.
+    lines = (
+        with_columns(blocks, separator)
+        .withColumns(places)
+        .select("*", F.posexplode_outer("lines").alias("at", "line"))
+        .where(F.col("line") != "")
     )
-    fields = csv_text.split_fields(F.col("line"), separator)
-    return lines.select(
+    fields = F.slice(csv_text.split_fields("line", separator), 1, F.size("columns"))
+    return lines.withColumn("fields", fields).select(
         *files.columns,
-        (F.coalesce("rows_ahead", F.lit(0)) + F.col("place") + 1).alias("row_no"),
+        (F.col("ahead") + F.col("at") + 1).alias("row_no"),
         "columns",
-        F.slice(fields, 1, F.size("columns")).alias("fields"),
+        "fields",
+        *(F.get("fields", result).alias(result) for result in places),
     )
-
-
-def field_value(name: str) -> Column:
-    """In a row of :func:`read_rows`, the value of the column of exactly this name."""
-    return F.get("fields", F.array_position("columns", name).cast("int") - 1)

@@ -7,6 +7,7 @@ already has with Arrow. The result is plain Parquet, for ``spark.read.parquet``
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain, groupby, pairwise
@@ -22,12 +23,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from lakequay.functions import names
 from lakequay.functions.locations import dataset_folder, folder_dataset
-from lakequay.session import freeze, task_count
+from lakequay.session import freeze, preferring, task_count
 from lakequay.sources import storage
 from lakequay.sources.listing import entries_of, folder_entries
 
 _ROW_GROUP_BYTES = 64 << 20
 _CELLS_PER_BATCH = 200_000
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], pa.RecordBatch]]:
@@ -72,11 +74,13 @@ def _write_part(uri: str, runs: Iterator[pa.RecordBatch]) -> int:
 
 
 def _write_parts(staging: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write a task's parts. Their names depend on the rows alone, so a retry writes over them."""
+    """Write a task's parts. A second attempt gives the same files, so no row appears twice."""
     written = []
     for (target, part), runs in groupby(_runs(batches), key=itemgetter(0)):
-        uri = f"{staging}/{target}/part-{part:07d}.snappy.parquet"
-        written.append({"target": target, "row_count": _write_part(uri, map(itemgetter(1), runs))})
+        draft = f"{staging}/{target}/_draft-{uuid.uuid4().hex}"
+        row_count = _write_part(draft, map(itemgetter(1), runs))
+        storage.move(draft, f"{staging}/{target}/part-{part:07d}.snappy.parquet")
+        written.append({"target": target, "row_count": row_count})
     if written:
         yield pa.RecordBatch.from_pylist(written)
 
@@ -106,14 +110,12 @@ def write_datasets(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows of ``dataset`` and ``cells``, replacing those datasets and no others.
 
     Rebalancing gathers small datasets into one file each, and splits a large one over many tasks.
+    Rows of one dataset that differ in their names get separate files, so no value changes column.
     """
-    balanced = rows.hint("rebalance", "dataset").sortWithinPartitions("dataset")
-    parts = balanced.select(
-        dataset_folder(F.col("dataset")).alias("target"),
-        F.spark_partition_id().alias("part"),
-        F.col("cells.name").alias("columns"),
-        F.col("cells.value").alias("fields"),
-    )
+    split = rows.selectExpr("dataset", "cells.name AS columns", "cells.value AS fields")
+    balanced = split.hint("rebalance", "dataset").sortWithinPartitions("dataset", "columns")
+    part = F.shiftrightunsigned(F.xxhash64(F.spark_partition_id(), "columns"), 1)
+    parts = balanced.withColumns({"target": dataset_folder(F.col("dataset")), "part": part})
     return write_targets(parts, folder)
 
 
@@ -199,6 +201,9 @@ def read_columns(spark: SparkSession, folder: str, wanted: Sequence[str]) -> Dat
     if storage.status(uri) is None:
         return spark.createDataFrame([], schema).select(F.lit("").alias("dataset"), "*")
     reader = spark.read.schema(schema).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    # By default Spark would start a task for each folder just to list it.
+    with preferring(spark, {_LISTING_TASKS: str(task_count(spark))}):
+        rows = reader.parquet(storage.without_globs(uri))
     parent = _parent_name(F.col("_metadata.file_path"))
-    rows = reader.parquet(storage.without_globs(uri)).where(parent.endswith(names.PARQUET_ENDING))
-    return rows.select(folder_dataset(parent).alias("dataset"), "*")
+    in_dataset = F.col("_metadata.file_path").rlike(r"\.parquet/[^/]+\z")
+    return rows.where(in_dataset).select(folder_dataset(parent).alias("dataset"), "*")

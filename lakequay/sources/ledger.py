@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakequay.operators.joins import lowest, matching
 from lakequay.sources import storage
 
 BATCH = "batch"
@@ -100,17 +101,14 @@ class Ledger:
         """The ``rows`` whose ``key`` is not stored yet.
 
         ``rising`` names columns that the key determines and that tend to grow, such as offsets and
-        times. Stored rows below the smallest offered values are then filtered out in the scan, so
-        a small batch is not joined with the whole history.
+        times. Parquet statistics then skip what is stored below the smallest offered values.
         """
         stored = self.history()
         if stored is None:
             return rows
-        if rising:
-            lowest = rows.agg(*(F.min(name) for name in rising)).first()
-            for name, value in zip(rising, lowest):
-                stored = stored.where(F.col(name) >= value)
-        return rows.join(stored.select(*key), list(key), "left_anti")
+        for name in rising:
+            stored = stored.where(F.col(name) >= lowest(rows, name))
+        return rows.join(matching(stored.select(*key), rows, key), list(key), "left_anti")
 
     def serve(
         self, admit: Callable[[], DataFrame], work: Callable[[str, DataFrame], None]

@@ -15,6 +15,7 @@ import re
 import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 
 import pyarrow as pa
 from pyarrow import fs
@@ -70,10 +71,21 @@ def status(uri: str) -> fs.FileInfo | None:
     return None if info.type == fs.FileType.NotFound else info
 
 
-def entries(uri: str) -> list[fs.FileInfo]:
-    """The entries directly in a folder; none if it is missing."""
+def is_mounted(uri: str) -> bool:
+    """Whether ``uri`` is on a POSIX file system, such as a share that every machine has mounted."""
+    return uri.startswith("file:")
+
+
+def entries(uri: str) -> Iterator[fs.FileInfo]:
+    """The entries directly in a folder; none if it is missing. A mounted folder is streamed."""
     system, path = locate(uri)
-    return system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    if not is_mounted(uri):
+        yield from system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        return
+    with suppress(FileNotFoundError), os.scandir(path) as found:
+        for entry in found:
+            if (info := system.get_file_info(entry.path)).type != fs.FileType.NotFound:
+                yield info
 
 
 def open_file(uri: str) -> pa.NativeFile:

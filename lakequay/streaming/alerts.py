@@ -2,7 +2,7 @@
 
 Each ``validated`` record opens a wait. A stream-stream join would need a watermark and so lose
 late records, which here must still end a wait and withdraw its alert. Instead the relevant events
-are kept in a table, and each batch settles the waits within one deadline of its own records.
+are kept in a table, and each batch settles again the waits that its records can reach.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakequay.config import Lake
 from lakequay.functions.messages import OUTCOMES
 from lakequay.operators.events import RECORD, conversion_waits, file_events
-from lakequay.operators.joins import lookup, salt_of
+from lakequay.operators.joins import lowest, matching, salt_of
 from lakequay.sources.ledger import KeyedTable, Ledger
 from lakequay.streaming.runner import for_each_batch
 
@@ -37,11 +37,9 @@ def _waits(spark: SparkSession, lake: Lake) -> KeyedTable:
 
 
 def _affected_waits(batch: DataFrame, history: DataFrame, deadline: timedelta) -> DataFrame:
-    """Settle the waits that a batch can have opened or ended, from all events around them."""
-    earliest = batch.agg(F.min("sent_at")).first()[0]
-    recent = history.where(F.col("sent_at") >= F.lit(earliest).cast("timestamp") - F.lit(deadline))
-    files = batch.select("file_name").distinct()
-    return conversion_waits(lookup(recent, files, "file_name", salt_of(*RECORD), "inner"), deadline)
+    """Settle the waits that a batch can have opened or ended, from all events since they began."""
+    recent = history.where(F.col("sent_at") >= lowest(batch, "sent_at") - F.lit(deadline))
+    return conversion_waits(matching(recent, batch, ["file_name"], salt_of(*RECORD)), deadline)
 
 
 def track_waits(

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakequay.config import Inbox, Lake
 from lakequay.functions import names
+from lakequay.operators.joins import matching
 from lakequay.plans.intake import ingest_inbox, ingest_uploads
 from lakequay.plans.landing import Release
 from lakequay.sources.ledger import Ledger
@@ -61,27 +62,32 @@ def _sightings(spark: SparkSession, lake: Lake) -> Ledger:
     return Ledger(spark, lake.state_folder("arrivals"), schema)
 
 
+def _earliest(sightings: DataFrame, seen_at: str, name: str) -> DataFrame:
+    return sightings.groupBy(_ARRIVAL).agg(F.min(seen_at).alias(name))
+
+
 def track_arrivals(polls: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Turn a stream of inbox listings into the table of arrivals."""
     listed = polls.where(names.is_pending(F.col("path"))).dropna(subset=_ARRIVAL)
 
     def record(batch: DataFrame) -> None:
-        spark = batch.sparkSession
-        seen = batch.groupBy(_ARRIVAL).agg(F.min("polled_at").alias("first_seen_at"))
-        known = known_arrivals(spark, lake).withColumnRenamed("first_seen_at", "known_since")
-        compared = seen.join(known, _ARRIVAL, "left")
-        news = compared.withColumn("announced", F.col("known_since").isNull()).where(
-            F.col("announced") | (F.col("first_seen_at") < F.col("known_since"))
-        )
-        _sightings(spark, lake).add(news)
+        sightings = _sightings(batch.sparkSession, lake)
+        news = _earliest(batch, "polled_at", "first_seen_at").withColumn("announced", F.lit(True))
+        if (history := sightings.history()) is not None:
+            known = _earliest(matching(history, batch, _ARRIVAL), "first_seen_at", "known_since")
+            news = (
+                news.join(known, _ARRIVAL, "left")
+                .withColumn("announced", F.col("known_since").isNull())
+                .where(F.col("announced") | (F.col("first_seen_at") < F.col("known_since")))
+            )
+        sightings.add(news)
 
     return for_each_batch(listed, record, lake, "track_arrivals", every)
 
 
 def known_arrivals(spark: SparkSession, lake: Lake) -> DataFrame:
     """Every arrival so far, with the earliest look that listed it."""
-    sightings = _sightings(spark, lake).read()
-    return sightings.groupBy(_ARRIVAL).agg(F.min("first_seen_at").alias("first_seen_at"))
+    return _earliest(_sightings(spark, lake).read(), "first_seen_at", "first_seen_at")
 
 
 def announced_arrivals(spark: SparkSession, lake: Lake) -> DataFrame:

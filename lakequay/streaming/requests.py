@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakequay.config import Lake
+from lakequay.operators.joins import matching, salt_of
 from lakequay.operators.requests import REQUEST_ORDER
 from lakequay.plans import state
 from lakequay.plans.conversion import convert_requests
@@ -43,9 +44,11 @@ def serve_validations(requests: DataFrame, lake: Lake, every: str | None = None)
     def serve(batch: DataFrame) -> None:
         spark = batch.sparkSession
         validate_requests(batch, lake)
-        current = _verdict_per_path(state.request_verdicts(spark, lake).read())
-        requested = batch.select("path_to_file").distinct()
-        path_verdicts(spark, lake).upsert(current.join(requested, "path_to_file", "left_semi"))
+        table = path_verdicts(spark, lake)
+        verdicts = state.request_verdicts(spark, lake).read().dropna(subset=["path_to_file"])
+        if not table.is_empty():
+            verdicts = matching(verdicts, batch, ["path_to_file"], salt_of("request_id"))
+        table.upsert(_verdict_per_path(verdicts))
 
     return for_each_batch(requests, serve, lake, "serve_validations", every)
 

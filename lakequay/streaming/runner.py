@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lakequay.config import Lake
+from lakequay.session import preferring
 from lakequay.sources.storage import qualify
 
 # No record is ever too late, so state cannot expire: keep it on disk and upload only its changes.
@@ -31,15 +32,8 @@ def start(
     checkpoint = qualify(spark, lake.state_folder(f"checkpoints/{name}"))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = sink(stream.writeStream).option("checkpointLocation", checkpoint).trigger(**trigger)
-    unset = [setting for setting in _STATE_SETTINGS if spark.conf.get(setting, None) is None]
-    # A query copies the session's settings as it starts, so they need not stay changed.
-    for setting in unset:
-        spark.conf.set(setting, _STATE_SETTINGS[setting])
-    try:
+    with preferring(spark, _STATE_SETTINGS):
         return writer.start()
-    finally:
-        for setting in unset:
-            spark.conf.unset(setting)
 
 
 def for_each_batch(
