@@ -35,11 +35,13 @@ class Inbox:
 
     A plain inbox holds each upload directly, so a path has one version at a time. A ``numbered``
     inbox is kept by an upload service that stores every upload as ``<number>/<path>``, so several
-    uploads of one path can wait side by side.
+    uploads of one path can wait side by side. With ``files_per_run``, a run that lists the inbox
+    takes only that many, oldest first, and leaves the rest for the next runs.
     """
 
     folder: str
     numbered: bool = False
+    files_per_run: int | None = None
 
 
 @dataclass(frozen=True)

@@ -36,8 +36,8 @@ def _shape(value: Column, number: Column) -> Column:
 
 def _trait(name: str, measure: Column) -> Column:
     """The bin of the mean logarithm, which a few junk readings hardly move."""
-    logarithm = F.floor(F.asinh(F.least(F.abs(measure), F.lit(1e15))) * 100) * F.signum(measure)
-    mean = F.try_divide(F.sum(logarithm.cast("long")), F.count(measure))
+    logarithm = (F.asinh(measure) * 100).try_cast("int")
+    mean = F.try_divide(F.sum(logarithm), F.count(logarithm))
     return F.concat_ws(":", F.lit(name), F.floor(mean / _BIN_WIDTHS[name]))
 
 

@@ -25,6 +25,7 @@ def ingest_uploads(
     lake: Lake,
     release: landing.Release | None = None,
     log: MessageLog | None = None,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Take in the listed uploads that were not taken in before. See :func:`ingest_inbox`."""
     spark = uploads.sparkSession
@@ -47,7 +48,7 @@ def ingest_uploads(
         convert_to_datasets(judged.where("written"), lake.curated_folder, lake.rules.separator)
         log.publish(notices.outcome_messages(judged, notices.UPLOAD, lake.topics), f"outcome-{run}")
 
-    runs = landing.land_uploads(uploads, lake, validate_and_convert, log, release)
+    runs = landing.land_uploads(uploads, lake, validate_and_convert, log, release, at_most)
     return verdicts.read(runs).select(
         "file_id", "raw_name", "status", "row_count", "missing_columns", "outcome"
     )
@@ -66,7 +67,8 @@ def ingest_inbox(
     ``file_id``, ``raw_name``, ``status``, ``row_count``, ``missing_columns`` and ``outcome`` of the
     uploads handled by this call.
     """
-    return ingest_uploads(listing.list_uploads(spark, inbox), lake, release, log)
+    uploads = listing.list_uploads(spark, inbox)
+    return ingest_uploads(uploads, lake, release, log, inbox.files_per_run)
 
 
 def current_datasets(spark: SparkSession, lake: Lake) -> DataFrame:

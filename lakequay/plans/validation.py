@@ -9,6 +9,7 @@ from lakequay.config import CsvRules, Lake
 from lakequay.operators import notices, profile
 from lakequay.operators.requests import conversions_for, request_verdicts
 from lakequay.plans import state
+from lakequay.session import freeze
 from lakequay.sources import csv_files, listing
 from lakequay.sources.message_log import MessageLog
 
@@ -31,6 +32,13 @@ def check_required_columns(
     )
 
 
+def check_files(spark: SparkSession, source: str, rules: CsvRules = CsvRules()) -> DataFrame:
+    """``name``, ``status`` and ``missing_columns``: both checks, from the top of each file alone."""
+    tops = freeze(csv_files.peek_files(listing.list_csv_files(spark, source)))
+    judged = profile.with_status(tops, rules, F.col("has_rows"))
+    return judged.select("name", "status", "missing_columns")
+
+
 def validate_requests(requests: DataFrame, lake: Lake) -> DataFrame:
     """Answer the validation requests that were not answered before, and return those verdicts.
 

@@ -7,8 +7,13 @@ from collections.abc import Callable
 from pathlib import Path
 
 
-def expected_sql(query: Callable) -> str:
-    """The ``.sql`` file beside ``query`` that bears its name, with the shared terms in scope."""
+def with_terms(statement: str) -> str:
+    """``statement`` with the common table expressions of ``terms.sql`` in scope."""
     terms = Path(__file__).with_name("terms.sql").read_text(encoding="utf-8")
+    return f"WITH\n{terms}SELECT * FROM (\n{statement}\n)"
+
+
+def expected_sql(query: Callable) -> str:
+    """The statement in the ``.sql`` file that lies beside ``query`` and bears its name."""
     own = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    return f"WITH\n{terms}SELECT * FROM (\n{own.read_text(encoding='utf-8')})"
+    return with_terms(own.read_text(encoding="utf-8"))

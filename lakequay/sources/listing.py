@@ -63,21 +63,28 @@ def folder_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file rather than a folder. It must exist."""
     info = status(qualify(spark, path))
-    return info is not None and info.is_file
+    if info is None:
+        raise FileNotFoundError(path)
+    return info.is_file
+
+
+def _csv_files_in(spark: SparkSession, folder: str) -> DataFrame:
+    is_csv_file = F.col("is_file") & F.col("name").endswith(names.CSV_ENDING)
+    return freeze(folder_entries(spark, folder).where(is_csv_file).drop("is_file"))
 
 
 def list_csv_files(spark: SparkSession, source: str) -> DataFrame:
     """The file ``source``, or the ``.csv`` files directly in the folder ``source``."""
     if is_file(spark, source):
         return freeze(existing_files(_uri_row(spark, qualify(spark, source))))
-    is_csv_file = F.col("is_file") & F.col("name").endswith(names.CSV_ENDING)
-    return freeze(folder_entries(spark, source).where(is_csv_file).drop("is_file"))
+    return _csv_files_in(spark, source)
 
 
 def list_raw_files(spark: SparkSession, lake: Lake) -> DataFrame:
     """The files of the raw zone, each with its ``path`` in the lake and ``modified_at``."""
-    return list_csv_files(spark, lake.raw_folder).withColumns(
+    return _csv_files_in(spark, lake.raw_folder).withColumns(
         {"path": names.inside(lake.raw, F.col("name")), "modified_at": F.col("stored_at")}
     )
 
