@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# No field spans lines, so a line feed can stand between fields without any quoting.
+FIELD_BREAK = "\n"
 
 # What stands between quotes. Possessive, so that a long note costs neither stack nor backtracking.
 _QUOTED_TEXT = r'(?:[^"\\]++|\\.?)*+'
@@ -27,8 +29,8 @@ def _literal(text: str) -> str:
 
 
 def is_filled(line: Column) -> Column:
-    """Whether reading keeps the line: it has a character above U+0020."""
-    return line.rlike(r"[^\x00-\x20]")
+    """Whether reading keeps the line: it has a character above U+0020, most often its first."""
+    return (line >= "!") | line.rlike(r"[^\x00-\x20]")
 
 
 def without_line_end(line: Column) -> Column:
@@ -40,24 +42,26 @@ def filled_lines(text: Column) -> Column:
     return F.filter(F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n"), is_filled)
 
 
-def _fields_sql(line: str, separator: str) -> str:
+def _joined_sql(line: str, separator: str) -> str:
     pattern = re.escape(separator)
     next_field = rf'(?s){pattern}((?:"{_QUOTED_TEXT}"?)?[^{pattern}]*+)'
     enclosed, escaped = _literal(_ENCLOSED_FIELD), _literal(_ESCAPED_CHARACTER)
     return f"""
-        transform(
-            CASE WHEN contains({line}, '"')
-                THEN transform(
-                    regexp_extract_all({_literal(separator)} || {line}, {_literal(next_field)}),
-                    written -> CASE WHEN written RLIKE {enclosed}
-                        THEN regexp_replace(regexp_extract(written, {enclosed}), {escaped}, '$1')
-                        ELSE written
-                    END
-                )
-                ELSE split({line}, {_literal(pattern)})
-            END,
-            field -> CASE WHEN field <> '' THEN field END
-        )"""
+        CASE WHEN contains({line}, '"')
+            THEN array_join(transform(
+                regexp_extract_all({_literal(separator)} || {line}, {_literal(next_field)}),
+                written -> CASE WHEN written RLIKE {enclosed}
+                    THEN regexp_replace(regexp_extract(written, {enclosed}), {escaped}, '$1')
+                    ELSE written
+                END
+            ), '{FIELD_BREAK}')
+            ELSE replace({line}, {_literal(separator)}, '{FIELD_BREAK}')
+        END"""
+
+
+def _fields_sql(line: str, separator: str) -> str:
+    fields = f"split({_joined_sql(line, separator)}, '{FIELD_BREAK}')"
+    return f"transform({fields}, field -> CASE WHEN field <> '' THEN field END)"
 
 
 def split_fields(line: str, separator: str) -> Column:
@@ -65,6 +69,20 @@ def split_fields(line: str, separator: str) -> Column:
     return F.expr(_fields_sql(line, separator))
 
 
+def joined_fields(line: str, separator: str) -> Column:
+    """The same fields as one text with ``FIELD_BREAK`` between them, which costs far less."""
+    return F.expr(_joined_sql(line, separator))
+
+
+def joined_rows(lines: str, separator: str) -> Column:
+    """The :func:`joined_fields` of every line in the array column ``lines``."""
+    return F.expr(f"transform({lines}, line -> {_joined_sql('line', separator)})")
+
+
+def field_count(joined: Column) -> Column:
+    return F.octet_length(joined) - F.octet_length(F.replace(joined, F.lit(FIELD_BREAK))) + 1
+
+
 def _lowered_sql(names: str) -> str:
     """No name holds a line feed, so one call can lower-case them all."""
     return rf"split(lower(array_join({names}, '\n', '')), '\n')"
@@ -103,7 +121,8 @@ def repeated_names(names: str) -> Column:
 
 def is_writable(names: str) -> Column:
     """Whether Parquet can hold columns of these ``names``: some, none empty and none twice."""
-    return F.expr(f"size(array_except({_lowered_sql(names)}, array(''))) = greatest(size({names}), 1)")
+    usable = f"array_except({_lowered_sql(names)}, array(''))"
+    return F.expr(f"size({usable}) = greatest(size({names}), 1)")
 
 
 def missing_names(columns: Column, required: Sequence[str]) -> Column:

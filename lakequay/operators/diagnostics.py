@@ -75,19 +75,19 @@ def requirement_impact(profiles: DataFrame, rules: CsvRules) -> DataFrame:
 
 
 def malformed_rows(profiles: DataFrame, lines: DataFrame, rules: CsvRules) -> DataFrame:
-    """The rows of validated files that conversion would pad, cut, or keep although they are junk."""
+    """The rows of validated files that conversion would pad, cut, or keep as junk."""
     validated = profile.with_status(profiles, rules).where(profile.is_validated())
     files = validated.select(
         "file_id", "path", "header", "header_no", F.size("columns").alias("column_count")
     )
-    fields = csv_text.split_fields("line", rules.separator)
+    fields = csv_text.joined_fields("line", rules.separator)
     rows = profile.with_computed_once(profile.data_lines(files, lines), "fields", fields)
-    field_count = F.size("fields")
+    field_count = csv_text.field_count(F.col("fields"))
     fault = (
         F.when(F.col("line") == F.col("header"), "repeated_header")
         .when(field_count < F.col("column_count"), "short")
         .when(field_count > F.col("column_count"), "long")
-        .when(F.array_max("fields").isNull(), "all_null")
+        .when(F.octet_length("fields") == field_count - 1, "all_null")
     )
     return rows.where(fault.isNotNull()).select(
         "path",

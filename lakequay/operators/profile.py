@@ -30,13 +30,14 @@ def profile_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
         F.substr(line, F.lit(2))
     )
     pieces = (
-        lines.withColumn("filled", csv_text.is_filled(line))
+        lines.withColumn("filled_no", F.when(csv_text.is_filled(line), line_no))
         .groupBy("file_id", F.when(bare_mark, line_no).alias("mark_no"))
         .agg(
             F.min(line_no).alias("first_no"),
             F.sum(F.octet_length(line) + 1).alias("byte_count"),
-            F.count_if("filled").alias("filled_count"),
-            F.min(F.when(F.col("filled"), F.struct(line_no, line))).alias("head"),
+            F.count("filled_no").alias("filled_count"),
+            F.min("filled_no").alias("header_no"),
+            F.min_by(line, "filled_no").alias("header"),
         )
         .withColumn("first_no", F.min("first_no").over(Window.partitionBy("file_id")))
     )
@@ -44,16 +45,15 @@ def profile_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     contents = pieces.groupBy("file_id", "first_no").agg(
         F.sum("byte_count").alias("byte_count"),
         F.sum(F.when(counts, F.col("filled_count"))).alias("filled_count"),
-        F.min(F.when(counts, F.col("head"))).alias("head"),
-    )
-    text = csv_text.without_line_end(F.col("head.line"))
-    marked = (F.col("head.line_no") == F.col("first_no")) & text.startswith(
-        csv_text.BYTE_ORDER_MARK
+        F.min(F.when(counts, F.col("header_no"))).alias("header_no"),
+        F.min_by("header", F.when(counts, F.col("header_no"))).alias("header"),
     )
+    text = csv_text.without_line_end(F.col("header"))
+    marked = (F.col("header_no") == F.col("first_no")) & text.startswith(csv_text.BYTE_ORDER_MARK)
     return files.join(contents, "file_id", "left").select(
         *files.columns,
         F.when(marked, F.substr(text, F.lit(2))).otherwise(text).alias("header"),
-        F.col("head.line_no").alias("header_no"),
+        "header_no",
         F.greatest(F.col("filled_count") - 1, F.lit(0)).alias("row_count"),
         F.coalesce("byte_count", F.lit(0)).alias("byte_count"),
     )

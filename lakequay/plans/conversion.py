@@ -33,17 +33,12 @@ def convert_files(
     shuffle of their content. Returns each written ``target`` and its ``row_count``.
     """
     blocks = csv_files.read_blocks(files.select("uri", "byte_count", "target"), key="target")
-    curated_columns = F.col("curated_columns")
-    lines = (
-        profile.with_columns(blocks, separator)
-        .where(csv_text.is_writable("curated_columns"))
-        .select("target", "part", curated_columns, F.posexplode_outer("lines").alias("at", "line"))
-    )
-    rows = lines.select(
+    named = profile.with_columns(blocks, separator)
+    rows = named.where(csv_text.is_writable("curated_columns")).select(
         "target",
         "part",
-        F.when(F.coalesce("at", F.lit(0)) == 0, curated_columns).alias("columns"),
-        csv_text.split_fields("line", separator).alias("fields"),
+        F.col("curated_columns").alias("columns"),
+        csv_text.joined_rows("lines", separator).alias("rows"),
     )
     return datasets.write_targets(rows, folder, zone)
 
@@ -142,7 +137,8 @@ def convert_requests(requests: DataFrame, lake: Lake, output: str | None = None)
         targeted = fresh.where(F.col("path_to_target_file") != "")
         sources = listing.find_raw_files(targeted.selectExpr("path_to_source_file AS path"), lake)
         layouts = profile.with_layout(csv_files.profile_files(sources), lake.rules)
-        decided = conversion_outcomes(fresh.dropDuplicates(["request_id"]), layouts.where("writable"))
+        writable = layouts.where("writable")
+        decided = conversion_outcomes(fresh.dropDuplicates(["request_id"]), writable)
         return flag(decided, _newest_successes(decided, outcomes.history()), "request_id", "kept")
 
     def carry_out(run: str, decided: DataFrame) -> None:

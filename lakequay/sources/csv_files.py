@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping
+from functools import partial
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +19,7 @@ from lakequay.functions import csv_text
 from lakequay.operators.profile import with_columns
 from lakequay.operators.sequence import in_sequence
 from lakequay.session import freeze, task_count
-from lakequay.sources.storage import BLOCK_BYTES, file_blocks, map_files, open_file, spread_blocks
+from lakequay.sources.storage import BLOCK_BYTES, file_parts, map_files, open_file, spread_parts
 
 _PEEK_BYTES = 8192
 _LINE_END = re.compile(rb"[\r\n]")
@@ -49,23 +51,26 @@ def _peek(uri: str) -> Iterator[tuple]:
         yield header, _find(stream, _VISIBLE, body) < stream.size()
 
 
-def _fetch_block(uri: str, byte_count: int, start: int, stop: int) -> Iterator[tuple]:
-    """The header, and the lines below it from the line end at ``start`` to that at ``stop``."""
+def _fetch_blocks(
+    block_bytes: int, uri: str, byte_count: int, start: int, stop: int
+) -> Iterator[tuple]:
+    """Each block of a part: its number in the file, the header, and its whole lines below that."""
     with open_file(uri) as stream:
         if stream.size() != byte_count:
             raise OSError(f"{uri} has changed since it was listed")
         header, body = _header(stream)
-        first, last = (_find(stream, _LINE_END, at) if at > body else body for at in (start, stop))
-        yield header, stream.read_at(last - first, first)
+        cuts = [start, *range(start + block_bytes, stop, block_bytes), stop]
+        line_ends = (_find(stream, _LINE_END, cut) if cut > body else body for cut in cuts)
+        for block, (first, last) in enumerate(pairwise(line_ends), start // block_bytes):
+            yield block, header, stream.read_at(last - first, first)
 
 
-def _with_lines(blocks: DataFrame, key: str) -> DataFrame:
-    """Add each block's ``header`` and its data rows as the array ``lines``."""
+def _blocks_of(parts: DataFrame, key: str, block_bytes: int) -> DataFrame:
     fetched = map_files(
-        spread_blocks(blocks, key),
-        _fetch_block,
+        spread_parts(parts, key),
+        partial(_fetch_blocks, block_bytes),
         ["uri", "byte_count", "start", "stop"],
-        "header string, content binary",
+        "block bigint, header string, content binary",
     )
     lines = csv_text.filled_lines(F.col("content").cast("string"))
     return fetched.withColumn("lines", lines).drop("content")
@@ -78,11 +83,11 @@ def peek_files(files: DataFrame) -> DataFrame:
 
 
 def read_blocks(files: DataFrame, key: str = "uri", block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """One row per block with ``part``, ``header`` and ``lines``; at least one for every file.
+    """One row per block with ``part``, ``header`` and the data ``lines``; at least one per file.
 
     ``key`` tells the rows of ``files`` apart. The blocks of a part are adjacent and in file order.
     """
-    return _with_lines(file_blocks(files, block_bytes), key)
+    return _blocks_of(file_parts(files, block_bytes), key, block_bytes)
 
 
 def profile_files(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -91,14 +96,15 @@ def profile_files(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
     return blocks.groupBy(*files.columns, "header").agg(F.sum(F.size("lines")).alias("row_count"))
 
 
-def _with_rows_ahead(blocks: DataFrame) -> DataFrame:
-    """Add the number of data rows before each block. A file's last block need not be read."""
-    leading = _with_lines(blocks.where(F.col("stop") < F.col("byte_count")), "uri")
-    sizes = leading.selectExpr("uri", "part", "stop AS start", "size(lines) AS size")
-    ahead = in_sequence(
-        freeze(sizes), ["uri"], ["start"], totals={"ahead": F.col("size")}, slice_by=F.col("part")
+def _with_rows_ahead(parts: DataFrame, block_bytes: int) -> DataFrame:
+    """Map each block of a part to the number of data rows before it, for files of several."""
+    blocks = _blocks_of(parts.where(F.col("byte_count") > block_bytes), "uri", block_bytes)
+    sizes = freeze(blocks.selectExpr("uri", "part", "block", "size(lines) AS size"))
+    running = in_sequence(
+        sizes, ["uri"], ["block"], totals={"so_far": F.col("size")}, slice_by=F.col("part")
     )
-    return blocks.join(ahead.drop("part", "size"), ["uri", "start"], "left").fillna({"ahead": 0})
+    ahead = F.expr("map_from_entries(collect_list(struct(block, so_far - size))) AS rows_ahead")
+    return parts.join(running.groupBy("uri", "part").agg(ahead), ["uri", "part"], "left")
 
 
 def read_rows(
@@ -116,7 +122,9 @@ def read_rows(
         result: F.array_position("columns", name).cast("int") - 1
         for result, name in (wanted or {}).items()
     }
-    blocks = _with_lines(_with_rows_ahead(file_blocks(files, block_bytes)), "uri")
+    parts = _with_rows_ahead(file_parts(files, block_bytes), block_bytes)
+    ahead = F.coalesce(F.try_element_at("rows_ahead", "block"), F.lit(0))
+    blocks = _blocks_of(parts, "uri", block_bytes).withColumn("ahead", ahead)
     # Before an inner explode, Spark would split every block once more to see that it is not empty.
     lines = (
         with_columns(blocks, separator)

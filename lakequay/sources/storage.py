@@ -16,6 +16,7 @@ import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
+from itertools import accumulate
 
 import pyarrow as pa
 from pyarrow import fs
@@ -29,9 +30,10 @@ from lakequay.session import task_count
 # Inside each zone: new versions while they are written, and old ones once they are replaced.
 VERSIONS_FOLDER = "_versions"
 
-BLOCK_BYTES = 4 << 20
-_MAX_BLOCKS_PER_PART = 32
-_MIN_PARTS_PER_FILE = 8
+# A task holds one block of a file at a time, and works through one part of 4 to 128 blocks.
+BLOCK_BYTES = 1 << 20
+_MIN_BLOCKS_PER_PART, _MAX_BLOCKS_PER_PART = 4, 128
+_PARTS_PER_FILE = 8
 
 _BATCH_ROWS = 10_000
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
@@ -116,29 +118,36 @@ def new_version_folder(zone: str) -> str:
     return f"{zone}/{VERSIONS_FOLDER}/{started}-{uuid.uuid4().hex[:12]}"
 
 
-def file_blocks(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Cut files into blocks from byte ``start`` to ``stop``; an empty file gets one too.
+def file_parts(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Cut files into numbered ``part`` rows from byte ``start`` to ``stop``, at least one each.
 
-    Consecutive blocks share a ``part``, the work of one task. Parts grow with the file up to 32
-    blocks, so a modest file is still read in parallel and a huge one is not cut into crumbs.
+    Parts grow with the file, so a modest file is still read in parallel and a huge one is not cut
+    into crumbs.
     """
-    size = F.col("byte_count")
-    wanted = F.ceil(size / (block_bytes * _MIN_PARTS_PER_FILE))
-    part_bytes = F.greatest(F.lit(1), F.least(wanted, F.lit(_MAX_BLOCKS_PER_PART))) * block_bytes
-    starts = F.sequence(F.lit(0).cast("long"), F.greatest(size - 1, F.lit(0)), F.lit(block_bytes))
-    return files.withColumn("start", F.explode(starts)).withColumns(
-        {
-            "stop": F.least(F.col("start") + block_bytes, size),
-            "part": F.floor(F.col("start") / part_bytes),
-        }
-    )
+    wanted = f"ceil(byte_count / {block_bytes * _PARTS_PER_FILE})"
+    blocks = f"greatest({_MIN_BLOCKS_PER_PART}, least({wanted}, {_MAX_BLOCKS_PER_PART}))"
+    part_bytes = f"{blocks} * {block_bytes}"
+    starts = f"posexplode(sequence(0L, greatest(byte_count - 1, 0), {part_bytes})) AS (part, start)"
+    stop = f"least(start + {part_bytes}, byte_count) AS stop"
+    return files.selectExpr("*", starts).selectExpr("*", stop)
 
 
-def spread_blocks(blocks: DataFrame, key: str) -> DataFrame:
-    """Deal each file's parts out to different tasks, with the blocks of a part in order."""
-    tasks = task_count(blocks.sparkSession)
-    task = F.pmod(F.hash(key) + F.col("part"), tasks).cast("int")
-    return blocks.repartitionById(tasks, task).sortWithinPartitions(key, "start")
+def spread_parts(parts: DataFrame, key: str) -> DataFrame:
+    """Deal the parts that share a ``key`` out to different tasks, so that no file is a hot spot."""
+    tasks = task_count(parts.sparkSession)
+    return parts.repartitionById(tasks, F.expr(f"int(pmod(hash({key}) + bigint(part), {tasks}))"))
+
+
+def _as_column(values: Sequence, kind: pa.DataType) -> pa.Array:
+    if not isinstance(values[0], pa.Array):
+        return pa.array(values, kind)
+    return pa.ListArray.from_arrays([0, *accumulate(map(len, values))], pa.concat_arrays(values))
+
+
+def _payload(value: object) -> int:
+    if isinstance(value, pa.Array):
+        return value.get_total_buffer_size()
+    return len(value) if isinstance(value, bytes) else 0
 
 
 def map_files(
@@ -150,7 +159,7 @@ def map_files(
     """Call ``action`` on the ``arguments`` columns of every row, inside the row's task.
 
     Each tuple it yields gives an output row: the input row, with the columns described by the
-    ``results`` schema added or replaced.
+    ``results`` schema added or replaced. An Arrow array may stand for a list.
     """
     added = StructType.fromDDL(results)
     kept = StructType([field for field in rows.schema if field.name not in added.names])
@@ -160,7 +169,7 @@ def map_files(
         origins, *columns = zip(*found)
         origins = pa.array(origins)
         arrays = [batch[name].take(origins) for name in kept.names]
-        arrays += [pa.array(column, kind) for column, kind in zip(columns, types)]
+        arrays += map(_as_column, columns, types)
         return pa.record_batch(arrays, names=kept.names + added.names)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +178,7 @@ def map_files(
             for origin, values in enumerate(zip(*(batch[name].to_pylist() for name in arguments))):
                 for result in action(*values):
                     found.append((origin, *result))
-                    payload += sum(len(value) for value in result if isinstance(value, bytes))
+                    payload += sum(map(_payload, result))
                     if len(found) >= _BATCH_ROWS or payload >= BLOCK_BYTES // 2:
                         yield assemble(batch, found)
                         found, payload = [], 0
