@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lakequay.functions import names
+from lakequay.functions.csv_text import FIELD_BREAK
 from lakequay.functions.locations import dataset_folder, folder_dataset
 from lakequay.session import freeze, preferring, task_count
 from lakequay.sources import storage
@@ -42,10 +43,16 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int],
             yield (target[start].as_py(), part[start].as_py()), batch[start:stop]
 
 
+def _fields_of(run: pa.RecordBatch) -> pa.ListArray:
+    if "fields" in run.column_names:
+        return run["fields"].drop_null()
+    split = pc.split_pattern(run["rows"].flatten(), FIELD_BREAK)
+    values = pc.if_else(pc.equal(split.values, ""), None, split.values)
+    return pa.ListArray.from_arrays(split.offsets, values)
+
+
 def _to_columns(fields: pa.ListArray, schema: pa.Schema) -> pa.RecordBatch:
     """Turn rows of fields into columns. Short rows are padded, and extra fields are lost."""
-    if fields.null_count:
-        fields = fields.drop_null()
     offsets = fields.offsets.to_numpy()
     places = offsets[:-1] + np.arange(len(schema))[:, None]
     picked = fields.values.take(pa.array(places.ravel(), mask=(places >= offsets[1:]).ravel()))
@@ -66,7 +73,7 @@ def _write_part(uri: str, runs: Iterator[pa.RecordBatch]) -> int:
             if held_bytes >= _ROW_GROUP_BYTES:
                 writer.write_table(pa.Table.from_batches(held))
                 held, held_bytes = [], 0
-            held.append(_to_columns(run["fields"], schema))
+            held.append(_to_columns(_fields_of(run), schema))
             held_bytes += held[-1].get_total_buffer_size()
             row_count += len(held[-1])
         writer.write_table(pa.Table.from_batches(held))
@@ -96,7 +103,7 @@ def write_targets(rows: DataFrame, folder: str, zone: str | None = None) -> Data
     spark = rows.sparkSession
     folder = storage.qualify(spark, folder)
     version = storage.new_version_folder(storage.qualify(spark, zone) if zone else folder)
-    parts = rows.select("target", "part", "columns", "fields").mapInArrow(
+    parts = rows.mapInArrow(
         partial(_write_parts, f"{version}/new"), "target string, row_count bigint"
     )
     written = freeze(parts.groupBy("target").agg(F.sum("row_count").alias("row_count")))
@@ -116,7 +123,7 @@ def write_datasets(rows: DataFrame, folder: str) -> DataFrame:
     balanced = split.hint("rebalance", "dataset").sortWithinPartitions("dataset", "columns")
     part = F.shiftrightunsigned(F.xxhash64(F.spark_partition_id(), "columns"), 1)
     parts = balanced.withColumns({"target": dataset_folder(F.col("dataset")), "part": part})
-    return write_targets(parts, folder)
+    return write_targets(parts.drop("dataset"), folder)
 
 
 def dataset_uri(spark: SparkSession, folder: str) -> Column:
