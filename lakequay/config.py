@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 # The columns every recording must have. The speed is a Latin V and two Cyrillic letters.
 TIME_COLUMN = "Time"
@@ -36,12 +37,14 @@ class Inbox:
     A plain inbox holds each upload directly, so a path has one version at a time. A ``numbered``
     inbox is kept by an upload service that stores every upload as ``<number>/<path>``, so several
     uploads of one path can wait side by side. With ``files_per_run``, a run that lists the inbox
-    takes only that many, oldest first, and leaves the rest for the next runs.
+    takes only that many, oldest first, and leaves the rest for the next runs. It also leaves a
+    file that was modified within the ``quiet_period``, as that may still be growing.
     """
 
     folder: str
     numbered: bool = False
     files_per_run: int | None = None
+    quiet_period: timedelta = timedelta(0)
 
 
 @dataclass(frozen=True)

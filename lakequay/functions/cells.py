@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A time stamp such as 2024-02-05 13:45:10.250, and a number with a decimal point or comma.
-_TIME_FORM = r"\A(?!0000)\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}\z"
+# A time of day, a stamp such as 2024-02-05 13:45:10.250, and a number with a point or comma.
+_CLOCK = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_TIME_FORM = rf"\A(?!0000)\d{{4}}-\d\d-\d\d {_CLOCK}\.\d{{3}}\z"
 _NUMBER_FORM = r"\A *+-?\d++([.,]\d++)? *+\z"
 
 
@@ -16,19 +17,19 @@ def cell_value(cells: Column, name: str) -> Column:
     return F.get(cells["value"], place)
 
 
-def row_text(cells: Column) -> Column:
-    """A row as ``a=1|b=2``: its non-null values sorted by name, comparable across layouts."""
-    pairs = F.transform(
-        F.sort_array(cells), lambda cell: F.concat(cell["name"], F.lit("="), cell["value"])
-    )
-    return F.array_join(pairs, "|")
-
-
 def recorded_time(text: Column) -> Column:
     """The moment that a well-formed time stamp names, taken as UTC; null for any other text."""
     return F.when(text.rlike(_TIME_FORM), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
+def is_time_of_day(text: Column) -> Column:
+    return text.rlike(rf"\A{_CLOCK}(\.\d{{3}})?\z")
+
+
+def is_number(text: Column) -> Column:
+    return text.rlike(_NUMBER_FORM)
+
+
 def recorded_number(text: Column) -> Column:
     """The value of a plain decimal number; null for any other text."""
-    return F.when(text.rlike(_NUMBER_FORM), F.replace(text, F.lit(","), F.lit(".")).cast("double"))
+    return F.when(is_number(text), F.replace(text, F.lit(","), F.lit(".")).cast("double"))

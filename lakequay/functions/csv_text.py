@@ -59,9 +59,12 @@ def _joined_sql(line: str, separator: str) -> str:
         END"""
 
 
+def _texts_sql(line: str, separator: str) -> str:
+    return f"split({_joined_sql(line, separator)}, '{FIELD_BREAK}')"
+
+
 def _fields_sql(line: str, separator: str) -> str:
-    fields = f"split({_joined_sql(line, separator)}, '{FIELD_BREAK}')"
-    return f"transform({fields}, field -> CASE WHEN field <> '' THEN field END)"
+    return f"transform({_texts_sql(line, separator)}, text -> CASE WHEN text <> '' THEN text END)"
 
 
 def split_fields(line: str, separator: str) -> Column:
@@ -69,8 +72,18 @@ def split_fields(line: str, separator: str) -> Column:
     return F.expr(_fields_sql(line, separator))
 
 
+def field_texts(line: str, separator: str) -> Column:
+    """The same fields with empty text in place of null, at half the cost."""
+    return F.expr(_texts_sql(line, separator))
+
+
+def field_value(text: Column) -> Column:
+    """What one of the :func:`field_texts` stands for."""
+    return F.when(text != "", text)
+
+
 def joined_fields(line: str, separator: str) -> Column:
-    """The same fields as one text with ``FIELD_BREAK`` between them, which costs far less."""
+    """The same fields as one text with ``FIELD_BREAK`` between them, which costs least."""
     return F.expr(_joined_sql(line, separator))
 
 
@@ -83,6 +96,12 @@ def field_count(joined: Column) -> Column:
     return F.octet_length(joined) - F.octet_length(F.replace(joined, F.lit(FIELD_BREAK))) + 1
 
 
+def fitted(joined: Column, column_count: Column) -> Column:
+    """Joined fields as conversion stores them: padded or cut to the number of columns."""
+    padded = F.concat(joined, F.repeat(F.lit(FIELD_BREAK), column_count))
+    return F.call_function("substring_index", padded, F.lit(FIELD_BREAK), column_count)
+
+
 def _lowered_sql(names: str) -> str:
     """No name holds a line feed, so one call can lower-case them all."""
     return rf"split(lower(array_join({names}, '\n', '')), '\n')"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CSV_ENDING = ".csv"
@@ -35,6 +35,11 @@ def curated_name(column_name: Column) -> Column:
     return F.translate(column_name, " ()", "_")
 
 
+def with_curated_names(table: DataFrame) -> DataFrame:
+    """Rename all columns of an ordinary table as :func:`curated_name` does, in one projection."""
+    return table.toDF(*(name.translate(str.maketrans(" ", "_", "()")) for name in table.columns))
+
+
 def is_hidden(name: Column) -> Column:
     """Whether Spark and Hadoop tools pass over an entry of this name."""
     return name.startswith(".") | name.startswith("_")

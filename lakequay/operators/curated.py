@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakequay.config import SPEED_COLUMN, TIME_COLUMN
-from lakequay.functions.cells import cell_value, recorded_number, recorded_time
+from lakequay.functions.cells import (
+    cell_value,
+    is_number,
+    is_time_of_day,
+    recorded_number,
+    recorded_time,
+)
 from lakequay.operators.profile import with_computed_once
 
 # 2^14 registers give a standard error of 0.8 %; small columns are counted almost exactly.
@@ -65,6 +71,46 @@ def distinct_estimates(rows: DataFrame) -> DataFrame:
     )
 
 
+def column_types(rows: DataFrame, min_percent: int = 90) -> DataFrame:
+    """Per dataset and column: the ``value_type`` that at least ``min_percent`` of its values have.
+
+    It is ``integer``, ``decimal``, ``timestamp`` or ``time``, else ``text``, and null without
+    values. A cast to it would lose ``misfit_count`` values, and another ``comma_count`` unless
+    their decimal commas are replaced first.
+    """
+    value = F.col("value")
+    marks = F.when(value.contains(","), "comma").when(value.contains("."), "point")
+    form = (
+        F.when(is_number(value), marks.otherwise("whole"))
+        .when(recorded_time(value).isNotNull(), "timestamp")
+        .when(is_time_of_day(value), "time")
+    )
+    forms = ("whole", "point", "comma", "timestamp", "time")
+    cells = _one_row_per_cell(rows).withColumn("form", form)
+    counted = cells.groupBy("dataset", "column_name").agg(
+        F.count(value).alias("value_count"),
+        *(F.count_if(F.col("form") == name).alias(name) for name in forms),
+    )
+    value_count, fractions = F.col("value_count"), F.col("point") + F.col("comma")
+    fitting = F.greatest(F.col("whole") + fractions, F.col("timestamp"), F.col("time"))
+    is_typed = 100 * fitting >= min_percent * value_count
+    value_type = (
+        F.when(~is_typed, "text")
+        .when(fitting == F.col("timestamp"), "timestamp")
+        .when(fitting == F.col("time"), "time")
+        .when(fractions > 0, "decimal")
+        .otherwise("integer")
+    )
+    return counted.select(
+        "dataset",
+        "column_name",
+        F.when(value_count > 0, value_type).alias("value_type"),
+        value_count,
+        F.when(is_typed, value_count - fitting).otherwise(0).alias("misfit_count"),
+        F.when(value_type == "decimal", F.col("comma")).otherwise(0).alias("comma_count"),
+    )
+
+
 def dataset_summary(rows: DataFrame, *further: Column) -> DataFrame:
     """Per dataset: its rows, the span of its usable times, and the range of its usable speeds.
 

@@ -8,9 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakequay.config import CsvRules
+from lakequay.config import TIME_COLUMN, CsvRules
 from lakequay.functions import csv_text, names
+from lakequay.functions.cells import recorded_time
 from lakequay.operators import profile
+from lakequay.operators.sequence import in_sequence
 from lakequay.session import freeze
 
 # Separators that exports use by mistake, in the order they are tried.
@@ -99,6 +101,35 @@ def malformed_rows(profiles: DataFrame, lines: DataFrame, rules: CsvRules) -> Da
     )
 
 
+def time_steps(profiles: DataFrame, lines: DataFrame, rules: CsvRules) -> DataFrame:
+    """Per validated file, how its usable time stamps move on from each to the next.
+
+    A step back or a long gap is the mark of a recording that was spliced or lost a stretch.
+    """
+    validated = profile.with_status(profiles, rules).where(profile.is_validated())
+    place = (F.array_position("columns", TIME_COLUMN).cast("int") - 1).alias("place")
+    files = freeze(validated.select("file_id", "path", "header_no", place))
+    written = F.get(csv_text.field_texts("line", rules.separator), "place")
+    rows = profile.data_lines(files.drop("path"), lines).withColumn("written", written)
+    millis = F.unix_millis(recorded_time(F.col("written"))).alias("millis")
+    chained = in_sequence(
+        freeze(rows.select("file_id", "line_no", millis)),
+        keys=["file_id"],
+        order=["line_no"],
+        previous={"millis_before": F.col("millis")},
+        slice_by=profile.line_stretch(),
+    )
+    step = F.col("millis") - F.col("millis_before")
+    steps = chained.groupBy("file_id").agg(
+        F.count("millis").alias("time_count"),
+        F.count_if(step == 0).alias("repeated_count"),
+        F.count_if(step < 0).alias("backward_count"),
+        F.min(F.when(step > 0, step)).alias("shortest_step_ms"),
+        F.max(F.when(step > 0, step)).alias("longest_step_ms"),
+    )
+    return files.select("file_id", "path").join(steps, "file_id").drop("file_id")
+
+
 def rejection_causes(profiles: DataFrame, rules: CsvRules) -> DataFrame:
     """For each required column that an invalid file lacks, the likeliest ``cause``."""
     header, name = F.col("header"), F.col("required_name")

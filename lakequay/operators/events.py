@@ -1,12 +1,14 @@
-"""What the message log tells about each file, and about the delivery of its messages.
+"""What the message log tells about each file.
 
 A broker may hand out a record more than once; rows with the same ``RECORD`` columns are copies.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,14 @@ from lakequay.operators.sequence import in_sequence
 
 RECORD = ("topic", "partition_no", "record_offset")
 MESSAGE_ORDER = ("sent_at", "seq", *RECORD)
-_DELIVERED = 200
+# How a run can end, by the code of its last message.
+_ENDINGS = (
+    ("unchecked_count", ["landed"]),
+    ("rejected_count", ["not_found", "empty", "invalid"]),
+    ("unconverted_count", ["validated"]),
+    ("failed_count", ["conversion_failed"]),
+    ("converted_count", messages.CONVERTED),
+)
 
 
 def classify(records: DataFrame) -> DataFrame:
@@ -51,6 +60,13 @@ def file_runs(records: DataFrame) -> DataFrame:
     )
 
 
+def daily_funnel(runs: DataFrame) -> DataFrame:
+    """Per UTC day of landing: the :func:`file_runs`, and how many of them ended at each step."""
+    endings = (F.count_if(F.col("last_code").isin(*codes)).alias(name) for name, codes in _ENDINGS)
+    landed_day = times.utc_day(F.col("landed_at")).alias("landed_day")
+    return runs.groupBy(landed_day).agg(F.count("*").alias("run_count"), *endings)
+
+
 def lost_uploads(records: DataFrame, raw_files: DataFrame, lake: Lake) -> DataFrame:
     """Files that were reported as landed but are not in the raw zone."""
     landings = file_events(records).where(F.col("code") == "landed").distinct()
@@ -104,9 +120,22 @@ def conversion_waits(events: DataFrame, deadline: timedelta) -> DataFrame:
     )
 
 
+def _distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+        yield from rows.aggregate([]).to_batches()
+
+
+def _each_record_once(events: DataFrame) -> DataFrame:
+    """A stream drops duplicates only after its shuffle, so a flood of copies is thinned before."""
+    if events.isStreaming:
+        events = events.mapInArrow(_distinct_per_batch, events.schema.toNullable())
+    return events.dropDuplicates(list(RECORD))
+
+
 def latest_status(records: DataFrame) -> DataFrame:
     """Each file's last message and how many it has. Works on streams too."""
-    events = file_events(records).dropDuplicates(list(RECORD))
+    events = _each_record_once(file_events(records))
     per_file = events.groupBy("file_name").agg(
         F.max(F.struct(*MESSAGE_ORDER, "code")).alias("last"), F.count("*").alias("message_count")
     )
@@ -116,56 +145,5 @@ def latest_status(records: DataFrame) -> DataFrame:
 def hourly_outcomes(records: DataFrame) -> DataFrame:
     """The number of distinct records per UTC hour, topic and code. Works on streams too."""
     hour_start = times.utc_hour(F.col("sent_at")).alias("hour_start")
-    events = classify(records).select(*RECORD, hour_start, "code").dropDuplicates(list(RECORD))
+    events = _each_record_once(classify(records).select(*RECORD, hour_start, "code"))
     return events.groupBy("hour_start", "topic", "code").agg(F.count("*").alias("message_count"))
-
-
-def _attempts_per_record(delivery_log: DataFrame, topic: str) -> DataFrame:
-    attempts = delivery_log.where(F.col("topic") == topic).distinct()
-    delivered = F.col("http_status") == _DELIVERED
-    return attempts.groupBy(*RECORD).agg(
-        F.count("*").alias("attempt_count"),
-        F.count_if(delivered).alias("delivery_count"),
-        F.max("attempted_at").alias("last_attempted_at"),
-        F.min(F.when(delivered, F.col("attempted_at"))).alias("delivered_at"),
-    )
-
-
-def readable_texts(records: DataFrame, topic: str) -> DataFrame:
-    """The records of a topic that are valid UTF-8, with their ``text``. Works on streams too."""
-    text = messages.decode_text(F.col("record_value")).alias("text")
-    decoded = records.where(F.col("topic") == topic).select(*RECORD, text)
-    return decoded.where(F.col("text").isNotNull())
-
-
-def undelivered(records: DataFrame, delivery_log: DataFrame, topic: str) -> DataFrame:
-    """The readable records of a topic that no attempt delivered."""
-    tried = _attempts_per_record(delivery_log, topic)
-    texts = readable_texts(records, topic).dropDuplicates(list(RECORD))
-    waiting = texts.join(tried, list(RECORD), "left").where(F.col("delivered_at").isNull())
-    return waiting.select(
-        "partition_no",
-        "record_offset",
-        "text",
-        F.when(F.col("attempt_count") > 0, "failed").otherwise("never_tried").alias("reason"),
-        F.coalesce("attempt_count", F.lit(0)).alias("attempt_count"),
-        "last_attempted_at",
-    )
-
-
-def delivery_health(records: DataFrame, delivery_log: DataFrame, topic: str) -> DataFrame:
-    """Per UTC day of sending: records tried, delivered and delivered twice, and their delay."""
-    sent = records.where(F.col("topic") == topic).select(*RECORD, "sent_at")
-    tried = _attempts_per_record(delivery_log, topic)
-    tracked = sent.dropDuplicates(list(RECORD)).join(tried, list(RECORD), "left")
-    delay = times.micros_between(F.col("sent_at"), F.col("delivered_at"))
-    # Summed exactly, so that the mean does not depend on the order in which tasks finish.
-    total_delay = F.sum(delay.cast("decimal(20, 0)")).cast("double")
-    return tracked.groupBy(times.utc_day(F.col("sent_at")).alias("sent_day")).agg(
-        F.count("*").alias("message_count"),
-        F.count("attempt_count").alias("tried_count"),
-        F.count(delay).alias("delivered_count"),
-        F.count_if(F.col("delivery_count") > 1).alias("twice_count"),
-        (F.try_divide(total_delay, F.count(delay)) / 1e6).alias("mean_delay_seconds"),
-        (F.max(delay) / 1e6).alias("max_delay_seconds"),
-    )

@@ -150,3 +150,20 @@ def conversion_lineage(conversions: DataFrame, validations: DataFrame) -> DataFr
         F.col("validation.request_id").alias("validation_request_id"),
         gap.alias("gap_seconds"),
     )
+
+
+def contested_targets(conversions: DataFrame) -> DataFrame:
+    """The targets that requests fill from several sources, with the source asked for last."""
+    source, target = F.col("path_to_source_file"), F.col("path_to_target_file")
+    named = conversions.where(source.isNotNull() & (target != ""))
+    distinct = named.select(target, source, *REQUEST_ORDER).distinct()
+    pairs = distinct.groupBy(target, source).agg(
+        F.count("*").alias("request_count"), F.max(F.struct(*REQUEST_ORDER)).alias("last")
+    )
+    targets = pairs.groupBy(target).agg(
+        F.count("*").alias("source_count"),
+        F.sum("request_count").alias("request_count"),
+        F.max_by(source, "last").alias("last_source"),
+        F.max("last.requested_at").alias("last_requested_at"),
+    )
+    return targets.where(F.col("source_count") > 1)

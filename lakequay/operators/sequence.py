@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lakequay.session import freeze
 
 _SLICE = "_slice"
+_WHOLE = "_whole"
 
 
 def _preceding(keys: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:
@@ -35,16 +36,17 @@ def in_sequence(
 
     ``totals`` are sums up to and including the row. ``previous`` and ``following`` are the nearest
     non-null values strictly before and after it. Keys must not be null, and ``order`` must leave
-    no ties within a key.
+    no ties within a key. Without keys, all rows form one sequence.
 
     By default the slices are range partitions, which are even whatever the skew. ``slice_by`` saves
     that pass where a bounded slice is known; it must never fall along ``order``.
     """
+    keyed, keys = (rows, keys) if keys else (rows.withColumn(_WHOLE, F.lit(0)), [_WHOLE])
     if slice_by is None:
-        ranged = rows.repartitionByRange(*keys, *order)
+        ranged = keyed.repartitionByRange(*keys, *order)
         sliced = freeze(ranged.withColumn(_SLICE, F.spark_partition_id()))
     else:
-        sliced = rows.withColumn(_SLICE, slice_by)
+        sliced = keyed.withColumn(_SLICE, slice_by)
     group = [*keys, _SLICE]
     position = F.struct(*order)
     earlier = _preceding(group, order), _preceding(keys, [_SLICE])

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakequay.config import Lake
 from lakequay.functions import names
-from lakequay.functions.times import utc_day
+from lakequay.functions.times import seconds_between, utc_day
 from lakequay.operators import profile
 from lakequay.operators.joins import flag, lookup, newest_so_far, salt_of
 from lakequay.operators.sequence import first_per_key, in_sequence
@@ -19,7 +20,7 @@ ARRIVAL_ORDER = ("arrived_at", *OLDEST_FIRST)
 
 
 def pending_uploads(inbox_files: DataFrame) -> DataFrame:
-    """The pending uploads, with ``stem``, ``dataset`` (its clean form), ``raw_name``, ``renamed``."""
+    """Pending uploads with ``stem``, its clean form ``dataset``, ``raw_name``, ``renamed``."""
     pending = inbox_files.where(names.is_pending(F.col("path")))
     stemmed = pending.withColumn("stem", names.without_ending(F.col("path"), names.CSV_ENDING))
     return stemmed.withColumn("dataset", names.clean_stem(F.col("stem"))).withColumns(
@@ -52,12 +53,7 @@ def oldest_uploads(inbox_files: DataFrame, k: int = 1) -> DataFrame:
 
 def planned_paths(uploads: DataFrame, lake: Lake) -> DataFrame:
     """Each pending upload's place in the queue, its cleaned name and its two destinations."""
-    queued = in_sequence(
-        uploads.withColumn("queue", F.lit(0)),
-        keys=["queue"],
-        order=OLDEST_FIRST,
-        totals={"queue_no": F.lit(1)},
-    )
+    queued = in_sequence(uploads, [], OLDEST_FIRST, totals={"queue_no": F.lit(1)})
     target_name = names.with_ending(F.col("dataset"), names.PARQUET_ENDING)
     return queued.select(
         "file_id",
@@ -143,6 +139,25 @@ def backlog(polls: DataFrame) -> DataFrame:
     )
 
 
+def growing(polls: DataFrame, within: timedelta = timedelta(minutes=5)) -> DataFrame:
+    """The sightings of a pending file that was larger at its next one, at most ``within`` later.
+
+    An intake that took the file at such a look would have landed half an upload.
+    """
+    sized = polls.where(names.is_pending(F.col("path")) & F.col("byte_count").isNotNull())
+    sightings = sized.groupBy("path", "polled_at").agg(F.max("byte_count").alias("byte_count"))
+    chained = in_sequence(
+        sightings, ["path"], ["polled_at"], following={"next": F.struct("polled_at", "byte_count")}
+    )
+    growth = chained.select(
+        *sightings.columns,
+        (F.col("next.byte_count") - F.col("byte_count")).alias("added_bytes"),
+        seconds_between(F.col("polled_at"), F.col("next.polled_at")).alias("gap_seconds"),
+    )
+    soon = F.col("gap_seconds") <= within.total_seconds()
+    return growth.where(soon & (F.col("added_bytes") > 0))
+
+
 def daily_summary(judged_uploads: DataFrame) -> DataFrame:
     """Uploads, datasets, renames, rows and bytes per UTC day of arrival and status."""
     return judged_uploads.groupBy(utc_day(F.col("arrived_at")).alias("arrival_day"), "status").agg(

@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +49,7 @@ def content_digests(lines: DataFrame) -> DataFrame:
 def upload_changes(
     uploads: DataFrame, raw_files: DataFrame, lines: DataFrame, lake: Lake
 ) -> DataFrame:
-    """Whether each pending upload is ``new``, or ``changed`` or ``unchanged`` from what it replaces.
+    """Each pending upload as ``new``, or as ``changed`` or ``unchanged`` from what it replaces.
 
     Only files that replace another, or are replaced, have their content compared.
     """
@@ -60,7 +62,8 @@ def upload_changes(
     pairs = freeze(chained.select("file_id", F.col("previous").alias("previous_file_id")))
     differing = pairs.where(F.col("file_id") != F.col("previous_file_id"))
     compared = differing.select(F.explode(F.array(*pairs.columns)).alias("file_id"))
-    digests = freeze(content_digests(matching(lines, compared, ["file_id"], profile.line_stretch())))
+    contents = matching(lines, compared, ["file_id"], profile.line_stretch())
+    digests = freeze(content_digests(contents))
     # New uploads join on their own id, since their null ids would all meet in one task.
     both = pairs.join(digests, "file_id", "left").join(
         digests.toDF("replaced_id", "replaced_digest"),
@@ -108,8 +111,8 @@ def _shared_places(columns: str) -> Column:
     return F.expr(places).alias("places")
 
 
-def _shared_values(rows: DataFrame, is_new: bool) -> DataFrame:
-    values = F.expr("transform(places, place -> get(fields, place)) AS shared_values")
+def _shared_values(rows: DataFrame, value: Callable[[Column], Column], is_new: bool) -> DataFrame:
+    values = F.transform("places", value).alias("shared_values")
     return rows.select("file_id", values, F.lit(is_new).alias("is_new"))
 
 
@@ -127,8 +130,8 @@ def row_diff(
     )
 
     new_files = overwrites.select("file_id", "header_no", _shared_places("curated_columns"))
-    fields = csv_text.split_fields("line", rules.separator)
-    new_rows = profile.with_computed_once(profile.data_lines(new_files, lines), "fields", fields)
+    texts = csv_text.field_texts("line", rules.separator)
+    new_rows = profile.with_computed_once(profile.data_lines(new_files, lines), "texts", texts)
     old_layouts = overwrites.join(layouts, "dataset")
     old_rows = lookup(
         curated_rows.selectExpr("dataset", "cells.name AS layout", "cells.value AS fields"),
@@ -138,7 +141,9 @@ def row_diff(
         "inner",
     )
 
-    both_sides = _shared_values(old_rows, False).union(_shared_values(new_rows, True))
+    both_sides = _shared_values(old_rows, lambda place: F.get("fields", place), False).union(
+        _shared_values(new_rows, lambda place: csv_text.field_value(F.get("texts", place)), True)
+    )
     occurrences = both_sides.groupBy("file_id", "shared_values").agg(
         F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new")
     )

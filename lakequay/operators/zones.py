@@ -1,11 +1,15 @@
-"""The raw and curated zones compared by their listings alone."""
+"""The raw and curated zones compared: by their listings, and by what they hold."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakequay.functions import names
+from lakequay.config import CsvRules
+from lakequay.functions import csv_text, names
+from lakequay.operators import profile
+from lakequay.operators.sequence import last_per_key
+from lakequay.session import freeze
 
 
 def with_dataset(raw_files: DataFrame) -> DataFrame:
@@ -45,3 +49,45 @@ def due_files(raw_files: DataFrame, target_entries: DataFrame) -> DataFrame:
     )
     paired = with_dataset(raw_files).join(stored_datasets(target_entries), "dataset", "left")
     return paired.withColumn("reason", reason).where(reason.isNotNull()).drop("target_modified_at")
+
+
+def _row_digest(joined: Column, has_empty_text: Column) -> Column:
+    """A sum of hashes, which counts repeated rows and does not depend on their order."""
+    return F.sum(F.xxhash64(joined, has_empty_text).cast("decimal(19, 0)"))
+
+
+def audit(
+    raw_profiles: DataFrame, lines: DataFrame, curated_rows: DataFrame, rules: CsvRules
+) -> DataFrame:
+    """Compare each stored dataset with what converting its raw file would give now.
+
+    ``state`` is the first that applies of ``no_source``, ``other_columns``, ``other_rows`` and
+    ``equal``. Both sides are reduced to a digest where they are read, so no row is shuffled.
+    """
+    newest = last_per_key(with_dataset(raw_profiles), ["dataset"], ["modified_at", "path"])
+    named = profile.with_columns(newest, rules.separator)
+    sources = freeze(named.drop("header", "columns").withColumn("width", F.size("curated_columns")))
+    rows = profile.data_lines(sources.select("file_id", "header_no", "width"), lines)
+    converted = csv_text.fitted(csv_text.joined_fields("line", rules.separator), F.col("width"))
+    expected = rows.groupBy("file_id").agg(_row_digest(converted, F.lit(False)).alias("expected"))
+
+    values, layout = F.col("cells.value"), F.xxhash64("cells.name")
+    joined = F.array_join(values, csv_text.FIELD_BREAK, "")
+    stored = curated_rows.groupBy("dataset").agg(
+        F.count("*").alias("stored_row_count"),
+        F.when(F.min(layout) == F.max(layout), F.min(layout)).alias("layout"),
+        _row_digest(joined, F.array_position(values, "") > 0).alias("digest"),
+    )
+    state = (
+        F.when(F.col("path").isNull(), "no_source")
+        .when(~F.col("layout").eqNullSafe(F.xxhash64("curated_columns")), "other_columns")
+        .when(~F.col("digest").eqNullSafe(F.col("expected")), "other_rows")
+        .otherwise("equal")
+    )
+    return stored.join(sources.join(expected, "file_id", "left"), "dataset", "left").select(
+        "dataset",
+        "path",
+        state.alias("state"),
+        "stored_row_count",
+        F.col("row_count").alias("raw_row_count"),
+    )

@@ -138,7 +138,7 @@ def convert_requests(requests: DataFrame, lake: Lake, output: str | None = None)
         sources = listing.find_raw_files(targeted.selectExpr("path_to_source_file AS path"), lake)
         layouts = profile.with_layout(csv_files.profile_files(sources), lake.rules)
         writable = layouts.where("writable")
-        decided = conversion_outcomes(fresh.dropDuplicates(["request_id"]), writable)
+        decided = conversion_outcomes(fresh.distinct(), writable)
         return flag(decided, _newest_successes(decided, outcomes.history()), "request_id", "kept")
 
     def carry_out(run: str, decided: DataFrame) -> None:

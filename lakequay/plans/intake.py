@@ -72,7 +72,7 @@ def ingest_inbox(
 
 
 def current_datasets(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Each ``dataset`` that the intake has written, the ``file_id`` it now holds, and its ``uri``."""
+    """Each ``dataset`` that the intake has written, the ``file_id`` it holds, and its ``uri``."""
     written = state.upload_verdicts(spark, lake).read().where("written")
     newest = last_per_key(written.select("dataset", *ARRIVAL_ORDER), ["dataset"], ARRIVAL_ORDER)
     uri = datasets.dataset_uri(spark, lake.curated_folder)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakequay.config import Lake
-from lakequay.operators.events import undelivered
+from lakequay.operators.delivery import undelivered
 from lakequay.plans import state
 from lakequay.session import freeze
 

@@ -33,7 +33,7 @@ def check_required_columns(
 
 
 def check_files(spark: SparkSession, source: str, rules: CsvRules = CsvRules()) -> DataFrame:
-    """``name``, ``status`` and ``missing_columns``: both checks, from the top of each file alone."""
+    """``name``, ``status`` and ``missing_columns``: both checks, from each file's top alone."""
     tops = freeze(csv_files.peek_files(listing.list_csv_files(spark, source)))
     judged = profile.with_status(tops, rules, F.col("has_rows"))
     return judged.select("name", "status", "missing_columns")
@@ -53,7 +53,7 @@ def validate_requests(requests: DataFrame, lake: Lake) -> DataFrame:
         files = listing.find_raw_files(fresh.selectExpr("path_to_file AS path"), lake)
         judged = profile.with_status(csv_files.profile_files(files), lake.rules)
         targets = listing.list_target_entries(spark, lake.curated_folder)
-        return request_verdicts(fresh.dropDuplicates(["request_id"]), judged, targets, lake)
+        return request_verdicts(fresh.distinct(), judged, targets, lake)
 
     def pass_on(run: str, answered: DataFrame) -> None:
         told = notices.verdict_messages(answered, notices.VALIDATION_REQUEST, lake.topics)

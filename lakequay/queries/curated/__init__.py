@@ -30,6 +30,11 @@ def column_distinct_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return curated.distinct_estimates(read_table(spark, data_dir, "curated_rows"))
 
 
+def column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type that each text column could be cast to, and how many values that would lose."""
+    return curated.column_types(read_table(spark, data_dir, "curated_rows"))
+
+
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time span and the speed range of each dataset."""
     return curated.dataset_summary(read_table(spark, data_dir, "curated_rows"))

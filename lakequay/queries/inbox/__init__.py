@@ -50,6 +50,11 @@ def inbox_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.backlog(read_table(spark, data_dir, "inbox_polls"))
 
 
+def growing_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The looks that caught a file while it was still being written, to choose a quiet period."""
+    return uploads.growing(read_table(spark, data_dir, "inbox_polls"))
+
+
 def daily_intake_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's uploads by verdict: files, renames, rows and bytes."""
     return uploads.daily_summary(inputs.judged_uploads(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakequay.operators import events
+from lakequay.operators import delivery, events
 from lakequay.operators.quantiles import quantiles
 from lakequay.plans import state
 from lakequay.plans.outbox import requeue_undelivered
@@ -33,23 +33,34 @@ def turnaround_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantiles(turnarounds, "converted_day", ["turnaround_ms"], "conversion_count")
 
 
+def intake_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's landed files got through, and at which step the others stopped."""
+    return events.daily_funnel(status_history(spark, data_dir))
+
+
+def _delivery_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    records = read_table(spark, data_dir, "topic_messages")
+    return records, read_table(spark, data_dir, "delivery_log")
+
+
 def delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many user messages were tried, delivered and delivered twice per day, and how fast."""
-    return events.delivery_health(
-        read_table(spark, data_dir, "topic_messages"),
-        read_table(spark, data_dir, "delivery_log"),
-        LAKE.topics.user,
-    )
+    return delivery.daily_health(*_delivery_logs(spark, data_dir), LAKE.topics.user)
+
+
+def relay_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which the relay was down, and how many user messages each one cost."""
+    return delivery.outages(*_delivery_logs(spark, data_dir), LAKE.topics.user)
+
+
+def relay_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far delivery has got in each partition of the user topic, and where to resume it."""
+    return delivery.positions(*_delivery_logs(spark, data_dir), LAKE.topics.user)
 
 
 def relay_catch_up(spark: SparkSession, data_dir: str, recipient: str = RECIPIENT) -> DataFrame:
     """Queue again the user messages that never reached the chat, and return them."""
-    return requeue_undelivered(
-        read_table(spark, data_dir, "topic_messages"),
-        read_table(spark, data_dir, "delivery_log"),
-        scratch_lake(spark),
-        recipient,
-    )
+    return requeue_undelivered(*_delivery_logs(spark, data_dir), scratch_lake(spark), recipient)
 
 
 def relay_messages(spark: SparkSession, data_dir: str, recipient: str = RECIPIENT) -> DataFrame:

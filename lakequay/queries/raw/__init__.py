@@ -45,6 +45,12 @@ def malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.malformed_rows(raw_profiles(spark, data_dir), lines, LAKE.rules)
 
 
+def recording_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often time stands still, runs back or jumps ahead in each validated recording."""
+    lines = read_table(spark, data_dir, "file_lines")
+    return diagnostics.time_steps(raw_profiles(spark, data_dir), lines, LAKE.rules)
+
+
 def rejection_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each required column was not found in each invalid file, so its export can be fixed."""
     return diagnostics.rejection_causes(raw_profiles(spark, data_dir), LAKE.rules)
@@ -66,3 +72,13 @@ def reconcile_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.reconcile(
         read_table(spark, data_dir, "raw_files"), read_table(spark, data_dir, "target_entries")
     )
+
+
+def audit_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each stored dataset holds exactly the columns and rows of its raw file."""
+    return zones.audit(
+        raw_profiles(spark, data_dir),
+        read_table(spark, data_dir, "file_lines"),
+        read_table(spark, data_dir, "curated_rows"),
+        LAKE.rules,
+    )

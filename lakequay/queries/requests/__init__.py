@@ -31,3 +31,8 @@ def conversion_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "conversion_requests"),
         read_table(spark, data_dir, "validation_requests"),
     )
+
+
+def contested_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The targets that different files are converted to, so that each wipes out the one before."""
+    return requests.contested_targets(read_table(spark, data_dir, "conversion_requests"))

@@ -12,14 +12,24 @@ from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakequay.config import CsvRules
 from lakequay.functions import csv_text
 from lakequay.operators.profile import with_columns
 from lakequay.operators.sequence import in_sequence
-from lakequay.session import freeze, task_count
-from lakequay.sources.storage import BLOCK_BYTES, file_parts, map_files, open_file, spread_parts
+from lakequay.session import freeze
+from lakequay.sources.storage import (
+    BLOCK_BYTES,
+    file_parts,
+    map_files,
+    open_file,
+    qualify,
+    spread,
+    spread_parts,
+    without_globs,
+)
 
 _PEEK_BYTES = 8192
 _LINE_END = re.compile(rb"[\r\n]")
@@ -76,10 +86,15 @@ def _blocks_of(parts: DataFrame, key: str, block_bytes: int) -> DataFrame:
     return fetched.withColumn("lines", lines).drop("content")
 
 
+def read_file(spark: SparkSession, path: str, separator: str = CsvRules.separator) -> DataFrame:
+    """One file as an ordinary table of text columns, with Spark's own source."""
+    uri = without_globs(qualify(spark, path))
+    return spark.read.csv(uri, header=True, sep=separator, encoding="UTF-8")
+
+
 def peek_files(files: DataFrame) -> DataFrame:
     """Add each file's ``header`` and whether it ``has_rows``, reading up to its first data row."""
-    spread = files.repartition(task_count(files.sparkSession), "uri")
-    return map_files(spread, _peek, ["uri"], "header string, has_rows boolean")
+    return map_files(spread(files, "uri"), _peek, ["uri"], "header string, has_rows boolean")
 
 
 def read_blocks(files: DataFrame, key: str = "uri", block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -115,8 +130,9 @@ def read_rows(
 ) -> DataFrame:
     """One row per data row: its ``row_no`` from 1, its file's ``columns``, and its ``fields``.
 
-    Fields beyond the header are dropped. ``wanted`` adds a result column for each key, with the
-    value of the file's column of exactly that name, or null.
+    Fields beyond the header are dropped, and ``value_count`` counts the others that are not null.
+    ``wanted`` adds a result column for each key, with the value of the file's column of exactly
+    that name, or null.
     """
     places = {
         result: F.array_position("columns", name).cast("int") - 1
@@ -132,11 +148,12 @@ def read_rows(
         .select("*", F.posexplode_outer("lines").alias("at", "line"))
         .where(F.col("line") != "")
     )
-    fields = F.slice(csv_text.split_fields("line", separator), 1, F.size("columns"))
-    return lines.withColumn("fields", fields).select(
+    texts = F.slice(csv_text.field_texts("line", separator), 1, F.size("columns"))
+    return lines.withColumn("texts", texts).select(
         *files.columns,
         (F.col("ahead") + F.col("at") + 1).alias("row_no"),
         "columns",
-        "fields",
-        *(F.get("fields", result).alias(result) for result in places),
+        F.transform("texts", csv_text.field_value).alias("fields"),
+        F.size(F.array_remove("texts", "")).alias("value_count"),
+        *(csv_text.field_value(F.get("texts", result)).alias(result) for result in places),
     )

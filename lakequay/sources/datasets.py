@@ -7,104 +7,47 @@ already has with Arrow. The result is plain Parquet, for ``spark.read.parquet``
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterable, Iterator, Sequence
+import posixpath
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
-from itertools import chain, groupby, pairwise
-from operator import itemgetter
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lakequay.functions import names
-from lakequay.functions.csv_text import FIELD_BREAK
 from lakequay.functions.locations import dataset_folder, folder_dataset
 from lakequay.session import freeze, preferring, task_count
-from lakequay.sources import storage
+from lakequay.sources import parquet_parts, storage
 from lakequay.sources.listing import entries_of, folder_entries
 
-_ROW_GROUP_BYTES = 64 << 20
-_CELLS_PER_BATCH = 200_000
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], pa.RecordBatch]]:
-    """Cut batches wherever the target or the part changes."""
-    for batch in batches:
-        target, part = batch["target"], batch["part"]
-        changes = pc.or_(pc.not_equal(target[1:], target[:-1]), pc.not_equal(part[1:], part[:-1]))
-        starts = [0, *(place + 1 for place in pc.indices_nonzero(changes).to_pylist())]
-        for start, stop in pairwise([*starts, len(batch)]):
-            yield (target[start].as_py(), part[start].as_py()), batch[start:stop]
-
-
-def _fields_of(run: pa.RecordBatch) -> pa.ListArray:
-    if "fields" in run.column_names:
-        return run["fields"].drop_null()
-    split = pc.split_pattern(run["rows"].flatten(), FIELD_BREAK)
-    values = pc.if_else(pc.equal(split.values, ""), None, split.values)
-    return pa.ListArray.from_arrays(split.offsets, values)
-
-
-def _to_columns(fields: pa.ListArray, schema: pa.Schema) -> pa.RecordBatch:
-    """Turn rows of fields into columns. Short rows are padded, and extra fields are lost."""
-    offsets = fields.offsets.to_numpy()
-    places = offsets[:-1] + np.arange(len(schema))[:, None]
-    picked = fields.values.take(pa.array(places.ravel(), mask=(places >= offsets[1:]).ravel()))
-    columns = [picked.slice(number * len(fields), len(fields)) for number in range(len(schema))]
-    return pa.record_batch(columns, schema=schema)
-
-
-def _write_part(uri: str, runs: Iterator[pa.RecordBatch]) -> int:
-    """Stream rows into one Parquet file, a row group at a time, and count them."""
-    first = next(runs)
-    schema = pa.schema([(name, pa.string()) for name in first["columns"][0].as_py()])
-    held, held_bytes, row_count = [], 0, 0
-    with (
-        storage.create_file(uri) as file,
-        pq.ParquetWriter(file, schema, compression="snappy", store_schema=False) as writer,
-    ):
-        for run in chain([first], runs):
-            if held_bytes >= _ROW_GROUP_BYTES:
-                writer.write_table(pa.Table.from_batches(held))
-                held, held_bytes = [], 0
-            held.append(_to_columns(_fields_of(run), schema))
-            held_bytes += held[-1].get_total_buffer_size()
-            row_count += len(held[-1])
-        writer.write_table(pa.Table.from_batches(held))
-    return row_count
-
-
-def _write_parts(staging: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write a task's parts. A second attempt gives the same files, so no row appears twice."""
-    written = []
-    for (target, part), runs in groupby(_runs(batches), key=itemgetter(0)):
-        draft = f"{staging}/{target}/_draft-{uuid.uuid4().hex}"
-        row_count = _write_part(draft, map(itemgetter(1), runs))
-        storage.move(draft, f"{staging}/{target}/part-{part:07d}.snappy.parquet")
-        written.append({"target": target, "row_count": row_count})
-    if written:
-        yield pa.RecordBatch.from_pylist(written)
+def write_table(table: DataFrame, target: str) -> None:
+    """Replace the one dataset ``target`` by ``table``, with Spark's own writer.
+
+    The old version serves until the new one is complete, so ``table`` may be computed from it.
+    """
+    folder, name = posixpath.split(storage.qualify(table.sparkSession, target))
+    version = storage.new_version_folder(folder)
+    table.write.parquet(f"{version}/new", compression="snappy")
+    storage.promote(f"{version}/new", f"{folder}/{name}", f"{version}/old/{name}")
 
 
 def write_targets(rows: DataFrame, folder: str, zone: str | None = None) -> DataFrame:
     """Replace each ``target``, a path below ``folder``, by a dataset of its rows; count them.
 
-    ``rows`` has ``target``, ``part``, ``columns`` and ``fields``. The rows of one part must be
-    adjacent in one partition; only the first needs ``columns``. A row with null ``fields`` adds no
-    data, which is how an empty dataset is written. No target changes before all are written in
-    full. Replaced versions are kept in the versions folder of ``zone``, by default ``folder``.
+    ``rows`` has ``target``, ``part``, ``columns``, and either the ``fields`` of one row or any
+    number of ``rows`` as joined fields. The rows of one part must be adjacent in one partition.
+    No target changes before all are written in full. Replaced versions are kept in the versions
+    folder of ``zone``, by default ``folder``.
     """
     spark = rows.sparkSession
     folder = storage.qualify(spark, folder)
     version = storage.new_version_folder(storage.qualify(spark, zone) if zone else folder)
     parts = rows.mapInArrow(
-        partial(_write_parts, f"{version}/new"), "target string, row_count bigint"
+        partial(parquet_parts.write_parts, f"{version}/new"), "target string, row_count bigint"
     )
     written = freeze(parts.groupBy("target").agg(F.sum("row_count").alias("row_count")))
     places = {"staged": f"{version}/new", "live": folder, "retired": f"{version}/old"}
@@ -138,57 +81,38 @@ def list_datasets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(folder_dataset(F.col("name")).alias("dataset"), "uri")
 
 
-def _part_files(datasets: DataFrame) -> DataFrame:
-    """The rows of ``datasets``, once for each of their files and with its ``uri``."""
-    files = entries_of(datasets).where(F.col("is_file") & ~names.is_hidden(F.col("name")))
-    return files.select(datasets.columns).repartition(task_count(datasets.sparkSession), "uri")
-
-
-def _to_fields(batch: pa.RecordBatch) -> pa.ListArray:
-    """Turn columns into rows of fields."""
-    height, width = batch.shape
-    values = pa.concat_arrays([column.cast(pa.string()) for column in batch.columns])
-    by_row = np.arange(height * width).reshape(width, height).T.ravel()
-    return pa.ListArray.from_arrays(np.arange(height + 1) * width, values.take(by_row))
-
-
-def _read_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each file row, a row per stretch of the file, with its ``columns`` and ``rows``."""
-    for files in batches:
-        for place, uri in enumerate(files["uri"].to_pylist()):
-            with storage.open_file(uri) as stream:
-                part = pq.ParquetFile(stream)
-                height = max(1, _CELLS_PER_BATCH // part.metadata.num_columns)
-                for batch in part.iter_batches(height, use_threads=False):
-                    rows = pa.ListArray.from_arrays([0, len(batch)], _to_fields(batch))
-                    described = files.slice(place, 1).append_column("columns", [batch.schema.names])
-                    yield described.append_column("rows", rows)
+def _map_parts(
+    datasets: DataFrame, read: Callable[[str], Iterable[tuple]], results: str
+) -> DataFrame:
+    """Read the files of the datasets at ``uri``, spread over the tasks file by file."""
+    found = entries_of(datasets).where(F.col("is_file") & ~names.is_hidden(F.col("name")))
+    parts = storage.spread(found.select(datasets.columns), "uri")
+    return storage.map_files(parts, read, ["uri"], results).drop("uri")
 
 
 def read_datasets(datasets: DataFrame) -> DataFrame:
     """Every row of the datasets at ``uri`` as ``cells``; their other columns are passed on."""
-    added = StructType.fromDDL("columns array<string>, rows array<array<string>>")
-    schema = StructType(datasets.schema.toNullable().fields + added.fields)
-    stretches = _part_files(datasets).mapInArrow(_read_parts, schema)
-    passed_on = [name for name in datasets.columns if name != "uri"]
-    rows = stretches.select(*passed_on, "columns", F.explode("rows").alias("fields"))
+    results = "columns array<string>, rows array<array<string>>"
+    stretches = _map_parts(datasets, parquet_parts.read_fields, results)
+    rows = stretches.withColumn("fields", F.explode("rows"))
     cells = F.arrays_zip(F.col("columns").alias("name"), F.col("fields").alias("value"))
-    return rows.select(*passed_on, cells.alias("cells"))
+    return rows.withColumn("cells", cells).drop("columns", "rows", "fields")
+
 
+def read_row_texts(datasets: DataFrame) -> DataFrame:
+    """Every row of the datasets at ``uri`` as ``row_text``, which is comparable across layouts.
 
-def _footer(uri: str) -> Iterator[tuple]:
-    with storage.open_file(uri) as stream:
-        part = pq.ParquetFile(stream)
-        yield part.schema_arrow.names, part.metadata.num_rows
+    It lists the row's non-null values sorted by name, as ``a=1|b=2``.
+    """
+    stretches = _map_parts(datasets, parquet_parts.read_texts, "row_text array<string>")
+    rows = stretches.withColumn("row_text", F.explode("row_text"))
+    return rows.withColumn("row_text", F.substr("row_text", F.lit(2)))
 
 
 def describe_datasets(datasets: DataFrame) -> DataFrame:
     """Add ``columns`` and ``row_count`` to the datasets at ``uri``, from their footers alone."""
-    footers = storage.map_files(
-        _part_files(datasets), _footer, ["uri"], "columns array<string>, row_count bigint"
-    )
-    passed_on = [name for name in datasets.columns if name != "uri"]
-    return footers.groupBy(*passed_on, "columns").agg(F.sum("row_count").alias("row_count"))
+    footers = _map_parts(datasets, parquet_parts.read_footer, "columns array<string>, rows bigint")
+    return footers.groupBy(footers.columns[:-1]).agg(F.sum("rows").alias("row_count"))
 
 
 def _parent_name(file_url: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakequay.operators.joins import lowest, matching
+from lakequay.session import freeze
 from lakequay.sources import storage
 
 BATCH = "batch"
@@ -108,16 +109,17 @@ class Ledger:
             return rows
         for name in rising:
             stored = stored.where(F.col(name) >= lowest(rows, name))
-        return rows.join(matching(stored.select(*key), rows, key), list(key), "left_anti")
+        return freeze(rows.join(matching(stored.select(*key), rows, key), list(key), "left_anti"))
 
     def serve(
-        self, admit: Callable[[], DataFrame], work: Callable[[str, DataFrame], None]
+        self, admit: Callable[[], DataFrame | None], work: Callable[[str, DataFrame], None]
     ) -> list[str]:
         """Use the table as a job's work queue, and return the runs that this call finished.
 
         A run is a batch: its input is stored before ``work(run, rows)`` starts, and it is marked
         when that returns. A run that was cut short is finished from its stored input before new
         input is admitted, so ``work`` must be safe to repeat.
+        ``admit`` gives ``None`` or no rows if there is nothing to do.
         """
 
         def finish(run: str) -> str:
@@ -130,8 +132,10 @@ class Ledger:
             for run in self.batches()[-1:]
             if storage.status(f"{self.batch_folder(run)}/{_FINISHED}") is None
         ]
-        run = self.next_batch()
-        return [*runs, finish(run)] if self.add(admit(), run) else runs
+        run, admitted = self.next_batch(), admit()
+        if admitted is not None and self.add(admitted, run):
+            runs.append(finish(run))
+        return runs
 
 
 class KeyedTable:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,12 @@ from pyspark.sql import functions as F
 from lakequay.config import Inbox, Lake
 from lakequay.functions import names
 from lakequay.session import freeze, task_count
-from lakequay.sources.storage import VERSIONS_FOLDER, entries, map_files, qualify, status
+from lakequay.sources import storage
+from lakequay.sources.storage import map_files, qualify, spread, status
 
 _ENTRY = "uri string, name string, is_file boolean, byte_count bigint, stored_at timestamp"
+# Every share reads all the names of a folder, which is cheap, and looks up only its own.
+_MAX_SHARES = 32
 
 
 def _entry(uri: str, info: fs.FileInfo) -> tuple:
@@ -21,8 +25,8 @@ def _entry(uri: str, info: fs.FileInfo) -> tuple:
     return uri, info.base_name, info.is_file, info.size or 0, stored_at
 
 
-def _folder_entries(uri: str) -> Iterator[tuple]:
-    for info in entries(uri):
+def _folder_entries(uri: str, share: int = 0, shares: int = 1) -> Iterator[tuple]:
+    for info in storage.entries(uri, share, shares):
         yield _entry(f"{uri}/{info.base_name}", info)
 
 
@@ -31,25 +35,21 @@ def _own_entry(uri: str) -> Iterator[tuple]:
         yield _entry(uri, info)
 
 
-def _uri_row(spark: SparkSession, uri: str) -> DataFrame:
-    """One row whose size Spark does not know.
-
-    Spark sizes a listing by the row it came from. Were that a literal, a folder of any size would
-    look small enough to broadcast.
-    """
-    return spark.createDataFrame(spark.sparkContext.parallelize([(uri,)], 1), "uri string")
+def _of_unknown_size(listed: DataFrame) -> DataFrame:
+    """Spark sizes a listing by the few rows it starts from, and would broadcast any folder."""
+    spark = listed.sparkSession
+    return listed.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), listed.schema))
 
 
 def entries_of(folders: DataFrame) -> DataFrame:
     """Replace each folder row by its entries, listing the folders in parallel."""
-    spread = folders.repartition(task_count(folders.sparkSession), "uri")
-    return map_files(spread, _folder_entries, ["uri"], _ENTRY)
+    return map_files(spread(folders, "uri"), _folder_entries, ["uri"], _ENTRY)
 
 
 def existing_files(candidates: DataFrame) -> DataFrame:
     """The rows whose ``uri`` is a file, with its ``name``, ``byte_count`` and ``stored_at``."""
-    spread = candidates.repartition(task_count(candidates.sparkSession), "uri")
-    return map_files(spread, _own_entry, ["uri"], _ENTRY).where("is_file").drop("is_file")
+    found = map_files(spread(candidates, "uri"), _own_entry, ["uri"], _ENTRY)
+    return found.where("is_file").drop("is_file")
 
 
 def folder_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,8 +58,11 @@ def folder_entries(spark: SparkSession, folder: str) -> DataFrame:
     Hidden and empty files are included. A missing folder has no entries; any other storage error
     fails the job. The result is lazy: it shows the folder as it is when an action runs.
     """
-    listed = map_files(_uri_row(spark, qualify(spark, folder)), _folder_entries, ["uri"], _ENTRY)
-    return listed.where(F.col("name") != VERSIONS_FOLDER)
+    uri = qualify(spark, folder)
+    shares = min(task_count(spark), _MAX_SHARES) if storage.is_mounted(uri) else 1
+    list_share = partial(_folder_entries, uri, shares=shares)
+    listed = map_files(spark.range(shares, numPartitions=shares), list_share, ["id"], _ENTRY)
+    return _of_unknown_size(listed.drop("id").where(F.col("name") != storage.VERSIONS_FOLDER))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -78,7 +81,8 @@ def _csv_files_in(spark: SparkSession, folder: str) -> DataFrame:
 def list_csv_files(spark: SparkSession, source: str) -> DataFrame:
     """The file ``source``, or the ``.csv`` files directly in the folder ``source``."""
     if is_file(spark, source):
-        return freeze(existing_files(_uri_row(spark, qualify(spark, source))))
+        named = spark.range(1).select(F.lit(qualify(spark, source)).alias("uri"))
+        return freeze(existing_files(named))
     return _csv_files_in(spark, source)
 
 
@@ -109,20 +113,30 @@ def list_target_entries(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def inbox_entries(spark: SparkSession, inbox: Inbox) -> DataFrame:
+    """Like :func:`folder_entries` for all that users have put into an inbox, with a ``file_id``.
+
+    In a plain inbox the id comes from name, time and size, so a changed file is a new upload.
+    """
+    found = folder_entries(spark, inbox.folder)
+    if not inbox.numbered:
+        return found.withColumn("file_id", F.xxhash64("name", "stored_at", "byte_count"))
+    slots = found.where(~F.col("is_file")).withColumn("file_id", F.col("name").try_cast("long"))
+    return entries_of(slots.where(F.col("file_id").cast("string") == F.col("name")))
+
+
 def list_uploads(spark: SparkSession, inbox: Inbox) -> DataFrame:
-    """The pending uploads in an inbox, one level deep.
+    """The pending uploads in an inbox, one level deep, that are past its quiet period.
 
     Columns: ``file_id``, ``path``, ``modified_at``, ``arrived_at``, ``uri``, ``byte_count`` and
-    ``stored_at``. All arrive at the moment of listing, so their arrival order is oldest first. In
-    a plain inbox, ``file_id`` comes from path, time and size: a changed file is a new upload.
+    ``stored_at``. All arrive at the moment of listing, so their arrival order is oldest first.
     """
-    found = folder_entries(spark, inbox.folder)
-    if inbox.numbered:
-        slots = found.where(~F.col("is_file")).withColumn("file_id", F.col("name").try_cast("long"))
-        found = entries_of(slots.where(F.col("file_id").cast("string") == F.col("name")))
-    else:
-        found = found.withColumn("file_id", F.xxhash64("name", "stored_at", "byte_count"))
-    uploads = found.where(F.col("is_file") & names.is_pending(F.col("name"))).select(
+    pending = inbox_entries(spark, inbox).where(F.col("is_file") & names.is_pending(F.col("name")))
+    if inbox.quiet_period:
+        # A time far ahead comes from a wrong clock and must not hold its file back.
+        age = F.abs(F.current_timestamp() - F.col("stored_at"))
+        pending = pending.where(age >= F.lit(inbox.quiet_period))
+    uploads = pending.select(
         "file_id",
         F.col("name").alias("path"),
         F.col("stored_at").alias("modified_at"),

@@ -14,6 +14,7 @@ import posixpath
 import re
 import time
 import uuid
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from itertools import accumulate
@@ -78,16 +79,23 @@ def is_mounted(uri: str) -> bool:
     return uri.startswith("file:")
 
 
-def entries(uri: str) -> Iterator[fs.FileInfo]:
-    """The entries directly in a folder; none if it is missing. A mounted folder is streamed."""
+def entries(uri: str, share: int = 0, shares: int = 1) -> Iterator[fs.FileInfo]:
+    """The entries directly in a folder, or one of several shares of them; none if it is missing.
+
+    A mounted folder is streamed, and only the entries of the share are looked up.
+    """
+
+    def in_share(name: str) -> bool:
+        return zlib.crc32(os.fsencode(name)) % shares == share
+
     system, path = locate(uri)
     if not is_mounted(uri):
-        yield from system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        listed = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        yield from (info for info in listed if in_share(info.base_name))
         return
     with suppress(FileNotFoundError), os.scandir(path) as found:
-        for entry in found:
-            if (info := system.get_file_info(entry.path)).type != fs.FileType.NotFound:
-                yield info
+        listed = (system.get_file_info(entry.path) for entry in found if in_share(entry.name))
+        yield from (info for info in listed if info.type != fs.FileType.NotFound)
 
 
 def open_file(uri: str) -> pa.NativeFile:
@@ -132,6 +140,11 @@ def file_parts(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     return files.selectExpr("*", starts).selectExpr("*", stop)
 
 
+def spread(rows: DataFrame, column: str) -> DataFrame:
+    """Deal rows out to all tasks. They are tiny, so Spark would leave their file work to a few."""
+    return rows.repartition(task_count(rows.sparkSession), column)
+
+
 def spread_parts(parts: DataFrame, key: str) -> DataFrame:
     """Deal the parts that share a ``key`` out to different tasks, so that no file is a hot spot."""
     tasks = task_count(parts.sparkSession)
@@ -188,21 +201,30 @@ def map_files(
     return rows.mapInArrow(run, StructType(kept.fields + added.fields))
 
 
-def _promote(staged: str, live: str, retired: str) -> Iterator[tuple]:
-    waiting = status(staged) is not None
-    if waiting:
+def for_each_file(rows: DataFrame, action: Callable[..., None]) -> None:
+    """Call ``action`` on the values of every row, inside the row's task, and wait for all."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for values in zip(*batch.to_pydict().values()):
+                action(*values)
+        return iter(())
+
+    rows.mapInArrow(run, "done boolean").write.format("noop").mode("append").save()
+
+
+def promote(staged: str, live: str, retired: str) -> None:
+    """Put a finished file or folder at ``live``, and keep what was there at ``retired``.
+
+    A lost task or a stopped job can simply do this again: once ``staged`` is gone, there is
+    nothing left to do.
+    """
+    if status(staged) is not None:
         if status(live) is not None:
             move(live, retired)
         move(staged, live)
-    yield (waiting,)
 
 
 def promote_all(moves: DataFrame) -> None:
-    """Put each finished file or folder from ``staged`` at ``live``, in parallel.
-
-    What was there before is kept at ``retired``. A lost task or a stopped job can simply do this
-    again: once ``staged`` is gone, there is nothing left to do.
-    """
-    spread = moves.repartition(task_count(moves.sparkSession), "live")
-    promoted = map_files(spread, _promote, ["staged", "live", "retired"], "moved boolean")
-    promoted.write.format("noop").mode("append").save()
+    """:func:`promote` each row of ``staged``, ``live`` and ``retired``, in parallel."""
+    for_each_file(spread(moves.select("staged", "live", "retired"), "live"), promote)

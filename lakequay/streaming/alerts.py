@@ -50,7 +50,7 @@ def track_waits(
     def settle(batch: DataFrame) -> None:
         spark = batch.sparkSession
         stored, waits = _wait_events(spark, lake), _waits(spark, lake)
-        stored.add(stored.unseen(batch, RECORD, rising=["sent_at"]).dropDuplicates(list(RECORD)))
+        stored.add(stored.unseen(batch, RECORD, rising=["sent_at"]).distinct())
         if waits.is_empty():
             settled = conversion_waits(stored.read(), deadline)
         else:

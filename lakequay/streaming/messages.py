@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lakequay.config import Lake
-from lakequay.operators import events
+from lakequay.operators import delivery, events
 from lakequay.operators.events import RECORD
 from lakequay.plans.outbox import enqueue
 from lakequay.sources.ledger import KeyedTable, Ledger
@@ -24,9 +24,9 @@ def relay(
     """Queue each readable record of the user topic once in the outbox, for one recipient."""
 
     def queue(batch: DataFrame) -> None:
-        enqueue(batch.dropDuplicates(list(RECORD)), lake, recipient, F.lit(1))
+        enqueue(batch.distinct(), lake, recipient, F.lit(1))
 
-    texts = events.readable_texts(records, lake.topics.user)
+    texts = delivery.readable_texts(records, lake.topics.user).drop("sent_at")
     return for_each_batch(texts, queue, lake, f"relay-{quote(recipient, safe='')}", every)
 
 
@@ -45,7 +45,7 @@ def archive_events(
     def append(batch: DataFrame) -> None:
         archive = event_archive(batch.sparkSession, lake)
         fresh = archive.unseen(batch, RECORD, rising=["sent_at"])
-        archive.add(fresh.dropDuplicates(list(RECORD)))
+        archive.add(fresh.distinct())
 
     classified = events.classify(records.where(F.col("topic").isin(*topics)))
     return for_each_batch(classified, append, lake, "archive_events", every)
@@ -60,7 +60,8 @@ def file_statuses(spark: SparkSession, lake: Lake) -> KeyedTable:
 def track_statuses(records: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep :func:`file_statuses` current. A late record counts but displaces no newer one."""
     table = file_statuses(records.sparkSession, lake)
-    return for_each_batch(events.latest_status(records), table.upsert, lake, "track_statuses", every)
+    statuses = events.latest_status(records)
+    return for_each_batch(statuses, table.upsert, lake, "track_statuses", every)
 
 
 def outcome_counts(spark: SparkSession, lake: Lake) -> KeyedTable:
