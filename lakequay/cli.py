@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lakequay.config import CsvRules, Inbox, Lake, Topics
 from lakequay.plans import backfill, conversion, intake, landing, reports, state, validation
+from lakequay.plans.capture import take_snapshot
+from lakequay.plans.outbox import requeue_undelivered
+from lakequay.queries.catalogue import QUERIES
 from lakequay.session import get_spark
 from lakequay.sources import datasets
 from lakequay.sources.message_log import MessageLog, kafka_records
+from lakequay.streaming import alerts
 from lakequay.streaming import inbox as inbox_streams
 from lakequay.streaming import messages as message_streams
 from lakequay.streaming import requests as request_streams
+from lakequay.streaming.runner import await_all
 
 
 def _rules(args: Namespace) -> CsvRules:
@@ -28,7 +34,8 @@ def _lake(args: Namespace) -> Lake:
 
 
 def _inbox(args: Namespace) -> Inbox:
-    return Inbox(args.inbox, args.numbered, args.files_per_run)
+    quiet_period = timedelta(seconds=args.quiet_seconds)
+    return Inbox(args.inbox, args.numbered, args.files_per_run, quiet_period)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame | StreamingQuery:
@@ -81,14 +88,36 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     return reports.send_reports(datasets.read_datasets(stored), _lake(args)).drop("report")
 
 
+def _records(spark: SparkSession, args: Namespace, *topics: str) -> DataFrame:
+    if args.kafka:
+        return kafka_records(spark, args.kafka, topics)
+    return MessageLog(spark, _lake(args)).stream()
+
+
 def _relay(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Queue the user's messages in the outbox, from the message log or from Kafka."""
+    """Queue the user's messages in the outbox."""
+    records = _records(spark, args, args.user_topic)
+    return message_streams.relay(records, _lake(args), args.recipient, args.every)
+
+
+def _catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Queue again the logged messages that no attempt has delivered."""
     lake = _lake(args)
-    if args.kafka:
-        records = kafka_records(spark, args.kafka, [lake.topics.user])
-    else:
-        records = MessageLog(spark, lake).stream()
-    return message_streams.relay(records, lake, args.recipient, args.every)
+    records, attempts = MessageLog(spark, lake).read(), state.delivery_log(spark, lake).read()
+    return requeue_undelivered(records, attempts, lake, args.recipient)
+
+
+def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep the event archive, file statuses, hourly counts and stalled conversions current."""
+    lake, topics = _lake(args), [args.user_topic, args.admin_topic]
+    records = _records(spark, args, *topics)
+    await_all(
+        message_streams.archive_events(records, lake, topics, args.every),
+        message_streams.track_statuses(records, lake, args.every),
+        message_streams.count_outcomes(records, lake, args.every),
+        alerts.track_waits(records, lake, every=args.every),
+    )
+    return alerts.stalled_conversions(spark, lake, datetime.now(UTC))
 
 
 def _forward(spark: SparkSession, args: Namespace) -> StreamingQuery:
@@ -96,51 +125,89 @@ def _forward(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return message_streams.forward_to_kafka(spark, _lake(args), args.servers, args.every)
 
 
-def _parser() -> ArgumentParser:
-    rules = ArgumentParser(add_help=False)
-    rules.add_argument("--separator", default=CsvRules.separator, help="field separator")
-    rules.add_argument("--required", nargs="*", default=CsvRules.required, metavar="COLUMN")
+def _snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Store the inbox, both zones and the logs as tables to query."""
+    take_snapshot(spark, _inbox(args), _lake(args), args.folder)
+
+
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Ask a ready-made question of a snapshot."""
+    return QUERIES[args.name](spark, args.folder)
 
-    lake = ArgumentParser(add_help=False, parents=[rules])
-    lake.add_argument("--storage", default=Lake.storage, help="prefix for the three folders")
-    lake.add_argument("--raw", default=Lake.raw, help="folder of the raw copies")
-    lake.add_argument("--curated", default=Lake.curated, help="folder of the datasets")
-    lake.add_argument("--state", default=Lake.state, help="folder of the jobs' own tables")
-    lake.add_argument("--user-topic", default=Topics.user)
-    lake.add_argument("--admin-topic", default=Topics.admin)
 
-    inbox = ArgumentParser(add_help=False)
-    inbox.add_argument("inbox", help="folder that users drop files into")
-    inbox.add_argument("--numbered", action="store_true", help="uploads lie at <number>/<path>")
-    inbox.add_argument("--files-per-run", type=int, help="take only the oldest so many at a time")
+def _rules_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--separator", default=CsvRules.separator, help="field separator")
+    parser.add_argument("--required", nargs="*", default=CsvRules.required, metavar="COLUMN")
 
-    stream = ArgumentParser(add_help=False)
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 seconds'")
 
-    source = ArgumentParser(add_help=False, parents=[rules])
-    source.add_argument("source", help="CSV file or folder")
+def _source_options(parser: ArgumentParser) -> None:
+    parser.add_argument("source", help="CSV file or folder")
+    _rules_options(parser)
 
+
+def _lake_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--storage", default=Lake.storage, help="prefix for the three folders")
+    parser.add_argument("--raw", default=Lake.raw, help="folder of the raw copies")
+    parser.add_argument("--curated", default=Lake.curated, help="folder of the datasets")
+    parser.add_argument("--state", default=Lake.state, help="folder of the jobs' own tables")
+    parser.add_argument("--user-topic", default=Topics.user)
+    parser.add_argument("--admin-topic", default=Topics.admin)
+    _rules_options(parser)
+
+
+def _inbox_options(parser: ArgumentParser) -> None:
+    parser.add_argument("inbox", help="folder that users drop files into")
+    parser.add_argument("--numbered", action="store_true", help="uploads lie at <number>/<path>")
+    parser.add_argument("--files-per-run", type=int, help="take only the oldest so many at a time")
+    parser.add_argument("--quiet-seconds", type=float, default=0, help="leave newer files to grow")
+
+
+def _stream_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 seconds'")
+
+
+def _consumer_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--kafka", metavar="SERVERS", help="read this broker, not the message log")
+    _stream_options(parser)
+
+
+def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="lakequay", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+    parser.add_argument("--output", metavar="FOLDER", help="store the whole result as Parquet")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def command(name: str, job, *options: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(name, help=job.__doc__, description=job.__doc__, parents=options)
+    def command(name: str, job: Callable, *options: Callable) -> ArgumentParser:
+        added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         added.set_defaults(job=job)
+        for add_options in options:
+            add_options(added)
         return added
 
-    command("ingest", _ingest, inbox, lake, stream)
-    command("land", _land, inbox, lake)
-    command("serve-validations", _serve_validations, lake, stream)
-    command("serve-conversions", _serve_conversions, lake, stream)
-    command("check", _check, source)
-    command("convert", _convert, source).add_argument("target", help="dataset, or their folder")
-    command("backfill", _backfill, lake)
-    command("recover", _recover, lake)
-    command("report", _report, lake)
-    relay = command("relay", _relay, lake, stream)
-    relay.add_argument("recipient", help="chat that the messages are for")
-    relay.add_argument("--kafka", metavar="SERVERS", help="read from this broker")
-    command("forward", _forward, lake, stream).add_argument("servers", help="Kafka broker")
+    command("ingest", _ingest, _inbox_options, _lake_options, _stream_options)
+    command("land", _land, _inbox_options, _lake_options)
+    command("serve-validations", _serve_validations, _lake_options, _stream_options)
+    command("serve-conversions", _serve_conversions, _lake_options, _stream_options)
+    command("check", _check, _source_options)
+    convert = command("convert", _convert, _source_options)
+    convert.add_argument("target", help="dataset, or the folder for several")
+    command("backfill", _backfill, _lake_options)
+    command("recover", _recover, _lake_options)
+    command("report", _report, _lake_options)
+    for sender in (
+        command("relay", _relay, _lake_options, _consumer_options),
+        command("catch-up", _catch_up, _lake_options),
+    ):
+        sender.add_argument("recipient", help="chat that the messages are for")
+    command("monitor", _monitor, _lake_options, _consumer_options)
+    forward = command("forward", _forward, _lake_options, _stream_options)
+    forward.add_argument("servers", help="Kafka broker")
+    snapshot = command("snapshot", _snapshot, _inbox_options, _lake_options)
+    snapshot.add_argument("folder", help="new folder for the tables")
+    query = command("query", _query)
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
+    query.add_argument("folder", help="folder of the snapshot")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {job.__doc__}" for name, job in QUERIES.items())
     return parser
 
 
@@ -149,6 +216,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     result = args.job(spark or get_spark(), args)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
-        return 0
-    result.show(truncate=False)
+    elif result is not None and args.output:
+        result.write.parquet(args.output)
+    elif result is not None:
+        result.show(truncate=False)
     return int(args.command == "check" and not result.where("status <> 'validated'").isEmpty())

@@ -33,6 +33,7 @@ from lakequay.sources.storage import (
 
 _PEEK_BYTES = 8192
 _LINE_END = re.compile(rb"[\r\n]")
+_LINE_FEED = re.compile(rb"\n")
 _VISIBLE = re.compile(rb"[^\x00-\x20]")
 _UP_TO_HEADER = re.compile(rb"(?:\xef\xbb\xbf)?(?:[\x00-\x20]*[\r\n])?([^\r\n]*)")
 
@@ -75,6 +76,16 @@ def _fetch_blocks(
             yield block, header, stream.read_at(last - first, first)
 
 
+def _fetch_lines(block_bytes: int, uri: str, start: int, stop: int) -> Iterator[tuple]:
+    """Each block of a part as whole lines with their ends, and the offset of the first."""
+    with open_file(uri) as stream:
+        cuts = [*range(start, stop, block_bytes), stop]
+        line_starts = (_find(stream, _LINE_FEED, cut - 1) + 1 if cut else 0 for cut in cuts)
+        for first, last in pairwise(line_starts):
+            if first < last:
+                yield first, stream.read_at(last - first, first)
+
+
 def _blocks_of(parts: DataFrame, key: str, block_bytes: int) -> DataFrame:
     fetched = map_files(
         spread_parts(parts, key),
@@ -105,6 +116,23 @@ def read_blocks(files: DataFrame, key: str = "uri", block_bytes: int = BLOCK_BYT
     return _blocks_of(file_parts(files, block_bytes), key, block_bytes)
 
 
+def read_lines(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Every ``line`` as written, blank ones and the header too, with a rising ``line_no``.
+
+    A block numbers its lines from its own offset, which leaves gaps but needs no other block.
+    """
+    blocks = map_files(
+        spread_parts(file_parts(files, block_bytes), "uri"),
+        partial(_fetch_lines, block_bytes),
+        ["uri", "start", "stop"],
+        "offset bigint, content binary",
+    )
+    text = F.regexp_replace(F.col("content").cast("string"), r"\r(?!\n)", "\n")
+    lines = F.posexplode(F.split(F.regexp_replace(text, r"\n\z", ""), "\n")).alias("at", "line")
+    numbered = blocks.select("*", lines).withColumn("line_no", F.col("offset") + F.col("at") + 1)
+    return numbered.select(*files.columns, "line_no", "line")
+
+
 def profile_files(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add each file's ``header`` and ``row_count``, shuffling one count per file and task."""
     blocks = read_blocks(files, block_bytes=block_bytes)

@@ -107,9 +107,12 @@ def find_raw_files(paths: DataFrame, lake: Lake) -> DataFrame:
 
 
 def list_target_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """``path_suffix`` and ``modified_at`` of everything in a target folder. The result is lazy."""
-    return folder_entries(spark, folder).select(
-        F.col("name").alias("path_suffix"), F.col("stored_at").alias("modified_at")
+    """Everything in a target folder, by its name as ``path_suffix``. The result is lazy."""
+    return folder_entries(spark, folder).selectExpr(
+        "name AS path_suffix",
+        "if(is_file, 'FILE', 'DIRECTORY') AS entry_type",
+        "byte_count",
+        "stored_at AS modified_at",
     )
 
 

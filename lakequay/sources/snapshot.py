@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lakequay.sources.storage import without_globs
 
@@ -28,9 +29,18 @@ SCHEMAS = {
 }
 
 
+def table_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"
+
+
+def as_table(rows: DataFrame, name: str) -> DataFrame:
+    """Exactly the columns of the table ``name``, from rows that have at least those."""
+    return rows.to(StructType.fromDDL(SCHEMAS[name]))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``, be it one file or a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(without_globs(f"{folder}/{name}.parquet"))
+    """A table of the snapshot in ``folder``, be it one file or a folder of them."""
+    return spark.read.schema(SCHEMAS[name]).parquet(without_globs(table_path(folder, name)))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

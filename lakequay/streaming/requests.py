@@ -5,6 +5,8 @@ Those jobs know from their tables which requests they have served, so the stream
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,6 +59,5 @@ def serve_conversions(
     requests: DataFrame, lake: Lake, output: str | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Carry out each request once. A late, older request never undoes a newer one."""
-    return for_each_batch(
-        requests, lambda batch: convert_requests(batch, lake, output), lake, "serve_conversions", every
-    )
+    serve = partial(convert_requests, lake=lake, output=output)
+    return for_each_batch(requests, serve, lake, "serve_conversions", every)

@@ -49,3 +49,14 @@ def for_each_batch(
         return writer.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
 
     return start(stream, sink, lake, name, every)
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
