@@ -37,6 +37,12 @@ def without_line_end(line: Column) -> Column:
     return F.rtrim(line, F.lit("\r"))
 
 
+def all_lines(text: Column) -> Column:
+    """The lines of a text. One that ends in carriage return and line feed keeps the former."""
+    fed = F.regexp_replace(text, r"\r(?!\n)", "\n")
+    return F.split(F.regexp_replace(fed, r"\n\z", ""), "\n")
+
+
 def filled_lines(text: Column) -> Column:
     """The lines of a text that reading keeps, whichever way they end."""
     return F.filter(F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n"), is_filled)

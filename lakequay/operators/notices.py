@@ -74,3 +74,13 @@ def outcome_messages(
         target = names.with_ending(F.col("dataset"), names.PARQUET_ENDING)
     attempted = outcomes.withColumnRenamed("outcome", "code").where(F.col("code").isNotNull())
     return _messages(attempted, subject, topics, messages.OUTCOMES, target=target)
+
+
+def conversion_messages(served: DataFrame, topics: Topics) -> DataFrame:
+    """The outcome of each conversion request, under the names it gave or those of its paths."""
+    source, target = (
+        F.coalesce(f"{side}_file", names.file_name(F.col(f"path_to_{side}_file")))
+        for side in ("source", "target")
+    )
+    named = served.withColumn("source_file", source)
+    return outcome_messages(named, CONVERSION_REQUEST, topics, target)

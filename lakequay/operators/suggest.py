@@ -72,18 +72,20 @@ def _learn(labelled: DataFrame) -> DataFrame:
     hit = F.col("column_name") == F.col("required_name")
     traits = labelled.withColumn("trait", F.explode("traits"))
     per_trait = traits.groupBy(*group, "trait").agg(
-        F.sum(F.when(hit, F.col("weight")).otherwise(0)).alias("hits"), F.sum("weight").alias("seen")
+        F.sum(F.when(hit, F.col("weight")).otherwise(0)).alias("hits"),
+        F.sum("weight").alias("seen"),
     )
     # The bins of a trait are few, so those of one shape fit in a map.
+    bins = F.map_from_entries(F.collect_list(F.struct("trait", F.struct("hits", "seen"))))
     per_shape = per_trait.groupBy(group).agg(
-        (F.sum("hits") / F.sum("seen")).alias("chance"),
-        F.map_from_entries(F.collect_list(F.struct("trait", F.struct("hits", "seen")))).alias("bins"),
+        (F.sum("hits") / F.sum("seen")).alias("chance"), bins.alias("bins")
     )
-    lifts = F.transform_values(
-        "bins",
-        lambda _, one: (one["hits"] / F.col("chance") + _PRIOR_WEIGHT) / (one["seen"] + _PRIOR_WEIGHT),
-    )
-    return per_shape.where(F.col("chance") > 0).select(*group, "chance", lifts.alias("lifts"))
+
+    def lift(_: Column, counts: Column) -> Column:
+        return (counts["hits"] / F.col("chance") + _PRIOR_WEIGHT) / (counts["seen"] + _PRIOR_WEIGHT)
+
+    lifts = F.transform_values("bins", lift).alias("lifts")
+    return per_shape.where(F.col("chance") > 0).select(*group, "chance", lifts)
 
 
 def suggest_columns(
@@ -110,8 +112,8 @@ def suggest_columns(
         )
     ).withColumn("required_name", F.explode(F.lit(list(rules.required))))
 
-    model = _learn(described.where("teaches"))
-    rated = lookup(described.where("is_upload"), model, ["required_name", "shape"], salt_of("file_id"))
+    model, asked = _learn(described.where("teaches")), described.where("is_upload")
+    rated = lookup(asked, model, ["required_name", "shape"], salt_of("file_id"))
     evidence = F.aggregate(
         "traits",
         F.col("weight") * F.coalesce("chance", F.lit(0.0)),

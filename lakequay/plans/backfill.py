@@ -30,7 +30,9 @@ def backfill_raw_zone(spark: SparkSession, lake: Lake) -> DataFrame:
         judged = profile.with_status(csv_files.profile_files(due), lake.rules)
         return judged.withColumn("outcome", profile.outcome(F.col("reason") == "stale"))
 
-    def convert(run: str, judged: DataFrame) -> None:
+    def convert(run: str, stored: DataFrame) -> None:
+        # A file that was replaced since its verdict is left to the next run.
+        judged = listing.unchanged_files(stored)
         convert_to_datasets(judged.where(converted), lake.curated_folder, lake.rules.separator)
         # A conversion is news each time it happens; a rejection once per version of the file.
         subjects = judged.withColumn(

@@ -121,42 +121,48 @@ def _newest_successes(outcomes: DataFrame, history: DataFrame | None) -> DataFra
     return newest_so_far(outcomes.where(succeeded), earlier, "path_to_target_file", REQUEST_ORDER)
 
 
+def _decide(requests: DataFrame, history: DataFrame | None, lake: Lake) -> DataFrame:
+    """Each request's ``outcome``, and whether it is the one that its target has ``kept``."""
+    targeted = requests.where(F.col("path_to_target_file") != "")
+    sources = listing.find_raw_files(targeted.selectExpr("path_to_source_file AS path"), lake)
+    layouts = profile.with_layout(csv_files.profile_files(sources), lake.rules)
+    decided = conversion_outcomes(requests.distinct(), layouts.where("writable"))
+    return freeze(flag(decided, _newest_successes(decided, history), "request_id", "kept"))
+
+
+def _write_requested(kept: DataFrame, lake: Lake, output: str | None) -> None:
+    raw_folder = storage.qualify(kept.sparkSession, lake.raw_folder)
+    files = kept.select(
+        names.inside(raw_folder, names.file_name(F.col("path_to_source_file"))).alias("uri"),
+        "byte_count",
+        target_location(F.col("path_to_target_file")).alias("target"),
+    )
+    zone = output or lake.curated_folder
+    convert_files(files, output or lake.storage, lake.rules.separator, zone)
+
+
 def convert_requests(requests: DataFrame, lake: Lake, output: str | None = None) -> DataFrame:
     """Carry out the conversion requests that were not served before, and tell the user.
 
     Target paths are placed below ``output``, by default the root of the lake's storage. Only the
     newest successful request of a target is written, and not if an earlier run applied a newer one.
-    Returns ``request_id``, ``outcome``, ``row_count`` and ``kept`` of the requests served.
+    Requests count as served once their targets are written; after a stop before that, offer them
+    again. Returns ``request_id``, ``outcome``, ``row_count`` and ``kept`` of the requests served.
     """
     spark = requests.sparkSession
     outcomes = state.conversion_outcomes(spark, lake)
-    raw_folder = storage.qualify(spark, lake.raw_folder)
 
-    def decide() -> DataFrame:
+    def carry_out() -> DataFrame:
         fresh = outcomes.unseen(requests, ["request_id"], rising=["requested_at"])
-        targeted = fresh.where(F.col("path_to_target_file") != "")
-        sources = listing.find_raw_files(targeted.selectExpr("path_to_source_file AS path"), lake)
-        layouts = profile.with_layout(csv_files.profile_files(sources), lake.rules)
-        writable = layouts.where("writable")
-        decided = conversion_outcomes(fresh.distinct(), writable)
-        return flag(decided, _newest_successes(decided, outcomes.history()), "request_id", "kept")
-
-    def carry_out(run: str, decided: DataFrame) -> None:
-        kept = decided.where("kept").select(
-            names.inside(raw_folder, names.file_name(F.col("path_to_source_file"))).alias("uri"),
-            "byte_count",
-            target_location(F.col("path_to_target_file")).alias("target"),
-        )
-        zone = output or lake.curated_folder
-        convert_files(kept, output or lake.storage, lake.rules.separator, zone)
-        named = decided.withColumn(
-            "source_file", F.coalesce("source_file", names.file_name(F.col("path_to_source_file")))
-        )
-        target = F.coalesce("target_file", names.file_name(F.col("path_to_target_file")))
-        told = notices.outcome_messages(named, notices.CONVERSION_REQUEST, lake.topics, target)
+        decided = _decide(fresh, outcomes.history(), lake)
+        _write_requested(decided.where("kept"), lake, output)
+        return decided
+
+    def tell(run: str, served: DataFrame) -> None:
+        told = notices.conversion_messages(served, lake.topics)
         MessageLog(spark, lake).publish(told, f"conversion-{run}")
 
-    runs = outcomes.serve(decide, carry_out)
+    runs = outcomes.serve(carry_out, tell)
     return outcomes.read(runs).select("request_id", "outcome", "row_count", "kept")
 
 

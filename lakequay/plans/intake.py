@@ -67,7 +67,7 @@ def ingest_inbox(
     ``file_id``, ``raw_name``, ``status``, ``row_count``, ``missing_columns`` and ``outcome`` of the
     uploads handled by this call.
     """
-    uploads = listing.list_uploads(spark, inbox)
+    uploads = landing.waiting_uploads(spark, inbox, lake)
     return ingest_uploads(uploads, lake, release, log, inbox.files_per_run)
 
 

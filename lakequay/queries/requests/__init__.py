@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakequay.operators import requests
+from lakequay.operators import notices, profile, requests
+from lakequay.queries.inputs import LAKE, raw_profiles, scratch_lake
+from lakequay.sources.message_log import MessageLog
 from lakequay.sources.snapshot import read_table
 
 
@@ -20,6 +22,19 @@ def check_exists(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the verdict on each validation request as a sentence, and read the log back."""
+    verdicts = requests.request_verdicts(
+        read_table(spark, data_dir, "validation_requests").distinct(),
+        profile.with_status(raw_profiles(spark, data_dir), LAKE.rules),
+        read_table(spark, data_dir, "target_entries"),
+        LAKE,
+    )
+    log = MessageLog(spark, scratch_lake(spark))
+    log.publish(notices.verdict_messages(verdicts, notices.VALIDATION_REQUEST, LAKE.topics))
+    return log.read().selectExpr("subject_id AS request_id", "topic", "code", "text")
+
+
 def double_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation requests that repeat another within a minute, a sign of overlapping runs."""
     return requests.double_triggers(read_table(spark, data_dir, "validation_requests"))

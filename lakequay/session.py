@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -40,10 +42,16 @@ def preferring(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def _temporary_folder() -> str:
+    made_here = tempfile.mkdtemp(prefix="lakequay-")
+    atexit.register(shutil.rmtree, made_here, ignore_errors=True)
+    return made_here
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder until Python exits.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -51,7 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
             raise ValueError(f"set {_CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="lakequay-")
+        folder = _temporary_folder()
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -6,12 +6,9 @@ Tasks only fetch byte blocks and the header that goes with them. Lines and field
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,92 +17,45 @@ from lakequay.functions import csv_text
 from lakequay.operators.profile import with_columns
 from lakequay.operators.sequence import in_sequence
 from lakequay.session import freeze
-from lakequay.sources.storage import (
-    BLOCK_BYTES,
-    file_parts,
-    map_files,
-    open_file,
-    qualify,
-    spread,
-    spread_parts,
-    without_globs,
-)
-
-_PEEK_BYTES = 8192
-_LINE_END = re.compile(rb"[\r\n]")
-_LINE_FEED = re.compile(rb"\n")
-_VISIBLE = re.compile(rb"[^\x00-\x20]")
-_UP_TO_HEADER = re.compile(rb"(?:\xef\xbb\xbf)?(?:[\x00-\x20]*[\r\n])?([^\r\n]*)")
-
-
-def _header(stream: pa.NativeFile) -> tuple[str | None, int]:
-    """The first line that is not blank, and the offset where it ends."""
-    length = _PEEK_BYTES
-    while (match := _UP_TO_HEADER.match(stream.read_at(length, 0))).end() == length:
-        length *= 4
-    header = match[1].decode(errors="replace") if _VISIBLE.search(match[1]) else None
-    return header, match.end()
-
-
-def _find(stream: pa.NativeFile, byte: re.Pattern[bytes], offset: int) -> int:
-    """The offset of the first such byte from ``offset`` on, or the end of the file."""
-    while offset < stream.size() and (chunk := stream.read_at(_PEEK_BYTES, offset)):
-        if match := byte.search(chunk):
-            return offset + match.start()
-        offset += len(chunk)
-    return offset
-
-
-def _peek(uri: str) -> Iterator[tuple]:
-    with open_file(uri) as stream:
-        header, body = _header(stream)
-        yield header, _find(stream, _VISIBLE, body) < stream.size()
-
-
-def _fetch_blocks(
-    block_bytes: int, uri: str, byte_count: int, start: int, stop: int
-) -> Iterator[tuple]:
-    """Each block of a part: its number in the file, the header, and its whole lines below that."""
-    with open_file(uri) as stream:
-        if stream.size() != byte_count:
-            raise OSError(f"{uri} has changed since it was listed")
-        header, body = _header(stream)
-        cuts = [start, *range(start + block_bytes, stop, block_bytes), stop]
-        line_ends = (_find(stream, _LINE_END, cut) if cut > body else body for cut in cuts)
-        for block, (first, last) in enumerate(pairwise(line_ends), start // block_bytes):
-            yield block, header, stream.read_at(last - first, first)
-
-
-def _fetch_lines(block_bytes: int, uri: str, start: int, stop: int) -> Iterator[tuple]:
-    """Each block of a part as whole lines with their ends, and the offset of the first."""
-    with open_file(uri) as stream:
-        cuts = [*range(start, stop, block_bytes), stop]
-        line_starts = (_find(stream, _LINE_FEED, cut - 1) + 1 if cut else 0 for cut in cuts)
-        for first, last in pairwise(line_starts):
-            if first < last:
-                yield first, stream.read_at(last - first, first)
-
-
-def _blocks_of(parts: DataFrame, key: str, block_bytes: int) -> DataFrame:
-    fetched = map_files(
-        spread_parts(parts, key),
-        partial(_fetch_blocks, block_bytes),
-        ["uri", "byte_count", "start", "stop"],
-        "block bigint, header string, content binary",
-    )
-    lines = csv_text.filled_lines(F.col("content").cast("string"))
-    return fetched.withColumn("lines", lines).drop("content")
+from lakequay.sources import csv_blocks, storage
+from lakequay.sources.storage import BLOCK_BYTES, file_parts
 
 
 def read_file(spark: SparkSession, path: str, separator: str = CsvRules.separator) -> DataFrame:
     """One file as an ordinary table of text columns, with Spark's own source."""
-    uri = without_globs(qualify(spark, path))
+    uri = storage.without_globs(storage.qualify(spark, path))
     return spark.read.csv(uri, header=True, sep=separator, encoding="UTF-8")
 
 
+def _per_block(
+    parts: DataFrame, action: Callable, results: str, block_bytes: int, key: str = "uri"
+) -> DataFrame:
+    spread, arguments = storage.spread_parts(parts, key), ["uri", "byte_count", "start", "stop"]
+    return storage.map_files(spread, partial(action, block_bytes), arguments, results)
+
+
+def _block_lines(parts: DataFrame, block_bytes: int, key: str = "uri") -> DataFrame:
+    results = "block bigint, header string, content binary"
+    fetched = _per_block(parts, csv_blocks.fetch_rows, results, block_bytes, key)
+    lines = csv_text.filled_lines(F.col("content").cast("string"))
+    return fetched.withColumn("lines", lines).drop("content")
+
+
+def _block_sizes(parts: DataFrame, block_bytes: int) -> DataFrame:
+    results = "block bigint, header string, size bigint"
+    return _per_block(parts, csv_blocks.count_rows, results, block_bytes)
+
+
 def peek_files(files: DataFrame) -> DataFrame:
     """Add each file's ``header`` and whether it ``has_rows``, reading up to its first data row."""
-    return map_files(spread(files, "uri"), _peek, ["uri"], "header string, has_rows boolean")
+    spread = storage.spread(files, "uri")
+    return storage.map_files(spread, csv_blocks.peek, ["uri"], "header string, has_rows boolean")
+
+
+def profile_files(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Add each file's ``header`` and ``row_count``, shuffling one count per file and task."""
+    blocks = _block_sizes(file_parts(files, block_bytes), block_bytes)
+    return blocks.groupBy(*files.columns, "header").agg(F.sum("size").alias("row_count"))
 
 
 def read_blocks(files: DataFrame, key: str = "uri", block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -113,7 +63,7 @@ def read_blocks(files: DataFrame, key: str = "uri", block_bytes: int = BLOCK_BYT
 
     ``key`` tells the rows of ``files`` apart. The blocks of a part are adjacent and in file order.
     """
-    return _blocks_of(file_parts(files, block_bytes), key, block_bytes)
+    return _block_lines(file_parts(files, block_bytes), block_bytes, key)
 
 
 def read_lines(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -121,28 +71,17 @@ def read_lines(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
     A block numbers its lines from its own offset, which leaves gaps but needs no other block.
     """
-    blocks = map_files(
-        spread_parts(file_parts(files, block_bytes), "uri"),
-        partial(_fetch_lines, block_bytes),
-        ["uri", "start", "stop"],
-        "offset bigint, content binary",
-    )
-    text = F.regexp_replace(F.col("content").cast("string"), r"\r(?!\n)", "\n")
-    lines = F.posexplode(F.split(F.regexp_replace(text, r"\n\z", ""), "\n")).alias("at", "line")
-    numbered = blocks.select("*", lines).withColumn("line_no", F.col("offset") + F.col("at") + 1)
-    return numbered.select(*files.columns, "line_no", "line")
-
-
-def profile_files(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Add each file's ``header`` and ``row_count``, shuffling one count per file and task."""
-    blocks = read_blocks(files, block_bytes=block_bytes)
-    return blocks.groupBy(*files.columns, "header").agg(F.sum(F.size("lines")).alias("row_count"))
+    parts, results = file_parts(files, block_bytes), "offset bigint, content binary"
+    blocks = _per_block(parts, csv_blocks.fetch_lines, results, block_bytes)
+    lines = F.posexplode(csv_text.all_lines(F.col("content").cast("string"))).alias("at", "line")
+    line_no = (F.col("offset") + F.col("at") + 1).alias("line_no")
+    return blocks.select("*", lines).select(*files.columns, line_no, "line")
 
 
 def _with_rows_ahead(parts: DataFrame, block_bytes: int) -> DataFrame:
     """Map each block of a part to the number of data rows before it, for files of several."""
-    blocks = _blocks_of(parts.where(F.col("byte_count") > block_bytes), "uri", block_bytes)
-    sizes = freeze(blocks.selectExpr("uri", "part", "block", "size(lines) AS size"))
+    blocks = _block_sizes(parts.where(F.col("byte_count") > block_bytes), block_bytes)
+    sizes = freeze(blocks.select("uri", "part", "block", "size"))
     running = in_sequence(
         sizes, ["uri"], ["block"], totals={"so_far": F.col("size")}, slice_by=F.col("part")
     )
@@ -168,7 +107,7 @@ def read_rows(
     }
     parts = _with_rows_ahead(file_parts(files, block_bytes), block_bytes)
     ahead = F.coalesce(F.try_element_at("rows_ahead", "block"), F.lit(0))
-    blocks = _blocks_of(parts, "uri", block_bytes).withColumn("ahead", ahead)
+    blocks = _block_lines(parts, block_bytes).withColumn("ahead", ahead)
     # Before an inner explode, Spark would split every block once more to see that it is not empty.
     lines = (
         with_columns(blocks, separator)

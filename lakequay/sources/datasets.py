@@ -22,6 +22,7 @@ from lakequay.sources import parquet_parts, storage
 from lakequay.sources.listing import entries_of, folder_entries
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SMALLEST_PARTITION = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 def write_table(table: DataFrame, target: str) -> None:
@@ -66,7 +67,9 @@ def write_datasets(rows: DataFrame, folder: str) -> DataFrame:
     balanced = split.hint("rebalance", "dataset").sortWithinPartitions("dataset", "columns")
     part = F.shiftrightunsigned(F.xxhash64(F.spark_partition_id(), "columns"), 1)
     parts = balanced.withColumns({"target": dataset_folder(F.col("dataset")), "part": part})
-    return write_targets(parts.drop("dataset"), folder)
+    # Each file costs time however small it is, so even a megabyte of datasets is worth many tasks.
+    with preferring(rows.sparkSession, {_SMALLEST_PARTITION: "64k"}):
+        return write_targets(parts.drop("dataset"), folder)
 
 
 def dataset_uri(spark: SparkSession, folder: str) -> Column:

@@ -15,24 +15,28 @@ from lakequay.session import freeze, task_count
 from lakequay.sources import storage
 from lakequay.sources.storage import map_files, qualify, spread, status
 
-_ENTRY = "uri string, name string, is_file boolean, byte_count bigint, stored_at timestamp"
+_SIZE_AND_TIME = "byte_count bigint, stored_at timestamp"
+_ENTRY = f"uri string, name string, is_file boolean, {_SIZE_AND_TIME}"
 # Every share reads all the names of a folder, which is cheap, and looks up only its own.
 _MAX_SHARES = 32
 
 
-def _entry(uri: str, info: fs.FileInfo) -> tuple:
-    stored_at = None if info.mtime_ns is None else info.mtime_ns // 1000
-    return uri, info.base_name, info.is_file, info.size or 0, stored_at
+def _size_and_time(info: fs.FileInfo) -> tuple[int, int | None]:
+    return info.size or 0, None if info.mtime_ns is None else info.mtime_ns // 1000
 
 
 def _folder_entries(uri: str, share: int = 0, shares: int = 1) -> Iterator[tuple]:
     for info in storage.entries(uri, share, shares):
-        yield _entry(f"{uri}/{info.base_name}", info)
+        yield f"{uri}/{info.base_name}", info.base_name, info.is_file, *_size_and_time(info)
 
 
-def _own_entry(uri: str) -> Iterator[tuple]:
-    if (info := status(uri)) is not None:
-        yield _entry(uri, info)
+def _look_up(uri: str) -> Iterator[tuple]:
+    info = status(uri)
+    yield _size_and_time(info) if info is not None and info.is_file else (0, None)
+
+
+def _with_size_and_time(rows: DataFrame) -> DataFrame:
+    return map_files(spread(rows, "uri"), _look_up, ["uri"], _SIZE_AND_TIME)
 
 
 def _of_unknown_size(listed: DataFrame) -> DataFrame:
@@ -48,8 +52,15 @@ def entries_of(folders: DataFrame) -> DataFrame:
 
 def existing_files(candidates: DataFrame) -> DataFrame:
     """The rows whose ``uri`` is a file, with its ``name``, ``byte_count`` and ``stored_at``."""
-    found = map_files(spread(candidates, "uri"), _own_entry, ["uri"], _ENTRY)
-    return found.where("is_file").drop("is_file")
+    found = _with_size_and_time(candidates).where(F.col("stored_at").isNotNull())
+    return found.withColumn("name", names.file_name(F.col("uri")))
+
+
+def unchanged_files(listed: DataFrame) -> DataFrame:
+    """The rows whose ``uri`` still has the ``byte_count`` and ``modified_at`` that they name."""
+    found = existing_files(listed.withColumn("listed_bytes", F.col("byte_count")))
+    same = found.where("byte_count = listed_bytes AND stored_at = modified_at")
+    return freeze(same.select(listed.columns))
 
 
 def folder_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,16 +163,17 @@ def list_uploads(spark: SparkSession, inbox: Inbox) -> DataFrame:
 
 
 def find_uploads(arrivals: DataFrame, inbox: Inbox) -> DataFrame:
-    """Like :func:`list_uploads`, for announced uploads; those no longer there are left out.
+    """Like :func:`list_uploads`, for announced uploads. One that is gone has no ``stored_at``.
 
     ``arrivals`` has ``file_id``, ``path``, ``modified_at`` and ``arrived_at``.
     """
-    place = F.concat_ws("/", "file_id", "path") if inbox.numbered else F.col("path")
-    folder = qualify(arrivals.sparkSession, inbox.folder)
-    first = F.min(F.struct("arrived_at", "modified_at")).alias("first")
-    pending = arrivals.where(names.is_pending(F.col("path"))).groupBy("file_id", "path").agg(first)
-    located = pending.select("file_id", "path", "first.*", names.inside(folder, place).alias("uri"))
-    return existing_files(located).drop("name")
+    path, folder = F.col("path"), qualify(arrivals.sparkSession, inbox.folder)
+    uri = names.inside(folder, F.concat_ws("/", "file_id", path) if inbox.numbered else path)
+    pending = arrivals.where(names.is_pending(path) & names.is_entry_name(path))
+    first = pending.groupBy("file_id", "path").agg(
+        F.min("modified_at").alias("modified_at"), F.min("arrived_at").alias("arrived_at")
+    )
+    return freeze(_with_size_and_time(first.withColumn("uri", uri)))
 
 
 def file_manifest(spark: SparkSession, inbox: Inbox) -> DataFrame:

@@ -68,10 +68,13 @@ def _write_part(uri: str, runs: Iterator[pa.RecordBatch]) -> int:
 
 
 def write_parts(staging: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write a task's parts. A second attempt gives the same files, so no row appears twice."""
-    written = []
+    """Write a task's parts, and count the rows of each.
+
+    A part enters its dataset only when it is complete, and a second attempt gives the same files.
+    So a lost task leaves neither half a file nor any row twice.
+    """
+    draft, written = f"{staging}-draft-{uuid.uuid4().hex}", []
     for (target, part), runs in groupby(_runs(batches), key=itemgetter(0)):
-        draft = f"{staging}/{target}/_draft-{uuid.uuid4().hex}"
         row_count = _write_part(draft, map(itemgetter(1), runs))
         storage.move(draft, f"{staging}/{target}/part-{part:07d}.snappy.parquet")
         written.append({"target": target, "row_count": row_count})

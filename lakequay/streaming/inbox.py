@@ -46,7 +46,8 @@ def ingest_arrivals(
     """Take in uploads as a stream announces them, without listing the inbox.
 
     ``arrivals`` has ``file_id``, ``path``, ``modified_at`` and ``arrived_at``. Announcements may be
-    repeated or out of order: each zone ends with the upload that arrived last.
+    repeated or out of order: each zone ends with the upload that arrived last. One that is not in
+    the inbox is recorded as a failed copy.
     """
 
     def take_in(batch: DataFrame) -> None:

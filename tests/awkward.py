@@ -38,6 +38,12 @@ CONTENTS = {
     "misspelt": ['TIME;" Vпр ()";(vпр)', "1;2;3"],
     "look_alike": ["Time;Vnp", "1;2"],
     "code_page": ["Time;V\ufffd\ufffd", "1;2"],
+    "spliced": [
+        "Vпр;Time",
+        *(f"1;2024-02-{day} 00:00:00.{ms}" for day in (28, 30, 29, 27) for ms in (125, 125, 250)),
+        "1",
+        '1;"2024-03-10 02:30:00.000"',
+    ],
 }
 
 _UPLOADS = [
@@ -124,12 +130,15 @@ def _curated_rows() -> list[tuple]:
         ("1", "2"),
         *[("3", "12,5")] * 3,
     ]
+    slow, fast = [("Time", "1"), ("Vпр", "2")], [("Time", "3"), ("Vпр", "12,5")]
     odd_names = ["007", "_hidden", "", "a/b", "..", "%~x", "a+b %20#[c]:", "plain.parquet"]
     return [
         *(("stored", [("Vпр", speed), ("Time", time), ("Ny", None)]) for time, speed in readings),
         *((name, [("TIME", name), ("note", ""), ("a.b", None)]) for name in odd_names),
         *[("apart", [("x", None)])] * 2,
         ("a_b", [("time", "1"), ("Vпр", "2"), ("NY", "🛩")]),
+        *(("plain", row) for row in (slow, fast, fast)),
+        *(("shuffled", row) for row in (slow, fast, slow)),
         ("mixed", [("Time", "1"), ("Vпр", "2")]),
         ("mixed", [("Vпр", "12,5"), ("Note", "n"), ("Time", "3")]),
     ]
@@ -150,7 +159,7 @@ def _logs(raw_paths: list[str]) -> dict[str, list[tuple]]:
     logs = {
         "validation_requests": [(n, pick(moments), path) for n, path in enumerate(sources * 2)],
         "conversion_requests": [
-            (n, pick(moments), path, pick(targets), pick([None, "s"]), pick([None, "t"]), pick(flags))
+            (n, pick(moments), path, *map(pick, (targets, [None, "s"], [None, "t"], flags)))
             for n, path in enumerate(sources * 2)
         ],
         "topic_messages": [(*record, pick(moments), None, pick(values)) for record in records],
@@ -163,6 +172,17 @@ def _logs(raw_paths: list[str]) -> dict[str, list[tuple]]:
             for _ in range(90)
         ],
     }
+    waits = [
+        (at(), "on time.csv: passed validation"),
+        (at(15), "on time.csv: replaced a.parquet"),
+        (at(), "late.csv: passed validation"),
+        (at(15, microseconds=1), "late.csv: replaced a.parquet"),
+        (at(), "failed.csv: passed validation"),
+        (at(), "failed.csv: conversion failed"),
+    ]
+    logs["topic_messages"] += [
+        ("user", 5, 2 * n, sent_at, None, text.encode()) for n, (sent_at, text) in enumerate(waits)
+    ]
     return {name: rows + rows[::7] for name, rows in logs.items()}
 
 

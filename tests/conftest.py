@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -9,20 +10,24 @@ from pyspark.sql import SparkSession
 
 from lakequay import Inbox, Lake
 from lakequay.session import get_spark, preferring
+from lakequay.sources import storage
 from tests import awkward
 
+TASK_ATTEMPTS = 2
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Off UTC by a fraction of an hour, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = get_spark("local[*]", settings)
+    session = get_spark(f"local[*,{TASK_ATTEMPTS}]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -61,3 +66,19 @@ def lake(tmp_path) -> Lake:
 @pytest.fixture
 def inbox(tmp_path) -> Inbox:
     return Inbox(str(tmp_path / "inbox"))
+
+
+@pytest.fixture
+def stopped_before_writes(monkeypatch):
+    """A block in which a job is cut short just before it would put its datasets in place."""
+
+    def stop(_):
+        raise InterruptedError
+
+    @contextmanager
+    def block() -> Iterator[None]:
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr(storage, "promote_all", stop)
+            yield
+
+    return block

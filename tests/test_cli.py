@@ -1,7 +1,11 @@
 from __future__ import annotations
 
+import pytest
+
 from lakequay.cli import main
 from lakequay.plans import state
+from lakequay.queries.catalogue import QUERIES
+from lakequay.streaming.messages import file_statuses
 from tests.files import put, recording, rows, speeds
 
 
@@ -31,3 +35,22 @@ def test_an_upload_is_ingested_reported_on_and_relayed(spark, inbox, lake):
         "a.csv: written to a.parquet",
         "a: report",
     ]
+
+
+def test_an_intake_is_monitored_caught_up_on_and_queried(spark, inbox, lake, tmp_path):
+    put(inbox.folder, "a.csv", recording(1))
+    tables, answer = str(tmp_path / "snapshot"), str(tmp_path / "answer")
+    commands = [["ingest", inbox.folder], ["monitor"], ["catch-up", "crew"]]
+    for command in (*commands, ["snapshot", inbox.folder, tables]):
+        assert main([*command, "--storage", lake.storage], spark) == 0
+    assert rows(file_statuses(spark, lake).read(), "file_name", "code") == [("a.csv", "converted")]
+    assert state.outbox(spark, lake).read().count() == 3
+    assert main(["--output", answer, "query", "reconcile_zones", tables], spark) == 0
+    assert rows(spark.read.parquet(answer), "dataset", "state") == [("a", "current")]
+
+
+def test_the_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(query.__doc__ in shown for query in QUERIES.values())

@@ -74,7 +74,8 @@ def test_conversion_gives_what_sparks_csv_source_reads_from_each_file_alone(spar
 def scrambled(tmp_path_factory):
     """A folder of files made of random pieces, and the lines that each should give."""
     pick = random.Random(3)
-    pieces = [b"\n", b"\n", b"\r\n", b"\r", b" ", b";", b"a", "я".encode(), b"\xff", b"\xef\xbb\xbf"]
+    pieces = [b"\n", b"\n", b"\r\n", b"\r", b" ", b";", b"a"]
+    pieces += ["я".encode(), b"\xff", b"\xef\xbb\xbf"]
     contents = {f"{n}.csv": b"".join(pick.choices(pieces, k=n)) for n in range(60)}
     contents["_long:header.csv"] = b" \n" * 9000 + b"h;" * 9000 + b"\n1\n2"
     contents[".long row.csv"] = b"h\n1\n" + b"x" * 20_000 + b"\n3\n"
@@ -103,11 +104,25 @@ def test_rows_and_profiles_do_not_depend_on_where_blocks_are_cut(spark, scramble
 
 def test_peeking_agrees_with_reading(spark, scrambled):
     folder, lines = scrambled
-    assert rows(csv_files.peek_files(list_csv_files(spark, folder)), "name", "header", "has_rows") == [
+    tops = csv_files.peek_files(list_csv_files(spark, folder))
+    assert rows(tops, "name", "header", "has_rows") == [
         (name, found[0] if found else None, len(found) > 1) for name, found in sorted(lines.items())
     ]
 
 
+@pytest.mark.parametrize("block_bytes", [5, 4096])
+def test_lines_come_back_as_they_were_written(spark, tmp_path, block_bytes):
+    for name, lines in awkward.CONTENTS.items():
+        put(tmp_path, f"{name}.csv", "".join(f"{line}\n" for line in lines))
+    put(tmp_path, "unended.csv", "a\rb\r\n\nc")
+    expected = {**awkward.CONTENTS, "unended": ["a", "b\r", "", "c"]}
+    read = csv_files.read_lines(list_csv_files(spark, str(tmp_path)), block_bytes)
+    numbered = rows(read, "name", "line_no", "line")
+    assert len({row[:2] for row in numbered}) == len(numbered)
+    for stem, lines in expected.items():
+        assert [line for name, _, line in numbered if name == f"{stem}.csv"] == lines, stem
+
+
 def test_a_table_of_lines_is_profiled_like_its_bytes(spark):
     contents = list(awkward.CONTENTS.values())
     lines = [(n, 5 * no, line) for n, found in enumerate(contents) for no, line in enumerate(found)]

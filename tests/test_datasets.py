@@ -6,11 +6,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
+from lakequay.functions.names import with_curated_names
 from lakequay.plans import backfill, conversion
 from lakequay.session import preferring
-from lakequay.sources import datasets
+from lakequay.sources import csv_files, datasets
 from lakequay.sources.message_log import MessageLog
 from lakequay.sources.snapshot import SCHEMAS, read_table
 from tests.files import HEADER, dataset, put, raw_zone, recording, rows, speeds
@@ -83,6 +83,17 @@ def test_one_large_file_converts_in_parts_and_keeps_its_order(spark, tmp_path):
     assert dataset(target) == {"H_m": [], "a__b": []}
 
 
+def test_one_file_as_an_ordinary_table_converts_like_the_job(spark, tmp_path):
+    source = put(tmp_path, "a [1].csv", "Time; a.b  (c);`d`;\n007;12,5\n;;;x\n")
+    by_job, by_table = tmp_path / "job.parquet", tmp_path / "table.parquet"
+    conversion.csv_to_parquet(spark, str(source), str(by_job))
+    datasets.write_table(with_curated_names(csv_files.read_file(spark, str(source))), str(by_table))
+    stored = spark.read.parquet(str(by_table))
+    assert list(stored.toArrow().to_pydict().items()) == list(dataset(by_job).items())
+    datasets.write_table(stored.select("Time").dropna(), str(by_table))
+    assert rows(spark.read.parquet(str(by_table))) == [("007",)]
+
+
 def test_replacing_datasets_touches_only_those_with_a_convertible_upload(spark, inbox, lake):
     store(spark, lake.curated_folder, *((name, {"Vпр": "old", "x": ""}) for name in ("a_b", "c")))
     put(inbox.folder, "a b.csv", recording("newer"), minute=2)
@@ -130,3 +141,18 @@ def test_a_backfill_converts_what_is_due_and_reports_a_rejection_once(spark, lak
         "stale.csv: passed validation",
         "stale.csv: replaced stale.parquet",
     ]
+
+
+def test_a_stopped_backfill_judges_a_replaced_file_anew(spark, lake, stopped_before_writes):
+    put(lake.raw_folder, "same.csv", recording(1))
+    put(lake.raw_folder, "spoilt.csv", recording(2))
+    with stopped_before_writes():
+        backfill.backfill_raw_zone(spark, lake)
+    put(lake.raw_folder, "spoilt.csv", "Time\n3\n")
+    backfill.backfill_raw_zone(spark, lake)
+    assert speeds(lake.curated_folder) == {"same": ["1"]}
+    assert [text for (text,) in rows(MessageLog(spark, lake).read(), "text")] == [
+        "same.csv: passed validation",
+        "same.csv: written to same.parquet",
+        "spoilt.csv: missing columns <Vпр>",
+    ]

@@ -69,7 +69,9 @@ def assert_close_to_distinct_counts(estimates: list[tuple], counts: list[tuple])
 
 
 def test_column_distinct_estimates(spark, data_dir):
-    counts = "SELECT dataset, name, count(value), count(DISTINCT value) FROM stored_cells GROUP BY ALL"
+    counts = """
+        SELECT dataset, name, count(value), count(DISTINCT value) FROM stored_cells GROUP BY ALL
+    """
     estimates = rows(curated.column_distinct_estimates(spark, data_dir))
     assert_close_to_distinct_counts(estimates, sorted(exact(counts, data_dir)))
 

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lakequay.plans import intake, landing, state
@@ -70,7 +71,8 @@ def test_a_failed_copy_keeps_its_source_and_is_tried_again(spark, inbox, lake, m
     put(inbox.folder, "growing.csv", recording(1, 2))
     Path(inbox.folder, "vanishing.csv").unlink()
     version = Path(lake.raw_folder, "_versions", "first")
-    (version / "new" / str(dict(rows(uploads, "path", "file_id"))["blocked.csv"])).mkdir(parents=True)
+    blocked_id = dict(rows(uploads, "path", "file_id"))["blocked.csv"]
+    (version / "new" / str(blocked_id)).mkdir(parents=True)
 
     with monkeypatch.context() as patched:
         patched.setattr(storage, "new_version_folder", lambda zone: f"file://{version}")
@@ -159,6 +161,28 @@ def test_one_run_handles_a_mixed_inbox_and_a_second_finds_nothing(spark, mixed_i
     assert_mixed_inbox_was_taken_in(spark, lake)
 
 
+@pytest.mark.parametrize("operation", ["move", "status", "create_file"])
+def test_tasks_that_are_lost_halfway_change_nothing(
+    spark, mixed_inbox, lake, tmp_path, monkeypatch, operation
+):
+    real, losses = getattr(storage, operation), tmp_path / "losses"
+    losses.mkdir()
+
+    def lost_on_first_attempt(*arguments):
+        result, task = real(*arguments), TaskContext.get()
+        if task is not None and task.attemptNumber() == 0:
+            (losses / str(task.taskAttemptId())).touch()
+            raise RuntimeError("executor lost")
+        return result
+
+    put(lake.raw_folder, "known.csv", "an earlier copy")
+    put(lake.curated_folder, "known.parquet/part-0", "an earlier dataset")
+    monkeypatch.setattr(storage, operation, lost_on_first_attempt)
+    intake.ingest_inbox(spark, mixed_inbox, lake)
+    assert any(losses.iterdir())
+    assert_mixed_inbox_was_taken_in(spark, lake)
+
+
 def test_small_runs_take_the_oldest_first_and_end_like_one_run(spark, mixed_inbox, lake):
     first = intake.ingest_inbox(spark, replace(mixed_inbox, files_per_run=1), lake)
     assert rows(first, "outcome") == [("converted",)]
@@ -201,3 +225,12 @@ def test_an_upload_made_during_a_stop_comes_after_the_stopped_run(spark, inbox,
     assert handled == [("invalid", None), ("validated", "converted")]
     assert raw_zone(lake) == {"a.csv": b"Time\nbad\n"}
     assert speeds(lake.curated_folder) == {"a": ["good"]}
+
+
+def test_an_earlier_version_that_is_put_back_is_landed_again(spark, inbox, lake):
+    for minute, content in [(1, b"first"), (2, b"second"), (1, b"first")]:
+        put(inbox.folder, "a.csv", content, minute)
+        assert landing.land_inbox(spark, inbox, lake).count() == 1
+        assert raw_zone(lake) == {"a.csv": content}
+    assert landing.land_inbox(spark, inbox, lake).isEmpty()
+    assert len(set(rows(MessageLog(spark, lake).read(), "message_id"))) == 3

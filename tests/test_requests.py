@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from lakequay import CsvRules
+from lakequay.operators import notices
 from lakequay.plans import conversion, state, validation
 from lakequay.sources.message_log import MessageLog
 from lakequay.sources.snapshot import SCHEMAS
@@ -66,6 +67,16 @@ def test_each_request_is_answered_published_and_handed_on_once(spark, lake):
     ]
 
 
+def test_publishing_the_same_verdicts_again_adds_nothing(spark, lake):
+    verdicts = spark.range(3).selectExpr(
+        "id AS request_id", "'a.csv' AS source_file", "'empty' AS status", "'' AS missing_columns"
+    )
+    log = MessageLog(spark, lake)
+    for offered in (verdicts.where("request_id < 2"), verdicts, verdicts):
+        log.publish(notices.verdict_messages(offered, notices.VALIDATION_REQUEST, lake.topics))
+    assert rows(log.read(), "subject_id") == [(0,), (1,), (2,)]
+
+
 def test_a_storage_error_fails_validation_instead_of_becoming_a_verdict(spark, lake):
     looping = Path(lake.curated_folder)
     looping.symlink_to(looping)
@@ -108,3 +119,14 @@ def test_each_target_gets_its_newest_successful_request(spark, lake, tmp_path):
     told = rows(MessageLog(spark, lake).read(), "subject_id", "text")
     assert [number for number, _ in told] == [1, 2, 3, 4, 5, 6, 7]
     assert told[0][1] == "good.csv: replaced a.parquet"
+
+
+def test_a_source_replaced_during_a_stop_is_converted_as_it_is(spark, lake, stopped_before_writes):
+    request = (1, at(), "/lake/raw/good.csv", "/lake/curated/a.parquet", None, None, None)
+    requests = spark.createDataFrame([request], SCHEMAS["conversion_requests"])
+    with stopped_before_writes():
+        conversion.convert_requests(requests, lake)
+    put(lake.raw_folder, "good.csv", recording(3))
+    assert rows(conversion.convert_requests(requests, lake)) == [(1, "converted", 1, True)]
+    assert speeds(lake.curated_folder) == {"a": ["3"]}
+    assert MessageLog(spark, lake).read().count() == 1

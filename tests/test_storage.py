@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -33,6 +34,23 @@ def test_a_numbered_inbox_holds_one_path_many_times(spark, inbox):
     assert rows(uploads, "file_id", "path") == [(1, "a.csv"), (2, "a.csv")]
 
 
+def test_an_upload_waits_out_the_quiet_period_unless_its_clock_is_wrong(spark, inbox):
+    put(inbox.folder, "old.csv", "")
+    put(inbox.folder, "ahead.csv", "", minute=30_000_000)
+    put(inbox.folder, "growing.csv", "").touch()
+    uploads = listing.list_uploads(spark, Inbox(inbox.folder, quiet_period=timedelta(hours=1)))
+    assert rows(uploads, "path") == [("ahead.csv",), ("old.csv",)]
+
+
+def test_one_folder_is_listed_by_several_tasks(spark, tmp_path):
+    for number in range(400):
+        put(tmp_path, str(number), "")
+    listed = listing.folder_entries(spark, str(tmp_path))
+    assert rows(listed.selectExpr("int(name)")) == [(number,) for number in range(400)]
+    shares = listed.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(count for _, count in rows(shares)) < 100
+
+
 def test_a_missing_inbox_is_empty_but_other_storage_errors_fail(spark, inbox):
     assert listing.file_manifest(spark, inbox).isEmpty()
     Path(inbox.folder).write_text("not a folder")
@@ -96,7 +114,8 @@ def test_a_ledger_stores_whole_batches_once(spark, tmp_path):
     with pytest.raises(Exception, match="lost halfway"):
         ledger.add(spark.range(99).selectExpr("if(id < 98, id, raise_error('lost halfway')) AS id"))
     assert ledger.batches() == ["first"]
-    assert rows(ledger.read()) == rows(spark.read.parquet(str(tmp_path)), "id") == [(0,), (1,), (2,)]
+    as_plain_parquet = spark.read.parquet(str(tmp_path))
+    assert rows(ledger.read()) == rows(as_plain_parquet, "id") == [(0,), (1,), (2,)]
     assert rows(ledger.unseen(spark.range(2, 4), ["id"], rising=["id"])) == [(3,)]
 
 
@@ -118,6 +137,7 @@ def test_a_run_that_was_cut_short_is_finished_from_its_stored_input_first(spark,
 def test_a_keyed_table_reads_few_batches_however_many_upserts_it_had(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key long, value long", ["key"])
     for version in range(20):
-        table.upsert(spark.range(version, version + 2, 1, 1).selectExpr("id key", f"{version}L value"))
+        keys = spark.range(version, version + 2, 1, 1)
+        table.upsert(keys.selectExpr("id AS key", f"{version}L AS value"))
     assert rows(table.read()) == [(key, min(key, 19)) for key in range(21)]
     assert len(table.read().inputFiles()) < 8

@@ -87,6 +87,17 @@ def test_shuffled_batches_and_a_replay_change_nothing(spark, awkward_dir, lake,
     assert_same_rows(read(spark, lake), run_sql(expected_sql(query), awkward_dir))
 
 
+def test_a_flood_of_copies_of_one_record_is_thinned_before_the_shuffle(spark, lake, tmp_path):
+    feed = Feed(spark, tmp_path, "topic_messages")
+    feed.add(*[record(0, 0, "a: not found")] * 50_000, record(1, 1, "a: no data rows"))
+    query = messages.track_statuses(feed.stream, lake)
+    query.awaitTermination()
+    statuses = messages.file_statuses(spark, lake).read()
+    assert rows(statuses, "code", "message_count") == [("empty", 2)]
+    metrics = {one.operatorName: one.customMetrics for one in query.lastProgress.stateOperators}
+    assert metrics["dedupe"]["numDroppedDuplicateRows"] < 50
+
+
 def test_an_alert_waits_for_its_deadline_and_a_late_conversion_withdraws_it(spark, lake, tmp_path):
     def alerted(now=None):
         return rows(alerts.stalled_conversions(spark, lake, now), "file_name", "failure_reported")
@@ -119,6 +130,7 @@ def test_announced_uploads_take_effect_in_arrival_order(spark, inbox, lake, tmp_
     assert raw_zone(lake) == {"a.csv": b"Time\nthird\n"}
     assert speeds(lake.curated_folder) == {"a": ["second"]}
     assert rows(intake.current_datasets(spark, lake), "dataset", "file_id") == [("a", 2)]
+    assert set(rows(state.failed_copies(spark, lake).read(), "path")) == {("gone.csv",)}
     steps = rows(MessageLog(spark, lake).read(), "subject_id", "seq")
     assert steps == [(1, 2), (1, 3), (1, 4), (2, 2), (2, 3), (2, 4), (3, 2), (3, 3)]
 
