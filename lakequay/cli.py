@@ -50,6 +50,11 @@ def _land(spark: SparkSession, args: Namespace) -> DataFrame:
     return landing.land_inbox(spark, _inbox(args), _lake(args))
 
 
+def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Validate the named raw files, and request the conversion of those that pass."""
+    return validation.validate_paths(spark, args.paths, _lake(args))
+
+
 def _serve_validations(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Answer the validation requests that landing has handed on."""
     requests = state.validation_requests(spark, _lake(args)).stream()
@@ -185,6 +190,8 @@ def _parser() -> ArgumentParser:
 
     command("ingest", _ingest, _inbox_options, _lake_options, _stream_options)
     command("land", _land, _inbox_options, _lake_options)
+    validate = command("validate", _validate, _lake_options)
+    validate.add_argument("paths", nargs="+", metavar="path", help="such as /lake/raw/a.csv")
     command("serve-validations", _serve_validations, _lake_options, _stream_options)
     command("serve-conversions", _serve_conversions, _lake_options, _stream_options)
     command("check", _check, _source_options)

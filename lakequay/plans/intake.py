@@ -42,10 +42,13 @@ def ingest_uploads(
             verdicts.history(),
         )
 
+    def convert(judged: DataFrame) -> None:
+        convert_to_datasets(judged.where("written"), lake.curated_folder, lake.rules.separator)
+
     def validate_and_convert(run: str, landed: DataFrame) -> None:
         judged = verdicts.once(run, lambda: judge(landed))
         log.publish(notices.verdict_messages(judged, notices.UPLOAD, lake.topics), f"verdict-{run}")
-        convert_to_datasets(judged.where("written"), lake.curated_folder, lake.rules.separator)
+        verdicts.step(run, "converted", lambda: convert(judged))
         log.publish(notices.outcome_messages(judged, notices.UPLOAD, lake.topics), f"outcome-{run}")
 
     runs = landing.land_uploads(uploads, lake, validate_and_convert, log, release, at_most)

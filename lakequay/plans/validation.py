@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Sequence
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +16,7 @@ from lakequay.plans import state
 from lakequay.session import freeze
 from lakequay.sources import csv_files, listing
 from lakequay.sources.message_log import MessageLog
+from lakequay.sources.snapshot import SCHEMAS
 
 
 def check_nonempty(spark: SparkSession, source: str) -> DataFrame:
@@ -39,6 +44,13 @@ def check_files(spark: SparkSession, source: str, rules: CsvRules = CsvRules())
     return judged.select("name", "status", "missing_columns")
 
 
+def validate_paths(spark: SparkSession, paths: Sequence[str], lake: Lake) -> DataFrame:
+    """Ask now for the validation of a few raw files, and return the verdicts."""
+    now = datetime.now(UTC)
+    requests = [(secrets.randbits(63), now, path) for path in paths]
+    return validate_requests(spark.createDataFrame(requests, SCHEMAS["validation_requests"]), lake)
+
+
 def validate_requests(requests: DataFrame, lake: Lake) -> DataFrame:
     """Answer the validation requests that were not answered before, and return those verdicts.
 

@@ -12,13 +12,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A run is many short jobs, and a stream repeats them: keep their code, skip call-site tracing.
+    # Most datasets and job tables are small files, so a task should take many.
+    "spark.sql.files.openCostInBytes": "512k",
+    # A run is many short jobs, and a stream repeats them: share their code, and skip their tracing.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -42,6 +47,10 @@ def preferring(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def _is_one_machine(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(-cluster)?(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def _temporary_folder() -> str:
     made_here = tempfile.mkdtemp(prefix="lakequay-")
     atexit.register(shutil.rmtree, made_here, ignore_errors=True)
@@ -57,7 +66,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(_CHECKPOINT_SETTING, None) or in_use
     if not folder:
-        if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
+        if not _is_one_machine(spark):
             raise ValueError(f"set {_CHECKPOINT_SETTING} to a folder that all executors share")
         folder = _temporary_folder()
     if not in_use:
@@ -81,6 +90,11 @@ def freeze(rows: DataFrame) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks file work is spread over: as many as a shuffle, and at least one per core."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    """How many tasks file work is spread over: as many as a shuffle, and at least one per core.
+
+    Spark's default of 200 is meant for a cluster; one machine gets just one task per core.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if _is_one_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores)

@@ -19,7 +19,6 @@ from lakequay.session import freeze
 from lakequay.sources import storage
 
 BATCH = "batch"
-_FINISHED = "_FINISHED"
 _FULL = "-full"
 _MAX_CHANGE_BATCHES = 16
 
@@ -48,7 +47,9 @@ class Ledger:
         return sorted(batch for column, _, batch in found if column == BATCH)
 
     def next_batch(self) -> str:
-        return f"{len(self.batches()) + 1:010d}"
+        """The next name in a table whose batches are numbered, even if old ones have expired."""
+        numbers = (int(batch.partition("-")[0]) for batch in self.batches())
+        return f"{max(numbers, default=0) + 1:010d}"
 
     def has(self, batch: str) -> bool:
         return storage.status(self.batch_folder(batch)) is not None
@@ -111,30 +112,33 @@ class Ledger:
             stored = stored.where(F.col(name) >= lowest(rows, name))
         return freeze(rows.join(matching(stored.select(*key), rows, key), list(key), "left_anti"))
 
+    def step(self, batch: str, name: str, action: Callable[[], object]) -> bool:
+        """Do ``action`` for a stored batch, unless it is marked as done; tell whether it ran."""
+        mark = f"{self.batch_folder(batch)}/_{name}"
+        if storage.status(mark) is not None:
+            return False
+        action()
+        storage.create_file(mark).close()
+        return True
+
     def serve(
         self, admit: Callable[[], DataFrame | None], work: Callable[[str, DataFrame], None]
     ) -> list[str]:
         """Use the table as a job's work queue, and return the runs that this call finished.
 
-        A run is a batch: its input is stored before ``work(run, rows)`` starts, and it is marked
-        when that returns. A run that was cut short is finished from its stored input before new
-        input is admitted, so ``work`` must be safe to repeat.
-        ``admit`` gives ``None`` or no rows if there is nothing to do.
+        A run is a batch: what ``admit`` gives, if anything, is stored before ``work(run, rows)``
+        starts. A run that was cut short is finished from its stored rows before new ones are
+        admitted, so ``work`` must be safe to repeat.
         """
 
-        def finish(run: str) -> str:
-            work(run, self.read([run]))
-            storage.create_file(f"{self.batch_folder(run)}/{_FINISHED}").close()
-            return run
+        def finish(run: str) -> bool:
+            return self.step(run, "finished", lambda: work(run, self.read([run])))
 
-        runs = [
-            finish(run)
-            for run in self.batches()[-1:]
-            if storage.status(f"{self.batch_folder(run)}/{_FINISHED}") is None
-        ]
+        runs = [run for run in self.batches()[-1:] if finish(run)]
         run, admitted = self.next_batch(), admit()
         if admitted is not None and self.add(admitted, run):
-            runs.append(finish(run))
+            finish(run)
+            runs.append(run)
         return runs
 
 

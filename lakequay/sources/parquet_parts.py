@@ -76,7 +76,9 @@ def write_parts(staging: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
     draft, written = f"{staging}-draft-{uuid.uuid4().hex}", []
     for (target, part), runs in groupby(_runs(batches), key=itemgetter(0)):
         row_count = _write_part(draft, map(itemgetter(1), runs))
-        storage.move(draft, f"{staging}/{target}/part-{part:07d}.snappy.parquet")
+        final = f"{staging}/{target}/part-{part:07d}.snappy.parquet"
+        if storage.status(final) is None:
+            storage.move(draft, final)
         written.append({"target": target, "row_count": row_count})
     if written:
         yield pa.RecordBatch.from_pylist(written)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lakequay.config import Lake
-from lakequay.session import preferring
+from lakequay.session import SHUFFLE_PARTITIONS, preferring, task_count
 from lakequay.sources.storage import qualify
 
 # No record is ever too late, so state cannot expire: keep it on disk and upload only its changes.
@@ -32,7 +32,7 @@ def start(
     checkpoint = qualify(spark, lake.state_folder(f"checkpoints/{name}"))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = sink(stream.writeStream).option("checkpointLocation", checkpoint).trigger(**trigger)
-    with preferring(spark, _STATE_SETTINGS):
+    with preferring(spark, _STATE_SETTINGS | {SHUFFLE_PARTITIONS: str(task_count(spark))}):
         return writer.start()
 
 

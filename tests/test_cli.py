@@ -25,6 +25,13 @@ def test_convert_takes_relative_paths(spark, tmp_path, monkeypatch):
     assert speeds(tmp_path / "out") == {"b": ["1"]}
 
 
+def test_a_raw_file_is_validated_and_converted_on_request(spark, lake):
+    put(lake.raw_folder, "a.csv", recording(1))
+    for command in (["validate", "/lake/raw/a.csv", "/lake/raw/b.csv"], ["serve-conversions"]):
+        assert main([*command, "--storage", lake.storage], spark) == 0
+    assert speeds(lake.curated_folder) == {"a": ["1"]}
+
+
 def test_an_upload_is_ingested_reported_on_and_relayed(spark, inbox, lake):
     put(inbox.folder, "a.csv", recording(1))
     for command in (["ingest", inbox.folder], ["backfill"], ["report"], ["relay", "crew"]):

@@ -64,6 +64,19 @@ def test_a_file_is_copied_in_parallel_blocks_whose_order_counts(spark, inbox, la
     assert checksums["a.csv"] == checksums["c.csv"] != checksums["b.csv"]
 
 
+def test_storage_with_one_writer_per_file_gives_the_same_copies(spark, inbox, lake, monkeypatch):
+    def copies():
+        return raw_copies.stage_copies(listing.list_uploads(spark, inbox), lake.raw_folder, 4)
+
+    content = put(inbox.folder, "a.csv", recording(*range(30))).read_bytes()
+    in_parallel = rows(copies(), "checksum", "error")
+    monkeypatch.setattr(storage, "is_mounted", lambda uri: False)
+    streamed = copies()
+    raw_copies.promote_copies(streamed.withColumn("raw_name", F.col("path")), lake.raw_folder)
+    assert rows(streamed, "checksum", "error") == in_parallel
+    assert raw_zone(lake) == {"a.csv": content}
+
+
 def test_a_failed_copy_keeps_its_source_and_is_tried_again(spark, inbox, lake, monkeypatch):
     for name in ("good.csv", "growing.csv", "vanishing.csv", "blocked.csv"):
         put(inbox.folder, name, recording(1))
@@ -211,6 +224,8 @@ def test_a_run_stopped_before_and_after_a_steps_messages_is_resumed(spark, mixed
     assert os.listdir(mixed_inbox.folder) == []
     assert intake.ingest_inbox(spark, mixed_inbox, lake, remove_originals).count() == 7
     assert_mixed_inbox_was_taken_in(spark, lake)
+    writes = os.listdir(f"{lake.curated_folder}/_versions")
+    assert len(writes) == 1
 
 
 def test_an_upload_made_during_a_stop_comes_after_the_stopped_run(spark, inbox, lake):
