@@ -22,6 +22,14 @@ def recorded_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME_FORM), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
+def time_text(moment: Column) -> Column:
+    """The stamp that a :func:`recorded_time` was written as, whatever the session's time zone."""
+    # The odd microsecond keeps the cast from dropping trailing zeros.
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00.000001'")
+    in_utc = epoch + F.expr("INTERVAL 1 MILLISECOND") * F.unix_millis(moment)
+    return in_utc.cast("string").substr(1, 23)
+
+
 def is_time_of_day(text: Column) -> Column:
     return text.rlike(rf"\A{_CLOCK}(\.\d{{3}})?\z")
 

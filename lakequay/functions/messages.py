@@ -66,24 +66,24 @@ def decode_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def _after_cut(text: Column) -> Column:
+def statement(text: Column) -> Column:
+    """What a message says: all that follows its first colon and space; null if it has none."""
     cut = F.instr(text, _CUT)
     return F.when(cut > 0, F.substr(text, cut + len(_CUT)))
 
 
-def message_code(text: Column) -> Column:
-    """The code whose wording fits what follows the text's first colon and space, else ``other``."""
-    rest = _after_cut(text)
+def message_code(said: Column) -> Column:
+    """The code whose wording fits a :func:`statement`, else ``other``."""
     matches = []
     for code, wording in CATALOGUE.items():
         fixed, open_end, _ = wording.text.partition(_CUT)[2].partition("{")
-        matches.append(F.when(rest.startswith(fixed) if open_end else rest == fixed, code))
+        matches.append(F.when(said.startswith(fixed) if open_end else said == fixed, code))
     return F.coalesce(*matches, F.lit(OTHER))
 
 
-def message_file(text: Column, code: Column) -> Column:
+def message_file(text: Column, said: Column, code: Column) -> Column:
     """The raw name that a message is about, which for a rename is the new name."""
     lead_in = CATALOGUE["renamed"].text.partition(_CUT)[2].partition("{")[0]
-    return F.when(code == "renamed", F.substr(_after_cut(text), F.lit(len(lead_in) + 1))).when(
+    return F.when(code == "renamed", F.substr(said, F.lit(len(lead_in) + 1))).when(
         ~code.isin(OTHER, "missing_parameter"), F.substring_index(text, _CUT, 1)
     )

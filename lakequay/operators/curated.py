@@ -15,8 +15,9 @@ from lakequay.functions.cells import (
     is_time_of_day,
     recorded_number,
     recorded_time,
+    time_text,
 )
-from lakequay.operators.profile import with_computed_once
+from lakequay.operators.columns import with_computed_once
 
 # 2^14 registers give a standard error of 0.8 %; small columns are counted almost exactly.
 _SKETCH_BITS = 14
@@ -120,18 +121,17 @@ def dataset_summary(rows: DataFrame, *further: Column) -> DataFrame:
     written = F.struct(
         cell_value(cells, TIME_COLUMN).alias("time"), cell_value(cells, SPEED_COLUMN).alias("speed")
     )
-    time = F.col("written.time")
     readings = with_computed_once(rows, "written", written).withColumns(
         {
-            "time": F.when(recorded_time(time).isNotNull(), time),
+            "time": recorded_time(F.col("written.time")),
             "speed": recorded_number(F.col("written.speed")),
         }
     )
     return readings.groupBy("dataset").agg(
         F.count("*").alias("row_count"),
         F.count("time").alias("time_count"),
-        F.min("time").alias("first_time"),
-        F.max("time").alias("last_time"),
+        time_text(F.min("time")).alias("first_time"),
+        time_text(F.max("time")).alias("last_time"),
         F.count("speed").alias("speed_count"),
         F.min("speed").alias("min_speed"),
         F.max("speed").alias("max_speed"),

@@ -12,6 +12,7 @@ from lakequay.config import TIME_COLUMN, CsvRules
 from lakequay.functions import csv_text, names
 from lakequay.functions.cells import recorded_time
 from lakequay.operators import profile
+from lakequay.operators.columns import with_computed_once
 from lakequay.operators.sequence import in_sequence
 from lakequay.session import freeze
 
@@ -83,7 +84,7 @@ def malformed_rows(profiles: DataFrame, lines: DataFrame, rules: CsvRules) -> Da
         "file_id", "path", "header", "header_no", F.size("columns").alias("column_count")
     )
     fields = csv_text.joined_fields("line", rules.separator)
-    rows = profile.with_computed_once(profile.data_lines(files, lines), "fields", fields)
+    rows = with_computed_once(profile.data_lines(files, lines), "fields", fields)
     field_count = csv_text.field_count(F.col("fields"))
     fault = (
         F.when(F.col("line") == F.col("header"), "repeated_header")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakequay.config import Lake
 from lakequay.functions import messages, names, times
+from lakequay.operators.columns import with_computed_once
 from lakequay.operators.sequence import in_sequence
 
 RECORD = ("topic", "partition_no", "record_offset")
@@ -30,13 +31,17 @@ _ENDINGS = (
 
 def classify(records: DataFrame) -> DataFrame:
     """Records with their ``text``, ``code``, ``seq`` and ``file_name``. Works on streams too."""
-    text, code = F.col("text"), F.col("code")
+    text, said, code = F.col("text"), F.col("said"), F.col("code")
     decoded = records.select(
         *RECORD, "sent_at", messages.decode_text(F.col("record_value")).alias("text")
-    )
-    coded = decoded.withColumn("code", F.explode(F.array(messages.message_code(text))))
-    return coded.withColumns(
-        {"seq": messages.message_seq(code), "file_name": messages.message_file(text, code)}
+    ).withColumn("said", messages.statement(text))
+    return with_computed_once(decoded, "code", messages.message_code(said)).select(
+        *RECORD,
+        "sent_at",
+        text,
+        code,
+        messages.message_seq(code).alias("seq"),
+        messages.message_file(text, said, code).alias("file_name"),
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakequay.config import CsvRules
 from lakequay.functions import csv_text, names
+from lakequay.operators.columns import with_computed_once
 from lakequay.operators.joins import lookup
 
 
@@ -67,11 +68,6 @@ def data_lines(profiles: DataFrame, lines: DataFrame) -> DataFrame:
     return below_header.withColumn("line", csv_text.without_line_end(F.col("line")))
 
 
-def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later filters use. Pushed-down filters would each recompute it."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def with_columns(files: DataFrame, separator: str) -> DataFrame:
     """Add the ``columns`` that ``header`` names, and the ``curated_columns`` they become."""
     named = with_computed_once(files, "columns", csv_text.column_names("header", separator))

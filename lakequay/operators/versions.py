@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lakequay.config import CsvRules, Lake
 from lakequay.functions import csv_text, names
 from lakequay.operators import profile
+from lakequay.operators.columns import with_computed_once
 from lakequay.operators.joins import lookup, matching, salt_of
 from lakequay.operators.sequence import in_sequence, last_per_key
 from lakequay.operators.uploads import ARRIVAL_ORDER, OLDEST_FIRST
@@ -131,7 +132,7 @@ def row_diff(
 
     new_files = overwrites.select("file_id", "header_no", _shared_places("curated_columns"))
     texts = csv_text.field_texts("line", rules.separator)
-    new_rows = profile.with_computed_once(profile.data_lines(new_files, lines), "texts", texts)
+    new_rows = with_computed_once(profile.data_lines(new_files, lines), "texts", texts)
     old_layouts = overwrites.join(layouts, "dataset")
     old_rows = lookup(
         curated_rows.selectExpr("dataset", "cells.name AS layout", "cells.value AS fields"),

@@ -19,6 +19,8 @@ from lakequay.sources import storage
 _ROW_GROUP_BYTES = 64 << 20
 _CELLS_PER_STRETCH = 200_000
 
+_EMPTY, _NULL = pa.scalar(""), pa.scalar(None, pa.string())
+
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], pa.RecordBatch]]:
     """Cut batches wherever the target or the part changes."""
@@ -34,7 +36,7 @@ def _fields_of(run: pa.RecordBatch) -> pa.ListArray:
     if "fields" in run.column_names:
         return run["fields"]
     split = pc.split_pattern(run["rows"].flatten(), FIELD_BREAK)
-    values = pc.if_else(pc.equal(split.values, ""), None, split.values)
+    values = pc.if_else(pc.equal(split.values, _EMPTY), _NULL, split.values)
     return pa.ListArray.from_arrays(split.offsets, values)
 
 
@@ -104,13 +106,12 @@ def read_fields(uri: str) -> Iterator[tuple]:
 
 def read_texts(uri: str) -> Iterator[tuple]:
     """For each stretch of a file, its rows as ``|a=1|b=2``: sorted by name, without nulls."""
-    nothing = pa.scalar("")
     for names, columns in _stretches(uri):
         pairs = (
-            pc.binary_join_element_wise(pa.scalar(f"|{name}=", pa.string()), column, nothing)
+            pc.binary_join_element_wise(pa.scalar(f"|{name}=", pa.string()), column, _EMPTY)
             for name, column in sorted(zip(names, columns), key=itemgetter(0))
         )
-        yield (pc.binary_join_element_wise(*pairs, nothing, null_handling="replace"),)
+        yield (pc.binary_join_element_wise(*pairs, _EMPTY, null_handling="replace"),)
 
 
 def read_footer(uri: str) -> Iterator[tuple]:

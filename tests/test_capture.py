@@ -31,6 +31,7 @@ def test_queries_see_in_a_snapshot_what_the_intake_did(spark, inbox, lake, tmp_p
     assert ask("malformed_rows", "line_no", "fault") == [(3, "short"), (4, "long")]
     assert ask("ignored_inbox_entries", "path", "reason") == [("sub/", "subfolder")]
     assert ask("status_history", "last_code") == [("converted",), ("converted",), ("empty",)]
+    assert ask("latest_file_status_stream", "code") == ask("status_history", "last_code")
     assert ask("unchanged_uploads", "state") == [("changed",), ("new",), *[("unchanged",)] * 2]
     with pytest.raises(AnalysisException, match="already exists"):
         take_snapshot(spark, inbox, lake, folder)

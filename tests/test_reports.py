@@ -1,8 +1,13 @@
+"""Reports on datasets. The readings here are made up for the tests."""
+
 from __future__ import annotations
 
 from lakequay.plans.reports import dataset_reports, send_reports
+from lakequay.queries import curated
+from lakequay.queries.expected import expected_sql
 from lakequay.sources.message_log import MessageLog
 from lakequay.sources.snapshot import SCHEMAS
+from tests.compare import assert_same_rows, run_sql
 from tests.files import rows
 
 FLIGHT = [
@@ -28,6 +33,14 @@ def test_the_form_is_filled_in_for_each_dataset(spark):
     assert "Speed: n/a to n/a, mean n/a, usable in 0 rows" in reports["notes"]
 
 
+def test_every_awkward_dataset_gets_a_report_with_its_true_figures(spark, awkward_dir):
+    figures = run_sql(expected_sql(curated.dataset_summary), awkward_dir).drop_columns("mean_speed")
+    reports = curated.prescribed_report(spark, awkward_dir)
+    assert_same_rows(reports.select(figures.column_names), figures)
+    for dataset, row_count, report in rows(reports, "dataset", "row_count", "report"):
+        assert report.startswith(f"{dataset}: report\nRows: {row_count} in ")
+
+
 def test_a_report_is_sent_again_only_when_it_has_changed(spark, lake):
     for given in (FLIGHT[:2] + NOTES, FLIGHT + NOTES):
         assert send_reports(curated_rows(spark, given), lake, "{dataset}: {row_count}").count() == 2

@@ -87,12 +87,12 @@ def test_a_storage_error_fails_validation_instead_of_becoming_a_verdict(spark, l
 
 def test_each_target_gets_its_newest_successful_request(spark, lake, tmp_path):
     asked = [
-        (1, 2, "good", "/review/a.parquet", "TRUE"),
-        (2, 1, "other", "/review/a.parquet", "False"),
-        (3, 3, "zero", "/review/a.parquet", None),
-        (4, 4, "_bare", "/review/b.parquet", None),
+        (1, 2, "good", "/exports/a.parquet", "TRUE"),
+        (2, 1, "other", "/exports/a.parquet", "False"),
+        (3, 3, "zero", "/exports/a.parquet", None),
+        (4, 4, "_bare", "/exports/b.parquet", None),
         (5, 5, "good", "", "true"),
-        (6, 6, "gone", "/review/c.parquet", None),
+        (6, 6, "gone", "/exports/c.parquet", None),
         (7, 7, "good", "/../../escape.parquet", None),
     ]
     requests = spark.createDataFrame(
@@ -112,8 +112,8 @@ def test_each_target_gets_its_newest_successful_request(spark, lake, tmp_path):
         (6, "conversion_failed", None, False),
         (7, "converted", 2, True),
     ]
-    assert speeds(output / "review") == {"a": ["1", "2"], "b": []}
-    assert dataset(output / "review" / "b.parquet") == {"Time": [], "Vпр": []}
+    assert speeds(output / "exports") == {"a": ["1", "2"], "b": []}
+    assert dataset(output / "exports" / "b.parquet") == {"Time": [], "Vпр": []}
     assert not (tmp_path / "escape.parquet").exists()
     assert conversion.convert_requests(requests, lake, str(output)).isEmpty()
     told = rows(MessageLog(spark, lake).read(), "subject_id", "text")

@@ -1,4 +1,7 @@
-"""Streams give the same result however they are cut, stopped and replayed."""
+"""Streams give the same result however they are cut, stopped and replayed.
+
+All messages and uploads here are made up for the tests.
+"""
 
 from __future__ import annotations
 
