@@ -48,25 +48,30 @@ def filled_lines(text: Column) -> Column:
     return F.filter(F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n"), is_filled)
 
 
-def _joined_sql(line: str, separator: str) -> str:
+def _quoted_texts_sql(line: str, separator: str) -> str:
+    """The fields of any line. Most lines have no quote, and take a cheaper way."""
     pattern = re.escape(separator)
     next_field = rf'(?s){pattern}((?:"{_QUOTED_TEXT}"?)?[^{pattern}]*+)'
     enclosed, escaped = _literal(_ENCLOSED_FIELD), _literal(_ESCAPED_CHARACTER)
     return f"""
-        CASE WHEN contains({line}, '"')
-            THEN array_join(transform(
-                regexp_extract_all({_literal(separator)} || {line}, {_literal(next_field)}),
-                written -> CASE WHEN written RLIKE {enclosed}
-                    THEN regexp_replace(regexp_extract(written, {enclosed}), {escaped}, '$1')
-                    ELSE written
-                END
-            ), '{FIELD_BREAK}')
-            ELSE replace({line}, {_literal(separator)}, '{FIELD_BREAK}')
-        END"""
+        transform(
+            regexp_extract_all({_literal(separator)} || {line}, {_literal(next_field)}),
+            written -> CASE WHEN startswith(written, '"') AND written RLIKE {enclosed}
+                THEN regexp_replace(regexp_extract(written, {enclosed}), {escaped}, '$1')
+                ELSE written
+            END
+        )"""
 
 
 def _texts_sql(line: str, separator: str) -> str:
-    return f"split({_joined_sql(line, separator)}, '{FIELD_BREAK}')"
+    plain = f"split({line}, {_literal(re.escape(separator))})"
+    return f"""if(contains({line}, '"'), {_quoted_texts_sql(line, separator)}, {plain})"""
+
+
+def _joined_sql(line: str, separator: str) -> str:
+    quoted = f"array_join({_quoted_texts_sql(line, separator)}, '{FIELD_BREAK}')"
+    plain = f"replace({line}, {_literal(separator)}, '{FIELD_BREAK}')"
+    return f"""if(contains({line}, '"'), {quoted}, {plain})"""
 
 
 def _fields_sql(line: str, separator: str) -> str:

@@ -11,6 +11,7 @@ from lakequay.operators import notices, profile
 from lakequay.operators.zones import due_files
 from lakequay.plans import state
 from lakequay.plans.conversion import convert_to_datasets
+from lakequay.session import freeze
 from lakequay.sources import csv_files, listing
 from lakequay.sources.message_log import MessageLog
 
@@ -32,11 +33,11 @@ def backfill_raw_zone(spark: SparkSession, lake: Lake) -> DataFrame:
 
     def convert(run: str, stored: DataFrame) -> None:
         # A file that was replaced since its verdict is left to the next run.
-        judged = listing.unchanged_files(stored)
+        judged = freeze(listing.unchanged_files(stored))
         convert_to_datasets(judged.where(converted), lake.curated_folder, lake.rules.separator)
         # A conversion is news each time it happens; a rejection once per version of the file.
         subjects = judged.withColumn(
-            "file_id", F.xxhash64("path", "modified_at", F.when(converted, run))
+            "file_id", F.xxhash64("path", "stored_at", F.when(converted, run))
         )
         told = notices.verdict_messages(subjects, notices.RAW_FILE, lake.topics).union(
             notices.outcome_messages(subjects, notices.RAW_FILE, lake.topics)

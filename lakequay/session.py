@@ -89,6 +89,15 @@ def freeze(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def of_unknown_size(rows: DataFrame) -> DataFrame:
+    """The same rows, but nothing computed from them is broadcast before it has been measured.
+
+    Spark sizes what is read from a folder or a file by the one row that names it.
+    """
+    spark = rows.sparkSession
+    return rows.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), rows.schema))
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks file work is spread over: as many as a shuffle, and at least one per core.
 

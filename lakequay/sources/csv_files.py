@@ -9,14 +9,13 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakequay.config import CsvRules
 from lakequay.functions import csv_text
 from lakequay.operators.profile import with_columns
-from lakequay.operators.sequence import in_sequence
-from lakequay.session import freeze
+from lakequay.session import of_unknown_size
 from lakequay.sources import csv_blocks, storage
 from lakequay.sources.storage import BLOCK_BYTES, file_parts
 
@@ -71,22 +70,25 @@ def read_lines(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
     A block numbers its lines from its own offset, which leaves gaps but needs no other block.
     """
-    parts, results = file_parts(files, block_bytes), "offset bigint, content binary"
-    blocks = _per_block(parts, csv_blocks.fetch_lines, results, block_bytes)
+    parts = file_parts(of_unknown_size(files), block_bytes)
+    blocks = _per_block(parts, csv_blocks.fetch_lines, "offset bigint, content binary", block_bytes)
     lines = F.posexplode(csv_text.all_lines(F.col("content").cast("string"))).alias("at", "line")
     line_no = (F.col("offset") + F.col("at") + 1).alias("line_no")
     return blocks.select("*", lines).select(*files.columns, line_no, "line")
 
 
 def _with_rows_ahead(parts: DataFrame, block_bytes: int) -> DataFrame:
-    """Map each block of a part to the number of data rows before it, for files of several."""
+    """For files of several blocks, add the rows ``before_part`` and the ``sizes`` of its blocks.
+
+    A part has at most 128 blocks, and a terabyte has 8,192 parts, so both groups stay small.
+    """
     blocks = _block_sizes(parts.where(F.col("byte_count") > block_bytes), block_bytes)
-    sizes = freeze(blocks.select("uri", "part", "block", "size"))
-    running = in_sequence(
-        sizes, ["uri"], ["block"], totals={"so_far": F.col("size")}, slice_by=F.col("part")
+    counted = blocks.groupBy("uri", "part").agg(
+        F.collect_list(F.struct("block", "size")).alias("sizes"), F.sum("size").alias("size")
     )
-    ahead = F.expr("map_from_entries(collect_list(struct(block, so_far - size))) AS rows_ahead")
-    return parts.join(running.groupBy("uri", "part").agg(ahead), ["uri", "part"], "left")
+    before = F.sum("size").over(Window.partitionBy("uri").orderBy("part")) - F.col("size")
+    placed = counted.select("uri", "part", "sizes", before.alias("before_part"))
+    return parts.join(placed, ["uri", "part"], "left")
 
 
 def read_rows(
@@ -105,9 +107,10 @@ def read_rows(
         result: F.array_position("columns", name).cast("int") - 1
         for result, name in (wanted or {}).items()
     }
-    parts = _with_rows_ahead(file_parts(files, block_bytes), block_bytes)
-    ahead = F.coalesce(F.try_element_at("rows_ahead", "block"), F.lit(0))
-    blocks = _block_lines(parts, block_bytes).withColumn("ahead", ahead)
+    parts = _with_rows_ahead(file_parts(of_unknown_size(files), block_bytes), block_bytes)
+    earlier = F.filter("sizes", lambda other: other["block"] < F.col("block"))
+    ahead = F.aggregate(earlier, "before_part", lambda so_far, other: so_far + other["size"])
+    blocks = _block_lines(parts, block_bytes).withColumn("ahead", F.coalesce(ahead, F.lit(0)))
     # Before an inner explode, Spark would split every block once more to see that it is not empty.
     lines = (
         with_columns(blocks, separator)

@@ -17,11 +17,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from lakequay.functions import names
 from lakequay.functions.locations import dataset_folder, folder_dataset
-from lakequay.session import freeze, preferring, task_count
+from lakequay.session import freeze, of_unknown_size, preferring
 from lakequay.sources import parquet_parts, storage
 from lakequay.sources.listing import entries_of, folder_entries
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_PARTITION = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
@@ -88,7 +87,8 @@ def _map_parts(
     datasets: DataFrame, read: Callable[[str], Iterable[tuple]], results: str
 ) -> DataFrame:
     """Read the files of the datasets at ``uri``, spread over the tasks file by file."""
-    found = entries_of(datasets).where(F.col("is_file") & ~names.is_hidden(F.col("name")))
+    is_part = F.col("is_file") & ~names.is_hidden(F.col("name"))
+    found = entries_of(of_unknown_size(datasets)).where(is_part)
     parts = storage.spread(found.select(datasets.columns), "uri")
     return storage.map_files(parts, read, ["uri"], results).drop("uri")
 
@@ -135,9 +135,7 @@ def read_columns(spark: SparkSession, folder: str, wanted: Sequence[str]) -> Dat
     if storage.status(uri) is None:
         return spark.createDataFrame([], schema).select(F.lit("").alias("dataset"), "*")
     reader = spark.read.schema(schema).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    # By default Spark would start a task for each folder just to list it.
-    with preferring(spark, {_LISTING_TASKS: str(task_count(spark))}):
-        rows = reader.parquet(storage.without_globs(uri))
+    rows = storage.scan_parquet(spark, reader, [uri])
     parent = _parent_name(F.col("_metadata.file_path"))
     in_dataset = F.col("_metadata.file_path").rlike(r"\.parquet/[^/]+\z")
     return rows.where(in_dataset).select(folder_dataset(parent).alias("dataset"), "*")

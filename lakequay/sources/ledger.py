@@ -6,6 +6,7 @@ partitioned Parquet for any reader, and nothing that was stored is ever rewritte
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -21,6 +22,7 @@ from lakequay.sources import storage
 BATCH = "batch"
 _FULL = "-full"
 _MAX_CHANGE_BATCHES = 16
+_logger = logging.getLogger(__name__)
 
 
 def _has_rows(folder: str) -> bool:
@@ -62,7 +64,7 @@ class Ledger:
         else:
             folders = [self.batch_folder(batch) for batch in batches if self.has(batch)]
         reader = self.spark.read.schema(self._stored_schema).option("basePath", self.folder)
-        rows = reader.parquet(*map(storage.without_globs, folders or [self.folder]))
+        rows = storage.scan_parquet(self.spark, reader, folders or [self.folder])
         return rows if folders else rows.limit(0)
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
@@ -135,6 +137,8 @@ class Ledger:
             return self.step(run, "finished", lambda: work(run, self.read([run])))
 
         runs = [run for run in self.batches()[-1:] if finish(run)]
+        if runs:
+            _logger.warning("finished the interrupted run %s", self.batch_folder(runs[0]))
         run, admitted = self.next_batch(), admit()
         if admitted is not None and self.add(admitted, run):
             finish(run)

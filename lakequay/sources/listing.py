@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakequay.config import Inbox, Lake
 from lakequay.functions import names
-from lakequay.session import freeze, task_count
+from lakequay.session import freeze, of_unknown_size, task_count
 from lakequay.sources import storage
 from lakequay.sources.storage import map_files, qualify, spread, status
 
@@ -39,12 +39,6 @@ def _with_size_and_time(rows: DataFrame) -> DataFrame:
     return map_files(spread(rows, "uri"), _look_up, ["uri"], _SIZE_AND_TIME)
 
 
-def _of_unknown_size(listed: DataFrame) -> DataFrame:
-    """Spark sizes a listing by the few rows it starts from, and would broadcast any folder."""
-    spark = listed.sparkSession
-    return listed.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), listed.schema))
-
-
 def entries_of(folders: DataFrame) -> DataFrame:
     """Replace each folder row by its entries, listing the folders in parallel."""
     return map_files(spread(folders, "uri"), _folder_entries, ["uri"], _ENTRY)
@@ -57,10 +51,10 @@ def existing_files(candidates: DataFrame) -> DataFrame:
 
 
 def unchanged_files(listed: DataFrame) -> DataFrame:
-    """The rows whose ``uri`` still has the ``byte_count`` and ``modified_at`` that they name."""
-    found = existing_files(listed.withColumn("listed_bytes", F.col("byte_count")))
-    same = found.where("byte_count = listed_bytes AND stored_at = modified_at")
-    return freeze(same.select(listed.columns))
+    """The rows whose ``uri`` still has their ``byte_count`` and ``stored_at``, checked lazily."""
+    version = F.struct("byte_count", "stored_at")
+    found = _with_size_and_time(listed.withColumn("listed_version", version))
+    return found.where(version == F.col("listed_version")).select(listed.columns)
 
 
 def folder_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +67,7 @@ def folder_entries(spark: SparkSession, folder: str) -> DataFrame:
     shares = min(task_count(spark), _MAX_SHARES) if storage.is_mounted(uri) else 1
     list_share = partial(_folder_entries, uri, shares=shares)
     listed = map_files(spark.range(shares, numPartitions=shares), list_share, ["id"], _ENTRY)
-    return _of_unknown_size(listed.drop("id").where(F.col("name") != storage.VERSIONS_FOLDER))
+    return of_unknown_size(listed.drop("id").where(F.col("name") != storage.VERSIONS_FOLDER))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from lakequay.functions.csv_text import FIELD_BREAK
 from lakequay.sources import storage
 
-# The most that a task holds in memory while it writes, and while it reads.
+# A task collects one row group at a time, and turns one stretch between rows and columns at a time.
 _ROW_GROUP_BYTES = 64 << 20
 _CELLS_PER_STRETCH = 200_000
 
@@ -32,12 +32,18 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int],
             yield (target[start].as_py(), part[start].as_py()), batch[start:stop]
 
 
-def _fields_of(run: pa.RecordBatch) -> pa.ListArray:
+def _fields_of(run: pa.RecordBatch) -> Iterator[pa.ListArray]:
     if "fields" in run.column_names:
-        return run["fields"]
-    split = pc.split_pattern(run["rows"].flatten(), FIELD_BREAK)
-    values = pc.if_else(pc.equal(split.values, _EMPTY), _NULL, split.values)
-    return pa.ListArray.from_arrays(split.offsets, values)
+        yield run["fields"]
+        return
+    for block in run["rows"]:
+        split = pc.split_pattern(block.values, FIELD_BREAK)
+        values = pc.if_else(pc.equal(split.values, _EMPTY), _NULL, split.values)
+        yield pa.ListArray.from_arrays(split.offsets, values)
+
+
+def _stretch_height(column_count: int) -> int:
+    return max(1, _CELLS_PER_STRETCH // column_count)
 
 
 def _to_columns(fields: pa.ListArray, schema: pa.Schema) -> pa.RecordBatch:
@@ -53,19 +59,25 @@ def _write_part(uri: str, runs: Iterator[pa.RecordBatch]) -> int:
     """Stream rows into one Parquet file, a row group at a time, and count them."""
     first = next(runs)
     schema = pa.schema([(name, pa.string()) for name in first["columns"][0].as_py()])
+    height = _stretch_height(len(schema))
+    stretches = (
+        _to_columns(fields[start : start + height], schema)
+        for fields in chain.from_iterable(map(_fields_of, chain([first], runs)))
+        for start in range(0, len(fields), height)
+    )
     held, held_bytes, row_count = [], 0, 0
     with (
         storage.create_file(uri) as file,
         pq.ParquetWriter(file, schema, compression="snappy", store_schema=False) as writer,
     ):
-        for run in chain([first], runs):
+        for stretch in stretches:
             if held_bytes >= _ROW_GROUP_BYTES:
                 writer.write_table(pa.Table.from_batches(held))
                 held, held_bytes = [], 0
-            held.append(_to_columns(_fields_of(run), schema))
-            held_bytes += held[-1].get_total_buffer_size()
-            row_count += len(held[-1])
-        writer.write_table(pa.Table.from_batches(held))
+            held.append(stretch)
+            held_bytes += stretch.get_total_buffer_size()
+            row_count += len(stretch)
+        writer.write_table(pa.Table.from_batches(held, schema))
     return row_count
 
 
@@ -90,7 +102,7 @@ def _stretches(uri: str) -> Iterator[tuple[list[str], list[pa.Array]]]:
     """The names and text columns of a file, a bounded number of cells at a time."""
     with storage.open_file(uri) as stream:
         part = pq.ParquetFile(stream)
-        height = max(1, _CELLS_PER_STRETCH // part.metadata.num_columns)
+        height = _stretch_height(part.metadata.num_columns)
         for batch in part.iter_batches(height, use_threads=False):
             yield batch.schema.names, [column.cast(pa.string()) for column in batch.columns]
 

@@ -21,12 +21,12 @@ from itertools import accumulate
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lakequay.session import task_count
+from lakequay.session import preferring, task_count
 
 # Inside each zone: new versions while they are written, and old ones once they are replaced.
 VERSIONS_FOLDER = "_versions"
@@ -37,6 +37,7 @@ _MIN_BLOCKS_PER_PART, _MAX_BLOCKS_PER_PART = 4, 128
 _PARTS_PER_FILE = 8
 
 _BATCH_ROWS = 10_000
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
@@ -55,6 +56,12 @@ def without_globs(uri: str) -> str:
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", uri)
 
 
+def scan_parquet(spark: SparkSession, reader: DataFrameReader, uris: Sequence[str]) -> DataFrame:
+    """Read folders with Spark's source, which by default would start a task to list each one."""
+    with preferring(spark, {_LISTING_TASKS: str(task_count(spark))}):
+        return reader.parquet(*map(without_globs, uris))
+
+
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system that holds a qualified ``uri``, and the path within it."""
     scheme, authority, path = _URI.fullmatch(uri).groups("")

@@ -83,6 +83,13 @@ def test_one_large_file_converts_in_parts_and_keeps_its_order(spark, tmp_path):
     assert dataset(target) == {"H_m": [], "a__b": []}
 
 
+def test_many_short_rows_under_a_wide_header_are_all_padded(spark, tmp_path):
+    values, header = list(map(str, range(3000))), ";".join(f"c{n}" for n in range(300))
+    source, target = put(tmp_path, "wide.csv", "\n".join([header, *values])), tmp_path / "w.parquet"
+    conversion.csv_to_parquet(spark, str(source), str(target))
+    assert dataset(target) == {"c0": values, **{f"c{n}": [None] * 3000 for n in range(1, 300)}}
+
+
 def test_one_file_as_an_ordinary_table_converts_like_the_job(spark, tmp_path):
     source = put(tmp_path, "a [1].csv", "Time; a.b  (c);`d`;\n007;12,5\n;;;x\n")
     by_job, by_table = tmp_path / "job.parquet", tmp_path / "table.parquet"

@@ -236,7 +236,7 @@ def test_an_upload_made_during_a_stop_comes_after_the_stopped_run(spark, inbox,
     with pytest.raises(InterruptedError):
         intake.ingest_inbox(spark, inbox, lake, release=stop)
     put(inbox.folder, "a.csv", "Time\nbad\n", minute=-50_000)
-    handled = rows(intake.ingest_inbox(spark, inbox, lake), "status", "outcome")
+    handled = rows(intake.ingest_inbox(spark, inbox, lake, remove_originals), "status", "outcome")
     assert handled == [("invalid", None), ("validated", "converted")]
     assert raw_zone(lake) == {"a.csv": b"Time\nbad\n"}
     assert speeds(lake.curated_folder) == {"a": ["good"]}
