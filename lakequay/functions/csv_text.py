@@ -8,14 +8,14 @@ an array of fields. The reading rules are those of Spark's source with ``header=
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-# No field spans lines, so a line feed can stand between fields without any quoting.
-FIELD_BREAK = "\n"
+# No field spans lines, so a line feed can stand for a separator that is part of a field.
+INNER_SEPARATOR = "\n"
 
 # What stands between quotes. Possessive, so that a long note costs neither stack nor backtracking.
 _QUOTED_TEXT = r'(?:[^"\\]++|\\.?)*+'
@@ -44,12 +44,12 @@ def all_lines(text: Column) -> Column:
 
 
 def filled_lines(text: Column) -> Column:
-    """The lines of a text that reading keeps, whichever way they end."""
-    return F.filter(F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n"), is_filled)
+    """The lines between the line feeds of a text that reading keeps."""
+    return F.filter(F.split(text, "\n"), is_filled)
 
 
 def _quoted_texts_sql(line: str, separator: str) -> str:
-    """The fields of any line. Most lines have no quote, and take a cheaper way."""
+    """The fields of any line, however it is quoted."""
     pattern = re.escape(separator)
     next_field = rf'(?s){pattern}((?:"{_QUOTED_TEXT}"?)?[^{pattern}]*+)'
     enclosed, escaped = _literal(_ENCLOSED_FIELD), _literal(_ESCAPED_CHARACTER)
@@ -63,15 +63,28 @@ def _quoted_texts_sql(line: str, separator: str) -> str:
         )"""
 
 
+def _by_quoting_sql(line: str, separator: str, plain: Callable[[str], str], general: str) -> str:
+    """``plain`` of a line whose quotes, if any, protect nothing; ``general`` for the few others."""
+    mark = re.escape(separator)
+    needless_quotes = rf'\A(?:(?:"[^"\\{mark}]*+"|[^"{mark}]*+)(?:{mark}|\z))*+\z'
+    bare = f"""replace({line}, '"')"""
+    return f"""
+        CASE WHEN NOT contains({line}, '"') THEN {plain(line)}
+             WHEN {line} RLIKE {_literal(needless_quotes)} THEN {plain(bare)}
+             ELSE {general}
+        END"""
+
+
 def _texts_sql(line: str, separator: str) -> str:
-    plain = f"split({line}, {_literal(re.escape(separator))})"
-    return f"""if(contains({line}, '"'), {_quoted_texts_sql(line, separator)}, {plain})"""
+    mark, general = _literal(re.escape(separator)), _quoted_texts_sql(line, separator)
+    return _by_quoting_sql(line, separator, lambda bare: f"split({bare}, {mark})", general)
 
 
-def _joined_sql(line: str, separator: str) -> str:
-    quoted = f"array_join({_quoted_texts_sql(line, separator)}, '{FIELD_BREAK}')"
-    plain = f"replace({line}, {_literal(separator)}, '{FIELD_BREAK}')"
-    return f"""if(contains({line}, '"'), {quoted}, {plain})"""
+def _unquoted_sql(line: str, separator: str) -> str:
+    mark = _literal(separator)
+    hide = f"text -> replace(text, {mark}, '{INNER_SEPARATOR}')"
+    general = f"array_join(transform({_quoted_texts_sql(line, separator)}, {hide}), {mark})"
+    return _by_quoting_sql(line, separator, lambda bare: bare, general)
 
 
 def _fields_sql(line: str, separator: str) -> str:
@@ -93,24 +106,18 @@ def field_value(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def joined_fields(line: str, separator: str) -> Column:
-    """The same fields as one text with ``FIELD_BREAK`` between them, which costs least."""
-    return F.expr(_joined_sql(line, separator))
-
-
-def joined_rows(lines: str, separator: str) -> Column:
-    """The :func:`joined_fields` of every line in the array column ``lines``."""
-    return F.expr(f"transform({lines}, line -> {_joined_sql('line', separator)})")
+def unquoted(line: str, separator: str) -> Column:
+    """The column ``line`` with its quoting resolved, so that every separator left ends a field."""
+    return F.expr(_unquoted_sql(line, separator))
 
 
-def field_count(joined: Column) -> Column:
-    return F.octet_length(joined) - F.octet_length(F.replace(joined, F.lit(FIELD_BREAK))) + 1
+def unquoted_lines(lines: str, separator: str) -> Column:
+    """Every line of the array column ``lines``, :func:`unquoted`."""
+    return F.expr(f"transform({lines}, line -> {_unquoted_sql('line', separator)})")
 
 
-def fitted(joined: Column, column_count: Column) -> Column:
-    """Joined fields as conversion stores them: padded or cut to the number of columns."""
-    padded = F.concat(joined, F.repeat(F.lit(FIELD_BREAK), column_count))
-    return F.call_function("substring_index", padded, F.lit(FIELD_BREAK), column_count)
+def field_count(unquoted_line: Column, separator: str) -> Column:
+    return F.length(unquoted_line) - F.length(F.replace(unquoted_line, F.lit(separator))) + 1
 
 
 def _lowered_sql(names: str) -> str:

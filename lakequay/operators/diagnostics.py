@@ -83,22 +83,21 @@ def malformed_rows(profiles: DataFrame, lines: DataFrame, rules: CsvRules) -> Da
     files = validated.select(
         "file_id", "path", "header", "header_no", F.size("columns").alias("column_count")
     )
-    fields = csv_text.joined_fields("line", rules.separator)
-    rows = with_computed_once(profile.data_lines(files, lines), "fields", fields)
-    field_count = csv_text.field_count(F.col("fields"))
+    rows = profile.data_lines(files, lines).withColumn(
+        "unquoted", csv_text.unquoted("line", rules.separator)
+    )
+    counted = with_computed_once(
+        rows, "field_count", csv_text.field_count(F.col("unquoted"), rules.separator)
+    )
+    field_count = F.col("field_count")
     fault = (
         F.when(F.col("line") == F.col("header"), "repeated_header")
         .when(field_count < F.col("column_count"), "short")
         .when(field_count > F.col("column_count"), "long")
-        .when(F.octet_length("fields") == field_count - 1, "all_null")
+        .when(F.length("unquoted") == field_count - 1, "all_null")
     )
-    return rows.where(fault.isNotNull()).select(
-        "path",
-        "line_no",
-        fault.alias("fault"),
-        field_count.alias("field_count"),
-        "column_count",
-        "line",
+    return counted.where(fault.isNotNull()).select(
+        "path", "line_no", fault.alias("fault"), field_count, "column_count", "line"
     )
 
 

@@ -51,8 +51,9 @@ def due_files(raw_files: DataFrame, target_entries: DataFrame) -> DataFrame:
     return paired.withColumn("reason", reason).where(reason.isNotNull()).drop("target_modified_at")
 
 
-def _row_digest(joined: Column, has_empty_text: Column) -> Column:
+def _row_digest(values: Column, has_empty_text: Column) -> Column:
     """A sum of hashes, which counts repeated rows and does not depend on their order."""
+    joined = F.array_join(values, "\n", "")
     return F.sum(F.xxhash64(joined, has_empty_text).cast("decimal(19, 0)"))
 
 
@@ -68,15 +69,15 @@ def audit(
     named = profile.with_columns(newest, rules.separator)
     sources = freeze(named.drop("header", "columns").withColumn("width", F.size("curated_columns")))
     rows = profile.data_lines(sources.select("file_id", "header_no", "width"), lines)
-    converted = csv_text.fitted(csv_text.joined_fields("line", rules.separator), F.col("width"))
+    texts, width = csv_text.field_texts("line", rules.separator), F.col("width")
+    converted = F.slice(F.concat(texts, F.array_repeat(F.lit(""), width)), 1, width)
     expected = rows.groupBy("file_id").agg(_row_digest(converted, F.lit(False)).alias("expected"))
 
     values, layout = F.col("cells.value"), F.xxhash64("cells.name")
-    joined = F.array_join(values, csv_text.FIELD_BREAK, "")
     stored = curated_rows.groupBy("dataset").agg(
         F.count("*").alias("stored_row_count"),
         F.when(F.min(layout) == F.max(layout), F.min(layout)).alias("layout"),
-        _row_digest(joined, F.array_position(values, "") > 0).alias("digest"),
+        _row_digest(values, F.array_position(values, "") > 0).alias("digest"),
     )
     state = (
         F.when(F.col("path").isNull(), "no_source")

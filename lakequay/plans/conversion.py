@@ -38,7 +38,8 @@ def convert_files(
         "target",
         "part",
         F.col("curated_columns").alias("columns"),
-        csv_text.joined_rows("lines", separator).alias("rows"),
+        csv_text.unquoted_lines("lines", separator).alias("lines"),
+        F.lit(separator).alias("separator"),
     )
     return datasets.write_targets(rows, folder, zone)
 

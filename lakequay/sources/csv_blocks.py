@@ -16,9 +16,9 @@ _LINE_FEED = re.compile(rb"\n")
 _VISIBLE = re.compile(rb"[^\x00-\x20]")
 _UP_TO_HEADER = re.compile(rb"(?:\xef\xbb\xbf)?(?:[\x00-\x20]*[\r\n])?([^\r\n]*)")
 
-# The outline of a block has no blanks, a line feed for each line end and an x for any other byte.
-_BLANKS = bytes(byte for byte in range(0x21) if byte not in b"\r\n")
-_OUTLINE = b"".join(b"\n" if byte in b"\r\n" else b"x" for byte in range(256))
+# The outline of a block keeps its line feeds, drops its blanks, and has an x for any other byte.
+_BLANKS = bytes(range(0x21)).replace(b"\n", b"")
+_OUTLINE = b"".join(b"\n" if byte in b"\n" else b"x" for byte in range(256))
 
 
 def _header(stream: pa.NativeFile) -> tuple[str | None, int]:
@@ -54,7 +54,7 @@ def peek(uri: str) -> Iterator[tuple]:
 def fetch_rows(block_bytes: int, uri: str, size: int, start: int, stop: int) -> Iterator[tuple]:
     """For each block: its number, the file's header, and its lines below that header.
 
-    Every line comes with the line end before it.
+    Every line comes after a line feed, whichever way the file ends its lines.
     """
     with open_file(uri) as stream:
         _require_size(uri, stream, size)
@@ -62,7 +62,7 @@ def fetch_rows(block_bytes: int, uri: str, size: int, start: int, stop: int) ->
         cuts = [start, *range(start + block_bytes, stop, block_bytes), stop]
         line_ends = (_find(stream, _LINE_END, cut) if cut > body else body for cut in cuts)
         for block, (first, last) in enumerate(pairwise(line_ends), start // block_bytes):
-            yield block, header, stream.read_at(last - first, first)
+            yield block, header, stream.read_at(last - first, first).replace(b"\r", b"\n")
 
 
 def count_rows(block_bytes: int, uri: str, size: int, start: int, stop: int) -> Iterator[tuple]:

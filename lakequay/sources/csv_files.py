@@ -1,7 +1,7 @@
 """Read any number of CSV files, each by its own header, without shuffling their content.
 
 ``files`` has one row per file with its ``uri`` and ``byte_count``; further columns are passed on.
-Tasks only fetch byte blocks and the header that goes with them. Lines and fields are split in SQL.
+Tasks fetch byte blocks and the header that goes with them; lines, quotes and names are read in SQL.
 """
 
 from __future__ import annotations

@@ -39,9 +39,9 @@ def write_targets(rows: DataFrame, folder: str, zone: str | None = None) -> Data
     """Replace each ``target``, a path below ``folder``, by a dataset of its rows; count them.
 
     ``rows`` has ``target``, ``part``, ``columns``, and either the ``fields`` of one row or any
-    number of ``rows`` as joined fields. The rows of one part must be adjacent in one partition.
-    No target changes before all are written in full. Replaced versions are kept in the versions
-    folder of ``zone``, by default ``folder``.
+    number of unquoted ``lines`` and their ``separator``. The rows of one part must be adjacent in
+    one partition. No target changes before all are written in full. Replaced versions are kept in
+    the versions folder of ``zone``, by default ``folder``.
     """
     spark = rows.sparkSession
     folder = storage.qualify(spark, folder)

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-from lakequay.functions.csv_text import FIELD_BREAK
+from lakequay.functions.csv_text import INNER_SEPARATOR
 from lakequay.sources import storage
 
 # A task collects one row group at a time, and turns one stretch between rows and columns at a time.
@@ -36,9 +36,10 @@ def _fields_of(run: pa.RecordBatch) -> Iterator[pa.ListArray]:
     if "fields" in run.column_names:
         yield run["fields"]
         return
-    for block in run["rows"]:
-        split = pc.split_pattern(block.values, FIELD_BREAK)
-        values = pc.if_else(pc.equal(split.values, _EMPTY), _NULL, split.values)
+    for lines, separator in zip(run["lines"], run["separator"].to_pylist()):
+        split = pc.split_pattern(lines.values, separator)
+        texts = pc.replace_substring(split.values, INNER_SEPARATOR, separator)
+        values = pc.if_else(pc.equal(texts, _EMPTY), _NULL, texts)
         yield pa.ListArray.from_arrays(split.offsets, values)
 
 

@@ -27,8 +27,11 @@ def texts(alphabet: list[str], longest: int) -> list[tuple[str]]:
 @pytest.mark.parametrize("separator", [";", "\t", "|", "'"])
 def test_every_short_line_splits_as_it_does_by_hand(spark, separator):
     lines = spark.createDataFrame(texts(["a", separator, '"', "\\", " "], 6), "line string")
-    for line, fields in lines.select("line", csv_text.split_fields("line", separator)).collect():
+    readings = csv_text.split_fields("line", separator), csv_text.unquoted("line", separator)
+    for line, fields, unquoted in lines.select("line", *readings).collect():
         assert fields == by_hand.fields(line, separator), line
+        parts = unquoted.split(separator)
+        assert fields == [one.replace(csv_text.INNER_SEPARATOR, separator) or None for one in parts]
 
 
 def test_every_short_header_is_named_as_it_is_by_hand(spark):
