@@ -1,4 +1,4 @@
-"""Folder listings as DataFrames. Listing runs in tasks, and its result is frozen."""
+"""Folder listings as DataFrames. Tasks do the listing, so no list of files is ever collected."""
 
 from __future__ import annotations
 

@@ -9,6 +9,7 @@ A ``uri`` is literal text, as in a Hadoop path: nothing in it is a glob or a per
 
 from __future__ import annotations
 
+import logging
 import os
 import posixpath
 import re
@@ -40,6 +41,7 @@ _BATCH_ROWS = 10_000
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
+_logger = logging.getLogger(__name__)
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -93,7 +95,11 @@ def entries(uri: str, share: int = 0, shares: int = 1) -> Iterator[fs.FileInfo]:
     """
 
     def in_share(name: str) -> bool:
-        return zlib.crc32(os.fsencode(name)) % shares == share
+        try:
+            return zlib.crc32(name.encode()) % shares == share
+        except UnicodeEncodeError:
+            _logger.warning("passing over %r in %s: its name is not UTF-8", name, uri)
+            return False
 
     system, path = locate(uri)
     if not is_mounted(uri):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -27,6 +28,12 @@ def test_the_manifest_lists_pending_files_as_they_are_spelt(spark, inbox):
     ]
 
 
+def test_a_name_in_another_code_page_does_not_stop_the_listing(spark, inbox):
+    put(inbox.folder, os.fsdecode("полёт.csv".encode("cp1251")), "")
+    put(inbox.folder, "полёт.csv", "")
+    assert rows(listing.file_manifest(spark, inbox), "path") == [("полёт.csv",)]
+
+
 def test_a_numbered_inbox_holds_one_path_many_times(spark, inbox):
     for place in ["1/a.csv", "2/a.csv", "3/sub/a.csv", "04/a.csv", "other/a.csv", "a.csv"]:
         put(inbox.folder, place, "")
