@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 
 import numpy as np
@@ -18,11 +19,10 @@ from lakequay.llm.examples import sample_examples, text_sizes
 UNDETERMINED = "und"
 
 # Texts are compressed piece by piece, or a long one would soon be its own best dictionary.
-_PIECE_BYTES = 2048
-_LEVEL = 3
-_MIN_MATCH = 4
+_PIECE_BYTES = 4096
+_SETTINGS = {"window_log": 19, "hash_log": 16, "chain_log": 15, "search_log": 1, "min_match": 7}
 # The bytes by which one language must beat another to be e times as likely.
-_BYTES_PER_NAT = 2.0
+_BYTES_PER_NAT = 4.0
 
 
 def _dictionary(texts: pa.Array, size: int) -> bytes:
@@ -37,7 +37,7 @@ def _dictionary(texts: pa.Array, size: int) -> bytes:
 
 def fit_dictionaries(
     docs: DataFrame,
-    dictionary_bytes: int = 64 << 10,
+    dictionary_bytes: int = 32 << 10,
     sample_bytes: int = 1 << 20,
     sample_texts: int = 2000,
     max_languages: int = 200,
@@ -50,18 +50,24 @@ def fit_dictionaries(
     labelled = text_sizes(docs, "lang").withColumnRenamed("lang", "label")
     examples = sample_examples(docs, labelled, max_languages, sample_texts, sample_bytes)
     dictionaries = {}
-    for language in sorted(examples["label"].unique().to_pylist()):
+    for language, _ in Counter(examples["label"].to_pylist()).most_common():
         texts = examples.filter(pc.field("label") == language)["text"].combine_chunks()
         if content := _dictionary(texts, dictionary_bytes):
             dictionaries[language] = content
     return dictionaries
 
 
+def _widened(data: bytes) -> bytes:
+    """Two bytes for each. A word found in a dictionary then always costs less than one spelt out.
+
+    Otherwise short words cost the same either way, and the right dictionary would gain little.
+    """
+    return (np.frombuffer(data, np.uint8).astype("<u2") * 0x0101 ^ 0x4000).tobytes()
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    parameters = zstandard.ZstdCompressionParameters.from_level(
-        _LEVEL, source_size=_PIECE_BYTES, dict_size=len(content), min_match=_MIN_MATCH
-    )
-    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+    parameters = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_DFAST, **_SETTINGS)
+    dictionary = zstandard.ZstdCompressionDict(_widened(content), zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
@@ -70,7 +76,7 @@ def compressed_sizes(texts: pa.Array, dictionaries: Mapping[str, bytes]) -> np.n
     """The bytes that the words of each text take under each dictionary, one row per text."""
     words = split_words(letters_only(texts))
     spaced, offsets = words.spaced()
-    bounds = offsets[words.bounds].tolist()
+    spaced, bounds = _widened(spaced), (2 * offsets[words.bounds]).tolist()
     rows, pieces = [], []
     for row in range(len(texts)):
         for start in range(bounds[row], bounds[row + 1], _PIECE_BYTES):

@@ -8,7 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lakequay.llm.batches import chunked, hash_values, letters_only, run_starts, split_words
+from lakequay.llm.batches import (
+    chunked,
+    hash_values,
+    letters_only,
+    run_starts,
+    scramble,
+    split_words,
+)
 
 WIDTHS = (1, 2, 3)
 
@@ -37,7 +44,8 @@ class Tokens:
         codes, distinct = words.encoded()
         distinct = pc.utf8_trim(distinct, _QUOTES_AND_DASHES)
         stems = pc.utf8_slice_codeunits(distinct, 0, _STEM_CHARS).dictionary_encode()
-        stem_hashes = ~hash_values(stems.dictionary)[stems.indices.to_numpy()]
+        has_ending = pc.utf8_length(distinct).to_numpy() > _STEM_CHARS
+        stem_hashes = scramble(hash_values(stems.dictionary)[stems.indices.to_numpy()] + has_ending)
         halves = np.column_stack([hash_values(distinct), stem_hashes]).view(np.uint32)
         buckets = np.maximum(halves >> (32 - _BUCKET_BITS), _PADDING + 1).astype(np.int32)
         padded = np.insert(codes, np.repeat(words.bounds[1:], _REACH), len(distinct))
@@ -141,7 +149,7 @@ def _learn(model: TextCnn, buckets: np.ndarray, label: int, rate: float, taps: n
 
 
 def train(
-    texts: pa.ChunkedArray, labels: np.ndarray, epochs: int = 4, rate: float = 0.02, seed: int = 0
+    texts: pa.ChunkedArray, labels: np.ndarray, epochs: int = 6, rate: float = 0.05, seed: int = 0
 ) -> TextCnn:
     """Fit the network to labels of 0 and 1. Without positive texts, every text scores low."""
     random, taps = np.random.default_rng(seed), _taps()
