@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from lakequay.operators.sequence import last_per_key
-from lakequay.session import freeze
+from lakequay.session import freeze, freeze_and_measure
+
+BY_POSITION = "position"
+Salt = Column | Literal["position"] | None
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 64
@@ -22,28 +26,28 @@ def salt_of(*columns: str) -> Column:
     return F.pmod(F.hash(*columns), _SALTS)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    size = table.selectExpr(f"sum(octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES})")
-    return (size.first()[0] or 0) <= BROADCAST_LIMIT_BYTES
-
-
 def lookup(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], salt: Column | None, how: str = "left"
+    rows: DataFrame, table: DataFrame, key: Sequence[str], salt: Salt, how: str = "left"
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has at most one row per ``key``.
 
     The table is measured, and broadcast if it is within the limit, so the rows are not shuffled.
     Beyond that, the join is on key and ``salt``, with each table row repeated only for the salts
-    that its key really has. No salt is needed where no key can be hot.
+    that its key really has. No salt is needed where no key can be hot. Where the rows of a hot key
+    may all be equal, ``BY_POSITION`` stores them with a salt from their place.
     """
-    table = freeze(table)
-    if _fits_broadcast(table):
+    size = F.expr(f"sum(octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES})")
+    table, (byte_count,) = freeze_and_measure(table, size)
+    threshold = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    if (byte_count or 0) <= BROADCAST_LIMIT_BYTES and not threshold.startswith("-"):
         return rows.join(F.broadcast(table), list(key), how)
     if salt is None:
         return rows.join(table.hint("merge"), list(key), how)
-    salted = rows.withColumn(_SALT, salt)
+    if salt is BY_POSITION:
+        placed = rows.withColumn(_SALT, F.shiftright(F.monotonically_increasing_id(), 10))
+        salted = freeze(placed.withColumn(_SALT, salt_of(_SALT)))
+    else:
+        salted = rows.withColumn(_SALT, salt)
     repeated = salted.select(*key, _SALT).distinct().join(table.hint("merge"), list(key))
     return salted.join(repeated.hint("merge"), [*key, _SALT], how).drop(_SALT)
 

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -89,6 +89,15 @@ def freeze(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def freeze_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """:func:`freeze`, and the values of some aggregates over the rows, at no further job."""
+    observation = Observation()
+    named = [aggregate.alias(str(number)) for number, aggregate in enumerate(aggregates)]
+    frozen = freeze(rows.observe(observation, *named))
+    values = observation.get
+    return frozen, [values[str(number)] for number in range(len(aggregates))]
+
+
 def of_unknown_size(rows: DataFrame) -> DataFrame:
     """The same rows, but nothing computed from them is broadcast before it has been measured.
 
