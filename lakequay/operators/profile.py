@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from lakequay.config import CsvRules
 from lakequay.functions import csv_text, names
 from lakequay.operators.columns import with_computed_once
-from lakequay.operators.joins import lookup
+from lakequay.operators.joins import lookup, matching
+from lakequay.session import freeze_and_measure
+
+# So few lines of each file are joined as they are; of more, the headers are picked out first.
+_FEW_LINES = 16
 
 
 def line_stretch() -> Column:
@@ -20,8 +24,8 @@ def line_stretch() -> Column:
     return F.shiftright("line_no", 14)
 
 
-def profile_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add ``header``, ``header_no``, ``row_count`` and ``byte_count`` to ``files``, in one scan.
+def _line_counts(lines: DataFrame) -> DataFrame:
+    """Per file, numbers only, so that they are summed up in a hash table and no line is sorted.
 
     A line with nothing but a byte-order mark is blank only if it opens the file. That is not known
     until all of the file's lines are seen, so such lines stay apart in the first aggregate.
@@ -38,20 +42,33 @@ def profile_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
             F.sum(F.octet_length(line) + 1).alias("byte_count"),
             F.count("filled_no").alias("filled_count"),
             F.min("filled_no").alias("header_no"),
-            F.min_by(line, "filled_no").alias("header"),
         )
         .withColumn("first_no", F.min("first_no").over(Window.partitionBy("file_id")))
     )
     counts = ~F.col("mark_no").eqNullSafe(F.col("first_no"))
-    contents = pieces.groupBy("file_id", "first_no").agg(
+    return pieces.groupBy("file_id", "first_no").agg(
         F.sum("byte_count").alias("byte_count"),
         F.sum(F.when(counts, F.col("filled_count"))).alias("filled_count"),
         F.min(F.when(counts, F.col("header_no"))).alias("header_no"),
-        F.min_by("header", F.when(counts, F.col("header_no"))).alias("header"),
     )
-    text = csv_text.without_line_end(F.col("header"))
-    marked = (F.col("header_no") == F.col("first_no")) & text.startswith(csv_text.BYTE_ORDER_MARK)
-    return files.join(contents, "file_id", "left").select(
+
+
+def profile_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``header``, ``header_no``, ``row_count`` and ``byte_count`` to ``files``.
+
+    One scan counts. A second fetches the headers, and passes on no line that lies beyond them all.
+    """
+    header_no, place = F.col("header_no"), ["file_id", "header_no"]
+    counted, (first, last) = freeze_and_measure(
+        files.join(_line_counts(lines), "file_id", "left"), F.min(header_no), F.max(header_no)
+    )
+    first, last = first or 0, last or 0
+    tops = lines.withColumnRenamed("line_no", "header_no").where(header_no.between(first, last))
+    if last - first > _FEW_LINES:
+        tops = matching(tops, counted, place)
+    text = csv_text.without_line_end(F.col("line"))
+    marked = (header_no == F.col("first_no")) & text.startswith(csv_text.BYTE_ORDER_MARK)
+    return counted.join(tops, place, "left").select(
         *files.columns,
         F.when(marked, F.substr(text, F.lit(2))).otherwise(text).alias("header"),
         "header_no",
