@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +15,14 @@ from lakequay.config import CsvRules, Lake
 from lakequay.functions import csv_text, names
 from lakequay.operators import profile
 from lakequay.operators.columns import with_computed_once
-from lakequay.operators.joins import lookup, matching, salt_of
+from lakequay.operators.joins import BY_POSITION, lookup, matching
 from lakequay.operators.sequence import in_sequence, last_per_key
 from lakequay.operators.uploads import ARRIVAL_ORDER, OLDEST_FIRST
 from lakequay.operators.zones import stored_datasets
 from lakequay.session import freeze
 
+RETENTION = timedelta(hours=72)
+
 
 def _after_stored(uploads: DataFrame, stored: DataFrame, key: str, value: str) -> DataFrame:
     """Give each upload the ``previous`` value of its key, starting from the ``stored`` one."""
@@ -138,7 +141,7 @@ def row_diff(
         curated_rows.selectExpr("dataset", "cells.name AS layout", "cells.value AS fields"),
         old_layouts.select("dataset", "layout", "file_id", _shared_places("layout")),
         ["dataset", "layout"],
-        salt_of("fields"),
+        BY_POSITION,
         "inner",
     )
 
@@ -200,3 +203,46 @@ def version_history(versions: DataFrame) -> DataFrame:
     )
     row_change = F.col("row_count") - F.col("earlier_count")
     return chained.withColumn("row_change", row_change).drop("earlier_count")
+
+
+def replaced_versions(
+    judged: DataFrame, raw_files: DataFrame, target_entries: DataFrame, lake: Lake
+) -> DataFrame:
+    """Every version but the last of each ``path`` in either ``zone``, and when it was replaced.
+
+    What a zone holds is a path's first version, and the uploads follow as they arrived. A raw file
+    that is itself one of those uploads counts once.
+    """
+    raw_path = names.inside(lake.raw, F.col("raw_name"))
+    target = names.inside(lake.curated, names.with_ending(F.col("dataset"), names.PARQUET_ENDING))
+
+    def stored(rows: DataFrame, zone: str, path: Column, file_id: Column) -> DataFrame:
+        return rows.select(F.lit(zone), path, file_id, "modified_at", F.lit(None))
+
+    def uploaded(rows: DataFrame, zone: str, path: Column) -> DataFrame:
+        return rows.select(F.lit(zone), path, "file_id", "arrived_at", F.struct(*ARRIVAL_ORDER))
+
+    copied = judged.select(raw_path.alias("path"), "file_id")
+    earlier = raw_files.join(copied, copied.columns, "left_anti")
+    entry = names.inside(lake.curated, F.col("path_suffix"))
+    versions = (
+        uploaded(judged, "raw", raw_path)
+        .union(uploaded(judged.where(profile.is_convertible()), "curated", target))
+        .union(stored(earlier, "raw", F.col("path"), F.col("file_id")))
+        .union(stored(target_entries, "curated", entry, F.lit(None)))
+    )
+    chained = in_sequence(
+        freeze(versions.toDF("zone", "path", "file_id", "stored_at", "arrival")),
+        keys=["zone", "path"],
+        order=["arrival"],
+        totals={"version_no": F.lit(1)},
+        following={"replaced_at": F.col("stored_at")},
+    )
+    replaced = chained.where(F.col("replaced_at").isNotNull())
+    return replaced.select("zone", "path", "version_no", "file_id", "stored_at", "replaced_at")
+
+
+def expired(replaced: DataFrame, now: Column, retention: timedelta = RETENTION) -> DataFrame:
+    """The :func:`replaced_versions` that were replaced more than ``retention`` before ``now``."""
+    age = F.unix_micros(now) - F.unix_micros("replaced_at")
+    return replaced.where(age > retention // timedelta(microseconds=1))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakequay.operators import profile, versions
 from lakequay.plans.history import record_versions
@@ -46,3 +47,16 @@ def dataset_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the history of which upload each dataset held, and when."""
     convertible = judged_uploads(spark, data_dir).where(profile.is_convertible())
     return record_versions(convertible, scratch_lake(spark))
+
+
+def expired_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw files and datasets that were replaced over 72 hours before the last arrival."""
+    arrivals = read_table(spark, data_dir, "inbox_files")
+    (last,) = arrivals.agg(F.max(F.unix_micros("arrived_at"))).first()
+    replaced = versions.replaced_versions(
+        judged_uploads(spark, data_dir),
+        read_table(spark, data_dir, "raw_files"),
+        read_table(spark, data_dir, "target_entries"),
+        LAKE,
+    )
+    return versions.expired(replaced, F.timestamp_micros(F.lit(last).cast("long")))
