@@ -17,6 +17,13 @@ def cell_value(cells: Column, name: str) -> Column:
     return F.get(cells["value"], place)
 
 
+def row_text(cells: Column) -> Column:
+    """The row's non-null values sorted by name, as ``a=1|b=2``."""
+    filled = F.sort_array(F.filter(cells, lambda cell: cell["value"].isNotNull()))
+    pairs = F.transform(filled, lambda cell: F.concat_ws("=", cell["name"], cell["value"]))
+    return F.array_join(pairs, "|")
+
+
 def recorded_time(text: Column) -> Column:
     """The moment that a well-formed time stamp names, taken as UTC; null for any other text."""
     return F.when(text.rlike(_TIME_FORM), F.concat(text, F.lit("Z")).try_cast("timestamp"))

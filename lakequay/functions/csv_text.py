@@ -131,9 +131,14 @@ def column_names(header: str, separator: str) -> Column:
     A blank name becomes ``_c`` and its number, and names that repeat, ignoring case, get their
     number appended.
     """
+    return names_of_fields(_fields_sql(header, separator))
+
+
+def names_of_fields(fields: str) -> Column:
+    """The :func:`column_names` of a header that is already split into the column ``fields``."""
     # Each one-element transform names a value, so that it is computed once and not per column.
     return F.expr(f"""
-        coalesce(transform(array({_fields_sql(header, separator)}), named ->
+        coalesce(transform(array({fields}), named ->
             transform(array({_lowered_sql("named")}), lowered ->
                 transform(array(size(array_distinct(lowered)) < size(lowered)), has_repeats ->
                     transform(named, (name, number) -> CASE

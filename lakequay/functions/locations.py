@@ -2,7 +2,7 @@
 
 Dataset names and target paths come from users. An ordinary one is used as it is. Any other is
 marked and escaped, so that it can neither leave its folder, nor hide from readers, nor land on
-another dataset.
+another dataset. A name too long for a folder is stored under its hash, with the name in a file.
 """
 
 from __future__ import annotations
@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 from lakequay.functions import names
 
 _MARK = "%~"
+# No escaped name starts like this, since escaping leaves no bare percent sign.
+HASHED_MARK = _MARK * 2
+NAME_FILE = "_dataset"
+# In the curated zone: the targets that were asked for outside it.
+ELSEWHERE = "_elsewhere"
+
 _ESCAPES = {"%": "%25", "/": "%2F", "\0": "%00"}
 
 
@@ -21,27 +27,32 @@ def _is_plain(name: Column) -> Column:
 
 
 def dataset_folder(dataset: Column) -> Column:
-    """The name of a dataset's folder. Too long a name is shortened and made unique by its hash."""
+    """The name of a dataset's folder. Different names get different folders."""
     plain = names.with_ending(dataset, names.PARQUET_ENDING)
     escaped = plain
     for character, escape in _ESCAPES.items():
         escaped = F.replace(escaped, F.lit(character), F.lit(escape))
     escaped = F.concat(F.lit(_MARK), escaped)
-    shortened = F.concat(escaped.substr(1, 40), F.sha2(dataset, 256), F.lit(names.PARQUET_ENDING))
+    hashed = F.concat(F.lit(HASHED_MARK), F.sha2(dataset, 256), F.lit(names.PARQUET_ENDING))
     return (
         F.when(_is_plain(plain), plain)
         .when(F.octet_length(escaped) <= names.MAX_NAME_BYTES, escaped)
-        .otherwise(shortened)
+        .otherwise(hashed)
     )
 
 
-def folder_dataset(folder: Column) -> Column:
-    """The dataset that a folder name stands for: the inverse of :func:`dataset_folder`."""
+def folder_dataset(folder: Column, stored_name: Column | None = None) -> Column:
+    """The inverse of :func:`dataset_folder`. ``stored_name`` is the text of a hashed folder's file.
+
+    A folder that :func:`dataset_folder` would not have named so is taken literally.
+    """
     name = names.without_ending(folder, names.PARQUET_ENDING)
     restored = F.substr(name, F.lit(len(_MARK) + 1))
     for character, escape in reversed(_ESCAPES.items()):
         restored = F.replace(restored, F.lit(escape), F.lit(character))
-    return F.when(folder.startswith(_MARK), restored).otherwise(name)
+    restored = restored if stored_name is None else F.coalesce(stored_name, restored)
+    is_own = folder.startswith(_MARK) & (dataset_folder(restored) == folder)
+    return F.when(is_own, restored).otherwise(name)
 
 
 def target_location(path: Column) -> Column:
@@ -64,3 +75,10 @@ def target_location(path: Column) -> Column:
         F.when(mirrored, F.when(plain_parents, own_place)),
         names.inside(f"{_MARK}other", dataset_folder(path)),
     )
+
+
+def zone_location(path: Column, zone: str) -> Column:
+    """Where a requested target path lies below the folder ``zone``, even if it points elsewhere."""
+    within = target_location(F.substr(path, F.lit(len(zone) + 1)))
+    outside = names.inside(ELSEWHERE, target_location(path))
+    return F.when(path.startswith(f"{zone}/"), within).otherwise(outside)

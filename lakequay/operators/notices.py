@@ -84,3 +84,18 @@ def conversion_messages(served: DataFrame, topics: Topics) -> DataFrame:
     )
     named = served.withColumn("source_file", source)
     return outcome_messages(named, CONVERSION_REQUEST, topics, target)
+
+
+def user_messages(
+    rows: DataFrame, topics: Topics, code: str, text: Column, number: Column | None = None
+) -> DataFrame:
+    """A message outside the catalogue for each row, known by its text and its subject's number."""
+    number = F.lit(number).cast("long")
+    return rows.select(
+        F.md5(F.concat_ws("/", F.lit(code), number, text)).alias("message_id"),
+        number.alias("subject_id"),
+        F.lit(None).cast("int").alias("seq"),
+        F.lit(topics.user).alias("topic"),
+        F.lit(code).alias("code"),
+        text.alias("text"),
+    )

@@ -69,20 +69,20 @@ def conversions_for(verdicts: DataFrame) -> DataFrame:
 
 
 def conversion_outcomes(requests: DataFrame, writable_files: DataFrame) -> DataFrame:
-    """Add ``outcome`` and the source's size to distinct conversion requests.
+    """Add ``outcome`` and the source's ``uri`` and size to distinct conversion requests.
 
     Nothing is validated: a request succeeds if it has a target and its source can be written. The
     caller's overwrite flag only chooses the wording.
     """
-    sources = writable_files.selectExpr("path AS path_to_source_file", "row_count", "byte_count")
-    succeeds = F.col("row_count").isNotNull() & (F.col("path_to_target_file") != "")
+    sources = writable_files.selectExpr("path AS path_to_source_file", "uri", "byte_count")
+    succeeds = F.col("uri").isNotNull() & (F.col("path_to_target_file") != "")
     outcome = (
         F.when(succeeds & F.col("file_resave_status").rlike(r"(?i)\Atrue\z"), "converted_overwrite")
         .when(succeeds, "converted")
         .otherwise("conversion_failed")
     )
     return lookup(requests, sources, ["path_to_source_file"], salt_of("request_id")).withColumns(
-        {"outcome": outcome, "row_count": F.when(succeeds, F.col("row_count"))}
+        {"outcome": outcome, "uri": F.when(succeeds, F.col("uri"))}
     )
 
 

@@ -12,8 +12,8 @@ from lakequay.config import Lake
 from lakequay.functions import names
 from lakequay.functions.times import seconds_between, utc_day
 from lakequay.operators import profile
-from lakequay.operators.joins import flag, lookup, newest_so_far, salt_of
-from lakequay.operators.sequence import first_per_key, in_sequence
+from lakequay.operators.joins import lookup, matching, salt_of
+from lakequay.operators.sequence import in_sequence
 
 OLDEST_FIRST = ("modified_at", "path", "file_id")
 ARRIVAL_ORDER = ("arrived_at", *OLDEST_FIRST)
@@ -114,13 +114,26 @@ def with_outcomes(
     Only a dataset's first convertible upload can create it, and only its last needs to be
     ``written``: not even that, if one of the ``earlier`` results of this function is newer.
     """
-    convertible = judged.where(profile.is_convertible()).select("dataset", *order)
-    firsts = first_per_key(convertible, ["dataset"], order)
-    creating = firsts.join(target_stems(target_entries), "dataset", "left_anti")
-    applied = None if earlier is None else earlier.where("written")
-    newest = newest_so_far(convertible, applied, "dataset", order)
-    flagged = flag(flag(judged, creating, "file_id", "creates"), newest, "file_id", "written")
-    return flagged.withColumn("outcome", profile.outcome(~F.col("creates"))).drop("creates")
+    place = F.struct(*order)
+    rivals = judged.where(profile.is_convertible()).select("dataset", place.alias("new"))
+    stored = target_entries.select(names.stem(F.col("path_suffix")).alias("dataset"), "path_suffix")
+    applied = judged.limit(0)
+    if earlier is not None:
+        applied = matching(earlier.where("written"), rivals, ["dataset"], salt_of("file_id"))
+    for more in (stored, applied.select("dataset", place.alias("applied"))):
+        rivals = rivals.unionByName(more, allowMissingColumns=True)
+    is_newest = ~(F.max("applied") > F.max("new")).eqNullSafe(True)
+    per_dataset = rivals.groupBy("dataset").agg(
+        F.when(F.count("path_suffix") == 0, F.min("new")["file_id"]).alias("creator"),
+        F.when(is_newest, F.max("new")["file_id"]).alias("writer"),
+    )
+    roles = per_dataset.withColumn(
+        "file_id", F.explode(F.array_distinct(F.array_compact(F.array("creator", "writer"))))
+    )
+    creates, written = (F.col("file_id").eqNullSafe(F.col(role)) for role in ("creator", "writer"))
+    return judged.join(roles.drop("dataset"), "file_id", "left").select(
+        *judged.columns, written.alias("written"), profile.outcome(~creates).alias("outcome")
+    )
 
 
 def backlog(polls: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def backfill_raw_zone(spark: SparkSession, lake: Lake) -> DataFrame:
         told = notices.verdict_messages(subjects, notices.RAW_FILE, lake.topics).union(
             notices.outcome_messages(subjects, notices.RAW_FILE, lake.topics)
         )
-        MessageLog(spark, lake).publish(told)
+        MessageLog(spark, lake, "backfill").publish(told)
 
     return verdicts.read(verdicts.serve(judge, convert)).select(
         "path",

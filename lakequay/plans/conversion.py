@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import posixpath
+import secrets
 from dataclasses import replace
+from datetime import UTC, datetime
+from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakequay.config import CsvRules, Inbox, Lake
 from lakequay.functions import csv_text, names
-from lakequay.functions.locations import dataset_folder, folder_dataset, target_location
+from lakequay.functions.locations import dataset_folder, target_location, zone_location
 from lakequay.operators import notices, profile
 from lakequay.operators.diagnostics import OTHER_SEPARATORS
-from lakequay.operators.joins import flag, newest_so_far
+from lakequay.operators.joins import flag, lookup, newest_so_far, salt_of
 from lakequay.operators.requests import REQUEST_ORDER, conversion_outcomes
 from lakequay.operators.sequence import last_per_key
 from lakequay.operators.uploads import OLDEST_FIRST, pending_uploads
@@ -22,33 +25,39 @@ from lakequay.plans import state
 from lakequay.session import freeze
 from lakequay.sources import csv_files, datasets, listing, storage
 from lakequay.sources.message_log import MessageLog
+from lakequay.sources.snapshot import SCHEMAS
 
 
-def convert_files(
-    files: DataFrame, folder: str, separator: str, zone: str | None = None
-) -> DataFrame:
-    """Write each writable file as the dataset at its ``target`` below ``folder``.
+def convert_files(files: DataFrame, folder: str, separator: str) -> DataFrame:
+    """Write each writable file as its ``dataset``, at its ``target`` below ``folder``.
 
     Targets must be distinct. Whatever the number of files and layouts, this is one pass without a
-    shuffle of their content. Returns each written ``target`` and its ``row_count``.
+    shuffle of their content. Columns are named by a file's header, unless ``files`` has
+    ``renamed_columns``. Returns the ``dataset``, ``uri`` and ``row_count`` of each written file.
     """
-    blocks = csv_files.read_blocks(files.select("uri", "byte_count", "target"), key="target")
-    named = profile.with_columns(blocks, separator)
+    given = [name for name in ("renamed_columns",) if name in files.columns]
+    sources = files.select("uri", "byte_count", "target", "dataset", *given)
+    blocks = csv_files.read_blocks(sources, key="target")
+    if given:
+        named = blocks.withColumnRenamed("renamed_columns", "curated_columns")
+    else:
+        named = profile.with_columns(blocks, separator)
     rows = named.where(csv_text.is_writable("curated_columns")).select(
         "target",
+        "dataset",
         "part",
         F.col("curated_columns").alias("columns"),
         csv_text.unquoted_lines("lines", separator).alias("lines"),
         F.lit(separator).alias("separator"),
     )
-    return datasets.write_targets(rows, folder, zone)
+    written = datasets.write_targets(rows, folder).join(sources, "target")
+    return written.select("dataset", "uri", "row_count")
 
 
 def convert_to_datasets(files: DataFrame, folder: str, separator: str) -> DataFrame:
     """Write each writable file as its ``dataset``; return those written and their ``row_count``."""
     targeted = files.withColumn("target", dataset_folder(F.col("dataset")))
-    written = convert_files(targeted, folder, separator)
-    return written.select(folder_dataset(F.col("target")).alias("dataset"), "row_count")
+    return convert_files(targeted, folder, separator).drop("uri")
 
 
 def csv_to_parquet(
@@ -65,8 +74,8 @@ def csv_to_parquet(
         newest = last_per_key(files, ["dataset"], ["stored_at", "name"])
         return convert_to_datasets(newest, target, rules.separator)
     folder, name = posixpath.split(storage.qualify(spark, target))
-    written = convert_files(files.withColumn("target", F.lit(name)), folder, rules.separator)
-    return written.select(names.stem(F.col("target")).alias("dataset"), "row_count")
+    targeted = files.withColumns({"target": F.lit(name), "dataset": names.stem(F.lit(name))})
+    return convert_files(targeted, folder, rules.separator).drop("uri")
 
 
 def replace_datasets(spark: SparkSession, inbox: Inbox, lake: Lake) -> DataFrame:
@@ -126,26 +135,34 @@ def _decide(requests: DataFrame, history: DataFrame | None, lake: Lake) -> DataF
     """Each request's ``outcome``, and whether it is the one that its target has ``kept``."""
     targeted = requests.where(F.col("path_to_target_file") != "")
     sources = listing.find_raw_files(targeted.selectExpr("path_to_source_file AS path"), lake)
-    layouts = profile.with_layout(csv_files.profile_files(sources), lake.rules)
-    decided = conversion_outcomes(requests.distinct(), layouts.where("writable"))
+    layouts = profile.with_layout(csv_files.peek_files(sources), lake.rules)
+    decided = conversion_outcomes(requests, layouts.where("writable"))
     return freeze(flag(decided, _newest_successes(decided, history), "request_id", "kept"))
 
 
-def _write_requested(kept: DataFrame, lake: Lake, output: str | None) -> None:
-    raw_folder = storage.qualify(kept.sparkSession, lake.raw_folder)
-    files = kept.select(
-        names.inside(raw_folder, names.file_name(F.col("path_to_source_file"))).alias("uri"),
-        "byte_count",
-        target_location(F.col("path_to_target_file")).alias("target"),
-    )
-    zone = output or lake.curated_folder
-    convert_files(files, output or lake.storage, lake.rules.separator, zone)
+def _requested_location(lake: Lake, output: str | None) -> Column:
+    path = F.col("path_to_target_file")
+    return target_location(path) if output else zone_location(path, lake.curated)
+
+
+def _write_and_count(decided: DataFrame, lake: Lake, output: str | None) -> DataFrame:
+    """Write the kept requests and add ``row_count``. Only sources that none wrote are counted."""
+    dataset = names.stem(names.file_name(F.col("path_to_target_file")))
+    kept = decided.where("kept").withColumn("target", _requested_location(lake, output))
+    folder = output or lake.curated_folder
+    written = convert_files(kept.withColumn("dataset", dataset), folder, lake.rules.separator)
+    sources = decided.dropna(subset=["uri"]).groupBy("uri", "byte_count")
+    unwritten = sources.agg(F.max("kept").alias("kept")).where("NOT kept")
+    counts = written.select("uri", "row_count").distinct()
+    counts = counts.union(csv_files.profile_files(unwritten).select(counts.columns))
+    return lookup(decided, counts, ["uri"], salt_of("request_id"))
 
 
 def convert_requests(requests: DataFrame, lake: Lake, output: str | None = None) -> DataFrame:
     """Carry out the conversion requests that were not served before, and tell the user.
 
-    Target paths are placed below ``output``, by default the root of the lake's storage. Only the
+    Target paths are placed below ``output``. Without it, nothing is written outside the curated
+    zone: a path in that zone stays as it is, and any other goes below its ``_elsewhere``. Only the
     newest successful request of a target is written, and not if an earlier run applied a newer one.
     Requests count as served once their targets are written; after a stop before that, offer them
     again. Returns ``request_id``, ``outcome``, ``row_count`` and ``kept`` of the requests served.
@@ -155,23 +172,31 @@ def convert_requests(requests: DataFrame, lake: Lake, output: str | None = None)
 
     def carry_out() -> DataFrame:
         fresh = outcomes.unseen(requests, ["request_id"], rising=["requested_at"])
-        decided = _decide(fresh, outcomes.history(), lake)
-        _write_requested(decided.where("kept"), lake, output)
-        return decided
+        return _write_and_count(_decide(fresh, outcomes.history(), lake), lake, output)
 
     def tell(run: str, served: DataFrame) -> None:
         told = notices.conversion_messages(served, lake.topics)
-        MessageLog(spark, lake).publish(told, f"conversion-{run}")
+        MessageLog(spark, lake, "conversion").publish(told, f"conversion-{run}")
 
     runs = outcomes.serve(carry_out, tell)
     return outcomes.read(runs).select("request_id", "outcome", "row_count", "kept")
 
 
+def convert_path(spark: SparkSession, source: str, target: str | None, lake: Lake) -> DataFrame:
+    """Ask now for the conversion of one raw file, by default to the dataset of its name."""
+    target = target or f"{lake.curated}/{PurePosixPath(source).stem}{names.PARQUET_ENDING}"
+    request = (secrets.randbits(63), datetime.now(UTC), source, target, None, None, None)
+    asked = spark.createDataFrame([request], SCHEMAS["conversion_requests"])
+    location = asked.select(_requested_location(lake, None)).first()[0]
+    exists = storage.status(f"{storage.qualify(spark, lake.curated_folder)}/{location}") is not None
+    return convert_requests(asked.withColumn("file_resave_status", F.lit(str(exists))), lake)
+
+
 def converted_targets(spark: SparkSession, lake: Lake, output: str | None = None) -> DataFrame:
     """Each requested target as it is stored: its request, source, ``columns`` and ``row_count``."""
-    applied = state.conversion_outcomes(spark, lake).read().where("kept")
+    applied = state.conversion_outcomes(spark, lake).read_history().where("kept")
     request = ["path_to_target_file", "request_id", "path_to_source_file"]
     newest = last_per_key(applied.select(*request, "requested_at"), request[:1], REQUEST_ORDER)
-    folder = storage.qualify(spark, output or lake.storage)
-    uri = names.inside(folder, target_location(F.col("path_to_target_file")))
+    folder = storage.qualify(spark, output or lake.curated_folder)
+    uri = names.inside(folder, _requested_location(lake, output))
     return datasets.describe_datasets(newest.select(*request, uri.alias("uri")))

@@ -7,6 +7,8 @@ does not mistake its own writes for earlier versions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakequay.config import Inbox, Lake
@@ -16,7 +18,7 @@ from lakequay.operators.uploads import ARRIVAL_ORDER, with_outcomes
 from lakequay.plans import landing, state
 from lakequay.plans.conversion import convert_to_datasets
 from lakequay.session import freeze
-from lakequay.sources import csv_files, datasets, listing
+from lakequay.sources import datasets, listing
 from lakequay.sources.message_log import MessageLog
 
 
@@ -25,17 +27,21 @@ def ingest_uploads(
     lake: Lake,
     release: landing.Release | None = None,
     log: MessageLog | None = None,
-    at_most: int | None = None,
+    listed: Inbox | None = None,
+    then: Callable[[str, DataFrame], None] | None = None,
 ) -> DataFrame:
-    """Take in the listed uploads that were not taken in before. See :func:`ingest_inbox`."""
+    """Take in the uploads that were not taken in before. See :func:`ingest_inbox`.
+
+    ``listed`` is the inbox, if they are its listing. ``then`` gets each run and the uploads that it
+    wrote, and is called again if it is cut short.
+    """
     spark = uploads.sparkSession
     verdicts = state.upload_verdicts(spark, lake)
-    log = log or MessageLog(spark, lake)
+    log = log or MessageLog(spark, lake, "intake")
 
     def judge(landed: DataFrame) -> DataFrame:
         copies = landed.withColumn("uri", landing.copy_uri(spark, lake))
-        needed = [name for name in copies.columns if name in verdicts.columns]
-        judged = profile.with_status(csv_files.profile_files(copies.select(needed)), lake.rules)
+        judged = profile.with_status(copies, lake.rules)
         return with_outcomes(
             freeze(judged.drop("header", "columns", "curated_columns")),
             listing.list_target_entries(spark, lake.curated_folder),
@@ -50,8 +56,10 @@ def ingest_uploads(
         log.publish(notices.verdict_messages(judged, notices.UPLOAD, lake.topics), f"verdict-{run}")
         verdicts.step(run, "converted", lambda: convert(judged))
         log.publish(notices.outcome_messages(judged, notices.UPLOAD, lake.topics), f"outcome-{run}")
+        if then is not None:
+            then(run, judged.where("written"))
 
-    runs = landing.land_uploads(uploads, lake, validate_and_convert, log, release, at_most)
+    runs = landing.land_uploads(uploads, lake, validate_and_convert, log, release, listed)
     return verdicts.read(runs).select(
         "file_id", "raw_name", "status", "row_count", "missing_columns", "outcome"
     )
@@ -70,13 +78,12 @@ def ingest_inbox(
     ``file_id``, ``raw_name``, ``status``, ``row_count``, ``missing_columns`` and ``outcome`` of the
     uploads handled by this call.
     """
-    uploads = landing.waiting_uploads(spark, inbox, lake)
-    return ingest_uploads(uploads, lake, release, log, inbox.files_per_run)
+    return ingest_uploads(listing.list_uploads(spark, inbox), lake, release, log, inbox)
 
 
 def current_datasets(spark: SparkSession, lake: Lake) -> DataFrame:
     """Each ``dataset`` that the intake has written, the ``file_id`` it holds, and its ``uri``."""
-    written = state.upload_verdicts(spark, lake).read().where("written")
+    written = state.upload_verdicts(spark, lake).read_history().where("written")
     newest = last_per_key(written.select("dataset", *ARRIVAL_ORDER), ["dataset"], ARRIVAL_ORDER)
     uri = datasets.dataset_uri(spark, lake.curated_folder)
     return newest.select("dataset", "file_id", uri.alias("uri"))

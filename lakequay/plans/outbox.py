@@ -14,7 +14,7 @@ _POSITION = ["partition_no", "record_offset"]
 
 
 def enqueue(texts: DataFrame, lake: Lake, recipient: str, try_no: Column) -> None:
-    """Queue distinct records for ``recipient``, unless that try of them is queued already."""
+    """Queue records for ``recipient``, unless that try of them is queued already."""
     outbox = state.outbox(texts.sparkSession, lake)
     entries = texts.withColumns({"recipient": F.lit(recipient), "try_no": try_no.cast("int")})
     outbox.add(outbox.unseen(entries, [*_POSITION, "recipient", "try_no"], rising=_POSITION))

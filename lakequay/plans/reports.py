@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakequay.config import Lake
+from lakequay.config import Inbox, Lake
 from lakequay.functions import messages
 from lakequay.functions.cells import recorded_time
 from lakequay.functions.times import seconds_between
+from lakequay.operators import notices
 from lakequay.operators.curated import dataset_summary
+from lakequay.plans import state
+from lakequay.plans.intake import ingest_uploads
+from lakequay.plans.landing import Release
+from lakequay.plans.outbox import enqueue
 from lakequay.session import freeze
+from lakequay.sources import datasets, listing
 from lakequay.sources.ledger import Ledger
 from lakequay.sources.message_log import MessageLog
 
@@ -24,22 +30,29 @@ Speed: {min_speed} to {max_speed}, mean {mean_speed}, usable in {speed_count} ro
 _NO_FIGURE = "n/a"
 
 
-def dataset_reports(rows: DataFrame, form: str = REPORT_FORM) -> DataFrame:
-    """Each dataset's figures, and the ``report`` text that ``form`` makes of them."""
+def _figures(rows: DataFrame) -> DataFrame:
     summary = dataset_summary(
         rows,
         F.max(F.size("cells")).alias("column_count"),
         F.sum(F.size(F.array_compact("cells.value"))).alias("value_count"),
     )
-    filled = F.col("value_count") / (F.col("row_count") * F.col("column_count"))
     span = (recorded_time(F.col(end)) for end in ("first_time", "last_time"))
-    figures = summary.withColumns(
+    return summary.withColumns(
         {
             "mean_speed": F.round("mean_speed", 3),
-            "filled_percent": F.round(100 * filled, 1),
+            "filled_percent": F.round(100 * _fill_rate(), 1),
             "duration_seconds": seconds_between(*span),
         }
     )
+
+
+def _fill_rate() -> Column:
+    return F.col("value_count") / (F.col("row_count") * F.col("column_count"))
+
+
+def dataset_reports(rows: DataFrame, form: str = REPORT_FORM) -> DataFrame:
+    """Each dataset's figures, and the ``report`` text that ``form`` makes of them."""
+    figures = _figures(rows)
     shown = {
         name: F.coalesce(F.col(name).cast("string"), F.lit(_NO_FIGURE)) for name in figures.columns
     }
@@ -51,19 +64,43 @@ def send_reports(rows: DataFrame, lake: Lake, form: str = REPORT_FORM) -> DataFr
 
     A report is known by its text, so the user gets a new one only when the figures have changed.
     """
-    spark = rows.sparkSession
-    report_id = F.md5(F.concat_ws("/", F.lit("report"), "dataset", "report"))
-    reports = freeze(dataset_reports(rows, form).withColumn("message_id", report_id))
+    spark, reports = rows.sparkSession, freeze(dataset_reports(rows, form))
     archive = Ledger(spark, lake.state_folder("reports"), reports.schema.toNullable().toDDL())
-    archive.add(archive.unseen(reports, ["message_id"]))
-    MessageLog(spark, lake).publish(
-        reports.select(
-            "message_id",
-            F.lit(None).cast("long").alias("subject_id"),
-            F.lit(None).cast("int").alias("seq"),
-            F.lit(lake.topics.user).alias("topic"),
-            F.lit("report").alias("code"),
-            F.col("report").alias("text"),
-        )
-    )
-    return reports.drop("message_id")
+    archive.add(archive.unseen(reports, ["dataset", "report"]))
+    subject = F.xxhash64("dataset")
+    told = notices.user_messages(reports, lake.topics, "report", F.col("report"), subject)
+    MessageLog(spark, lake, "report").publish(told)
+    return reports
+
+
+def ingest_and_report(
+    spark: SparkSession,
+    inbox: Inbox,
+    lake: Lake,
+    recipient: str,
+    release: Release | None = None,
+    form: str = REPORT_FORM,
+) -> DataFrame:
+    """Run the intake, and queue a report for ``recipient`` on each dataset that it has written.
+
+    No other dataset is read. A run counts as finished only once its reports are in the outbox, so
+    after a stop this call sends what is missing. Returns the reports of the runs it finished.
+    """
+    reports, log, runs = state.run_reports(spark, lake), MessageLog(spark, lake, "report"), []
+
+    def describe(written: DataFrame) -> DataFrame:
+        uri = datasets.dataset_uri(spark, lake.curated_folder)
+        rows = datasets.read_datasets(written.select("dataset", uri.alias("uri")))
+        found = dataset_reports(rows, form).join(written.select("dataset", "file_id"), "dataset")
+        further = {"fill_rate": _fill_rate(), "recipient": F.lit(recipient)}
+        return found.withColumns(further).withColumnRenamed("report", "report_text")
+
+    def report(run: str, written: DataFrame) -> None:
+        stored, batch = reports.once(run, lambda: describe(written)), f"report-{run}"
+        text, subject = F.col("report_text"), F.col("file_id")
+        log.publish(notices.user_messages(stored, lake.topics, "report", text, subject), batch)
+        enqueue(log.read([batch]), lake, recipient, F.lit(1))
+        runs.append(run)
+
+    ingest_uploads(listing.list_uploads(spark, inbox), lake, release, listed=inbox, then=report)
+    return reports.read(runs)

@@ -65,11 +65,11 @@ def validate_requests(requests: DataFrame, lake: Lake) -> DataFrame:
         files = listing.find_raw_files(fresh.selectExpr("path_to_file AS path"), lake)
         judged = profile.with_status(csv_files.profile_files(files), lake.rules)
         targets = listing.list_target_entries(spark, lake.curated_folder)
-        return request_verdicts(fresh.distinct(), judged, targets, lake)
+        return request_verdicts(fresh, judged, targets, lake)
 
     def pass_on(run: str, answered: DataFrame) -> None:
         told = notices.verdict_messages(answered, notices.VALIDATION_REQUEST, lake.topics)
-        MessageLog(spark, lake).publish(told, f"validation-{run}")
+        MessageLog(spark, lake, "validation").publish(told, f"validation-{run}")
         state.conversion_requests(spark, lake).add(conversions_for(answered), run)
 
     return verdicts.read(verdicts.serve(answer, pass_on))

@@ -11,6 +11,7 @@ import pyarrow as pa
 from lakequay.sources.storage import open_file
 
 _PEEK_BYTES = 8192
+_MARK = b"\xef\xbb\xbf"
 _LINE_END = re.compile(rb"[\r\n]")
 _LINE_FEED = re.compile(rb"\n")
 _VISIBLE = re.compile(rb"[^\x00-\x20]")
@@ -21,7 +22,7 @@ _BLANKS = bytes(range(0x21)).replace(b"\n", b"")
 _OUTLINE = b"".join(b"\n" if byte in b"\n" else b"x" for byte in range(256))
 
 
-def _header(stream: pa.NativeFile) -> tuple[str | None, int]:
+def read_header(stream: pa.NativeFile) -> tuple[str | None, int]:
     """The first line that is not blank, and the offset where it ends."""
     length = _PEEK_BYTES
     while (match := _UP_TO_HEADER.match(stream.read_at(length, 0))).end() == length:
@@ -47,7 +48,7 @@ def _require_size(uri: str, stream: pa.NativeFile, byte_count: int) -> None:
 def peek(uri: str) -> Iterator[tuple]:
     """The header, and whether a data row follows it."""
     with open_file(uri) as stream:
-        header, body = _header(stream)
+        header, body = read_header(stream)
         yield header, _find(stream, _VISIBLE, body) < stream.size()
 
 
@@ -58,7 +59,7 @@ def fetch_rows(block_bytes: int, uri: str, size: int, start: int, stop: int) ->
     """
     with open_file(uri) as stream:
         _require_size(uri, stream, size)
-        header, body = _header(stream)
+        header, body = read_header(stream)
         cuts = [start, *range(start + block_bytes, stop, block_bytes), stop]
         line_ends = (_find(stream, _LINE_END, cut) if cut > body else body for cut in cuts)
         for block, (first, last) in enumerate(pairwise(line_ends), start // block_bytes):
@@ -71,6 +72,30 @@ def count_rows(block_bytes: int, uri: str, size: int, start: int, stop: int) ->
         yield block, header, content.translate(_OUTLINE, _BLANKS).count(b"\nx")
 
 
+class LineCounter:
+    """Counts the lines that are not blank in consecutive blocks, which may cut lines anywhere.
+
+    A line belongs to the block with its first visible byte, so the counts of a file's parts add up.
+    """
+
+    def __init__(self, stream: pa.NativeFile, start: int):
+        self.count = 0
+        self._text_start = len(_MARK) if stream.read_at(len(_MARK), 0) == _MARK else 0
+        self._last = b""
+        while not self._last and start > self._text_start:
+            stop, start = start, max(start - _PEEK_BYTES, self._text_start)
+            self._last = self._outline(stream.read_at(stop - start, start))[-1:]
+        self._last = self._last or b"\n"
+
+    @staticmethod
+    def _outline(block: bytes) -> bytes:
+        return block.replace(b"\r", b"\n").translate(_OUTLINE, _BLANKS)
+
+    def add(self, offset: int, block: bytes) -> None:
+        outline = self._last + self._outline(block[max(self._text_start - offset, 0) :])
+        self.count, self._last = self.count + outline.count(b"\nx"), outline[-1:]
+
+
 def fetch_lines(block_bytes: int, uri: str, size: int, start: int, stop: int) -> Iterator[tuple]:
     """For each block: the offset of its first line, and all its lines with their ends."""
     with open_file(uri) as stream:

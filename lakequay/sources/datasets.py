@@ -16,36 +16,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lakequay.functions import names
-from lakequay.functions.locations import dataset_folder, folder_dataset
+from lakequay.functions.locations import HASHED_MARK, dataset_folder, folder_dataset
+from lakequay.operators.joins import lookup, salt_of
 from lakequay.session import freeze, of_unknown_size, preferring
 from lakequay.sources import parquet_parts, storage
-from lakequay.sources.listing import entries_of, folder_entries
+from lakequay.sources.listing import entries_of, zone_entries
 
 _SMALLEST_PARTITION = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
-def write_table(table: DataFrame, target: str) -> None:
+def write_table(table: DataFrame, target: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the one dataset ``target`` by ``table``, with Spark's own writer.
 
     The old version serves until the new one is complete, so ``table`` may be computed from it.
     """
     folder, name = posixpath.split(storage.qualify(table.sparkSession, target))
     version = storage.new_version_folder(folder)
-    table.write.parquet(f"{version}/new", compression="snappy")
+    table.write.parquet(f"{version}/new", partitionBy=list(partition_by), compression="snappy")
     storage.promote(f"{version}/new", f"{folder}/{name}", f"{version}/old/{name}")
 
 
-def write_targets(rows: DataFrame, folder: str, zone: str | None = None) -> DataFrame:
+def write_targets(rows: DataFrame, folder: str) -> DataFrame:
     """Replace each ``target``, a path below ``folder``, by a dataset of its rows; count them.
 
-    ``rows`` has ``target``, ``part``, ``columns``, and either the ``fields`` of one row or any
-    number of unquoted ``lines`` and their ``separator``. The rows of one part must be adjacent in
-    one partition. No target changes before all are written in full. Replaced versions are kept in
-    the versions folder of ``zone``, by default ``folder``.
+    ``rows`` has ``target``, its name as ``dataset``, ``part``, ``columns``, and either the
+    ``fields`` of one row or any number of unquoted ``lines`` and their ``separator``. The rows of
+    one part must be adjacent in one partition. No target changes before all are written in full.
+    Replaced versions are kept in the versions folder.
     """
     spark = rows.sparkSession
     folder = storage.qualify(spark, folder)
-    version = storage.new_version_folder(storage.qualify(spark, zone) if zone else folder)
+    version = storage.new_version_folder(folder)
     parts = rows.mapInArrow(
         partial(parquet_parts.write_parts, f"{version}/new"), "target string, row_count bigint"
     )
@@ -61,14 +62,16 @@ def write_datasets(rows: DataFrame, folder: str) -> DataFrame:
 
     Rebalancing gathers small datasets into one file each, and splits a large one over many tasks.
     Rows of one dataset that differ in their names get separate files, so no value changes column.
+    Columns are text, unless the rows give their ``types``.
     """
-    split = rows.selectExpr("dataset", "cells.name AS columns", "cells.value AS fields")
+    types = [name for name in rows.columns if name == "types"]
+    split = rows.selectExpr("dataset", "cells.name AS columns", "cells.value AS fields", *types)
     balanced = split.hint("rebalance", "dataset").sortWithinPartitions("dataset", "columns")
     part = F.shiftrightunsigned(F.xxhash64(F.spark_partition_id(), "columns"), 1)
     parts = balanced.withColumns({"target": dataset_folder(F.col("dataset")), "part": part})
     # Each file costs time however small it is, so even a megabyte of datasets is worth many tasks.
     with preferring(rows.sparkSession, {_SMALLEST_PARTITION: "64k"}):
-        return write_targets(parts.drop("dataset"), folder)
+        return write_targets(parts, folder)
 
 
 def dataset_uri(spark: SparkSession, folder: str) -> Column:
@@ -78,9 +81,8 @@ def dataset_uri(spark: SparkSession, folder: str) -> Column:
 
 def list_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """``dataset`` and ``uri`` of each dataset in a curated folder. The result is lazy."""
-    is_dataset = ~F.col("is_file") & F.col("name").endswith(names.PARQUET_ENDING)
-    found = folder_entries(spark, folder).where(is_dataset)
-    return found.select(folder_dataset(F.col("name")).alias("dataset"), "uri")
+    found = zone_entries(spark, folder)
+    return found.where(F.col("dataset").isNotNull()).select("dataset", "uri")
 
 
 def _map_parts(
@@ -89,8 +91,8 @@ def _map_parts(
     """Read the files of the datasets at ``uri``, spread over the tasks file by file."""
     is_part = F.col("is_file") & ~names.is_hidden(F.col("name"))
     found = entries_of(of_unknown_size(datasets)).where(is_part)
-    parts = storage.spread(found.select(datasets.columns), "uri")
-    return storage.map_files(parts, read, ["uri"], results).drop("uri")
+    parts = storage.spread_parts(storage.whole_files(found), "uri")
+    return storage.map_files(parts.select(datasets.columns), read, ["uri"], results).drop("uri")
 
 
 def read_datasets(datasets: DataFrame) -> DataFrame:
@@ -112,6 +114,18 @@ def read_row_texts(datasets: DataFrame) -> DataFrame:
     return rows.withColumn("row_text", F.substr("row_text", F.lit(2)))
 
 
+def read_values(datasets: DataFrame) -> DataFrame:
+    """Every non-null value of the datasets at ``uri``, with ``column_name`` and ``column_type``.
+
+    By that type it is the ``number_value``, the ``time_value`` or the ``text_value``.
+    """
+    slots = {"number_value": "double", "time_value": "timestamp", "text_value": "string"}
+    lists = ", ".join(f"{name} array<{kind}>" for name, kind in slots.items())
+    results = f"column_name string, column_type string, {lists}"
+    stretches = _map_parts(datasets, parquet_parts.read_values, results)
+    return stretches.select(*stretches.drop(*slots).columns, F.inline(F.arrays_zip(*slots)))
+
+
 def describe_datasets(datasets: DataFrame) -> DataFrame:
     """Add ``columns`` and ``row_count`` to the datasets at ``uri``, from their footers alone."""
     footers = _map_parts(datasets, parquet_parts.read_footer, "columns array<string>, rows bigint")
@@ -138,4 +152,9 @@ def read_columns(spark: SparkSession, folder: str, wanted: Sequence[str]) -> Dat
     rows = storage.scan_parquet(spark, reader, [uri])
     parent = _parent_name(F.col("_metadata.file_path"))
     in_dataset = F.col("_metadata.file_path").rlike(r"\.parquet/[^/]+\z")
-    return rows.where(in_dataset).select(folder_dataset(parent).alias("dataset"), "*")
+    stretch = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("stretch")
+    rows = rows.where(in_dataset).select(parent.alias("name"), stretch, F.struct("*").alias("row"))
+    hashed = zone_entries(spark, uri).where(F.col("name").startswith(HASHED_MARK))
+    named = lookup(rows, hashed.select("name", "dataset"), ["name"], salt_of("stretch"))
+    dataset = F.coalesce("dataset", folder_dataset(F.col("name")))
+    return named.select(dataset.alias("dataset"), "row.*")

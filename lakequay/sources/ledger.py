@@ -2,13 +2,17 @@
 
 A batch is written under a hidden name and then renamed to ``batch=<name>``. The table is ordinary
 partitioned Parquet for any reader, and nothing that was stored is ever rewritten.
+
+A job that looks up its history would open a file for every run there has been. So batches are also
+copied, sorted, into ever larger tables below ``_merged``, and only those and the newest are read.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import chain
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -22,35 +26,39 @@ from lakequay.sources import storage
 BATCH = "batch"
 _FULL = "-full"
 _MAX_CHANGE_BATCHES = 16
+_MAX_LOOSE_BATCHES = 16
+_MERGED, _CONTENTS = "_merged", "_batches"
 _logger = logging.getLogger(__name__)
 
 
 def _has_rows(folder: str) -> bool:
-    system, _ = storage.locate(folder)
-    parts = (info.path for info in storage.entries(folder) if info.base_name.startswith("part-"))
+    system, path = storage.locate(folder)
+    parts = (f"{path}/{name}" for name in storage.entry_names(folder) if name.startswith("part-"))
     return any(pq.read_metadata(part, filesystem=system).num_rows for part in parts)
 
 
 class Ledger:
-    """An append-only table."""
+    """An append-only table. Merged batches are sorted by ``sort_by``, or by the first column."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, sort_by: Sequence[str] = ()):
         self.spark = spark
         self.folder = storage.qualify(spark, folder)
         self._schema = StructType.fromDDL(schema)
         self._stored_schema = f"{schema}, {BATCH} string"
         self.columns = self._schema.names
+        self._sort_by = sort_by or self.columns[:1]
 
     def batch_folder(self, batch: str) -> str:
         return f"{self.folder}/{BATCH}={batch}"
 
     def batches(self) -> list[str]:
-        found = (info.base_name.partition("=") for info in storage.entries(self.folder))
+        found = (name.partition("=") for name in storage.entry_names(self.folder))
         return sorted(batch for column, _, batch in found if column == BATCH)
 
     def next_batch(self) -> str:
         """The next name in a table whose batches are numbered, even if old ones have expired."""
-        numbers = (int(batch.partition("-")[0]) for batch in self.batches())
+        used = chain(self.batches(), *self._merged().values())
+        numbers = (int(batch.partition("-")[0]) for batch in used)
         return f"{max(numbers, default=0) + 1:010d}"
 
     def has(self, batch: str) -> bool:
@@ -71,9 +79,58 @@ class Ledger:
         """The rows stored by now, in all batches or in the given ones."""
         return self.read_with_batch(batches).drop(BATCH)
 
+    def _merged(self) -> dict[str, list[str]]:
+        """The merged tables in use, newest first, and their batches.
+
+        Table ``5-8`` was made by the eighth merge and takes the place of those from the fifth on.
+        """
+        names = storage.entry_names(f"{self.folder}/{_MERGED}")
+        first_of = {int(last): int(first) for first, last in (name.split("-") for name in names)}
+        merged, last = {}, max(first_of, default=0)
+        while last:
+            name = f"{first_of[last]}-{last}"
+            contents = storage.read_text(f"{self.folder}/{_MERGED}/{name}/{_CONTENTS}")
+            merged[name], last = contents.split("\n"), first_of[last] - 1
+        return merged
+
+    def _read_merged(self, names: Iterable[str], batches: Sequence[str]) -> DataFrame:
+        folders = [f"{self.folder}/{_MERGED}/{name}" for name in names]
+        folders += map(self.batch_folder, batches)
+        reader = self.spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        return storage.scan_parquet(self.spark, reader, folders)
+
+    def _merge(self, merged: dict[str, list[str]], loose: list[str]) -> None:
+        """Merge the loose batches with the newest tables that are no larger than what is gathered.
+
+        A row is copied again only when its table doubles, and the tables in use stay few.
+        """
+        number = 1 + max((int(name.split("-")[1]) for name in merged), default=0)
+        first, absorbed, batches = number, [], list(loose)
+        for name, contents in merged.items():
+            if len(contents) > len(batches):
+                break
+            first, absorbed, batches = name.split("-")[0], [*absorbed, name], contents + batches
+        draft = self._draft()
+        self._read_merged(absorbed, loose).sort(*self._sort_by).write.parquet(draft)
+        storage.write_text(f"{draft}/{_CONTENTS}", "\n".join(batches))
+        storage.move_if_first(draft, f"{self.folder}/{_MERGED}/{first}-{number}")
+
     def history(self) -> DataFrame | None:
-        """All stored rows, or ``None`` while there are none, so a first run can skip a join."""
-        return self.read() if self.batches() else None
+        """All rows ever stored, from few files; ``None`` if none, so a first run skips a join."""
+        merged = self._merged()
+        loose = sorted(set(self.batches()).difference(*merged.values()))
+        if len(loose) >= _MAX_LOOSE_BATCHES:
+            self._merge(merged, loose)
+            return self.history()
+        return self._read_merged(merged, loose) if merged or loose else None
+
+    def read_history(self) -> DataFrame:
+        """The :meth:`history`, as an empty table while there is none."""
+        history = self.history()
+        return self.read() if history is None else history
+
+    def _draft(self) -> str:
+        return f"{self.folder}/_draft-{uuid.uuid4().hex}"
 
     def stream(self) -> DataFrame:
         """The rows as a stream: first those stored by now, then each batch as it is added."""
@@ -86,7 +143,7 @@ class Ledger:
         batch = batch or uuid.uuid4().hex
         if self.has(batch):
             return False
-        draft = f"{self.folder}/_draft-{uuid.uuid4().hex}"
+        draft = self._draft()
         rows.to(self._schema).write.parquet(draft, compression="snappy")
         if _has_rows(draft):
             storage.move(draft, self.batch_folder(batch))
@@ -102,14 +159,15 @@ class Ledger:
         return self.read([batch])
 
     def unseen(self, rows: DataFrame, key: Sequence[str], rising: Sequence[str] = ()) -> DataFrame:
-        """The ``rows`` whose ``key`` is not stored yet.
+        """The distinct ``rows`` whose ``key`` is not stored yet.
 
         ``rising`` names columns that the key determines and that tend to grow, such as offsets and
         times. Parquet statistics then skip what is stored below the smallest offered values.
         """
         stored = self.history()
         if stored is None:
-            return rows
+            return rows.distinct()
+        rows = freeze(rows.distinct())
         for name in rising:
             stored = stored.where(F.col(name) >= lowest(rows, name))
         return freeze(rows.join(matching(stored.select(*key), rows, key), list(key), "left_anti"))

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakequay.config import Inbox, Lake
 from lakequay.functions import names
-from lakequay.session import freeze, of_unknown_size, task_count
+from lakequay.functions.locations import HASHED_MARK, NAME_FILE, folder_dataset
+from lakequay.operators.columns import with_computed_once
+from lakequay.session import freeze, freeze_and_measure, of_unknown_size, task_count
 from lakequay.sources import storage
 from lakequay.sources.storage import map_files, qualify, spread, status
 
@@ -21,13 +22,29 @@ _ENTRY = f"uri string, name string, is_file boolean, {_SIZE_AND_TIME}"
 _MAX_SHARES = 32
 
 
-def _size_and_time(info: fs.FileInfo) -> tuple[int, int | None]:
-    return info.size or 0, None if info.mtime_ns is None else info.mtime_ns // 1000
+def _size_and_time(info: storage.Entry) -> tuple[int, int | None]:
+    return info.size, None if info.mtime_ns is None else info.mtime_ns // 1000
 
 
 def _folder_entries(uri: str, share: int = 0, shares: int = 1) -> Iterator[tuple]:
     for info in storage.entries(uri, share, shares):
-        yield f"{uri}/{info.base_name}", info.base_name, info.is_file, *_size_and_time(info)
+        shown = info.name.replace("\0", "%")
+        yield f"{uri}/{info.name}", shown, info.is_file, *_size_and_time(info)
+
+
+def _zone_entries(folder: str, share: int, shares: int) -> Iterator[tuple]:
+    for uri, name, is_file, *rest in _folder_entries(folder, share, shares):
+        is_hashed = name.startswith(HASHED_MARK) and not is_file
+        stored_name = storage.read_text(f"{uri}/{NAME_FILE}") if is_hashed else None
+        yield uri, name, is_file, *rest, stored_name
+
+
+def _list_in_shares(spark: SparkSession, folder: str, action: Callable, results: str) -> DataFrame:
+    uri = qualify(spark, folder)
+    shares = min(task_count(spark), _MAX_SHARES) if storage.is_mounted(uri) else 1
+    list_share = partial(action, uri, shares=shares)
+    listed = map_files(spark.range(shares, numPartitions=shares), list_share, ["id"], results)
+    return of_unknown_size(listed.drop("id").where(F.col("name") != storage.VERSIONS_FOLDER))
 
 
 def _look_up(uri: str) -> Iterator[tuple]:
@@ -61,13 +78,18 @@ def folder_entries(spark: SparkSession, folder: str) -> DataFrame:
     """``uri``, ``name``, ``is_file``, ``byte_count`` and ``stored_at`` of a folder's entries.
 
     Hidden and empty files are included. A missing folder has no entries; any other storage error
-    fails the job. The result is lazy: it shows the folder as it is when an action runs.
+    fails the job. A byte that is not UTF-8 shows in ``name`` as ``%`` and two hex digits. The
+    result is lazy: it shows the folder as it is when an action runs.
     """
-    uri = qualify(spark, folder)
-    shares = min(task_count(spark), _MAX_SHARES) if storage.is_mounted(uri) else 1
-    list_share = partial(_folder_entries, uri, shares=shares)
-    listed = map_files(spark.range(shares, numPartitions=shares), list_share, ["id"], _ENTRY)
-    return of_unknown_size(listed.drop("id").where(F.col("name") != storage.VERSIONS_FOLDER))
+    return _list_in_shares(spark, folder, _folder_entries, _ENTRY)
+
+
+def zone_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The :func:`folder_entries` of a curated folder, each with its ``dataset``, if any."""
+    found = _list_in_shares(spark, folder, _zone_entries, f"{_ENTRY}, stored_name string")
+    is_dataset = ~F.col("is_file") & F.col("name").endswith(names.PARQUET_ENDING)
+    dataset = F.when(is_dataset, folder_dataset(F.col("name"), F.col("stored_name")))
+    return with_computed_once(found, "dataset", dataset).drop("stored_name")
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -112,15 +134,20 @@ def find_raw_files(paths: DataFrame, lake: Lake) -> DataFrame:
 
 
 def list_target_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """Everything in a target folder, by its name as ``path_suffix``. The result is lazy."""
-    return folder_entries(spark, folder).selectExpr(
-        "name AS path_suffix",
+    """Everything in a target folder, by its true name as ``path_suffix``. The result is lazy."""
+    return zone_entries(spark, folder).selectExpr(
+        f"coalesce(dataset || '{names.PARQUET_ENDING}', name) AS path_suffix",
         "if(is_file, 'FILE', 'DIRECTORY') AS entry_type",
         "byte_count",
         "stored_at AS modified_at",
     )
 
 
+def version_id(*more: str) -> Column:
+    """An id for the file at ``uri`` as it is now, wherever its folder lies."""
+    return F.xxhash64(names.file_name(F.col("uri")), "stored_at", "byte_count", *more)
+
+
 def inbox_entries(spark: SparkSession, inbox: Inbox) -> DataFrame:
     """Like :func:`folder_entries` for all that users have put into an inbox, with a ``file_id``.
 
@@ -128,11 +155,26 @@ def inbox_entries(spark: SparkSession, inbox: Inbox) -> DataFrame:
     """
     found = folder_entries(spark, inbox.folder)
     if not inbox.numbered:
-        return found.withColumn("file_id", F.xxhash64("name", "stored_at", "byte_count"))
+        return found.withColumn("file_id", version_id())
     slots = found.where(~F.col("is_file")).withColumn("file_id", F.col("name").try_cast("long"))
     return entries_of(slots.where(F.col("file_id").cast("string") == F.col("name")))
 
 
+def all_inbox_files(spark: SparkSession, inbox: Inbox) -> DataFrame:
+    """The files among the :func:`inbox_entries` and in all subfolders, by ``path`` in the inbox."""
+    level, levels = inbox_entries(spark, inbox).withColumn("path", F.col("name")), []
+    while True:
+        level, (folder_count,) = freeze_and_measure(level, F.count_if(~F.col("is_file")))
+        levels.append(level.where("is_file"))
+        if not folder_count:
+            break
+        level = entries_of(level.where("NOT is_file"))
+        level = level.withColumn("path", F.concat_ws("/", "path", "name"))
+    files = reduce(lambda some, more: some.unionByName(more), levels)
+    file_id = F.col("file_id") if inbox.numbered else version_id()
+    return files.withColumns({"file_id": file_id, "modified_at": F.col("stored_at")})
+
+
 def list_uploads(spark: SparkSession, inbox: Inbox) -> DataFrame:
     """The pending uploads in an inbox, one level deep, that are past its quiet period.
 
@@ -163,7 +205,7 @@ def find_uploads(arrivals: DataFrame, inbox: Inbox) -> DataFrame:
     """
     path, folder = F.col("path"), qualify(arrivals.sparkSession, inbox.folder)
     uri = names.inside(folder, F.concat_ws("/", "file_id", path) if inbox.numbered else path)
-    pending = arrivals.where(names.is_pending(path) & names.is_entry_name(path))
+    pending = arrivals.where(names.is_pending(path))
     first = pending.groupBy("file_id", "path").agg(
         F.min("modified_at").alias("modified_at"), F.min("arrived_at").alias("arrived_at")
     )

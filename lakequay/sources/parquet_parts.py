@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby, pairwise
+from itertools import chain, groupby, pairwise, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -13,12 +13,20 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from lakequay.functions.csv_text import INNER_SEPARATOR
+from lakequay.functions.locations import HASHED_MARK, NAME_FILE
 from lakequay.sources import storage
 
 # A task collects one row group at a time, and turns one stretch between rows and columns at a time.
 _ROW_GROUP_BYTES = 64 << 20
 _CELLS_PER_STRETCH = 200_000
 
+# Values reach the writer as text; a timestamp as its microseconds.
+_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 _EMPTY, _NULL = pa.scalar(""), pa.scalar(None, pa.string())
 
 
@@ -47,19 +55,25 @@ def _stretch_height(column_count: int) -> int:
     return max(1, _CELLS_PER_STRETCH // column_count)
 
 
+def _as_type(texts: pa.Array, kind: pa.DataType) -> pa.Array:
+    if kind == texts.type:
+        return texts
+    return (texts.cast(pa.int64()) if pa.types.is_timestamp(kind) else texts).cast(kind)
+
+
 def _to_columns(fields: pa.ListArray, schema: pa.Schema) -> pa.RecordBatch:
     """Turn rows of fields into columns. Short rows are padded, and extra fields are lost."""
     offsets = fields.offsets.to_numpy()
     places = offsets[:-1] + np.arange(len(schema))[:, None]
     picked = fields.values.take(pa.array(places.ravel(), mask=(places >= offsets[1:]).ravel()))
     columns = [picked.slice(number * len(fields), len(fields)) for number in range(len(schema))]
-    return pa.record_batch(columns, schema=schema)
+    return pa.record_batch(list(map(_as_type, columns, schema.types)), schema=schema)
 
 
-def _write_part(uri: str, runs: Iterator[pa.RecordBatch]) -> int:
+def _write_part(uri: str, first: pa.RecordBatch, runs: Iterator[pa.RecordBatch]) -> int:
     """Stream rows into one Parquet file, a row group at a time, and count them."""
-    first = next(runs)
-    schema = pa.schema([(name, pa.string()) for name in first["columns"][0].as_py()])
+    types = first["types"][0].as_py() if "types" in first.column_names else repeat("string")
+    schema = pa.schema(zip(first["columns"][0].as_py(), map(_TYPES.get, types)))
     height = _stretch_height(len(schema))
     stretches = (
         _to_columns(fields[start : start + height], schema)
@@ -89,11 +103,14 @@ def write_parts(staging: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
     So a lost task leaves neither half a file nor any row twice.
     """
     draft, written = f"{staging}-draft-{uuid.uuid4().hex}", []
-    for (target, part), runs in groupby(_runs(batches), key=itemgetter(0)):
-        row_count = _write_part(draft, map(itemgetter(1), runs))
-        final = f"{staging}/{target}/part-{part:07d}.snappy.parquet"
-        if storage.status(final) is None:
-            storage.move(draft, final)
+    for (target, part), keyed_runs in groupby(_runs(batches), key=itemgetter(0)):
+        runs = map(itemgetter(1), keyed_runs)
+        first = next(runs)
+        row_count = _write_part(draft, first, runs)
+        storage.move_if_first(draft, f"{staging}/{target}/part-{part:07d}.snappy.parquet")
+        if target.rpartition("/")[2].startswith(HASHED_MARK):
+            storage.write_text(draft, first["dataset"][0].as_py())
+            storage.move_if_first(draft, f"{staging}/{target}/{NAME_FILE}")
         written.append({"target": target, "row_count": row_count})
     if written:
         yield pa.RecordBatch.from_pylist(written)
@@ -127,6 +144,20 @@ def read_texts(uri: str) -> Iterator[tuple]:
         yield (pc.binary_join_element_wise(*pairs, _EMPTY, null_handling="replace"),)
 
 
+def read_values(uri: str) -> Iterator[tuple]:
+    """For each stretch of each column: its name, its type, and its numbers, times and texts."""
+    type_names = {kind: name for name, kind in _TYPES.items()}
+    with storage.open_file(uri) as stream:
+        part = pq.ParquetFile(stream)
+        for batch in part.iter_batches(_stretch_height(part.metadata.num_columns)):
+            for field, column in zip(batch.schema, batch.columns):
+                name = type_names[field.type]
+                kind = _TYPES["double" if name == "bigint" else name]
+                values = column.drop_null().cast(kind, safe=False)
+                slots = (_TYPES[slot] for slot in ("double", "timestamp", "string"))
+                yield field.name, name, *(values if x == kind else pa.array([], x) for x in slots)
+
+
 def read_footer(uri: str) -> Iterator[tuple]:
     """A file's column names and its number of rows."""
     with storage.open_file(uri) as stream:

@@ -4,21 +4,25 @@ Spark's file sources take their paths from the application's main process, and p
 files and names that start with ``_`` or ``.``. An intake must account for exactly those, and picks
 its files by joins. So a file is a row with a ``uri``, and tasks open it through Arrow.
 
-A ``uri`` is literal text, as in a Hadoop path: nothing in it is a glob or a percent escape.
+A ``uri`` is literal text, as in a Hadoop path: nothing in it is a glob or a percent escape. The
+one exception is a byte that is not UTF-8, which a mounted folder may have in a name. It is spelt as
+U+0000, which no name can hold, and two hex digits.
 """
 
 from __future__ import annotations
 
-import logging
+import errno
 import os
 import posixpath
 import re
+import stat
 import time
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -27,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lakequay.session import preferring, task_count
+from lakequay.session import freeze_and_measure, preferring, task_count
 
 # Inside each zone: new versions while they are written, and old ones once they are replaced.
 VERSIONS_FOLDER = "_versions"
@@ -36,12 +40,24 @@ VERSIONS_FOLDER = "_versions"
 BLOCK_BYTES = 1 << 20
 _MIN_BLOCKS_PER_PART, _MAX_BLOCKS_PER_PART = 4, 128
 _PARTS_PER_FILE = 8
+BYTES_PER_TASK = 64 << 20
 
 _BATCH_ROWS = 10_000
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
+_STRAY_BYTE = re.compile(r"[\udc80-\udcff]")
+_SPELT_BYTE = re.compile(r"\x00([89A-F][0-9A-F])")
+_NO_SUCH_PATH = (errno.ENOENT, errno.ENOTDIR, errno.ENAMETOOLONG)
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
-_logger = logging.getLogger(__name__)
+
+
+class Entry(NamedTuple):
+    """A file or folder. ``name`` is spelt as in a ``uri``."""
+
+    name: str
+    is_file: bool
+    size: int
+    mtime_ns: int | None
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -68,7 +84,7 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system that holds a qualified ``uri``, and the path within it."""
     scheme, authority, path = _URI.fullmatch(uri).groups("")
     if scheme == "file":
-        return fs.LocalFileSystem(), path
+        return fs.LocalFileSystem(), _SPELT_BYTE.sub(lambda m: chr(0xDC00 + int(m[1], 16)), path)
     root = f"{'s3' if scheme == 's3a' else scheme}://{authority}"
     if root not in _connections:
         _connections[root] = fs.FileSystem.from_uri(f"{root}/")
@@ -76,11 +92,31 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return system, base.rstrip("/") + path
 
 
-def status(uri: str) -> fs.FileInfo | None:
-    """What lies at ``uri``. Only a missing path gives ``None``; other failures raise."""
+def _entry(info: fs.FileInfo) -> Entry | None:
+    if info.type == fs.FileType.NotFound:
+        return None
+    return Entry(info.base_name, info.is_file, info.size or 0, info.mtime_ns)
+
+
+def _mounted_entry(path: str, name: str) -> Entry | None:
+    try:
+        found = os.stat(path)
+    except ValueError:
+        return None
+    except OSError as failure:
+        if failure.errno not in _NO_SUCH_PATH:
+            raise
+        return None
+    is_file = stat.S_ISREG(found.st_mode)
+    return Entry(name, is_file, found.st_size if is_file else 0, found.st_mtime_ns)
+
+
+def status(uri: str) -> Entry | None:
+    """What lies at ``uri``. Only a missing or impossible path gives ``None``; failures raise."""
     system, path = locate(uri)
-    info = system.get_file_info(path)
-    return None if info.type == fs.FileType.NotFound else info
+    if is_mounted(uri):
+        return _mounted_entry(path, posixpath.basename(uri))
+    return _entry(system.get_file_info(path))
 
 
 def is_mounted(uri: str) -> bool:
@@ -88,32 +124,47 @@ def is_mounted(uri: str) -> bool:
     return uri.startswith("file:")
 
 
-def entries(uri: str, share: int = 0, shares: int = 1) -> Iterator[fs.FileInfo]:
+def _mounted_names(path: str) -> Iterator[tuple[str, str]]:
+    with suppress(FileNotFoundError), os.scandir(path) as found:
+        for entry in found:
+            yield entry.path, _STRAY_BYTE.sub(lambda m: f"\0{ord(m[0]) - 0xDC00:X}", entry.name)
+
+
+def entries(uri: str, share: int = 0, shares: int = 1) -> Iterator[Entry]:
     """The entries directly in a folder, or one of several shares of them; none if it is missing.
 
     A mounted folder is streamed, and only the entries of the share are looked up.
     """
 
     def in_share(name: str) -> bool:
-        try:
-            return zlib.crc32(name.encode()) % shares == share
-        except UnicodeEncodeError:
-            _logger.warning("passing over %r in %s: its name is not UTF-8", name, uri)
-            return False
+        return zlib.crc32(name.encode()) % shares == share
 
     system, path = locate(uri)
-    if not is_mounted(uri):
+    if is_mounted(uri):
+        found = (_mounted_entry(*place) for place in _mounted_names(path) if in_share(place[1]))
+    else:
         listed = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-        yield from (info for info in listed if in_share(info.base_name))
-        return
-    with suppress(FileNotFoundError), os.scandir(path) as found:
-        listed = (system.get_file_info(entry.path) for entry in found if in_share(entry.name))
-        yield from (info for info in listed if info.type != fs.FileType.NotFound)
+        found = (_entry(info) for info in listed if in_share(info.base_name))
+    return filter(None, found)
+
+
+def entry_names(uri: str) -> Iterator[str]:
+    """Just the names of the :func:`entries`, which on a mount needs no look at each."""
+    if is_mounted(uri):
+        return (name for _, name in _mounted_names(locate(uri)[1]))
+    return (entry.name for entry in entries(uri))
 
 
 def open_file(uri: str) -> pa.NativeFile:
     system, path = locate(uri)
-    return system.open_input_file(path)
+    return pa.OSFile(os.fsencode(path)) if uri.startswith("file:") else system.open_input_file(path)
+
+
+def read_text(uri: str) -> str | None:
+    """The content of a small file, or ``None`` if there is none."""
+    with suppress(FileNotFoundError), open_file(uri) as stream:
+        return stream.read().decode()
+    return None
 
 
 def make_folder(uri: str) -> None:
@@ -127,12 +178,27 @@ def create_file(uri: str) -> pa.NativeFile:
     return system.open_output_stream(path, compression=None)
 
 
+def write_text(uri: str, text: str) -> None:
+    with create_file(uri) as stream:
+        stream.write(text.encode())
+
+
 def move(source: str, target: str) -> None:
     make_folder(posixpath.dirname(target))
     system, path = locate(source)
     system.move(path, locate(target)[1])
 
 
+def move_if_first(source: str, target: str) -> None:
+    """Move a finished draft into place, unless another attempt has put its own there."""
+    try:
+        if status(target) is None:
+            move(source, target)
+    except OSError:
+        if status(target) is None:
+            raise
+
+
 def new_version_folder(zone: str) -> str:
     """An unused folder in ``zone`` for one write's ``new`` and ``old`` entries."""
     started = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
@@ -153,14 +219,23 @@ def file_parts(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     return files.selectExpr("*", starts).selectExpr("*", stop)
 
 
+def whole_files(files: DataFrame) -> DataFrame:
+    """Like :func:`file_parts`, with each file as a single part."""
+    return files.selectExpr("*", "0 AS part", "0L AS start", "byte_count AS stop")
+
+
 def spread(rows: DataFrame, column: str) -> DataFrame:
     """Deal rows out to all tasks. They are tiny, so Spark would leave their file work to a few."""
     return rows.repartition(task_count(rows.sparkSession), column)
 
 
 def spread_parts(parts: DataFrame, key: str) -> DataFrame:
-    """Deal the parts that share a ``key`` out to different tasks, so that no file is a hot spot."""
-    tasks = task_count(parts.sparkSession)
+    """Deal the parts that share a ``key`` out to different tasks, so that no file is a hot spot.
+
+    The number of tasks follows the bytes, so a lost task has little to do again.
+    """
+    parts, (byte_count,) = freeze_and_measure(parts, F.expr("sum(stop - start)"))
+    tasks = max(task_count(parts.sparkSession), (byte_count or 0) // BYTES_PER_TASK)
     return parts.repartitionById(tasks, F.expr(f"int(pmod(hash({key}) + bigint(part), {tasks}))"))
 
 

@@ -27,7 +27,7 @@ _RECORD = "topic string, partition_no bigint, record_offset bigint, file_name st
 
 def _wait_events(spark: SparkSession, lake: Lake) -> Ledger:
     schema = f"{_RECORD}, sent_at timestamp, seq int, code string"
-    return Ledger(spark, lake.state_folder("wait_events"), schema)
+    return Ledger(spark, lake.state_folder("wait_events"), schema, sort_by=["sent_at"])
 
 
 def _waits(spark: SparkSession, lake: Lake) -> KeyedTable:
@@ -50,11 +50,11 @@ def track_waits(
     def settle(batch: DataFrame) -> None:
         spark = batch.sparkSession
         stored, waits = _wait_events(spark, lake), _waits(spark, lake)
-        stored.add(stored.unseen(batch, RECORD, rising=["sent_at"]).distinct())
+        stored.add(stored.unseen(batch, RECORD, rising=["sent_at"]))
         if waits.is_empty():
-            settled = conversion_waits(stored.read(), deadline)
+            settled = conversion_waits(stored.read_history(), deadline)
         else:
-            settled = _affected_waits(batch, stored.read(), deadline)
+            settled = _affected_waits(batch, stored.read_history(), deadline)
         waits.upsert(settled.withColumn("due_at", F.col("validated_at") + F.lit(deadline)))
 
     relevant = file_events(records).where(F.col("code").isin("validated", *OUTCOMES))

@@ -15,6 +15,7 @@ from lakequay.functions import names
 from lakequay.operators.joins import matching
 from lakequay.plans.intake import ingest_inbox, ingest_uploads
 from lakequay.plans.landing import Release
+from lakequay.plans.reports import ingest_and_report
 from lakequay.sources.ledger import Ledger
 from lakequay.sources.listing import find_uploads
 from lakequay.streaming.runner import for_each_batch
@@ -28,12 +29,21 @@ def watch_inbox(
     lake: Lake,
     release: Release | None = None,
     every: str = "5 seconds",
+    report_to: str | None = None,
 ) -> StreamingQuery:
-    """Look at the inbox folder at every interval, and take in whatever has no receipt yet."""
+    """Look at the inbox folder at every interval, and take in whatever has no receipt yet.
+
+    With ``report_to``, that recipient gets a report on each dataset as it is written.
+    """
+
+    def look(_: DataFrame) -> None:
+        if report_to is None:
+            ingest_inbox(spark, inbox, lake, release)
+        else:
+            ingest_and_report(spark, inbox, lake, report_to, release)
+
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return for_each_batch(
-        ticks, lambda _: ingest_inbox(spark, inbox, lake, release), lake, "watch_inbox", every
-    )
+    return for_each_batch(ticks, look, lake, "watch_inbox", every)
 
 
 def ingest_arrivals(
@@ -88,7 +98,7 @@ def track_arrivals(polls: DataFrame, lake: Lake, every: str | None = None) -> St
 
 def known_arrivals(spark: SparkSession, lake: Lake) -> DataFrame:
     """Every arrival so far, with the earliest look that listed it."""
-    return _earliest(_sightings(spark, lake).read(), "first_seen_at", "first_seen_at")
+    return _earliest(_sightings(spark, lake).read_history(), "first_seen_at", "first_seen_at")
 
 
 def announced_arrivals(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -24,7 +24,7 @@ def relay(
     """Queue each readable record of the user topic once in the outbox, for one recipient."""
 
     def queue(batch: DataFrame) -> None:
-        enqueue(batch.distinct(), lake, recipient, F.lit(1))
+        enqueue(batch, lake, recipient, F.lit(1))
 
     texts = delivery.readable_texts(records, lake.topics.user).drop("sent_at")
     return for_each_batch(texts, queue, lake, f"relay-{quote(recipient, safe='')}", every)
@@ -34,7 +34,7 @@ def event_archive(spark: SparkSession, lake: Lake) -> Ledger:
     """Every record once, decoded and classified."""
     schema = """topic string, partition_no bigint, record_offset bigint, sent_at timestamp,
         text string, code string, file_name string"""
-    return Ledger(spark, lake.state_folder("event_archive"), schema)
+    return Ledger(spark, lake.state_folder("event_archive"), schema, sort_by=["sent_at"])
 
 
 def archive_events(
@@ -44,8 +44,7 @@ def archive_events(
 
     def append(batch: DataFrame) -> None:
         archive = event_archive(batch.sparkSession, lake)
-        fresh = archive.unseen(batch, RECORD, rising=["sent_at"])
-        archive.add(fresh.distinct())
+        archive.add(archive.unseen(batch, RECORD, rising=["sent_at"]))
 
     classified = events.classify(records.where(F.col("topic").isin(*topics)))
     return for_each_batch(classified, append, lake, "archive_events", every)

@@ -47,7 +47,8 @@ def serve_validations(requests: DataFrame, lake: Lake, every: str | None = None)
         spark = batch.sparkSession
         validate_requests(batch, lake)
         table = path_verdicts(spark, lake)
-        verdicts = state.request_verdicts(spark, lake).read().dropna(subset=["path_to_file"])
+        verdicts = state.request_verdicts(spark, lake).read_history()
+        verdicts = verdicts.dropna(subset=["path_to_file"])
         if not table.is_empty():
             verdicts = matching(verdicts, batch, ["path_to_file"], salt_of("request_id"))
         table.upsert(_verdict_per_path(verdicts))

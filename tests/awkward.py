@@ -13,6 +13,9 @@ from tests.files import HEADER, at
 
 MARK = "\N{BYTE ORDER MARK}"
 
+# It fits a file name with ".csv", but not with ".parquet".
+LONG_NAME = "п" * 125
+
 CONTENTS = {
     "plain": [HEADER, "1;2", "1;2", "3;12,5"],
     "shuffled": [HEADER, "3;12,5", "1;2", "1;2"],
@@ -36,6 +39,8 @@ CONTENTS = {
     "tabs": ["Time\tVпр\tx,y", "1\t\t3", "\t\t", '"a\tb"\t2'],
     "commas_clash": ["Time,Vпр,a b,a_b", "1,2,3,4"],
     "misspelt": ['TIME;" Vпр ()";(vпр)', "1;2;3"],
+    "repairable": ["H (m);(v ПР);;TIME;x;X", "1;2;3;4", "", "H (m);(v ПР)", ";"],
+    "repaired_clash": ["time;Vпр;a b;a_b", "1;2"],
     "look_alike": ["Time;Vnp", "1;2"],
     "code_page": ["Time;V\ufffd\ufffd", "1;2"],
     "spliced": [
@@ -59,6 +64,7 @@ _UPLOADS = [
     ("50%20 #1 [a]{b,c}+?=*\\:.csv", "quoted"),
     ("007.csv", "plain"),
     ("%~x.csv", "plain"),
+    (f"{LONG_NAME}.csv", "plain"),
     ("old.csv", "look_alike"),
     ("leftover.csv", "look_alike"),
     ("stored.csv", "plain"),
@@ -73,6 +79,7 @@ _RAW_FILES = [
     *((name, "plain") for name in ("_hidden.csv", ".csv", "007.csv", "a_b.csv", "x..csv")),
     ("50%20_#1_[a]{b,c}+?=*\\:.csv", "quoted"),
     ("_commas.csv", "commas"),
+    (f"{LONG_NAME}.csv", "repairable"),
 ]
 _TEXTS = [
     "x y.csv: renamed to {}",
@@ -111,6 +118,7 @@ def _files() -> dict[str, list[tuple]]:
         for file_id, (_, content) in numbered
         for place, line in enumerate(CONTENTS[content])
     ]
+    inbox[-1] = (*inbox[-1][:3], at(40, hours=72))
     raw[0] = (raw[0][0], inbox[0][0], at())
     return {"inbox_files": inbox, "raw_files": raw, "file_lines": lines[::-1]}
 
@@ -132,7 +140,12 @@ def _curated_rows() -> list[tuple]:
     ]
     slow, fast = [("Time", "1"), ("Vпр", "2")], [("Time", "3"), ("Vпр", "12,5")]
     odd_names = ["007", "_hidden", "", "a/b", "..", "%~x", "a+b %20#[c]:", "plain.parquet"]
+    odd_names += [LONG_NAME, LONG_NAME * 9]
+    whole = ["+1", " -007 ", "9" * 18, "1e999", "x"]
+    real = ["1,2E+02", "3e5", "9" * 19, ".5", None]
+    moments = [*(time for time, _ in readings[1:5]), " 9999-12-31 23:59:59.999 "]
     return [
+        *(("typed", list(zip(["n", "N (x)", "t"], row))) for row in zip(whole, real, moments)),
         *(("stored", [("Vпр", speed), ("Time", time), ("Ny", None)]) for time, speed in readings),
         *((name, [("TIME", name), ("note", ""), ("a.b", None)]) for name in odd_names),
         *[("apart", [("x", None)])] * 2,

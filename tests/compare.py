@@ -25,8 +25,8 @@ def _comparable(table: pa.Table) -> pa.Table:
         (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
         for field in table.schema
     ]
-    exact = [(name, "ascending") for name, kind in fields if not pa.types.is_floating(kind)]
-    return table.cast(pa.schema(fields)).sort_by(exact)
+    exact_first = sorted(fields, key=lambda field: pa.types.is_floating(field[1]))
+    return table.cast(pa.schema(fields)).sort_by([(name, "ascending") for name, _ in exact_first])
 
 
 def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from lakequay import Lake
+from lakequay.sources import storage
 
 HEADER = "Time;Vпр"
 
@@ -31,6 +32,12 @@ def recording(*speeds: object) -> str:
     return "".join([f"{HEADER}\n", *(f"t;{speed}\n" for speed in speeds)])
 
 
+def remove_originals(receipts: DataFrame) -> None:
+    """What the owner of an inbox does with the uploads that are released."""
+    for (uri,) in receipts.select("uri").collect():
+        Path(storage.locate(uri)[1]).unlink(missing_ok=True)
+
+
 def raw_zone(lake: Lake) -> dict[str, bytes]:
     found = Path(lake.raw_folder).glob("*")
     return {path.name: path.read_bytes() for path in found if path.is_file()}

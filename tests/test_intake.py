@@ -10,21 +10,19 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from lakequay.plans import intake, landing, state
-from lakequay.sources import listing, raw_copies, storage
+from lakequay.plans import backfill, intake, landing, state
+from lakequay.session import freeze
+from lakequay.sources import datasets, listing, raw_copies, storage
 from lakequay.sources.message_log import MessageLog
-from tests.files import HEADER, put, raw_zone, recording, rows, speeds
+from lakequay.sources.snapshot import SCHEMAS
+from tests.awkward import LONG_NAME
+from tests.files import HEADER, at, put, raw_zone, recording, remove_originals, rows, speeds
 
 
 def published(spark, lake) -> list[str]:
     return [text for (text,) in rows(MessageLog(spark, lake).read(), "text")]
 
 
-def remove_originals(receipts) -> None:
-    for (uri,) in receipts.select("uri").collect():
-        Path(storage.locate(uri)[1]).unlink(missing_ok=True)
-
-
 def test_landing_copies_bytes_unchanged_and_takes_each_upload_once(spark, inbox, lake):
     odd_bytes = b"\xef\xbb\xbf\r\n\xff\x00 no line end"
     put(inbox.folder, " a  b .csv", odd_bytes, minute=2)
@@ -57,23 +55,33 @@ def test_a_file_is_copied_in_parallel_blocks_whose_order_counts(spark, inbox, la
     contents = {"a.csv": b"11112222" * 9, "b.csv": b"22221111" * 9, "c.csv": b"11112222" * 9}
     for name, content in contents.items():
         put(inbox.folder, name, content)
-    copies = raw_copies.stage_copies(listing.list_uploads(spark, inbox), lake.raw_folder, 4)
+    copies = freeze(raw_copies.stage_copies(listing.list_uploads(spark, inbox), lake.raw_folder, 4))
     raw_copies.promote_copies(copies.withColumn("raw_name", F.col("path")), lake.raw_folder)
     assert raw_zone(lake) == contents
     checksums = dict(rows(copies, "path", "checksum"))
     assert checksums["a.csv"] == checksums["c.csv"] != checksums["b.csv"]
 
 
-def test_storage_with_one_writer_per_file_gives_the_same_copies(spark, inbox, lake, monkeypatch):
+def test_storage_with_one_writer_per_file_gives_the_same_copies(
+    spark, inbox, lake, tmp_path, monkeypatch
+):
+    def noting_readers(uri, open_file=storage.open_file):
+        if "/new/" in uri:
+            (tmp_path / f"reader-{TaskContext.get().taskAttemptId()}").touch()
+        return open_file(uri)
+
     def copies():
-        return raw_copies.stage_copies(listing.list_uploads(spark, inbox), lake.raw_folder, 4)
+        uploads = listing.list_uploads(spark, inbox)
+        return freeze(raw_copies.stage_copies(uploads, lake.raw_folder, 4))
 
     content = put(inbox.folder, "a.csv", recording(*range(30))).read_bytes()
-    in_parallel = rows(copies(), "checksum", "error")
+    in_parallel = rows(copies(), "checksum", "row_count", "error")
     monkeypatch.setattr(storage, "is_mounted", lambda uri: False)
+    monkeypatch.setattr(storage, "open_file", noting_readers)
     streamed = copies()
+    assert len(list(tmp_path.glob("reader-*"))) > 4
     raw_copies.promote_copies(streamed.withColumn("raw_name", F.col("path")), lake.raw_folder)
-    assert rows(streamed, "checksum", "error") == in_parallel
+    assert rows(streamed, "checksum", "row_count", "error") == in_parallel
     assert raw_zone(lake) == {"a.csv": content}
 
 
@@ -249,3 +257,50 @@ def test_an_earlier_version_that_is_put_back_is_landed_again(spark, inbox, lake)
         assert raw_zone(lake) == {"a.csv": content}
     assert landing.land_inbox(spark, inbox, lake).isEmpty()
     assert len(set(rows(MessageLog(spark, lake).read(), "message_id"))) == 3
+
+
+def test_datasets_with_long_or_escaped_names_are_known_again(spark, inbox, lake):
+    stems = ["%~x", LONG_NAME]
+    for minute, outcome in enumerate(["converted", "converted_overwrite"]):
+        for stem in stems:
+            put(inbox.folder, f"{stem}.csv", recording(minute), minute)
+        assert rows(intake.ingest_inbox(spark, inbox, lake), "outcome") == [(outcome,)] * 2
+    stored = datasets.read_columns(spark, lake.curated_folder, ["Vпр"])
+    assert rows(stored) == [(stem, "1") for stem in stems]
+    assert backfill.backfill_raw_zone(spark, lake).isEmpty()
+
+
+def test_a_name_in_another_code_page_is_landed_or_recorded(spark, inbox, lake):
+    for stem in ("пол", "п" * 100):
+        put(inbox.folder, os.fsdecode(f"{stem}.csv".encode("cp1251")), recording(1))
+    taken = intake.ingest_inbox(spark, inbox, lake, remove_originals)
+    assert rows(taken, "raw_name", "outcome") == [("%EF%EE%EB.csv", "converted")]
+    assert rows(state.failed_copies(spark, lake).read(), "error") == [(raw_copies.UNUSABLE_NAME,)]
+    assert len(os.listdir(inbox.folder)) == 1
+
+
+def test_an_announced_name_that_no_folder_can_hold_is_recorded(spark, inbox, lake):
+    put(inbox.folder, "a.csv", recording(1))
+    paths = ["a.csv", "a\0.csv", f"{'x' * 300}.csv"]
+    arrivals = [(number, path, at(), at()) for number, path in enumerate(paths)]
+    uploads = listing.find_uploads(spark.createDataFrame(arrivals, SCHEMAS["inbox_files"]), inbox)
+    assert rows(intake.ingest_uploads(uploads, lake), "raw_name") == [("a.csv",)]
+    failed = rows(state.failed_copies(spark, lake).read(), "path", "error")
+    assert failed == [(path, raw_copies.UNUSABLE_NAME) for path in paths[1:]]
+
+
+def test_a_file_that_keeps_failing_holds_back_no_other(spark, inbox, lake, monkeypatch):
+    def unreadable(uri, open_file=storage.open_file):
+        if uri.endswith("/oldest.csv"):
+            raise PermissionError(uri)
+        return open_file(uri)
+
+    def land() -> list[tuple]:
+        return rows(landing.land_inbox(spark, replace(inbox, files_per_run=1), lake), "raw_path")
+
+    for minute, stem in enumerate(["oldest", "b", "c", "d"]):
+        put(inbox.folder, f"{stem}.csv", recording(1), minute)
+    with monkeypatch.context() as patched:
+        patched.setattr(storage, "open_file", unreadable)
+        assert [land() for _ in range(3)] == [[], [("/lake/raw/b.csv",)], [("/lake/raw/c.csv",)]]
+    assert land() == [("/lake/raw/d.csv",), ("/lake/raw/oldest.csv",)]

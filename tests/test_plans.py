@@ -5,9 +5,13 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from lakequay.operators import profile
+from lakequay.operators.joins import BY_POSITION, lookup
 from lakequay.queries import inbox, messages, raw
-from lakequay.sources import csv_files, datasets, listing
+from lakequay.session import preferring
+from lakequay.sources import csv_files, datasets, listing, storage
 from lakequay.sources.snapshot import read_table
 from tests.files import put, recording
 
@@ -32,18 +36,47 @@ def test_reading_files_shuffles_their_names_but_no_content(spark, tmp_path, plan
     assert shuffled == {*files.columns, "part", "start", "stop"}
 
 
-def test_profiling_a_table_of_lines_shuffles_no_line(spark, awkward_dir, plan):
-    shuffled = shuffled_columns(plan(raw.file_profile(spark, awkward_dir)))
-    assert "file_id" in shuffled
-    assert not shuffled & {"line", "line_no"}
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_profiling_neither_sorts_nor_shuffles_all_lines(
+    spark, data_root, plan, monkeypatch, broadcast_limit
+):
+    counting, measure = [], profile.freeze_and_measure
+
+    def explained(rows, *aggregates):
+        counting.append(plan(rows))
+        return measure(rows, *aggregates)
+
+    monkeypatch.setattr(profile, "freeze_and_measure", explained)
+    with preferring(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        fetching = plan(raw.file_profile(spark, str(data_root / "sf0.01")))
+    shuffled = shuffled_columns(counting[0])
+    assert "file_id" in shuffled and not shuffled & {"line", "line_no"}
+    assert "SortAggregate" not in counting[0] + fetching
+    assert re.search(r"LessThanOrEqual\(line_no,\d\d?\)", fetching)
+
+
+def test_a_key_of_equal_rows_is_joined_in_many_tasks(spark, as_if_large):
+    rows, table = spark.range(100_000).selectExpr("1 AS key"), spark.sql("SELECT 1 AS key")
+    joined = lookup(rows, table, ["key"], BY_POSITION, "inner")
+    counts = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(counts) == 100_000 and max(counts) < 30_000
+
+
+def test_file_tasks_follow_the_bytes_not_the_shuffle_setting(spark, plan):
+    sizes = "if(id = 0, 10000000000000L, 1000000000L) AS byte_count"
+    hundred_terabytes = storage.file_parts(spark.range(90_001).selectExpr("id", sizes))
+    spread = plan(storage.spread_parts(hundred_terabytes, "id"))
+    tasks = re.search(r"(\d+)\), REPARTITION_BY_NUM", spread)[1]
+    per_task = hundred_terabytes.groupBy(F.expr(f"pmod(hash(id) + bigint(part), {tasks})"))
+    assert per_task.agg(F.expr("sum(stop - start) AS size")).where("size > 1 << 30").isEmpty()
 
 
 def test_the_content_of_one_named_file_is_not_taken_for_small(spark, tmp_path, plan):
     files = listing.list_csv_files(spark, str(put(tmp_path, "a.csv", recording(1))))
     large = spark.range(10**9).selectExpr("string(id) AS name")
-    readers = (csv_files.read_lines, datasets.read_datasets, lambda f: csv_files.read_rows(f, ";"))
-    for read in readers:
-        assert "Broadcast" not in plan(large.join(read(files), "name"))
+    stored = datasets.read_datasets(files.withColumn("uri", F.lit(f"file://{tmp_path}")))
+    for content in (csv_files.read_lines(files), csv_files.read_rows(files, ";"), stored):
+        assert "Broadcast" not in plan(large.join(content, "name"))
 
 
 def test_delivery_health_reads_one_topic_and_no_message_text(spark, awkward_dir, plan):

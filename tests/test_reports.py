@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from lakequay.plans.reports import dataset_reports, send_reports
+import pytest
+
+from lakequay.plans import state
+from lakequay.plans.reports import dataset_reports, ingest_and_report, send_reports
 from lakequay.queries import curated
 from lakequay.queries.expected import expected_sql
 from lakequay.sources.message_log import MessageLog
 from lakequay.sources.snapshot import SCHEMAS
 from tests.compare import assert_same_rows, run_sql
-from tests.files import rows
+from tests.files import put, recording, rows
 
 FLIGHT = [
     ("flight", [("Time", "2024-02-05 13:45:10.250"), ("Vпр", "100,5"), ("Note", None)]),
@@ -46,3 +49,22 @@ def test_a_report_is_sent_again_only_when_it_has_changed(spark, lake):
         assert send_reports(curated_rows(spark, given), lake, "{dataset}: {row_count}").count() == 2
     sent = rows(MessageLog(spark, lake).read(), "topic", "text")
     assert sent == [("user", "flight: 2"), ("user", "flight: 3"), ("user", "notes: 1")]
+
+
+def test_an_intake_reports_once_on_just_what_it_wrote_despite_a_stop(
+    spark, inbox, lake, monkeypatch
+):
+    def stop(*_):
+        raise InterruptedError
+
+    put(lake.curated_folder, "untouched.parquet/part-0", "made up, and unreadable as Parquet")
+    put(inbox.folder, "a.csv", recording(1, "2,5", ""))
+    put(inbox.folder, "rejected.csv", "")
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr("lakequay.plans.reports.enqueue", stop)
+        ingest_and_report(spark, inbox, lake, "crew")
+    sent = ingest_and_report(spark, inbox, lake, "crew")
+    assert rows(sent, "dataset", "row_count", "fill_rate", "max_speed") == [("a", 3, 5 / 6, 2.5)]
+    assert ingest_and_report(spark, inbox, lake, "crew").isEmpty()
+    queued = rows(state.outbox(spark, lake).read(), "recipient", "text")
+    assert queued == rows(sent, "recipient", "report_text")

@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import PythonException
 
 from lakequay import CsvRules
-from lakequay.operators import notices
+from lakequay.operators import delivery, notices
 from lakequay.plans import conversion, state, validation
+from lakequay.sources import storage
 from lakequay.sources.message_log import MessageLog
 from lakequay.sources.snapshot import SCHEMAS
 from tests.files import HEADER, at, dataset, put, recording, rows, speeds
@@ -130,3 +131,46 @@ def test_a_source_replaced_during_a_stop_is_converted_as_it_is(spark, lake, stop
     assert rows(conversion.convert_requests(requests, lake)) == [(1, "converted", 1, True)]
     assert speeds(lake.curated_folder) == {"a": ["3"]}
     assert MessageLog(spark, lake).read().count() == 1
+
+
+def test_without_an_output_folder_nothing_outside_the_zone_is_replaced(spark, lake):
+    unrelated = put(lake.storage, "other/sales.parquet/part-0", "not ours")
+    targets = ["/other/sales.parquet", "/lake/curated/../../other/sales.parquet"]
+    for target in targets:
+        served = conversion.convert_path(spark, "/lake/raw/good.csv", target, lake)
+        assert rows(served, "outcome") == [("converted",)]
+    assert unrelated.read_text() == "not ours"
+    stored = rows(conversion.converted_targets(spark, lake), "path_to_target_file", "row_count")
+    assert stored == [(target, 2) for target in sorted(targets)]
+
+
+def test_offsets_are_dense_across_tasks_publications_and_a_stop(
+    spark, lake, as_if_large, monkeypatch
+):
+    def publish(first: int) -> None:
+        verdicts = spark.range(first, first + 500, numPartitions=5).selectExpr(
+            "id AS request_id",
+            "id % 7 || '.csv' AS source_file",
+            "if(id % 5 = 0, 'missing_parameter', 'empty') AS status",
+            "'' AS missing_columns",
+        )
+        log.publish(notices.verdict_messages(verdicts, notices.VALIDATION_REQUEST, lake.topics))
+
+    def stopping(uri, text, write_text=storage.write_text):
+        if text:
+            raise InterruptedError
+        write_text(uri, text)
+
+    def positions(records, topic):
+        found = delivery.positions(records, state.delivery_log(spark, lake).read(), topic)
+        return found.selectExpr("sum(record_count)", "sum(missing_count)", "count(*)").first()
+
+    log = MessageLog(spark, lake, "validation")
+    publish(0)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(storage, "write_text", stopping)
+        publish(500)
+    publish(1000)
+    assert positions(log.read(), "user") == (1200, 0, 7)
+    assert positions(log.read(), "admin")[:2] == (300, 0)
+    assert positions(log.read().where("subject_id <> 701"), "user") == (1199, 1, 7)

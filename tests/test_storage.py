@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import os
+import shutil
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from lakequay import Inbox
 from lakequay.session import freeze, preferring, shared_folder
 from lakequay.sources import listing, storage
+from lakequay.sources.csv_blocks import LineCounter
 from lakequay.sources.ledger import KeyedTable, Ledger
 from tests.files import at, put, rows
 
@@ -28,10 +34,11 @@ def test_the_manifest_lists_pending_files_as_they_are_spelt(spark, inbox):
     ]
 
 
-def test_a_name_in_another_code_page_does_not_stop_the_listing(spark, inbox):
-    put(inbox.folder, os.fsdecode("полёт.csv".encode("cp1251")), "")
+def test_a_name_in_another_code_page_is_listed_with_its_bytes_spelt_out(spark, inbox):
+    put(inbox.folder, os.fsdecode("полёт.csv".encode("cp1251")), "12")
     put(inbox.folder, "полёт.csv", "")
-    assert rows(listing.file_manifest(spark, inbox), "path") == [("полёт.csv",)]
+    manifest = rows(listing.file_manifest(spark, inbox), "path", "byte_count")
+    assert manifest == [("%EF%EE%EB%B8%F2.csv", 2), ("полёт.csv", 0)]
 
 
 def test_a_numbered_inbox_holds_one_path_many_times(spark, inbox):
@@ -148,3 +155,28 @@ def test_a_keyed_table_reads_few_batches_however_many_upserts_it_had(spark, tmp_
         table.upsert(keys.selectExpr("id AS key", f"{version}L AS value"))
     assert rows(table.read()) == [(key, min(key, 19)) for key in range(21)]
     assert len(table.read().inputFiles()) < 8
+
+
+def test_a_long_history_is_read_from_few_files_and_outlasts_its_batches(spark, tmp_path):
+    ledger, file_counts = Ledger(spark, str(tmp_path), "id long"), []
+    for number in range(120):
+        folder = tmp_path / f"batch={ledger.next_batch()}"
+        folder.mkdir()
+        pq.write_table(pa.table({"id": [number]}), folder / "part-0.parquet")
+        file_counts.append(len(ledger.history().inputFiles()))
+    assert max(file_counts) < 20
+    assert rows(ledger.history()) == rows(ledger.read()) == [(number,) for number in range(120)]
+    shutil.rmtree(tmp_path / f"batch={ledger.batches()[0]}")
+    assert rows(ledger.unseen(spark.range(121), ["id"])) == [(120,)]
+
+
+@given(st.booleans(), st.lists(st.sampled_from([b"a", b" ", b"\n", b"\r"])), st.integers(1, 5))
+def test_lines_counted_in_arbitrary_parts_add_up(marked, pieces, part_bytes):
+    body = b"".join(pieces)
+    content, total = b"\xef\xbb\xbf" * marked + body, 0
+    for start in range(0, len(content), part_bytes):
+        counter = LineCounter(pa.BufferReader(content), start)
+        counter.add(start, content[start : start + 1])
+        counter.add(start + 1, content[start + 1 : start + part_bytes])
+        total += counter.count
+    assert total == sum(bool(line.strip()) for line in body.splitlines())
