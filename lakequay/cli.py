@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pkgutil
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
@@ -10,7 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lakequay.config import CsvRules, Inbox, Lake, Topics
-from lakequay.plans import backfill, conversion, intake, landing, reports, state, validation
+from lakequay.plans import (
+    backfill,
+    clearing,
+    compaction,
+    conversion,
+    intake,
+    landing,
+    repair,
+    reports,
+    state,
+    typed_copies,
+    validation,
+)
 from lakequay.plans.capture import take_snapshot
 from lakequay.plans.outbox import requeue_undelivered
 from lakequay.queries.catalogue import QUERIES
@@ -40,14 +53,22 @@ def _inbox(args: Namespace) -> Inbox:
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame | StreamingQuery:
     """Land, validate and convert the uploads in an inbox."""
+    inbox, lake, release = _inbox(args), _lake(args), args.release
     if args.every:
-        return inbox_streams.watch_inbox(spark, _inbox(args), _lake(args), every=args.every)
-    return intake.ingest_inbox(spark, _inbox(args), _lake(args))
+        return inbox_streams.watch_inbox(spark, inbox, lake, release, args.every, args.report_to)
+    if args.report_to:
+        return reports.ingest_and_report(spark, inbox, lake, args.report_to, release)
+    return intake.ingest_inbox(spark, inbox, lake, release)
 
 
 def _land(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy the uploads in an inbox to the raw zone, and request their validation."""
-    return landing.land_inbox(spark, _inbox(args), _lake(args))
+    return landing.land_inbox(spark, _inbox(args), _lake(args), args.release)
+
+
+def _empty_inbox(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Release the originals whose bytes the raw zone holds; without --release, only list them."""
+    return clearing.empty_inbox(spark, _inbox(args), _lake(args), args.release)
 
 
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -55,6 +76,11 @@ def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     return validation.validate_paths(spark, args.paths, _lake(args))
 
 
+def _request_conversion(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Convert one raw file without validating it, and tell the user."""
+    return conversion.convert_path(spark, args.source, args.target, _lake(args))
+
+
 def _serve_validations(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Answer the validation requests that landing has handed on."""
     requests = state.validation_requests(spark, _lake(args)).stream()
@@ -87,6 +113,23 @@ def _recover(spark: SparkSession, args: Namespace) -> DataFrame:
     return conversion.recover_other_separators(spark, _lake(args))
 
 
+def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Convert the rejected raw files that only misspell a required column."""
+    return repair.repair_headers(spark, _lake(args))
+
+
+def _type(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write a typed copy of each curated dataset, and list the values that were set aside."""
+    stored = datasets.list_datasets(spark, _lake(args).curated_folder)
+    return typed_copies.write_typed_copies(datasets.read_datasets(stored), args.target)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge all curated datasets into one table that is stored by day, and count its rows."""
+    merged = compaction.compact_datasets(spark, _lake(args).curated_folder, args.target)
+    return merged.groupBy("recording_day").count()
+
+
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Send the user a report on each curated dataset that has changed."""
     stored = datasets.list_datasets(spark, _lake(args).curated_folder)
@@ -167,6 +210,15 @@ def _inbox_options(parser: ArgumentParser) -> None:
     parser.add_argument("--quiet-seconds", type=float, default=0, help="leave newer files to grow")
 
 
+def _release_options(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--release",
+        type=pkgutil.resolve_name,
+        metavar="MODULE:FUNCTION",
+        help="your function that removes the originals which are safely copied",
+    )
+
+
 def _stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 seconds'")
 
@@ -188,10 +240,16 @@ def _parser() -> ArgumentParser:
             add_options(added)
         return added
 
-    command("ingest", _ingest, _inbox_options, _lake_options, _stream_options)
-    command("land", _land, _inbox_options, _lake_options)
+    owned_inbox = _inbox_options, _release_options, _lake_options
+    ingest = command("ingest", _ingest, *owned_inbox, _stream_options)
+    ingest.add_argument("--report-to", metavar="CHAT", help="report on each dataset written")
+    command("land", _land, *owned_inbox)
+    command("empty-inbox", _empty_inbox, *owned_inbox)
     validate = command("validate", _validate, _lake_options)
     validate.add_argument("paths", nargs="+", metavar="path", help="such as /lake/raw/a.csv")
+    request = command("request-conversion", _request_conversion, _lake_options)
+    request.add_argument("source", help="such as /lake/raw/a.csv")
+    request.add_argument("target", nargs="?", help="by default the dataset of that name")
     command("serve-validations", _serve_validations, _lake_options, _stream_options)
     command("serve-conversions", _serve_conversions, _lake_options, _stream_options)
     command("check", _check, _source_options)
@@ -199,6 +257,9 @@ def _parser() -> ArgumentParser:
     convert.add_argument("target", help="dataset, or the folder for several")
     command("backfill", _backfill, _lake_options)
     command("recover", _recover, _lake_options)
+    command("repair", _repair, _lake_options)
+    command("type", _type, _lake_options).add_argument("target", help="folder for the copies")
+    command("compact", _compact, _lake_options).add_argument("target", help="the merged table")
     command("report", _report, _lake_options)
     for sender in (
         command("relay", _relay, _lake_options, _consumer_options),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakequay.operators import curated
+from lakequay.plans import typed_copies
 from lakequay.plans.reports import send_reports
 from lakequay.queries.inputs import scratch_lake
 from lakequay.sources import datasets
@@ -43,3 +44,10 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def prescribed_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in the report form for each dataset, store the reports and send them to the user."""
     return send_reports(read_table(spark, data_dir, "curated_rows"), scratch_lake(spark))
+
+
+def typed_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a typed copy of each dataset, and read back every value, the junk ones too."""
+    folder = scratch_lake(spark).curated_folder
+    typed_copies.write_typed_copies(read_table(spark, data_dir, "curated_rows"), folder)
+    return typed_copies.stored_values(spark, folder)

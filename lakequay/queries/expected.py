@@ -13,7 +13,12 @@ def with_terms(statement: str) -> str:
     return f"WITH\n{terms}SELECT * FROM (\n{statement}\n)"
 
 
-def expected_sql(query: Callable) -> str:
+def own_sql(query: Callable) -> str:
     """The statement in the ``.sql`` file that lies beside ``query`` and bears its name."""
     own = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    return with_terms(own.read_text(encoding="utf-8"))
+    return own.read_text(encoding="utf-8")
+
+
+def expected_sql(query: Callable) -> str:
+    """The :func:`own_sql` of a query that reads a snapshot, with the terms in scope."""
+    return with_terms(own_sql(query))

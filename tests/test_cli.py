@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from lakequay.cli import main
 from lakequay.plans import state
 from lakequay.queries.catalogue import QUERIES
+from lakequay.sources.message_log import MessageLog
 from lakequay.streaming.messages import file_statuses
 from tests.files import put, recording, rows, speeds
 
+RELEASE = ["--release", "tests.files:remove_originals"]
+
 
 def test_check_fails_if_any_file_does(spark, tmp_path, capsys):
     good = put(tmp_path, "good.csv", recording(1))
@@ -63,3 +68,33 @@ def test_the_help_describes_every_query(capsys):
         main(["query", "--help"])
     shown = capsys.readouterr().out
     assert all(query.__doc__ in shown for query in QUERIES.values())
+
+
+def test_the_owner_empties_the_inbox_and_a_report_is_relayed_once(spark, inbox, lake):
+    put(inbox.folder, "a.csv", recording(1))
+    for command in (["ingest", inbox.folder, *RELEASE, "--report-to", "crew"], ["relay", "crew"]):
+        assert main([*command, "--storage", lake.storage], spark) == 0
+    assert os.listdir(inbox.folder) == []
+    assert state.outbox(spark, lake).read().count() == 4
+    put(inbox.folder, "a.csv", recording(1))
+    for release, left in (([], ["a.csv"]), (RELEASE, [])):
+        assert main(["empty-inbox", inbox.folder, *release, "--storage", lake.storage], spark) == 0
+        assert os.listdir(inbox.folder) == left
+
+
+def test_a_conversion_asked_for_by_hand_tells_the_user(spark, lake):
+    put(lake.raw_folder, "a.csv", recording(1))
+    for _ in range(2):
+        main(["request-conversion", "/lake/raw/a.csv", "--storage", lake.storage], spark)
+    assert rows(MessageLog(spark, lake).read(), "record_offset", "text") == [
+        (0, "a.csv: written to a.parquet"),
+        (1, "a.csv: replaced a.parquet"),
+    ]
+
+
+def test_a_misspelt_file_is_repaired_typed_and_compacted(spark, lake, tmp_path):
+    put(lake.raw_folder, "a.csv", "TIME;Vпр\n2024-02-05 13:45:10.250;1,5\n")
+    for command in (["repair"], ["type", f"{tmp_path}/typed"], ["compact", f"{tmp_path}/days"]):
+        assert main([*command, "--storage", lake.storage], spark) == 0
+    assert speeds(tmp_path / "typed") == {"a": [1.5]}
+    assert (tmp_path / "days" / "recording_day=2024-02-05").is_dir()
