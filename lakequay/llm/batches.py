@@ -10,10 +10,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Spark and the worker each hold several copies of a batch, which by default has up to 64 MB.
+
+    Results are lazy, so the setting has to stay. One that the session has chosen itself is kept.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def _chunks(texts: pa.Array, max_bytes: int) -> list[slice]:
@@ -30,6 +42,12 @@ def chunked(
         yield from (batch[rows] for rows in _chunks(batch["text"], max_bytes))
 
 
+def map_texts(texts: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` over rows with a ``text``, in batches of a bounded number of bytes."""
+    _prefer_small_batches(texts.sparkSession)
+    return texts.mapInArrow(lambda batches: function(chunked(batches, BATCH_BYTES)), schema)
+
+
 def per_text(measure: Callable[..., dict], schema: str) -> Callable[..., Column]:
     """Make a column function of ``measure``, which maps texts to the fields of a struct.
 
@@ -43,6 +61,7 @@ def per_text(measure: Callable[..., dict], schema: str) -> Callable[..., Column]
         ]
         return pa.concat_arrays([pa.record_batch(part).to_struct_array() for part in parts])
 
+    _prefer_small_batches(SparkSession.active())
     # Results are repeatable; the mark keeps Spark from running the function again for a filter.
     return F.arrow_udf(apply, f"struct<{schema}>").asNondeterministic()
 

@@ -43,7 +43,6 @@ _MAX_FREQUENT_PREFIXES = 1 << 22
 _SUBTREES_PER_GROUP = 8
 _GROUPS_PER_TASK = 8
 _COUNT_STEPS = 128
-_CHUNK_BYTES = 4 << 20
 _ROOT = 0
 _BLOCKS = pa.schema({"group": pa.int64(), "stretches": pa.binary(), "words": pa.binary()})
 _RESULT_SCHEMA = (
@@ -64,7 +63,7 @@ class _Windows:
 
     @classmethod
     def read(cls, batches: Iterator[pa.RecordBatch], width: int) -> Iterator[_Windows]:
-        for chunk in vectors.chunked(batches, _CHUNK_BYTES):
+        for chunk in batches:
             words = vectors.split_words(chunk["text"])
             starts = vectors.ranges(words.bounds[:-1], np.maximum(words.counts - width + 1, 0))
             if len(starts):
@@ -125,8 +124,7 @@ def frequent_prefixes(texts: DataFrame, width: int, limit: int) -> tuple[np.ndar
             yield pa.record_batch({"prefix": prefixes[counts > 0], "count": counts[counts > 0]})
 
     frequent = (
-        texts.select("text")
-        .mapInArrow(count, "prefix bigint, count bigint")
+        vectors.map_texts(texts.select("text"), count, "prefix bigint, count bigint")
         .groupBy("prefix")
         .agg(F.sum("count").alias("count"))
         .where((F.col("count") > limit) | (F.col("prefix") == _ROOT))
@@ -225,7 +223,7 @@ def repeated_stretches(
             yield pa.record_batch({**spans, "stop": repeats["start"] + repeats["length"]})
 
     return (
-        texts.mapInArrow(deal, "group bigint, stretches binary, words binary")
+        vectors.map_texts(texts, deal, "group bigint, stretches binary, words binary")
         .repartition(max(group_count // _GROUPS_PER_TASK, task_count(spark)), "group")
         .groupBy("group")
         .applyInArrow(search, f"{IDENTITY_SCHEMA}, start int, stop int")

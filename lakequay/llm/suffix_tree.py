@@ -15,9 +15,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 
-from lakequay.llm.batches import bounds_of, run_starts, split_words, texts_from_bytes
+from lakequay.llm.batches import CHUNK_BYTES, bounds_of, run_starts, split_words, texts_from_bytes
 
 # ``length`` words from word ``start`` of a text on; the suffix begins ``lead`` words into them.
 STRETCH = np.dtype(
@@ -50,6 +51,17 @@ class Suffixes:
     stretches: np.ndarray
     words: bytes
 
+    def codes(self) -> np.ndarray:
+        """A number for each word, equal for equal words. Splitting in pieces needs less memory."""
+        pieces, start = [], 0
+        while start < len(self.words):
+            stop = self.words.index(b" ", min(start + CHUNK_BYTES, len(self.words) - 1))
+            piece = texts_from_bytes(self.words, [start, stop]).cast(pa.string())
+            pieces.append(split_words(piece).values)
+            start = stop + 1
+        encoded = pa.chunked_array(pieces).dictionary_encode()
+        return np.concatenate([piece.indices.to_numpy() for piece in encoded.chunks])
+
     def select(self, chosen: np.ndarray) -> Suffixes:
         spaces = np.flatnonzero(np.frombuffer(self.words, np.uint8) == ord(" "))
         bounds = np.append(0, spaces + 1)[bounds_of(self.stretches["length"])]
@@ -102,8 +114,7 @@ def find_repeats(
     stretches = suffixes.stretches
     if not len(stretches):
         return stretches, np.empty(0, bool)
-    words = split_words(texts_from_bytes(suffixes.words, [0, len(suffixes.words) - 1]))
-    codes, _ = words.encoded()
+    codes = suffixes.codes()
     docs, lead, bounds = stretches["doc"], stretches["lead"], bounds_of(stretches["length"])
     anchors = bounds[:-1] + lead
 
