@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from lakequay.session import freeze, preferring
 
-# A word runs up to ASCII white space; a plain word also ends at ASCII punctuation and capitals.
-WORD = r"[^\x20\x09-\x0D]+"
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word ends at ASCII white space; a plain word at any ASCII character but letters and digits.
+_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 
 # What findings are keyed by: the id, and a hash that tells different texts under one id apart.
 IDENTITY = ["doc", "version"]
@@ -62,18 +61,15 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def ascii_lower(value: Column) -> Column:
-    """Lower-case A to Z and nothing else. ``lower`` is much faster, but fits only ASCII text."""
-    translated = F.translate(value, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.octet_length(value) == F.length(value), F.lower(value)).otherwise(translated)
-
-
 def words(value: Column) -> Column:
-    return F.regexp_extract_all(value, F.lit(WORD), 0)
+    return F.array_remove(F.split(value, r"\s+"), "")
 
 
 def plain_words(value: Column) -> Column:
-    return F.regexp_extract_all(ascii_lower(value), F.lit(PLAIN_WORD), 0)
+    """The plain words, with A to Z and nothing else in lower case."""
+    replacements = string.ascii_lowercase + " " * len(_SEPARATORS)
+    spaced = F.translate(value, string.ascii_uppercase + _SEPARATORS, replacements)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def uniform(seed: int, *columns: Column | str) -> Column:

@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakequay.llm.documents import WORD, text, uniform, unused_name
+from lakequay.llm.documents import text, uniform, unused_name, words
 from lakequay.operators.joins import lookup, salt_of
 from lakequay.operators.sequence import in_sequence
 from lakequay.session import freeze
 
 
 def _size() -> Column:
-    return F.regexp_count(text(), F.lit(WORD)).cast("long")
+    return F.size(words(text())).cast("long")
 
 
 def _source_key() -> Column:
