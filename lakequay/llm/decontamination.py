@@ -16,6 +16,7 @@ from lakequay.llm.documents import (
     attach,
     bind,
     identity,
+    plain_word_count,
     plain_words,
     settle,
     text,
@@ -26,20 +27,22 @@ from lakequay.session import freeze
 
 SHINGLE_WORDS = 4
 
-# The same words as ``plain_words`` finds, without the cost of lower-casing.
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _PLACE = [*IDENTITY, "position"]
 
 
-def _runs(words: Column, width: Column, make) -> Column:
-    """``make(run)`` for each run of ``width`` words, in order."""
+def _shingles(words: Column, width: Column) -> Column:
+    """Each run of ``width`` words, of which there must be at least one."""
     firsts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    runs = F.transform(firsts, lambda first: make(F.slice(words, first, width)))
-    return F.when(F.size(words) >= width, runs)
+    return F.transform(firsts, lambda first: F.concat_ws(" ", F.slice(words, first, width)))
 
 
-def _shingles(words: Column, width: Column) -> Column:
-    return _runs(words, width, lambda run: F.concat_ws(" ", run))
+def _shingles_from_each_word(words: Column, width: int) -> Column:
+    """The same for a fixed width at half the cost; the last few are shorter."""
+
+    def shingle(word: Column, at: Column) -> Column:
+        return F.concat_ws(" ", word, *(F.get(words, at + ahead) for ahead in range(1, width)))
+
+    return F.transform(words, shingle)
 
 
 def item_windows(benchmark: DataFrame, window_words: int | None) -> DataFrame:
@@ -71,7 +74,7 @@ def _known_shingles(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Each place where a document has a shingle of the benchmark; all others can match nothing."""
     widths = [row.width for row in sets.select("width").distinct().collect()]
     worded = docs.select(*identity(), plain_words(text()).alias("words"))
-    per_width = [_shingles(F.col("words"), F.lit(width)) for width in widths or [1]]
+    per_width = [_shingles_from_each_word(F.col("words"), width) for width in widths or [1]]
     lists = worded.select(
         *IDENTITY, F.size("words").alias("n_words"), F.array(*per_width).alias("lists")
     )
@@ -169,7 +172,7 @@ def find_contamination(
     findings = hits.join(items, IDENTITY).withColumn("found", F.struct("positions", "items"))
 
     count, name = unused_name(docs, "n_words"), unused_name(docs, "found")
-    counted = docs.withColumn(count, F.regexp_count(text(), F.lit(_WORD_IN_ANY_CASE)))
+    counted = docs.withColumn(count, plain_word_count(text()))
     positions = F.coalesce(F.col(name)["positions"], F.array())
     result = F.struct(
         F.col(count).cast("long").alias("n_words"),

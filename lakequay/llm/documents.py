@@ -72,6 +72,12 @@ def plain_words(value: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
+def plain_word_count(value: Column) -> Column:
+    # Java looks listed characters up in a table, but would test ranges one by one.
+    listed = "".join(rf"\x{ord(separator):02x}" for separator in _SEPARATORS)
+    return F.size(F.array_remove(F.split(value, f"[{listed}]+"), ""))
+
+
 def uniform(seed: int, *columns: Column | str) -> Column:
     """A number in [0, 1) that depends only on the seed and the values, so retries agree."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(2**53)
