@@ -53,7 +53,8 @@ def settle(rows: DataFrame) -> DataFrame:
     """Freeze ``rows``, and free at once the disk that the shuffles leading to them took."""
     cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     with preferring(rows.sparkSession, cleanup):
-        return freeze(rows)
+        # Spark reads the setting when a frame is made, not when it is run.
+        return freeze(rows.select("*"))
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
