@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -41,10 +42,14 @@ GROUP_SUFFIXES = 160_000
 # At most 32 MB of prefixes are broadcast. Any further ones only make their groups larger.
 _MAX_FREQUENT_PREFIXES = 1 << 22
 _SUBTREES_PER_GROUP = 8
-_GROUPS_PER_TASK = 8
+_GROUPS_PER_TASK = 4
+# With more groups than this, a chunk has too few suffixes for each to compress well. The groups are
+# then built in several passes over the texts, so that the disk holds only a part of them at a time.
+_MAX_GROUPS_IN_ONE_PASS = 4000
+_PASSES = 3
 _COUNT_STEPS = 128
 _ROOT = 0
-_BLOCKS = pa.schema({"group": pa.int64(), "stretches": pa.binary(), "words": pa.binary()})
+_BLOCKS = pa.schema({"group": pa.int32(), "stretches": pa.binary(), "words": pa.binary()})
 _RESULT_SCHEMA = (
     "text string, n_words bigint, n_removed bigint, spans array<struct<start: int, stop: int>>"
 )
@@ -137,14 +142,24 @@ def frequent_prefixes(texts: DataFrame, width: int, limit: int) -> tuple[np.ndar
     return prefixes, int(table["count"].to_numpy().max(initial=0))
 
 
-def _by_group(keys: np.ndarray, group_count: int) -> Iterator[tuple[int, np.ndarray]]:
-    groups = (keys >> 16) % group_count
-    order = np.argsort(groups, kind="stable")
-    starts = vectors.run_starts(groups[order])
-    return zip(groups[order[starts]].tolist(), np.split(order, starts[1:]))
+@dataclass(frozen=True)
+class _Groups:
+    """The groups that one of several passes builds."""
+
+    count: int
+    pass_no: int
+    passes: int
 
+    def members(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each of these groups that some of the hashes fall into, and their positions."""
+        groups, passes = np.divmod((keys >> 16) % (self.count * self.passes), self.passes)
+        order = np.argsort(groups, kind="stable")
+        order = order[passes[order] == self.pass_no]
+        starts = vectors.run_starts(groups[order])
+        return zip(groups[order[starts]].tolist(), np.split(order, starts[1:]))
 
-def _deal(windows: _Windows, frequent: np.ndarray, group_count: int) -> Iterator[tuple]:
+
+def _deal(windows: _Windows, frequent: np.ndarray, groups: _Groups) -> Iterator[tuple]:
     """Blocks of suffixes by group. A block without words holds repeats that are already known."""
     spaced, byte_bounds = windows.words.spaced()
 
@@ -167,7 +182,8 @@ def _deal(windows: _Windows, frequent: np.ndarray, group_count: int) -> Iterator
     known, is_open = find_repeats(
         suffixes(single, windows.stretches(single, 1)), windows.width, ANCHOR_WORDS
     )
-    for group, members in _by_group(known["version"].astype(np.uint64), group_count):
+    by_document = vectors.scramble((known["doc"] ^ known["version"]).view(np.uint64))
+    for group, members in groups.members(by_document):
         yield group, pack_stretches(known[members]), None
     single = single[is_open]
     *_, whole_windows = windows.prefixes(windows.starts[single], windows.width)
@@ -176,7 +192,7 @@ def _deal(windows: _Windows, frequent: np.ndarray, group_count: int) -> Iterator
     counts = np.concatenate([np.delete(counts, crowded), np.ones_like(single)])
     keys = np.concatenate([np.delete(keys, crowded), whole_windows])
     stretches = windows.stretches(first, counts)
-    for group, members in _by_group(keys, group_count):
+    for group, members in groups.members(keys):
         yield group, *suffixes(first[members], stretches[members]).pack()
 
 
@@ -201,35 +217,46 @@ def _search(blocks: Iterator[pa.RecordBatch], width: int, capacity: int) -> Iter
         yield find_repeats(held[0], width, ANCHOR_WORDS)[0]
 
 
-def repeated_stretches(
-    docs: DataFrame, min_words: int, group_suffixes: int = GROUP_SUFFIXES
+def _one_pass(
+    texts: DataFrame, frequent: Broadcast, groups: _Groups, width: int, capacity: int
 ) -> DataFrame:
-    """Spans (doc, version, start, stop) that cover just the windows which a smaller id has too."""
-    if min_words < ANCHOR_WORDS:
-        raise ValueError(f"a repeat must have at least {ANCHOR_WORDS} words")
-    spark, texts = docs.sparkSession, identified_texts(docs)
-    prefixes, total = frequent_prefixes(texts, min_words, group_suffixes // _SUBTREES_PER_GROUP)
-    frequent = spark.sparkContext.broadcast(prefixes)
-    group_count = max(total // group_suffixes + 1, task_count(spark))
-
     def deal(batches):
-        for windows in _Windows.read(batches, min_words):
-            blocks = _deal(windows, frequent.value, group_count)
-            yield pa.record_batch([list(column) for column in zip(*blocks)], _BLOCKS)
+        for windows in _Windows.read(batches, width):
+            if blocks := list(_deal(windows, frequent.value, groups)):
+                yield pa.record_batch([list(column) for column in zip(*blocks)], _BLOCKS)
 
     def search(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for repeats in _search(blocks, min_words, group_suffixes):
+        for repeats in _search(blocks, width, capacity):
             spans = {name: repeats[name].copy() for name in (*IDENTITY, "start")}
             yield pa.record_batch({**spans, "stop": repeats["start"] + repeats["length"]})
 
-    return (
-        vectors.map_texts(texts, deal, "group bigint, stretches binary, words binary")
-        .repartition(max(group_count // _GROUPS_PER_TASK, task_count(spark)), "group")
+    tasks = max(groups.count // _GROUPS_PER_TASK, task_count(texts.sparkSession))
+    return settle(
+        vectors.map_texts(texts, deal, "group int, stretches binary, words binary")
+        .repartitionById(tasks, "group")
         .groupBy("group")
         .applyInArrow(search, f"{IDENTITY_SCHEMA}, start int, stop int")
     )
 
 
+def repeated_stretches(
+    docs: DataFrame, min_words: int, group_suffixes: int = GROUP_SUFFIXES
+) -> DataFrame:
+    """Spans (doc, version, start, stop) that cover just the windows which a smaller id has too."""
+    if min_words < ANCHOR_WORDS:
+        raise ValueError(f"a repeat must have at least {ANCHOR_WORDS} words")
+    spark, texts = docs.sparkSession, identified_texts(docs)
+    prefixes, total = frequent_prefixes(texts, min_words, group_suffixes // _SUBTREES_PER_GROUP)
+    frequent = spark.sparkContext.broadcast(prefixes)
+    passes = 1 if total <= _MAX_GROUPS_IN_ONE_PASS * group_suffixes else _PASSES
+    count = max(total // (passes * group_suffixes) + 1, task_count(spark))
+    found = (
+        _one_pass(texts, frequent, _Groups(count, pass_no, passes), min_words, group_suffixes)
+        for pass_no in range(passes)
+    )
+    return reduce(lambda some, more: some.union(more), found)
+
+
 def _cut(texts: pa.Array, spans: pa.ListArray) -> dict:
     """Unite the spans of each text, and take out their words and the white space after each."""
     data, byte_bounds = vectors.joined_bytes(texts), vectors.bounds_of(vectors.byte_lengths(texts))

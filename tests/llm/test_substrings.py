@@ -47,7 +47,8 @@ def test_a_passage_in_a_third_of_all_documents(spark, as_if_large):
     check(spark, rows, group_suffixes=64)
 
 
-def test_too_many_frequent_prefixes_lose_nothing(spark, monkeypatch):
+def test_the_limits_of_a_huge_corpus_lose_nothing(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "_MAX_GROUPS_IN_ONE_PASS", 1)
     monkeypatch.setattr(substrings, "_MAX_FREQUENT_PREFIXES", 3)
     check(spark, few_words("abcd"), 7, group_suffixes=16)
 
