@@ -13,7 +13,7 @@ from lakequay.llm.batches import per_text, ranges, split_words
 from lakequay.llm.components import connected_components
 from lakequay.llm.documents import IDENTITY, identity, settle, text, unused_name
 from lakequay.llm.gray_index import PAGE_SIZE, spanning_links
-from lakequay.operators.joins import lookup, salt_of
+from lakequay.operators.joins import BY_POSITION, lookup, salt_of
 from lakequay.session import freeze
 
 _SEED = 42
@@ -45,14 +45,20 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, page_size:
     signed = freeze(
         docs.select("doc_id", *identity(), measure(text())["bits"].alias("fingerprint"))
     )
-    distinct = freeze(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    copies = F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
+    distinct = freeze(signed.groupBy("fingerprint").agg(*copies))
     links = connected_components(spanning_links(distinct, max_distance, page_size))
-    root = F.coalesce("smaller", "fingerprint").alias("root")
-    rooted = distinct.join(links, F.col("fingerprint") == F.col("node"), "left")
-    rooted = freeze(rooted.select("fingerprint", "first_id", root))
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = lookup(rooted.drop("first_id"), names, ["root"], salt_of("fingerprint"))
-    return lookup(signed, named, ["fingerprint"], salt_of(*IDENTITY))
+
+    # Most documents are alone in their group, and need no row in the tables that are looked up.
+    roots = links.select("smaller", "smaller").distinct()
+    linked = distinct.join(links.union(roots).toDF("fingerprint", "root"), "fingerprint", "left")
+    root = F.coalesce("root", "fingerprint")
+    shared = freeze(linked.where("copies > 1 OR root IS NOT NULL").withColumn("root", root))
+    names = shared.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    named = lookup(shared.select("fingerprint", "root"), names, ["root"], salt_of("fingerprint"))
+    return lookup(signed, named, ["fingerprint"], BY_POSITION).withColumns(
+        {"root": root, "component_id": F.coalesce("component_id", "doc_id")}
+    )
 
 
 def near_duplicate_groups(
