@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakequay.llm import bloom
-from lakequay.llm.batches import chunked, hash_values, split_lines
+from lakequay.llm.batches import hash_values, map_texts, split_lines
 from lakequay.llm.documents import (
     IDENTITY,
     IDENTITY_SCHEMA,
@@ -28,7 +28,6 @@ from lakequay.operators.joins import lookup, salt_of
 
 MAX_BROADCAST_BYTES = 32 << 20
 
-_CHUNK_BYTES = 8 << 20
 _SUSPECTS_SCHEMA = f"{IDENTITY_SCHEMA}, line_no int, key string"
 _PROBES_SCHEMA = f"{IDENTITY_SCHEMA}, line_no int, cell bigint, bits bigint"
 
@@ -43,7 +42,7 @@ class _KeyedLines:
 
     @classmethod
     def read(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[_KeyedLines]:
-        for chunk in chunked(batches, _CHUNK_BYTES):
+        for chunk in batches:
             lines = split_lines(chunk["text"])
             yield cls(chunk, pc.ascii_lower(pc.ascii_trim_whitespace(lines.values)), lines.bounds)
 
@@ -71,7 +70,7 @@ def _probe_in_place(
             chosen = chosen[shared.value[cell] & bits == bits]
             yield lines.describe(chosen, key=lines.keys.take(chosen))
 
-    return texts.mapInArrow(suspects, _SUSPECTS_SCHEMA)
+    return map_texts(texts, suspects, _SUSPECTS_SCHEMA)
 
 
 def _probe_by_join(
@@ -90,11 +89,11 @@ def _probe_by_join(
             chosen = first + numbers.flatten().to_numpy()
             yield lines.describe(chosen, key=lines.keys.take(chosen))
 
-    asked = texts.mapInArrow(probes, _PROBES_SCHEMA)
+    asked = map_texts(texts, probes, _PROBES_SCHEMA)
     answered = lookup(asked, twice, ["cell"], salt_of(*IDENTITY), "inner")
     hits = answered.where("twice & bits = bits").groupBy(*IDENTITY)
     numbered = texts.join(hits.agg(F.collect_set("line_no").alias("line_nos")), IDENTITY)
-    return numbered.mapInArrow(suspects, _SUSPECTS_SCHEMA)
+    return map_texts(numbered, suspects, _SUSPECTS_SCHEMA)
 
 
 def suspected_repeats(
@@ -113,7 +112,7 @@ def suspected_repeats(
         for lines in _KeyedLines.read(batches):
             yield bloom.fill(lines.long_enough(min_chars)[1], cell_count)
 
-    twice = bloom.seen_twice(texts.select("text").mapInArrow(fill, bloom.CELLS_SCHEMA))
+    twice = bloom.seen_twice(map_texts(texts.select("text"), fill, bloom.CELLS_SCHEMA))
     fits = cell_count * bloom.CELL_BYTES <= max_broadcast_bytes
     return (_probe_in_place if fits else _probe_by_join)(texts, twice, cell_count, min_chars)
 
