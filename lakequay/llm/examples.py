@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakequay.llm.documents import IDENTITY, identified_texts, identity, text, uniform
@@ -11,7 +11,7 @@ from lakequay.session import freeze
 
 # A text that alone would take over this share of a label's bytes is not used as an example.
 _MAX_TEXT_SHARE = 0.25
-_OVERSAMPLING = 3
+_OVERSAMPLING = 2
 
 
 def text_sizes(docs: DataFrame, *columns: str) -> DataFrame:
@@ -35,12 +35,15 @@ def sample_examples(
     rates = usable.groupBy("label").agg(F.count("*").alias("count"), fitting.alias("fitting"))
     rates = rates.orderBy(F.desc("count"), "label").limit(max_labels)
 
-    # Thinning first leaves each label few enough rows to be numbered in one task.
+    # Thinning leaves a short list of ids and sizes, from which the exact choice is made.
     drawn = usable.withColumn("draw", uniform(0, *IDENTITY)).join(F.broadcast(rates), "label")
     thinned = drawn.where(F.col("draw") < _OVERSAMPLING * F.col("fitting"))
-    so_far = Window.partitionBy("label").orderBy("draw", *IDENTITY)
-    fits = (F.count("*").over(so_far) <= max_texts) & (F.sum("size").over(so_far) <= max_bytes)
-    chosen = thinned.withColumn("fits", fits).where("fits").select(*IDENTITY, "label", "draw")
+    ordered = thinned.orderBy(F.col("draw") / F.col("fitting"), *IDENTITY, "label")
+    listed = ordered.limit(_OVERSAMPLING * max_labels * max_texts).toArrow()
+    sizes = listed.to_pandas().groupby("label")["size"]
+    fits = (sizes.cumcount() < max_texts) & (sizes.cumsum() <= max_bytes)
+    chosen = listed.filter(pa.array(fits, pa.bool_())).select([*IDENTITY, "label", "draw"])
+    chosen = docs.sparkSession.createDataFrame(chosen)
 
     texts = identified_texts(docs).join(F.broadcast(chosen), IDENTITY)
     examples = texts.select("draw", "label", "text").distinct().toArrow()
