@@ -24,6 +24,11 @@ def text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def valid_text() -> Column:
+    """The text with U+FFFD for bytes that are not UTF-8, for steps that need to know letters."""
+    return F.make_valid_utf8(text())
+
+
 def identity() -> list[Column]:
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
     return [doc.alias("doc"), F.xxhash64(text()).alias("version")]

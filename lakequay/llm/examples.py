@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakequay.llm.documents import IDENTITY, identified_texts, identity, text, uniform
+from lakequay.llm.documents import IDENTITY, identified_texts, identity, text, uniform, valid_text
 from lakequay.session import freeze
 
 # A text that alone would take over this share of a label's bytes is not used as an example.
@@ -46,5 +46,5 @@ def sample_examples(
     chosen = docs.sparkSession.createDataFrame(chosen)
 
     texts = identified_texts(docs).join(F.broadcast(chosen), IDENTITY)
-    examples = texts.select("draw", "label", "text").distinct().toArrow()
+    examples = texts.select("draw", "label", valid_text().alias("text")).distinct().toArrow()
     return examples.sort_by([("draw", "ascending"), ("label", "ascending")]).drop_columns("draw")

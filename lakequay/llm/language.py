@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakequay.llm.batches import byte_lengths, letters_only, per_text, split_words
-from lakequay.llm.documents import text, unused_name
+from lakequay.llm.documents import unused_name, valid_text
 from lakequay.llm.examples import sample_examples, text_sizes
 
 UNDETERMINED = "und"
@@ -125,4 +125,4 @@ def identify_language(
     choice = F.col(name)
     is_clear = (choice["margin"] >= min_margin) & (choice["score"] > 0)
     result = choice.withField("accepted", F.when(is_clear, choice["best"]))
-    return docs.withColumn(name, classify(text())).withColumn(output, result).drop(name)
+    return docs.withColumn(name, classify(valid_text())).withColumn(output, result).drop(name)

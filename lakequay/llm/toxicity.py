@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakequay.llm import text_cnn
 from lakequay.llm.batches import per_text
-from lakequay.llm.documents import binary_labels, text, unused_name
+from lakequay.llm.documents import binary_labels, unused_name, valid_text
 from lakequay.llm.examples import sample_examples, text_sizes
 from lakequay.operators.joins import lookup, salt_of
 
@@ -37,7 +37,7 @@ def score_toxicity(docs: DataFrame, model: text_cnn.TextCnn, output: str = "toxi
     an empty table stays empty.
     """
     measure = per_text(lambda texts: {"score": model.probabilities(texts)}, "score double")
-    return docs.withColumn(output, measure(text())["score"])
+    return docs.withColumn(output, measure(valid_text())["score"])
 
 
 def calibrate(

@@ -7,6 +7,8 @@ import zlib
 from importlib.resources import files
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,7 +31,8 @@ def sample(data_root) -> str:
 @pytest.fixture
 def odd(tmp_path) -> str:
     rows = [row for row in dict(odd_rows()).items() if row[0] is not None]
-    return write_corpus(tmp_path, documents=rows, benchmark=[(9, PASSAGE), (10, "CC by"), (2, None)])
+    items = [(9, PASSAGE), (10, "CC by"), (2, None)]
+    return write_corpus(tmp_path, documents=rows, benchmark=items)
 
 
 @pytest.mark.parametrize("corpus", ["sample", "odd"])
@@ -101,3 +104,15 @@ def test_no_step_runs_python_or_a_cross_join(spark, sample, monkeypatch, capsys,
     monkeypatch.setattr(frame_type, "checkpoint", lambda rows: rows.explain() or checkpoint(rows))
     query(spark, sample).explain()
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
+
+
+def test_repeated_rows_null_ids_and_broken_bytes_stop_no_report(spark, tmp_path):
+    rows = [(*row, "aa", None) for row in odd_rows() if len(row[1] or "") < 10_000]
+    folder = write_corpus(tmp_path, documents=rows, labels=[(4, 1, 1), (4, 1, 1), (5, 0, 0)])
+    path = f"{folder}/documents.parquet"
+    docs = pq.read_table(path)
+    # Made-up damage: bytes that are not UTF-8.
+    broken = pa.array([text and text.encode() + b" \xff\xc3 x\xe2" for _, text, *_ in rows])
+    pq.write_table(docs.set_column(1, "text", broken.view(pa.string())), path)
+    for query in ALL:
+        assert {row.doc_id for row in query(spark, folder).collect()} == {row[0] for row in rows}

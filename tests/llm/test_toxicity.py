@@ -22,7 +22,7 @@ def insulting(seed: int, word_count: int) -> str:
 def model(spark):
     rows = [(n, (prose, insulting)[n % 3 == 0](n, 40)) for n in range(100, 400)]
     labels = [(n, int(n % 3 == 0)) for n, _ in rows]
-    labels += [(1, 1), (2, 0), (4, None), (5, 0), (5, 1), (7, 0), (8, 0), (8, 0), (None, 1), (99, 1)]
+    labels += [(1, 1), (2, 0), (4, None), (5, 0), (5, 1), (7, 0), (8, 0), (8, 0), (None, 1), (0, 1)]
     docs = with_clashing_columns(frame(spark, rows + odd_rows()))
     return toxicity.fit_toxicity(docs, frame(spark, labels, LABELS))
 
