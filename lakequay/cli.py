@@ -132,8 +132,7 @@ def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Send the user a report on each curated dataset that has changed."""
-    stored = datasets.list_datasets(spark, _lake(args).curated_folder)
-    return reports.send_reports(datasets.read_datasets(stored), _lake(args)).drop("report")
+    return reports.report_changes(spark, _lake(args)).drop("report")
 
 
 def _records(spark: SparkSession, args: Namespace, *topics: str) -> DataFrame:

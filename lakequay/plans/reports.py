@@ -73,6 +73,16 @@ def send_reports(rows: DataFrame, lake: Lake, form: str = REPORT_FORM) -> DataFr
     return reports
 
 
+def report_changes(spark: SparkSession, lake: Lake, form: str = REPORT_FORM) -> DataFrame:
+    """:func:`send_reports` for the datasets written since the last call; no other is read."""
+    seen = state.reported_versions(spark, lake)
+    stored = listing.zone_entries(spark, lake.curated_folder).dropna(subset=["dataset"])
+    changed = freeze(seen.unseen(stored.select(*seen.columns, "uri"), seen.columns))
+    sent = send_reports(datasets.read_datasets(changed.select("dataset", "uri")), lake, form)
+    seen.add(changed)
+    return sent
+
+
 def ingest_and_report(
     spark: SparkSession,
     inbox: Inbox,

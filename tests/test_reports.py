@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from lakequay.plans import state
-from lakequay.plans.reports import dataset_reports, ingest_and_report, send_reports
+from lakequay.plans.reports import dataset_reports, ingest_and_report, report_changes, send_reports
 from lakequay.queries import curated
 from lakequay.queries.expected import expected_sql
+from lakequay.sources.datasets import write_datasets
 from lakequay.sources.message_log import MessageLog
 from lakequay.sources.snapshot import SCHEMAS
 from tests.compare import assert_same_rows, run_sql
@@ -68,3 +69,9 @@ def test_an_intake_reports_once_on_just_what_it_wrote_despite_a_stop(
     assert ingest_and_report(spark, inbox, lake, "crew").isEmpty()
     queued = rows(state.outbox(spark, lake).read(), "recipient", "text")
     assert queued == rows(sent, "recipient", "report_text")
+
+
+def test_only_datasets_written_since_the_last_reports_are_read(spark, lake):
+    for given, read in [(FLIGHT + NOTES, ["flight", "notes"]), (FLIGHT[:1], ["flight"]), ([], [])]:
+        write_datasets(curated_rows(spark, given), lake.curated_folder)
+        assert rows(report_changes(spark, lake), "dataset") == list(zip(read))
