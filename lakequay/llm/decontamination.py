@@ -27,6 +27,7 @@ from lakequay.session import freeze
 
 SHINGLE_WORDS = 4
 
+_SIEVE_CELLS = 1 << 21
 _PLACE = [*IDENTITY, "position"]
 
 
@@ -70,6 +71,21 @@ def _window_sets(windows: DataFrame, shingle_words: int, containment: float) ->
     )
 
 
+def _sieve(shingles: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Drop most shingles that are not in the vocabulary, even one too large to broadcast.
+
+    What is broadcast is a Bloom filter, as a table of at most ``_SIEVE_CELLS`` rows.
+    """
+    hashed = F.xxhash64("shingle")
+    cell = F.pmod(hashed, _SIEVE_CELLS).alias("cell")
+    first, second = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 50))
+    bits = F.call_function("shiftleft", F.expr("1L"), first)
+    bits = bits.bitwiseOR(F.call_function("shiftleft", F.expr("1L"), second))
+    cells = vocabulary.groupBy(cell).agg(F.bit_or(bits).alias("set_bits"))
+    probed = shingles.select("*", cell).join(F.broadcast(cells), "cell")
+    return probed.where(F.col("set_bits").bitwiseAND(bits) == bits).select(shingles.columns)
+
+
 def _known_shingles(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Each place where a document has a shingle of the benchmark; all others can match nothing."""
     widths = [row.width for row in sets.select("width").distinct().collect()]
@@ -82,7 +98,8 @@ def _known_shingles(docs: DataFrame, sets: DataFrame) -> DataFrame:
         *IDENTITY, "n_words", F.posexplode_outer("list").alias("position", "shingle")
     )
     vocabulary = sets.select("shingle").distinct()
-    return lookup(shingles, vocabulary, ["shingle"], salt_of(*_PLACE), "left_semi").distinct()
+    likely = freeze(_sieve(shingles, vocabulary))
+    return lookup(likely, vocabulary, ["shingle"], salt_of(*_PLACE), "left_semi").distinct()
 
 
 def _prefixes(sets: DataFrame, known: DataFrame) -> DataFrame:
