@@ -48,6 +48,7 @@ _GROUPS_PER_TASK = 4
 _MAX_GROUPS_IN_ONE_PASS = 4000
 _PASSES = 3
 _COUNT_STEPS = 128
+_WINDOWS_AT_ONCE = 100_000
 _ROOT = 0
 _BLOCKS = pa.schema({"group": pa.int32(), "stretches": pa.binary(), "words": pa.binary()})
 _RESULT_SCHEMA = (
@@ -177,15 +178,17 @@ def _deal(windows: _Windows, frequent: np.ndarray, groups: _Groups) -> Iterator[
         crowded = crowded[nearest == keys[crowded]]
 
     # Where even the anchor's words are frequent, the prefix grows to the whole window. Copies of
-    # such a window are settled here, so that only the chunk's first goes to its group.
+    # such a window are settled here, a lot at a time, so that only the first goes to its group.
     single = vectors.ranges(first[crowded], counts[crowded])
-    known, is_open = find_repeats(
-        suffixes(single, windows.stretches(single, 1)), windows.width, ANCHOR_WORDS
-    )
-    by_document = vectors.scramble((known["doc"] ^ known["version"]).view(np.uint64))
-    for group, members in groups.members(by_document):
-        yield group, pack_stretches(known[members]), None
-    single = single[is_open]
+    unsettled = []
+    for lot in np.array_split(single, len(single) // _WINDOWS_AT_ONCE + 1):
+        copies = suffixes(lot, windows.stretches(lot, 1))
+        known, is_open = find_repeats(copies, windows.width, ANCHOR_WORDS)
+        by_document = vectors.scramble((known["doc"] ^ known["version"]).view(np.uint64))
+        for group, members in groups.members(by_document):
+            yield group, pack_stretches(known[members]), None
+        unsettled.append(lot[is_open])
+    single = np.concatenate(unsettled)
     *_, whole_windows = windows.prefixes(windows.starts[single], windows.width)
 
     first = np.concatenate([np.delete(first, crowded), single])

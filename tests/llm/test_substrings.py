@@ -42,7 +42,8 @@ def test_result_does_not_depend_on_the_groups(spark, width, vocabulary, group_su
     assert any(check(spark, few_words(vocabulary), width, group_suffixes=group_suffixes).values())
 
 
-def test_a_passage_in_a_third_of_all_documents(spark, as_if_large):
+def test_a_passage_in_a_third_of_all_documents(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(substrings, "_WINDOWS_AT_ONCE", 100)
     rows = [(n, f"{prose(n + 9, 9)} {PASSAGE * (n % 3 == 1)} {prose(-n, 7)}") for n in range(600)]
     check(spark, rows, group_suffixes=64)
 
