@@ -216,7 +216,7 @@ def _search(blocks: Iterator[pa.RecordBatch], width: int, capacity: int) -> Iter
                 capacity = max(capacity, count)
                 yield repeats
     if held:
-        held = [Suffixes.concat(held)]
+        held = [Suffixes.concat(held).sharing_anchor(ANCHOR_WORDS)]
         yield find_repeats(held[0], width, ANCHOR_WORDS)[0]
 
 

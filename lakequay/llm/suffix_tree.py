@@ -62,9 +62,19 @@ class Suffixes:
         encoded = pa.chunked_array(pieces).dictionary_encode()
         return np.concatenate([piece.indices.to_numpy() for piece in encoded.chunks])
 
-    def select(self, chosen: np.ndarray) -> Suffixes:
+    def _offsets(self, word_numbers: np.ndarray) -> np.ndarray:
         spaces = np.flatnonzero(np.frombuffer(self.words, np.uint8) == ord(" "))
-        bounds = np.append(0, spaces + 1)[bounds_of(self.stretches["length"])]
+        return np.where(word_numbers > 0, spaces[word_numbers - 1] + 1, 0)
+
+    def sharing_anchor(self, anchor_words: int) -> Suffixes:
+        """Without the suffixes that are leaves already below their anchor, as most are."""
+        anchors = bounds_of(self.stretches["length"])[:-1] + self.stretches["lead"]
+        edges = self._offsets(np.add.outer(anchors, [0, anchor_words]).ravel())
+        nodes = texts_from_bytes(self.words, edges)[::2].dictionary_encode().indices.to_numpy()
+        return self.select(np.bincount(nodes)[nodes] > 1)
+
+    def select(self, chosen: np.ndarray) -> Suffixes:
+        bounds = self._offsets(bounds_of(self.stretches["length"]))
         words = excerpts(self.words, bounds[:-1][chosen], bounds[1:][chosen])
         return Suffixes(self.stretches[chosen], words)
 
