@@ -28,7 +28,7 @@ from lakequay.sources.storage import without_globs
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality ranker rejects. Texts without words go; without labels, only those."""
     found = unused_name(docs, "quality")
-    ranker, cutoff = recipe.quality_model(docs, sf_dir)
+    ranker, cutoff = recipe.quality_model(spark, sf_dir)
     scored = score_quality(docs, ranker, cutoff, recipe.QUALITY_PASS_MARK, output=found)
     return scored.where(F.col(found)["kept"]).drop(found)
 

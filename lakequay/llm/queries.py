@@ -109,7 +109,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's quality from 0 to 1, and whether that reaches the pass mark."""
     docs = _documents(spark, data_dir)
-    ranker, cutoff = recipe.quality_model(docs, data_dir)
+    ranker, cutoff = recipe.quality_model(spark, data_dir)
     return score_quality(docs, ranker, cutoff, recipe.QUALITY_PASS_MARK).select(
         "doc_id",
         recipe.label_held_out().alias("held_out"),

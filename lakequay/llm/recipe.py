@@ -47,8 +47,9 @@ def training_labels(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return labels.select("doc_id", F.col(name).alias("label"))
 
 
-def quality_model(docs: DataFrame, folder: str) -> tuple[quality.Ranker, quality.Cutoff]:
-    labels = training_labels(docs.sparkSession, folder, "quality")
+def quality_model(spark: SparkSession, folder: str) -> tuple[quality.Ranker, quality.Cutoff]:
+    """Fitted to the folder's own documents, since those are the texts that its labels describe."""
+    docs, labels = read(spark, folder, "documents"), training_labels(spark, folder, "quality")
     ranker = quality.fit_ranker(docs, quality.label_preferences(labels))
     return ranker, quality.best_cutoff(docs, ranker, labels)
 
