@@ -31,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Turn links (node, smaller) into one link per node, to the smallest node of its component.
 
     This alternates the small-star and large-star steps of Kiveris et al. (2014). Neither adds
-    links or gathers a node's neighbours in one place, and long chains take few rounds.
+    links or gathers a node's neighbours in one place, and long chains take few steps.
     """
     links = freeze(links)
     while True:

@@ -45,11 +45,11 @@ class RepetitionRules:
 def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes in order, and the longest common prefix of each with the one before it.
 
-    The last symbol must be unique. Each round doubles the compared length, and sorts only the
-    suffixes that are still tied. The ranks of the rounds then give the prefix lengths bit by bit.
+    The last symbol must be unique. Each step doubles the compared length, and sorts only the
+    suffixes that are still tied. The ranks of all steps then give the prefix lengths bit by bit.
     """
     order, rank = np.arange(len(symbols)), np.zeros(len(symbols), np.int32)
-    tied, keys, rounds = order.copy(), symbols, []
+    tied, keys, levels = order.copy(), symbols, []
     while len(tied):
         by_key = np.argsort(keys)
         suffixes = order[tied] = order[tied[by_key]]
@@ -57,14 +57,14 @@ def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         sizes = np.diff(starts, append=len(tied))
         rank[suffixes] = np.repeat(tied[starts], sizes)
         tied = tied[np.repeat(sizes > 1, sizes)]
-        keys = (rank[order[tied]].astype(np.int64) << 32) | rank[order[tied] + (1 << len(rounds))]
-        rounds.append(rank.copy())
+        keys = (rank[order[tied]].astype(np.int64) << 32) | rank[order[tied] + (1 << len(levels))]
+        levels.append(rank.copy())
 
     common = np.zeros(len(symbols), np.int64)
     alike = np.flatnonzero(symbols[order[1:]] == symbols[order[:-1]]) + 1
     ours, theirs = order[alike], order[alike - 1]
-    for power in reversed(range(len(rounds) - 1)):
-        step = (rounds[power][ours] == rounds[power][theirs]).astype(np.int64) << power
+    for power in reversed(range(len(levels) - 1)):
+        step = (levels[power][ours] == levels[power][theirs]).astype(np.int64) << power
         ours, theirs = ours + step, theirs + step
     common[alike] = ours - order[alike]
     return order, common
