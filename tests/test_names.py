@@ -55,6 +55,13 @@ def test_overlong_dataset_names_get_distinct_folders_that_fit(spark):
     assert all(len(folder.encode()) <= names.MAX_NAME_BYTES for folder in folders)
 
 
+def test_a_hashed_folder_gives_back_only_the_name_that_belongs_to_it(spark):
+    name = "п" * 125
+    (folder,) = apply(spark, locations.dataset_folder, [name])
+    restored = apply(spark, lambda text: locations.folder_dataset(F.lit(folder), text), [name, "x"])
+    assert restored == [name, folder.removesuffix(".parquet")]
+
+
 def test_target_paths_stay_apart_and_below_the_output_folder(spark):
     paths = ["/a/b.parquet", "a/b.parquet", "/a//b.parquet", "/a/./b.parquet", "/../b.parquet"]
     paths += ["/a/b.parquet/c.parquet", "/a/b.parquet/", "/a", "/", "..", "/b.parquet"]
