@@ -45,13 +45,13 @@ def convert_files(files: DataFrame, folder: str, separator: str) -> DataFrame:
     rows = named.where(csv_text.is_writable("curated_columns")).select(
         "target",
         "dataset",
+        "uri",
         "part",
         F.col("curated_columns").alias("columns"),
         csv_text.unquoted_lines("lines", separator).alias("lines"),
         F.lit(separator).alias("separator"),
     )
-    written = datasets.write_targets(rows, folder).join(sources, "target")
-    return written.select("dataset", "uri", "row_count")
+    return datasets.write_targets(rows, folder, ["dataset", "uri"]).drop("target")
 
 
 def convert_to_datasets(files: DataFrame, folder: str, separator: str) -> DataFrame:
@@ -136,7 +136,7 @@ def _decide(requests: DataFrame, history: DataFrame | None, lake: Lake) -> DataF
     targeted = requests.where(F.col("path_to_target_file") != "")
     sources = listing.find_raw_files(targeted.selectExpr("path_to_source_file AS path"), lake)
     layouts = profile.with_layout(csv_files.peek_files(sources), lake.rules)
-    decided = conversion_outcomes(requests, layouts.where("writable"))
+    decided = freeze(conversion_outcomes(requests, layouts.where("writable")))
     return freeze(flag(decided, _newest_successes(decided, history), "request_id", "kept"))
 
 

@@ -17,7 +17,6 @@ from lakequay.operators.sequence import last_per_key
 from lakequay.operators.uploads import ARRIVAL_ORDER, with_outcomes
 from lakequay.plans import landing, state
 from lakequay.plans.conversion import convert_to_datasets
-from lakequay.session import freeze
 from lakequay.sources import datasets, listing
 from lakequay.sources.message_log import MessageLog
 
@@ -43,7 +42,7 @@ def ingest_uploads(
         copies = landed.withColumn("uri", landing.copy_uri(spark, lake))
         judged = profile.with_status(copies, lake.rules)
         return with_outcomes(
-            freeze(judged.drop("header", "columns", "curated_columns")),
+            judged.drop("header", "columns", "curated_columns"),
             listing.list_target_entries(spark, lake.curated_folder),
             verdicts.history(),
         )

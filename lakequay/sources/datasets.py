@@ -36,21 +36,21 @@ def write_table(table: DataFrame, target: str, partition_by: Sequence[str] = ())
     storage.promote(f"{version}/new", f"{folder}/{name}", f"{version}/old/{name}")
 
 
-def write_targets(rows: DataFrame, folder: str) -> DataFrame:
+def write_targets(rows: DataFrame, folder: str, passed_on: Sequence[str] = ()) -> DataFrame:
     """Replace each ``target``, a path below ``folder``, by a dataset of its rows; count them.
 
     ``rows`` has ``target``, its name as ``dataset``, ``part``, ``columns``, and either the
     ``fields`` of one row or any number of unquoted ``lines`` and their ``separator``. The rows of
     one part must be adjacent in one partition. No target changes before all are written in full.
-    Replaced versions are kept in the versions folder.
+    Replaced versions are kept in the versions folder. The result keeps the ``passed_on`` columns.
     """
     spark = rows.sparkSession
     folder = storage.qualify(spark, folder)
     version = storage.new_version_folder(folder)
-    parts = rows.mapInArrow(
-        partial(parquet_parts.write_parts, f"{version}/new"), "target string, row_count bigint"
-    )
-    written = freeze(parts.groupBy("target").agg(F.sum("row_count").alias("row_count")))
+    kept = ["target", *passed_on]
+    results = rows.select(kept).schema.add("row_count", "long")
+    parts = rows.mapInArrow(partial(parquet_parts.write_parts, f"{version}/new", kept), results)
+    written = freeze(parts.groupBy(kept).agg(F.sum("row_count").alias("row_count")))
     places = {"staged": f"{version}/new", "live": folder, "retired": f"{version}/old"}
     moves = [names.inside(place, F.col("target")).alias(role) for role, place in places.items()]
     storage.promote_all(written.select(moves))

@@ -157,7 +157,11 @@ def inbox_entries(spark: SparkSession, inbox: Inbox) -> DataFrame:
     if not inbox.numbered:
         return found.withColumn("file_id", version_id())
     slots = found.where(~F.col("is_file")).withColumn("file_id", F.col("name").try_cast("long"))
-    return entries_of(slots.where(F.col("file_id").cast("string") == F.col("name")))
+    slots = slots.where(F.col("file_id").cast("string") == F.col("name"))
+    if storage.is_mounted(qualify(spark, inbox.folder)):
+        # The slots were listed in shares, so they are spread over the tasks already.
+        return map_files(slots, _folder_entries, ["uri"], _ENTRY)
+    return entries_of(slots)
 
 
 def all_inbox_files(spark: SparkSession, inbox: Inbox) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, groupby, pairwise, repeat
 from operator import itemgetter
 
@@ -96,8 +96,10 @@ def _write_part(uri: str, first: pa.RecordBatch, runs: Iterator[pa.RecordBatch])
     return row_count
 
 
-def write_parts(staging: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write a task's parts, and count the rows of each.
+def write_parts(
+    staging: str, passed_on: Sequence[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Write a task's parts, and give the ``passed_on`` columns and the ``row_count`` of each.
 
     A part enters its dataset only when it is complete, and a second attempt gives the same files.
     So a lost task leaves neither half a file nor any row twice.
@@ -111,7 +113,7 @@ def write_parts(staging: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
         if target.rpartition("/")[2].startswith(HASHED_MARK):
             storage.write_text(draft, first["dataset"][0].as_py())
             storage.move_if_first(draft, f"{staging}/{target}/{NAME_FILE}")
-        written.append({"target": target, "row_count": row_count})
+        written.append({**first.select(passed_on)[:1].to_pylist()[0], "row_count": row_count})
     if written:
         yield pa.RecordBatch.from_pylist(written)
 

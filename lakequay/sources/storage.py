@@ -229,12 +229,14 @@ def spread(rows: DataFrame, column: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), column)
 
 
-def spread_parts(parts: DataFrame, key: str) -> DataFrame:
+def spread_parts(parts: DataFrame, key: str, byte_count: int | None = None) -> DataFrame:
     """Deal the parts that share a ``key`` out to different tasks, so that no file is a hot spot.
 
-    The number of tasks follows the bytes, so a lost task has little to do again.
+    The number of tasks follows the bytes, so a lost task has little to do again. They are measured
+    here, unless the caller knows their ``byte_count`` or a bound on it.
     """
-    parts, (byte_count,) = freeze_and_measure(parts, F.expr("sum(stop - start)"))
+    if byte_count is None:
+        parts, (byte_count,) = freeze_and_measure(parts, F.expr("sum(stop - start)"))
     tasks = max(task_count(parts.sparkSession), (byte_count or 0) // BYTES_PER_TASK)
     return parts.repartitionById(tasks, F.expr(f"int(pmod(hash({key}) + bigint(part), {tasks}))"))
 
