@@ -6,8 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakequay.llm.documents import sized_for
 from lakequay.operators.joins import lookup, salt_of
-from lakequay.session import freeze
+from lakequay.session import freeze, freeze_and_measure
 
 LINKS_SCHEMA = "node bigint, smaller bigint"
 
@@ -21,10 +22,10 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             roots[:] = grandparents
 
 
-def _with_least_of(links: DataFrame, end: str) -> DataFrame:
+def _with_least_of(links: DataFrame, end: str, count: int) -> DataFrame:
     """Add ``least``: the smallest node that this end of each link is linked down to, if any."""
     least = links.groupBy(F.col("node").alias(end)).agg(F.min("smaller").alias("least"))
-    return lookup(links, least, [end], salt_of("node", "smaller"))
+    return lookup(links, sized_for(least, count), [end], salt_of("node", "smaller"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -33,13 +34,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     This alternates the small-star and large-star steps of Kiveris et al. (2014). Neither adds
     links or gathers a node's neighbours in one place, and long chains take few steps.
     """
-    links = freeze(links)
+    links, (count,) = freeze_and_measure(links, F.count("*"))
     while True:
-        small = _with_least_of(links, "node")
+        small = _with_least_of(links, "node", count)
         is_least = F.col("smaller") == F.col("least")
         node = F.when(is_least, F.col("node")).otherwise(F.col("smaller"))
         relinked = small.groupBy(node.alias("node"), F.col("least").alias("smaller"))
-        large = _with_least_of(freeze(relinked.agg(F.max(~is_least).alias("moved"))), "smaller")
+        relinked = freeze(sized_for(relinked.agg(F.max(~is_least).alias("moved")), count))
+        large = sized_for(_with_least_of(relinked, "smaller", count), count)
         links = freeze(
             large.select(
                 "node",

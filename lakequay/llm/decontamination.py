@@ -19,6 +19,7 @@ from lakequay.llm.documents import (
     plain_word_count,
     plain_words,
     settle,
+    sized_for,
     text,
     unused_name,
 )
@@ -86,7 +87,7 @@ def _sieve(shingles: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return probed.where(F.col("set_bits").bitwiseAND(bits) == bits).select(shingles.columns)
 
 
-def _known_shingles(docs: DataFrame, sets: DataFrame) -> DataFrame:
+def _known_shingles(docs: DataFrame, sets: DataFrame, size: int) -> DataFrame:
     """Each place where a document has a shingle of the benchmark; all others can match nothing."""
     widths = [row.width for row in sets.select("width").distinct().collect()]
     worded = docs.select(*identity(), plain_words(text()).alias("words"))
@@ -97,32 +98,33 @@ def _known_shingles(docs: DataFrame, sets: DataFrame) -> DataFrame:
     shingles = lists.select(*IDENTITY, "n_words", F.explode_outer("lists").alias("list")).select(
         *IDENTITY, "n_words", F.posexplode_outer("list").alias("position", "shingle")
     )
-    vocabulary = sets.select("shingle").distinct()
+    vocabulary = sized_for(sets.select("shingle").distinct(), size)
     likely = freeze(_sieve(shingles, vocabulary))
     return lookup(likely, vocabulary, ["shingle"], salt_of(*_PLACE), "left_semi").distinct()
 
 
-def _prefixes(sets: DataFrame, known: DataFrame) -> DataFrame:
+def _prefixes(sets: DataFrame, known: DataFrame, size: int) -> DataFrame:
     """Per shingle, the windows that have it among their rarest in the corpus."""
-    frequencies = known.groupBy("shingle").agg(F.count("*").alias("frequency"))
+    frequencies = sized_for(known.groupBy("shingle").agg(F.count("*").alias("frequency")), size)
     ranked = lookup(sets, frequencies, ["shingle"], salt_of("window")).fillna({"frequency": 0})
     tokens = F.sort_array(F.collect_list(F.struct("frequency", "offset", "shingle")))
     ordered = ranked.groupBy("window", "length", "needed", "spare").agg(tokens.alias("tokens"))
     prefixes = ordered.select("*", F.inline(F.slice("tokens", 1, F.col("spare") + 1)))
     entry = F.struct("window", "length", "needed", "offset", "tokens")
-    occurring = prefixes.where("frequency > 0")
-    return occurring.groupBy("shingle").agg(F.collect_list(entry).alias("entries"))
+    occurring = prefixes.where("frequency > 0").groupBy("shingle")
+    return sized_for(occurring.agg(F.collect_list(entry).alias("entries")), size)
 
 
 def window_occurrences(
     docs: DataFrame, windows: DataFrame, shingle_words: int, containment: float
 ) -> DataFrame:
     """(doc, version, start, window, length) for each stretch that contains a window."""
-    sets = freeze(_window_sets(windows, shingle_words, containment))
-    known = settle(_known_shingles(docs, sets))
+    size = windows.agg(F.sum(F.size(F.split("window", " ")))).first()[0] or 0
+    sets = freeze(sized_for(_window_sets(windows, shingle_words, containment), size))
+    known = settle(_known_shingles(docs, sets, size))
     start = (F.col("position") - F.col("offset")).alias("start")
     candidates = (
-        lookup(known, _prefixes(sets, known), ["shingle"], salt_of(*_PLACE), "inner")
+        lookup(known, _prefixes(sets, known, size), ["shingle"], salt_of(*_PLACE), "inner")
         .select(*_PLACE, "n_words", F.inline("entries"))
         .where("length <= n_words")
         .where(start.between(0, F.col("n_words") - F.col("length")))

@@ -18,6 +18,7 @@ IDENTITY = ["doc", "version"]
 IDENTITY_SCHEMA = "doc bigint, version bigint"
 
 _LAST_ID = 2**63 - 1
+_SHORT_ROWS_PER_TASK = 500_000
 
 
 def text() -> Column:
@@ -62,6 +63,15 @@ def settle(rows: DataFrame) -> DataFrame:
         return freeze(rows.select("*"))
 
 
+def sized_for(rows: DataFrame, row_count: int) -> DataFrame:
+    """Short rows, about ``row_count`` of them, in as many partitions as they and the cores need.
+
+    Shuffles are sized for the texts; frozen as it is, a small table would be many tiny files.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(row_count // _SHORT_ROWS_PER_TASK, cores))
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, even if a lambda in the body refers to it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakequay.llm.components import LINKS_SCHEMA, unite
+from lakequay.llm.documents import sized_for
 from lakequay.operators.sequence import in_sequence
 from lakequay.session import freeze, task_count
 
@@ -120,11 +121,11 @@ def _pages(entries: DataFrame, page_size: int) -> DataFrame:
 
 def _close_pages(pages: DataFrame, distance: int) -> DataFrame:
     """The pairs (a, b) of page ranks that the upper levels cannot rule out."""
-    summaries = freeze(pages.select("rank", "ones", "any"))
+    width = page_count = pages.count()
+    summaries = freeze(sized_for(pages.select("rank", "ones", "any"), page_count))
     numbered = in_sequence(summaries, [], ["rank"], totals={"number": F.lit(1)})
     parent = F.expr(f"id div {_TABLE_FANOUT}")
-    levels = [freeze(numbered.withColumn("id", F.col("number") - 1))]
-    width = levels[0].count()
+    levels = [freeze(sized_for(numbered.withColumn("id", F.col("number") - 1), page_count))]
     while width > _TABLE_FANOUT:
         shared = F.bit_and("ones").alias("ones"), F.bit_or("any").alias("any")
         levels.append(levels[-1].groupBy(parent.alias("id")).agg(*shared))
@@ -138,7 +139,8 @@ def _close_pages(pages: DataFrame, distance: int) -> DataFrame:
             children = level.select(parent.alias(f"above_{side}"), F.struct("*").alias(side))
             pairs = pairs.join(children, f"above_{side}")
         pairs = pairs.where(f"a.id <= b.id AND {differences} <= {distance}")
-    return freeze(pairs.select(F.col("a.rank").alias("a"), F.col("b.rank").alias("b")))
+    pairs = pairs.select(F.col("a.rank").alias("a"), F.col("b.rank").alias("b"))
+    return freeze(sized_for(pairs, page_count * _TABLE_FANOUT**2))
 
 
 def _link(left: np.ndarray, right: np.ndarray | None, distance: int) -> pa.RecordBatch:

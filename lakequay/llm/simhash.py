@@ -11,10 +11,10 @@ from xxhash import xxh64_intdigest
 
 from lakequay.llm.batches import per_text, ranges, split_words
 from lakequay.llm.components import connected_components
-from lakequay.llm.documents import IDENTITY, identity, settle, text, unused_name
+from lakequay.llm.documents import IDENTITY, identity, settle, sized_for, text, unused_name
 from lakequay.llm.gray_index import PAGE_SIZE, spanning_links
 from lakequay.operators.joins import BY_POSITION, lookup, salt_of
-from lakequay.session import freeze
+from lakequay.session import freeze, freeze_and_measure
 
 _SEED = 42
 
@@ -42,19 +42,19 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, page_size: int) -> DataFrame:
     measure = per_text(lambda texts: {"bits": fingerprints(texts, shingle_words)}, "bits bigint")
-    signed = freeze(
-        docs.select("doc_id", *identity(), measure(text())["bits"].alias("fingerprint"))
-    )
+    signed = docs.select("doc_id", *identity(), measure(text())["bits"].alias("fingerprint"))
+    signed, (count,) = freeze_and_measure(signed, F.count("*"))
     copies = F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
-    distinct = freeze(signed.groupBy("fingerprint").agg(*copies))
+    distinct = freeze(sized_for(signed.groupBy("fingerprint").agg(*copies), count))
     links = connected_components(spanning_links(distinct, max_distance, page_size))
 
     # Most documents are alone in their group, and need no row in the tables that are looked up.
     roots = links.select("smaller", "smaller").distinct()
     linked = distinct.join(links.union(roots).toDF("fingerprint", "root"), "fingerprint", "left")
     root = F.coalesce("root", "fingerprint")
-    shared = freeze(linked.where("copies > 1 OR root IS NOT NULL").withColumn("root", root))
-    names = shared.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    shared = linked.where("copies > 1 OR root IS NOT NULL").withColumn("root", root)
+    shared = freeze(sized_for(shared, count))
+    names = sized_for(shared.groupBy("root").agg(F.min("first_id").alias("component_id")), count)
     named = lookup(shared.select("fingerprint", "root"), names, ["root"], salt_of("fingerprint"))
     return lookup(signed, named, ["fingerprint"], BY_POSITION).withColumns(
         {"root": root, "component_id": F.coalesce("component_id", "doc_id")}
