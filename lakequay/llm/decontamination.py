@@ -104,15 +104,13 @@ def _known_shingles(docs: DataFrame, sets: DataFrame, size: int) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, known: DataFrame, size: int) -> DataFrame:
-    """Per shingle, the windows that have it among their rarest in the corpus."""
+    """One row per window and shingle that is among its rarest in the corpus."""
     frequencies = sized_for(known.groupBy("shingle").agg(F.count("*").alias("frequency")), size)
     ranked = lookup(sets, frequencies, ["shingle"], salt_of("window")).fillna({"frequency": 0})
     tokens = F.sort_array(F.collect_list(F.struct("frequency", "offset", "shingle")))
     ordered = ranked.groupBy("window", "length", "needed", "spare").agg(tokens.alias("tokens"))
     prefixes = ordered.select("*", F.inline(F.slice("tokens", 1, F.col("spare") + 1)))
-    entry = F.struct("window", "length", "needed", "offset", "tokens")
-    occurring = prefixes.where("frequency > 0").groupBy("shingle")
-    return sized_for(occurring.agg(F.collect_list(entry).alias("entries")), size)
+    return sized_for(prefixes.where("frequency > 0").drop("spare", "frequency"), size)
 
 
 def window_occurrences(
@@ -125,7 +123,6 @@ def window_occurrences(
     start = (F.col("position") - F.col("offset")).alias("start")
     candidates = (
         lookup(known, _prefixes(sets, known, size), ["shingle"], salt_of(*_PLACE), "inner")
-        .select(*_PLACE, "n_words", F.inline("entries"))
         .where("length <= n_words")
         .where(start.between(0, F.col("n_words") - F.col("length")))
         .select(*IDENTITY, start, "window", "length", "needed", "tokens")
@@ -181,10 +178,9 @@ def find_contamination(
     stretch = F.sequence("start", F.col("start") + F.col("length") - 1)
     positions = F.sort_array(F.array_distinct(F.flatten(F.collect_set(stretch))))
     hits = found.groupBy(*IDENTITY).agg(positions.alias("positions"))
-    owners = windows.groupBy("window").agg(F.collect_set("item_id").alias("owners"))
+    quoted = found.select(*IDENTITY, "window").distinct()
     items = (
-        lookup(found, owners, ["window"], salt_of(*IDENTITY), "inner")
-        .select(*IDENTITY, F.explode_outer("owners").alias("item_id"))
+        lookup(quoted, windows, ["window"], salt_of(*IDENTITY), "inner")
         .groupBy(*IDENTITY)
         .agg(F.sort_array(F.collect_set("item_id")).alias("items"))
     )

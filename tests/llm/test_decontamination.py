@@ -41,6 +41,13 @@ def test_texts_of_few_words(spark, as_if_large, options):
     assert check(spark, texts(80, 0, 40), texts(12, 7, 16), *options) == {False, True}
 
 
+def test_an_instruction_that_most_items_and_documents_share(spark, as_if_large):
+    instruction = prose(7, 12)
+    items = [(n, f"{instruction} {prose(n + 100, 4)}") for n in range(150)]
+    rows = [(n, f"{prose(n, 3)} {items[n][1]} {instruction}") for n in range(30)]
+    assert check(spark, [*rows, (99, PASSAGE)], items) == {False, True}
+
+
 def test_nine_words_or_another_order_are_no_hit(spark):
     rows = [(1, "b c d e f g h i j"), (2, "a b c d e f g x e f g h i j"), (3, "a b c d e f g h i")]
     assert check(spark, rows, [(1, "a b c d e f g h i j")]) == {False}
