@@ -26,11 +26,12 @@ def sample_examples(
 
     Each label gets at most ``max_texts`` whole texts of ``max_bytes`` together. They are chosen and
     ordered by a hash, so the sample does not depend on partitioning. Only their texts are moved.
+    Copies of a text count once, so a large group of them cannot crowd out the other texts.
     """
     usable = labelled.where(
         F.col("label").isNotNull() & F.col("size").between(1, max_bytes * _MAX_TEXT_SHARE)
     )
-    usable = freeze(usable.select(*IDENTITY, "size", "label").distinct())
+    usable = freeze(usable.groupBy("version", "size", "label").agg(F.min("doc").alias("doc")))
     fitting = F.least(max_texts / F.count("*"), max_bytes / F.sum("size"))
     rates = usable.groupBy("label").agg(F.count("*").alias("count"), fitting.alias("fitting"))
     rates = rates.orderBy(F.desc("count"), "label").limit(max_labels)

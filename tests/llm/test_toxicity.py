@@ -89,3 +89,10 @@ def test_the_sample_is_bounded_and_independent_of_partitions(spark):
     short, long = ([row["text"] for row in examples if row["label"] == n] for n in (0, 1))
     assert len(short) == 30 and 2500 < sum(map(len, long)) <= 3000
     assert sample(docs.repartition(3)) == examples
+
+
+def test_copies_do_not_crowd_other_texts_out_of_the_sample(spark):
+    texts = [prose(n, 20) for n in range(10)]
+    docs = frame(spark, enumerate([texts[0]] * 2000 + texts))
+    sample = sample_examples(docs, text_sizes(docs).withColumn("label", F.lit(1)), 2, 10, 3000)
+    assert sorted(sample["text"].to_pylist()) == sorted(texts)
