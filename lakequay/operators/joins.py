@@ -7,7 +7,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import LongType, StringType, TimestampType
 
 from lakequay.operators.sequence import last_per_key
 from lakequay.session import freeze, freeze_and_measure
@@ -16,6 +16,7 @@ BY_POSITION = "position"
 Salt = Column | Literal["position"] | None
 
 BROADCAST_LIMIT_BYTES = 64 << 20
+_FILTER_LIMIT_BYTES = 16 << 10
 _ROW_OVERHEAD_BYTES = 64
 _SALTS = 512
 _SALT = "_salt"
@@ -26,20 +27,34 @@ def salt_of(*columns: str) -> Column:
     return F.pmod(F.hash(*columns), _SALTS)
 
 
+def _measured(table: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Freeze ``table``, and give a generous count of its bytes before the other aggregates."""
+    size = F.expr(f"coalesce(sum(octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES}), 0)")
+    return freeze_and_measure(table, size, *aggregates)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, key: Sequence[str], salt: Salt, how: str = "left"
 ) -> DataFrame:
-    """Join many ``rows`` to a ``table`` that has at most one row per ``key``.
+    """Join many ``rows``, among which a ``key`` may be hot, to a ``table``.
 
     The table is measured, and broadcast if it is within the limit, so the rows are not shuffled.
     Beyond that, the join is on key and ``salt``, with each table row repeated only for the salts
     that its key really has. No salt is needed where no key can be hot. Where the rows of a hot key
     may all be equal, ``BY_POSITION`` stores them with a salt from their place.
     """
-    size = F.expr(f"sum(octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES})")
-    table, (byte_count,) = freeze_and_measure(table, size)
-    threshold = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    if (byte_count or 0) <= BROADCAST_LIMIT_BYTES and not threshold.startswith("-"):
+    table, (byte_count,) = _measured(table)
+    return _join(rows, table, byte_count, key, salt, how)
+
+
+def _may_broadcast(table: DataFrame) -> bool:
+    return not table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
+def _join(
+    rows: DataFrame, table: DataFrame, byte_count: int, key: Sequence[str], salt: Salt, how: str
+) -> DataFrame:
+    if byte_count <= BROADCAST_LIMIT_BYTES and _may_broadcast(table):
         return rows.join(F.broadcast(table), list(key), how)
     if salt is None:
         return rows.join(table.hint("merge"), list(key), how)
@@ -55,9 +70,17 @@ def lookup(
 def matching(
     history: DataFrame, batch: DataFrame, key: Sequence[str], salt: Column | None = None
 ) -> DataFrame:
-    """The rows of a ``history`` whose key is in ``batch``. A small batch costs it only a scan."""
-    keys = batch.select(*key).distinct()
-    return lookup(history, keys, key, salt, "left_semi").select(history.columns)
+    """The rows of a ``history`` whose key is in ``batch``. A small batch costs it only a scan.
+
+    A few names or ids become a filter of that scan, so Parquet skips the parts without them.
+    """
+    name = key[0]
+    is_valid = F.bool_and(F.is_valid_utf8(F.col(name).cast("string")))
+    keys, (byte_count, all_valid) = _measured(batch.select(*key).distinct(), is_valid)
+    is_plain = len(key) == 1 and isinstance(keys.schema[name].dataType, StringType | LongType)
+    if is_plain and all_valid and byte_count <= _FILTER_LIMIT_BYTES and _may_broadcast(keys):
+        return history.where(F.col(name).isin([value for (value,) in keys.dropna().collect()]))
+    return _join(history, keys, byte_count, key, salt, "left_semi").select(history.columns)
 
 
 def lowest(batch: DataFrame, name: str) -> Column:

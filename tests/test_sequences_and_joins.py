@@ -71,6 +71,23 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, skewed, as_if_large):
     assert largest_share(joins.lookup(skewed, table, ["key"], joins.salt_of("id"))) < 0.2
 
 
+@pytest.mark.parametrize("count", [0, 3, 50, 1000])
+def test_a_few_keys_reach_the_scan_of_a_history(spark, tmp_path, capsys, count):
+    named = spark.range(2000).selectExpr("nullif(string(id), '1') AS name", "id")
+    named.write.parquet(str(tmp_path / "history"))
+    history, batch = spark.read.parquet(str(tmp_path / "history")), named.where(f"id < {count}")
+    found = joins.matching(history, batch.union(batch), ["name"])
+    assert rows(found) == rows(batch.dropna())
+    found.explain("formatted")
+    assert ("In(name" in capsys.readouterr().out) == (count in (3, 50))
+
+
+def test_a_key_that_is_not_utf8_still_matches(spark):
+    # A corrupted name, made up for the test.
+    history = spark.range(2).selectExpr("if(id = 0, string(X'FF'), 'a') AS name", "id")
+    assert rows(joins.matching(history, history.where("id = 0"), ["name"]), "id") == [(0,)]
+
+
 def test_newest_so_far_lets_history_beat_a_late_candidate(spark):
     candidates = spark.createDataFrame([("a", 1), ("b", 5), ("b", 6)], "key string, time int")
     history = spark.createDataFrame([("a", 2), ("b", 2), ("c", 9)], "key string, time int")
