@@ -20,6 +20,7 @@ from lakequay.plans import (
     landing,
     repair,
     reports,
+    restore,
     state,
     typed_copies,
     validation,
@@ -118,6 +119,14 @@ def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
     return repair.repair_headers(spark, _lake(args))
 
 
+def _restore(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Put back the newest raw files and datasets that were written by a given time."""
+    written_by = args.time.replace(tzinfo=args.time.tzinfo or UTC)
+    named = [(name,) for name in args.datasets]
+    chosen = spark.createDataFrame(named, "dataset string") if named else None
+    return restore.restore_versions(spark, _lake(args), written_by, chosen)
+
+
 def _type(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write a typed copy of each curated dataset, and list the values that were set aside."""
     stored = datasets.list_datasets(spark, _lake(args).curated_folder)
@@ -257,6 +266,9 @@ def _parser() -> ArgumentParser:
     command("backfill", _backfill, _lake_options)
     command("recover", _recover, _lake_options)
     command("repair", _repair, _lake_options)
+    undo = command("restore", _restore, _lake_options)
+    undo.add_argument("time", type=datetime.fromisoformat, help="such as 2024-03-05T23:30, in UTC")
+    undo.add_argument("datasets", nargs="*", metavar="dataset", help="by default all")
     command("type", _type, _lake_options).add_argument("target", help="folder for the copies")
     command("compact", _compact, _lake_options).add_argument("target", help="the merged table")
     command("report", _report, _lake_options)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakequay.config import Inbox, Lake
@@ -18,6 +18,7 @@ from lakequay.sources.storage import map_files, qualify, spread, status
 
 _SIZE_AND_TIME = "byte_count bigint, stored_at timestamp"
 _ENTRY = f"uri string, name string, is_file boolean, {_SIZE_AND_TIME}"
+_ZONE_ENTRY = f"{_ENTRY}, stored_name string"
 # Every share reads all the names of a folder, which is cheap, and looks up only its own.
 _MAX_SHARES = 32
 
@@ -32,7 +33,7 @@ def _folder_entries(uri: str, share: int = 0, shares: int = 1) -> Iterator[tuple
         yield f"{uri}/{info.name}", shown, info.is_file, *_size_and_time(info)
 
 
-def _zone_entries(folder: str, share: int, shares: int) -> Iterator[tuple]:
+def _zone_entries(folder: str, share: int = 0, shares: int = 1) -> Iterator[tuple]:
     for uri, name, is_file, *rest in _folder_entries(folder, share, shares):
         is_hashed = name.startswith(HASHED_MARK) and not is_file
         stored_name = storage.read_text(f"{uri}/{NAME_FILE}") if is_hashed else None
@@ -84,14 +85,24 @@ def folder_entries(spark: SparkSession, folder: str) -> DataFrame:
     return _list_in_shares(spark, folder, _folder_entries, _ENTRY)
 
 
-def zone_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """The :func:`folder_entries` of a curated folder, each with its ``dataset``, if any."""
-    found = _list_in_shares(spark, folder, _zone_entries, f"{_ENTRY}, stored_name string")
+def _with_dataset(found: DataFrame) -> DataFrame:
     is_dataset = ~F.col("is_file") & F.col("name").endswith(names.PARQUET_ENDING)
     dataset = F.when(is_dataset, folder_dataset(F.col("name"), F.col("stored_name")))
     return with_computed_once(found, "dataset", dataset).drop("stored_name")
 
 
+def zone_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The :func:`folder_entries` of a curated folder, each with its ``dataset``, if any."""
+    return _with_dataset(_list_in_shares(spark, folder, _zone_entries, _ZONE_ENTRY))
+
+
+def replaced_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`zone_entries`, for all that writes have replaced there. The result is lazy."""
+    writes = folder_entries(spark, f"{folder}/{storage.VERSIONS_FOLDER}").where("NOT is_file")
+    retired = spread(writes.selectExpr("uri || '/old' AS uri"), "uri")
+    return _with_dataset(map_files(retired, _zone_entries, ["uri"], _ZONE_ENTRY))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file rather than a folder. It must exist."""
     info = status(qualify(spark, path))
