@@ -8,6 +8,8 @@ as much as its rarest phrase, however common the others are.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,13 +40,18 @@ def _shingles(words: Column, width: Column) -> Column:
     return F.transform(firsts, lambda first: F.concat_ws(" ", F.slice(words, first, width)))
 
 
-def _shingles_from_each_word(words: Column, width: int) -> Column:
-    """The same for a fixed width at half the cost; the last few are shorter."""
-
-    def shingle(word: Column, at: Column) -> Column:
-        return F.concat_ws(" ", word, *(F.get(words, at + ahead) for ahead in range(1, width)))
+def _word_runs(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The ``run`` of each width from every word on. Past the end of a text its words are null.
 
-    return F.transform(words, shingle)
+    Zipping shifted copies of the words compiles to Java, whereas a lambda would be interpreted.
+    """
+    worded = docs.select(*identity(), plain_words(text()).alias("words"))
+    count = F.size("words")
+    shifted = (F.slice("words", at + 1, count).alias(str(at)) for at in range(max(widths)))
+    zipped = F.posexplode_outer(F.arrays_zip(*shifted)).alias("position", "ahead")
+    runs = (F.array(*(F.col("ahead")[str(at)] for at in range(width))) for width in widths)
+    placed = worded.select(*IDENTITY, count.alias("n_words"), zipped)
+    return placed.select(*_PLACE, "n_words", F.explode_outer(F.array(*runs)).alias("run"))
 
 
 def item_windows(benchmark: DataFrame, window_words: int | None) -> DataFrame:
@@ -72,34 +79,28 @@ def _window_sets(windows: DataFrame, shingle_words: int, containment: float) ->
     )
 
 
-def _sieve(shingles: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Drop most shingles that are not in the vocabulary, even one too large to broadcast.
+def _sieve(runs: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Spell out as shingles only the runs that may be in the vocabulary, however large that is.
 
     What is broadcast is a Bloom filter, as a table of at most ``_SIEVE_CELLS`` rows.
     """
-    hashed = F.xxhash64("shingle")
-    cell = F.pmod(hashed, _SIEVE_CELLS).alias("cell")
+    hashed = F.xxhash64("run")
+    cell = hashed.bitwiseAND(_SIEVE_CELLS - 1).alias("cell")
     first, second = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 50))
     bits = F.call_function("shiftleft", F.expr("1L"), first)
     bits = bits.bitwiseOR(F.call_function("shiftleft", F.expr("1L"), second))
-    cells = vocabulary.groupBy(cell).agg(F.bit_or(bits).alias("set_bits"))
-    probed = shingles.select("*", cell).join(F.broadcast(cells), "cell")
-    return probed.where(F.col("set_bits").bitwiseAND(bits) == bits).select(shingles.columns)
+    wanted = vocabulary.select(F.split("shingle", " ").alias("run"))
+    cells = wanted.groupBy(cell).agg(F.bit_or(bits).alias("set_bits"))
+    probed = runs.select("*", cell).join(F.broadcast(cells), "cell")
+    passed = probed.where(F.col("set_bits").bitwiseAND(bits) == bits)
+    return passed.select(*_PLACE, "n_words", F.concat_ws(" ", "run").alias("shingle"))
 
 
 def _known_shingles(docs: DataFrame, sets: DataFrame, size: int) -> DataFrame:
     """Each place where a document has a shingle of the benchmark; all others can match nothing."""
     widths = [row.width for row in sets.select("width").distinct().collect()]
-    worded = docs.select(*identity(), plain_words(text()).alias("words"))
-    per_width = [_shingles_from_each_word(F.col("words"), width) for width in widths or [1]]
-    lists = worded.select(
-        *IDENTITY, F.size("words").alias("n_words"), F.array(*per_width).alias("lists")
-    )
-    shingles = lists.select(*IDENTITY, "n_words", F.explode_outer("lists").alias("list")).select(
-        *IDENTITY, "n_words", F.posexplode_outer("list").alias("position", "shingle")
-    )
     vocabulary = sized_for(sets.select("shingle").distinct(), size)
-    likely = freeze(_sieve(shingles, vocabulary))
+    likely = freeze(_sieve(_word_runs(docs, widths or [1]), vocabulary))
     return lookup(likely, vocabulary, ["shingle"], salt_of(*_PLACE), "left_semi").distinct()
 
 
