@@ -7,7 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from lakequay.sources import datasets, parquet_parts, storage
-from tests.files import rows
+from lakequay.sources.snapshot import stream_table
+from lakequay.streaming.requests import serve_conversions
+from tests.awkward import write_snapshot
+from tests.files import at, put, recording, rows, speeds
 
 
 def block(target: str, lines: list[str]) -> pa.RecordBatch:
@@ -59,3 +62,22 @@ def test_a_long_part_is_written_without_being_held(tmp_path):
     stored = pq.read_table(tmp_path / "new" / "long", columns=["a"])
     assert stored["a"].to_pylist() == [str(n) for n in range(10_000)] * 80
     assert max(held) - held[0] < 20 << 20
+
+
+def test_counts_are_passed_on_while_further_targets_are_written(tmp_path):
+    blocks = (block(str(number), ["1;2"]) for number in range(1200))
+    counts = parquet_parts.write_parts(f"file://{tmp_path}/new", ["target"], blocks)
+    first = next(counts)
+    assert len(list((tmp_path / "new").iterdir())) <= 600
+    written = pa.Table.from_batches([first, *counts]).to_pylist()
+    assert written == [{"target": str(number), "row_count": 1} for number in range(1200)]
+
+
+def test_a_stream_converts_a_long_file_a_few_blocks_at_a_time(spark, lake, tmp_path, largest_batch):
+    values = [f"{n:01000d}" for n in range(40_000)]
+    put(lake.raw_folder, "a.csv", recording(*values))
+    request = (1, at(), "/lake/raw/a.csv", "/lake/curated/a.parquet", None, None, None)
+    asked = write_snapshot(tmp_path, {"conversion_requests": [request]})
+    serve_conversions(stream_table(spark, asked, "conversion_requests"), lake).awaitTermination()
+    assert speeds(lake.curated_folder) == {"a": values}
+    assert largest_batch() < 3 * storage.BLOCK_BYTES
