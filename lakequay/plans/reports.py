@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakequay.config import Inbox, Lake
+from lakequay.config import SPEED_COLUMN, TIME_COLUMN, Inbox, Lake
 from lakequay.functions import messages
 from lakequay.functions.cells import recorded_time
 from lakequay.functions.times import seconds_between
@@ -28,13 +28,16 @@ Time: {first_time} to {last_time} ({duration_seconds} s), usable in {time_count}
 Speed: {min_speed} to {max_speed}, mean {mean_speed}, usable in {speed_count} rows"""
 
 _NO_FIGURE = "n/a"
+# Of all other columns, a report only counts the values.
+_SUMMARIZED = (TIME_COLUMN, SPEED_COLUMN)
 
 
 def _figures(rows: DataFrame) -> DataFrame:
+    if "filled_count" not in rows.columns:
+        filled = F.array_compact("cells.value")
+        rows = rows.withColumns({"cell_count": F.size("cells"), "filled_count": F.size(filled)})
     summary = dataset_summary(
-        rows,
-        F.max(F.size("cells")).alias("column_count"),
-        F.sum(F.size(F.array_compact("cells.value"))).alias("value_count"),
+        rows, F.max("cell_count").alias("column_count"), F.sum("filled_count").alias("value_count")
     )
     span = (recorded_time(F.col(end)) for end in ("first_time", "last_time"))
     return summary.withColumns(
@@ -78,7 +81,8 @@ def report_changes(spark: SparkSession, lake: Lake, form: str = REPORT_FORM) ->
     seen = state.reported_versions(spark, lake)
     stored = listing.zone_entries(spark, lake.curated_folder).dropna(subset=["dataset"])
     changed = freeze(seen.unseen(stored.select(*seen.columns, "uri"), seen.columns))
-    sent = send_reports(datasets.read_datasets(changed.select("dataset", "uri")), lake, form)
+    rows = datasets.read_datasets(changed.select("dataset", "uri"), _SUMMARIZED)
+    sent = send_reports(rows, lake, form)
     seen.add(changed)
     return sent
 
@@ -100,7 +104,7 @@ def ingest_and_report(
 
     def describe(written: DataFrame) -> DataFrame:
         uri = datasets.dataset_uri(spark, lake.curated_folder)
-        rows = datasets.read_datasets(written.select("dataset", uri.alias("uri")))
+        rows = datasets.read_datasets(written.select("dataset", uri.alias("uri")), _SUMMARIZED)
         found = dataset_reports(rows, form).join(written.select("dataset", "file_id"), "dataset")
         further = {"fill_rate": _fill_rate(), "recipient": F.lit(recipient)}
         return found.withColumns(further).withColumnRenamed("report", "report_text")

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from lakequay.functions.names import with_curated_names
 from lakequay.plans import backfill, conversion
 from lakequay.session import preferring
-from lakequay.sources import csv_files, datasets
+from lakequay.sources import csv_files, datasets, parquet_parts
 from lakequay.sources.message_log import MessageLog
 from lakequay.sources.snapshot import SCHEMAS, read_table
 from tests.files import HEADER, dataset, put, raw_zone, recording, rows, speeds
@@ -64,6 +67,30 @@ def test_a_hot_dataset_is_written_by_several_tasks(spark, tmp_path):
     assert len(set(speeds(tmp_path)["hot"])) == len(speeds(tmp_path)["hot"]) == 30_000
 
 
+def test_many_datasets_are_not_built_in_one_folder(spark, tmp_path, stopped_before_writes):
+    with stopped_before_writes():
+        store(spark, tmp_path, *((str(number), {"x": "1"}) for number in range(200)))
+    parents = [staged.parent for staged in tmp_path.rglob("*.parquet") if staged.is_dir()]
+    assert len(parents) == 200 and max(map(parents.count, parents)) < 20
+
+
+def test_the_lines_of_many_small_files_are_split_together(tmp_path, monkeypatch):
+    files = [
+        {"target": str(number), "part": 0, "columns": ["a", "b"], "separator": mark}
+        | {"lines": [f"{number}{mark}x\ny{mark}lost", "short"][: number % 3]}
+        for number, mark in enumerate(";" * 10 + "," * 10)
+    ]
+    monkeypatch.setattr(pc, "split_pattern", Mock(wraps=pc.split_pattern))
+    batch = pa.RecordBatch.from_pylist(files)
+    (counts,) = parquet_parts.write_parts(f"file://{tmp_path}/new", ["target"], [batch])
+    assert counts["row_count"].to_pylist() == [number % 3 for number in range(20)]
+    for number, file in enumerate(files):
+        whole = {"a": [str(number), "short"], "b": [f"x{file['separator']}y", None]}
+        expected = {name: values[: number % 3] for name, values in whole.items()}
+        assert dataset(tmp_path / "new" / str(number)) == expected
+    assert pc.split_pattern.call_count == 2
+
+
 def test_chosen_columns_are_read_by_name_across_layouts(spark, tmp_path):
     assert datasets.read_columns(spark, str(tmp_path / "none"), ["x"]).columns == ["dataset", "x"]
     store(spark, tmp_path, ("007", {"x": "replaced"}))

@@ -8,9 +8,9 @@ from lakequay.plans import state
 from lakequay.plans.reports import dataset_reports, ingest_and_report, report_changes, send_reports
 from lakequay.queries import curated
 from lakequay.queries.expected import expected_sql
-from lakequay.sources.datasets import write_datasets
+from lakequay.sources.datasets import list_datasets, read_datasets, write_datasets
 from lakequay.sources.message_log import MessageLog
-from lakequay.sources.snapshot import SCHEMAS
+from lakequay.sources.snapshot import SCHEMAS, read_table
 from tests.compare import assert_same_rows, run_sql
 from tests.files import put, recording, rows
 
@@ -45,6 +45,15 @@ def test_every_awkward_dataset_gets_a_report_with_its_true_figures(spark, awkwar
         assert report.startswith(f"{dataset}: report\nRows: {row_count} in ")
 
 
+def test_two_columns_and_the_counts_give_the_reports_of_whole_rows(spark, awkward_dir, tmp_path):
+    given = read_table(spark, awkward_dir, "curated_rows")
+    given = given.union(curated_rows(spark, FLIGHT + NOTES))
+    write_datasets(given, str(tmp_path))
+    narrow = read_datasets(list_datasets(spark, str(tmp_path)), ["Time", "Vпр"])
+    assert rows(narrow.select("cells.name").distinct()) == [(["Time", "Vпр"],)]
+    assert rows(dataset_reports(narrow)) == rows(dataset_reports(given))
+
+
 def test_a_report_is_sent_again_only_when_it_has_changed(spark, lake):
     for given in (FLIGHT[:2] + NOTES, FLIGHT + NOTES):
         assert send_reports(curated_rows(spark, given), lake, "{dataset}: {row_count}").count() == 2
